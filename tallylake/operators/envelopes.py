@@ -53,15 +53,15 @@ def unwrap_lines(staged: DataFrame, *fields: str) -> DataFrame:
 
 
 def entity_lines(lines: DataFrame) -> DataFrame:
-    """The unwrapped lines that describe an entity: they have a resource, load time and hash.
+    """The unwrapped or landed lines that have a resource, a load time and a hash.
 
     The resource is called ``resource`` from here on, so an extract has the same key as a scan.
     """
     complete = "resource_name IS NOT NULL AND loaded_at IS NOT NULL AND row_hash IS NOT NULL"
     return (
         lines.where(complete)
+        .drop("reason", "line_text", "staged_at", "meta_scan_time", "payload")
         .withColumnsRenamed({"resource_name": "resource", "payload_json": "payload"})
-        .drop("reason", "line_text", "staged_at")
     )
 
 

@@ -70,7 +70,8 @@ def history_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     }
     stored = [restarted.read(table).selectExpr(*FEED, *weights[table]) for table in weights]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored).fillna(0)
-    return rows.groupBy(*FEED).agg(*(F.sum(name).alias(name) for name in rows.drop(*FEED).columns))
+    sums = [F.sum(name).alias(name) for name in rows.drop(*FEED).columns]
+    return rows.groupBy(*FEED).agg(*sums).where("versions > 0 OR logged_scans > 0")
 
 
 def history_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:

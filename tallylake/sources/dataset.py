@@ -111,8 +111,12 @@ class Dataset:
         return [part for part in self.parts(table) if part.version > version]
 
     def read(self, table: Table | str, parts: Iterable[Part] | None = None) -> DataFrame:
-        """A table's committed rows, or those of some parts. A new table is empty."""
-        table = self.tables()[table] if isinstance(table, str) else table
+        """A table's committed rows, or those of some parts. A ``Table`` not written yet is empty."""
+        if isinstance(table, str):
+            known = self.tables()
+            if table not in known:
+                raise ValueError(f"{self.root} has no table {table!r}, only {sorted(known)}")
+            table = known[table]
         parts = self.parts(table) if parts is None else parts
         paths = [f"{self.root}/{part.path}" for part in parts]
         if not paths:
