@@ -33,15 +33,14 @@ def inbox_plan(inbox: DataFrame) -> DataFrame:
 
 
 def match_by_name(plan: DataFrame, store: DataFrame) -> DataFrame:
-    """Add ``to_fetch``, which is false if a non-empty file has exactly the planned path."""
-    present = store.where("size_bytes > 0").selectExpr(*STORED_FILE, "false AS to_fetch")
+    """Add ``stored_path``: the planned path if a non-empty file has exactly that, else null."""
+    present = store.where("size_bytes > 0").selectExpr(*STORED_FILE, "file_path AS stored_path")
     wanted = plan.withColumn("file_path", _in_folder("fallback_name"))
-    matched = skew_join(wanted, present, STORED_FILE, "left")
-    return matched.fillna(True, ["to_fetch"]).drop("file_path")
+    return skew_join(wanted, present, STORED_FILE, "left").drop("file_path")
 
 
 def match_by_prefix(plan: DataFrame, store: DataFrame) -> DataFrame:
-    """Add ``to_fetch``, which is false if a non-empty file's path starts with ``folder/file_uuid``.
+    """Add ``stored_path``: the path of a non-empty file that starts with ``folder/file_uuid``.
 
     This also finds attachments stored under the name that the service sent. Stored paths are cut
     to each of the few lengths that the tenant's prefixes have, which makes the test an equi-join.
@@ -51,11 +50,11 @@ def match_by_prefix(plan: DataFrame, store: DataFrame) -> DataFrame:
     prefixes = "transform(filter(lengths, n -> n <= length(file_path)), n -> left(file_path, n))"
     present = (
         skew_join(store.where("size_bytes > 0"), lengths, ["tenant_id"])
-        .selectExpr("tenant_id", f"explode({prefixes}) AS prefix", "false AS to_fetch")
-        .distinct()
+        .selectExpr(*STORED_FILE, f"explode({prefixes}) AS prefix")
+        .groupBy("prefix", "tenant_id")
+        .agg(F.min("file_path").alias("stored_path"))
     )
-    matched = skew_join(wanted, present, ("tenant_id", "prefix"), "left")
-    return matched.fillna(True, ["to_fetch"]).drop("prefix")
+    return skew_join(wanted, present, ("tenant_id", "prefix"), "left").drop("prefix")
 
 
 def attachment_prefix() -> Column:
@@ -87,10 +86,10 @@ def _with_last_response(plan: DataFrame, responses: DataFrame, key: Sequence[str
 
 def _with_outcome(answered: DataFrame, columns: Sequence[str]) -> DataFrame:
     status = F.expr("""
-        CASE WHEN NOT to_fetch THEN 'skipped_existing'
+        CASE WHEN stored_path IS NOT NULL THEN 'skipped_existing'
              WHEN http_status < 400 THEN 'downloaded'
              ELSE 'failed' END""")
-    path = F.when(F.col("to_fetch"), F.col("download_path")).otherwise(_in_folder("fallback_name"))
+    path = F.coalesce("stored_path", "download_path")
     return answered.withColumns({"status": status, "local_path": path}).selectExpr(
         *columns,
         "status",
@@ -114,14 +113,14 @@ def inbox_outcomes(matched: DataFrame, responses: DataFrame) -> DataFrame:
     """
     answered = materialize(_with_last_response(matched, responses, DOCUMENT, document_prefix()))
     filled = (
-        answered.where("to_fetch AND download_path IS NOT NULL AND body_bytes > 0")
+        answered.where("stored_path IS NULL AND download_path IS NOT NULL AND body_bytes > 0")
         .groupBy(*DOCUMENT, F.col("download_path").alias("file_path"))
         .agg(F.min("inbox_seq").alias("filled_by"))
     )
     wanted = answered.withColumn("file_path", _in_folder("fallback_name"))
-    still_to_fetch = F.expr("to_fetch AND coalesce(inbox_seq <= filled_by, true)")
+    stored_by_now = F.expr("if(filled_by < inbox_seq, file_path, stored_path)")
     rechecked = skew_join(wanted, filled, (*DOCUMENT, "file_path"), "left")
-    return _with_outcome(rechecked.withColumn("to_fetch", still_to_fetch), matched.columns)
+    return _with_outcome(rechecked.withColumn("stored_path", stored_by_now), matched.columns)
 
 
 def summarize(outcomes: DataFrame) -> DataFrame:

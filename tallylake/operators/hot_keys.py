@@ -27,7 +27,7 @@ def skew_join(
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Each key's last row in ``order``, with further ``aggregates`` over all rows of the key.
 

@@ -19,7 +19,8 @@ def missing_files(bookings: Bookings, inbox: DataFrame, store: DataFrame) -> Dat
     """The attachments and inbox documents whose planned path holds no file yet, each path once."""
     documents = downloads.inbox_plan(inbox).drop("file_uuid")
     planned = bookings.plan().unionByName(documents, allowMissingColumns=True).select(*_TARGET)
-    return downloads.match_by_name(planned.distinct(), store).where("to_fetch").drop("to_fetch")
+    matched = downloads.match_by_name(planned.distinct(), store)
+    return matched.where("stored_path IS NULL").select(*_TARGET)
 
 
 def download_files(

@@ -53,7 +53,8 @@ def inbox_plan(spark: SparkSession, folder: str) -> DataFrame:
     """A safe file name for each inbox document, and whether it still has to be fetched."""
     plan = downloads.inbox_plan(_inbox(spark, folder))
     matched = downloads.match_by_name(plan, read_table(spark, folder, "stored_files"))
-    return matched.select("inbox_seq", *downloads.DOCUMENT, "fallback_name", "to_fetch")
+    to_fetch = F.isnull("stored_path").alias("to_fetch")
+    return matched.select("inbox_seq", *downloads.DOCUMENT, "fallback_name", to_fetch)
 
 
 def download_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,9 @@ def file_sync_rerun(spark: SparkSession, folder: str) -> DataFrame:
     left_behind = output.read(INVENTORY)
     second = sync_attachments(output, bookings, responses).where("part = 0")
     rerun = downloads.match_by_prefix(second, left_behind).selectExpr(
-        *FILE, "status AS second_status", "if(to_fetch, status, 'skipped_existing') AS prefix_status"
+        *FILE,
+        "status AS second_status",
+        "if(stored_path IS NULL, status, 'skipped_existing') AS prefix_status",
     )
     return first.selectExpr(*FILE, "status AS first_status").join(rerun, list(FILE))
 

@@ -1,6 +1,7 @@
 """The store of downloaded files, which lie at ``<root>/<tenant_id>/<folder>/<name>``."""
 
 import uuid
+from contextlib import suppress
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,8 @@ def store_error(root: str, tenant_id: Column, file_path: Column, content: Column
                 stream.write(body or b"")
             system.move(draft, f"{folder}/{steps[1]}")
         except OSError as failure:
+            with suppress(OSError):
+                system.delete_file(draft)
             return str(failure)
         return None
 

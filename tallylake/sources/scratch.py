@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also computing some aggregates over all rows in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import SCHEMAS
 
 
@@ -51,15 +52,34 @@ def tables_in(folder):
     return Tables(folder)
 
 
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+class StoppingDataset(Dataset):
+    """The same dataset, for a job that is stopped when it tries more than so many ``commits``."""
+
+    def __init__(self, dataset, commits):
+        super().__init__(dataset.spark, dataset.root)
+        self._last_version = self.version + commits
+
+    def commit(self, *writes, **options):
+        if self.version == self._last_version:
+            raise Stopped
+        super().commit(*writes, **options)
+
+
+def _in_utc(value):
+    return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
+
+
 def rows_of(result, *columns):
-    """A DataFrame's rows as tuples, with timestamps that know their zone."""
+    """A DataFrame's rows as tuples, with timestamps in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns)))
 
 
 def _comparable(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC)
     return round(value, 6) if isinstance(value, float) else value
 
 
