@@ -69,6 +69,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one input table as a stream of its files, with its declared schema."""
+    if not has_table(spark, folder, name):
+        raise ValueError(f"{folder} lacks the table {name}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
