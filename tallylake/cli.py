@@ -1,186 +1,144 @@
-"""The command line: ``python -m tallylake <command>``."""
+"""The command line: ``python -m tallylake <command>``. The work is done in ``commands``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tallylake.operators import downloads
-from tallylake.operators.envelopes import entity_lines
-from tallylake.plans import file_sync, history_upkeep
-from tallylake.plans.history_load import HISTORY
-from tallylake.plans.incremental_load import load_incrementally
-from tallylake.plans.landing import land_lines, read_landing
-from tallylake.plans.load import MODES, LoadSettings, run_load
-from tallylake.plans.wide_tables import load_wide_tables
-from tallylake.queries.index import named_queries
-from tallylake.queries.inputs import bookings_in, pages_and_catalog
-from tallylake.session import build_session
-from tallylake.sources.dataset import Dataset
-from tallylake.sources.file_store import list_store
-from tallylake.sources.tables import read_table, stream_table
-from tallylake.streaming import lines, pages
-
-# Each streaming job with the table it follows and the static tables it also needs.
-STREAMS = {
-    "landing": (lines.start_landing, "staged_lines"),
-    "current": (lines.start_current_entities, "staged_lines"),
-    "counts": (lines.start_change_counts, "staged_lines"),
-    "history": (lines.start_history_merge, "staged_lines"),
-    "scans": (pages.start_scan_states, "api_pages", "resource_catalog"),
-    "health": (pages.start_request_health, "api_pages"),
-}
-MATCHES = {"name": downloads.match_by_name, "prefix": downloads.match_by_prefix}
-
-
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows)
-
-
-def _store(spark: SparkSession, output: Dataset, args: argparse.Namespace) -> DataFrame:
-    if args.store:
-        return list_store(spark, args.store)
-    if file_sync.INVENTORY.name in output.tables():
-        return output.read(file_sync.INVENTORY)
-    return read_table(spark, args.source, "stored_files")
-
-
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load logged pages into history, or by way of a stage into the landing table."""
-    places = args.source, args.warehouse, args.dataset
-    extras = {"run_documents": True, "wide_history": args.wide_history}
-    run_load(spark, LoadSettings(*places, mode=args.mode, stage=args.stage, **extras))
-
-
-def widen(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append logged items to one wide table per resource."""
-    load_wide_tables(Dataset(spark, args.output), *pages_and_catalog(spark, args.source), args.typed)
-
-
-def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert the items beyond each resource's updated_at cursor."""
-    load_incrementally(Dataset(spark, args.output), *pages_and_catalog(spark, args.source))
-
-
-def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append staged lines to the landing table."""
-    land_lines(Dataset(spark, args.output), read_table(spark, args.source, "staged_lines"))
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job from where it last stopped."""
-    start, followed, *static = STREAMS[args.job]
-    tables = [read_table(spark, args.source, name) for name in static]
-    arrivals = stream_table(spark, args.source, followed, args.files_per_batch)
-    start(arrivals, *tables, args.output, args.every).awaitTermination()
-
-
-def attachments(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the manifest of the files attached to bills and manual entries."""
-    output, bookings = Dataset(spark, args.output), bookings_in(spark, args.source)
-    responses = read_table(spark, args.source, "download_responses")
-    store = _store(spark, output, args)
-    file_sync.sync_attachments(output, bookings, responses, store, MATCHES[args.match])
-
-
-def inbox(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the manifest of the inbox documents."""
-    output, listing = Dataset(spark, args.output), read_table(spark, args.source, "inbox_files")
-    responses = read_table(spark, args.source, "download_responses")
-    file_sync.sync_inbox(output, listing, responses, _store(spark, output, args))
-
-
-def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a dataset's landing table into its history."""
-    dataset = Dataset(spark, args.dataset)
-    landed = entity_lines(read_landing(dataset))
-    history_upkeep.merge_lines(dataset, landed, complete=not args.partial)
-
+from tallylake import commands
+from tallylake.plans.load import MODES, LoadSettings
+from tallylake.queries.index import named_queries
+from tallylake.session import build_session
 
-def archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Move a dataset's long-closed versions to its archive."""
-    history_upkeep.archive_old_versions(Dataset(spark, args.dataset), timedelta(days=args.keep_days))
+FOLDERS = {
+    "source": "folder of the input tables, or a dataset that has them",
+    "output": "folder of the dataset to write",
+    "dataset": "folder of an existing dataset",
+    "warehouse": "folder that holds datasets",
+    "files": "folder of <tenant_id>/<resource>/<offset>.json",
+    "store": "absolute path or URI of the file store",
+}
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy history to a new dataset, merging versions that differ only in volatile columns."""
-    history = Dataset(spark, args.dataset).read(HISTORY.name)
-    history_upkeep.compact_into(Dataset(spark, args.output), history, args.volatile)
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over the input tables."""
-    _deliver(named_queries()[args.name](spark, args.source), args)
+def _command(subparsers, run: Callable, *folders: str, **options) -> argparse.ArgumentParser:
+    name = run.__name__.replace("_", "-")
+    parser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
+    parser.set_defaults(run=run)
+    for folder in folders:
+        parser.add_argument(folder, help=FOLDERS[folder])
+    return parser
 
 
-def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read a table of a dataset."""
-    _deliver(Dataset(spark, args.dataset).read(args.table), args)
+def _add_service_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--url", required=True, help="the https address of the service")
+    parser.add_argument("--tokens", required=True, help="folder with a token file per tenant id")
+    parser.add_argument("--connections", type=int, default=8, help="requests to make at once")
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", help="folder with a resource_catalog table of your own")
+    parser.add_argument("--run-id", default="")
+    parser.add_argument("--loaded-at", type=_instant, default=datetime.now(UTC))
+
+
+def _add_match_option(parser: argparse.ArgumentParser) -> None:
+    meaning = "skip an attachment stored under its planned name, or under any with its id as prefix"
+    parser.add_argument("--match", choices=commands.MATCHES, default="name", help=meaning)
+
+
+def _add_extract_commands(subparsers) -> None:
+    extract = _command(subparsers, commands.extract, "output")
+    extract.add_argument("--tenants", required=True, help="text file with one tenant id per line")
+    _add_service_options(extract)
+    _add_run_options(extract)
+    _add_run_options(_command(subparsers, commands.import_pages, "files", "output"))
+
+
+def _add_load_commands(subparsers) -> None:
+    load = _command(subparsers, commands.load, "source", "warehouse")
+    load.add_argument("--dataset", default=LoadSettings.dataset, help="name of the dataset")
+    load.add_argument("--mode", choices=MODES, default=LoadSettings.mode)
+    load.add_argument("--stage", help="folder of the stage, for staging mode")
+    load.add_argument("--since", type=_instant, help="leave out the runs before this time")
+    load.add_argument("--wide-history", action="store_true", help="also keep wide history tables")
+
+    widen = _command(subparsers, commands.widen, "source", "output")
+    widen.add_argument("--typed", action="store_true", help="infer column types")
+    _command(subparsers, commands.upsert, "source", "output")
+    _command(subparsers, commands.land, "source", "output")
+
+    stream = _command(subparsers, commands.stream, "source", "output")
+    stream.add_argument("job", choices=commands.STREAMS)
+    watch = _command(subparsers, commands.land_files)
+    watch.add_argument("stage", help="folder of <tenant_id>/<run>/<resource>.ndjson")
+    watch.add_argument("output", help=FOLDERS["output"])
+    for parser in (stream, watch):
+        parser.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
+        parser.add_argument("--files-per-batch", type=int)
+
+
+def _add_file_commands(subparsers) -> None:
+    _add_service_options(_command(subparsers, commands.list_files, "source", "output"))
+    download = _command(subparsers, commands.download, "source", "output", "store")
+    _add_service_options(download)
+    _add_match_option(download)
+
+    attachments = _command(subparsers, commands.attachments, "source", "output")
+    _add_match_option(attachments)
+    for parser in (attachments, _command(subparsers, commands.inbox, "source", "output")):
+        parser.add_argument("--store", help="list this file store; don't trust the inventory")
+
+
+def _add_upkeep_commands(subparsers) -> None:
+    merge = _command(subparsers, commands.merge, "dataset")
+    merge.add_argument("--partial", action="store_true", help="retire nothing for being absent")
+    archive = _command(subparsers, commands.archive, "dataset")
+    archive.add_argument("--keep-days", type=int, default=14)
+    compact = _command(subparsers, commands.compact, "dataset", "output")
+    compact.add_argument("--volatile", nargs="+", default=["updated_at"])
+    _command(subparsers, commands.rebuild_fingerprints, "dataset")
+
+
+def _add_read_commands(subparsers) -> None:
+    queries = named_queries()
+    query = _command(
+        subparsers,
+        commands.query,
+        "source",
+        epilog="\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="name")
+    show = _command(subparsers, commands.show, "dataset")
+    show.add_argument("table")
+    sql = _command(subparsers, commands.sql, "dataset")
+    sql.add_argument("statement")
+    for parser in (query, show, sql):
+        parser.add_argument("--save", help="write the whole result to this new Parquet folder")
+        parser.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 
 
-def _parser() -> argparse.ArgumentParser:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallylake")
     parser.add_argument("--master", help="the Spark master, if not started by spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {
-        "source": "folder of the input tables",
-        "output": "folder of the dataset to write",
-        "dataset": "folder of an existing dataset",
-        "warehouse": "folder that holds datasets",
-    }
-
-    def command(run, *places: str, **options) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, **options)
-        sub.set_defaults(run=run)
-        for place in places:
-            sub.add_argument(place, help=folders[place])
-        return sub
-
-    sub = command(load, "source", "warehouse")
-    sub.add_argument("--dataset", default=LoadSettings.dataset, help="name of the dataset")
-    sub.add_argument("--mode", choices=MODES, default=LoadSettings.mode)
-    sub.add_argument("--stage", help="folder of the stage, for staging mode")
-    sub.add_argument("--wide-history", action="store_true", help="also keep wide history tables")
-    command(widen, "source", "output").add_argument("--typed", action="store_true")
-    command(upsert, "source", "output")
-    command(land, "source", "output")
-
-    sub = command(stream, "source", "output")
-    sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("--every", help="keep running, with a batch at this interval, like '1 minute'")
-    sub.add_argument("--files-per-batch", type=int)
-
-    file_jobs = command(attachments, "source", "output"), command(inbox, "source", "output")
-    file_jobs[0].add_argument("--match", choices=MATCHES, default="name", help="the skip test")
-    for sub in file_jobs:
-        sub.add_argument("--store", help="list this file store instead of trusting the inventory")
-
-    sub = command(merge, "dataset")
-    sub.add_argument("--partial", action="store_true", help="retire nothing for being absent")
-    command(archive, "dataset").add_argument("--keep-days", type=int, default=14)
-    command(compact, "dataset", "output").add_argument("--volatile", nargs="+", default=["updated_at"])
-
-    listing = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in named_queries().items())
-    unwrapped = argparse.RawDescriptionHelpFormatter
-    readers = command(query, "source", epilog=listing, formatter_class=unwrapped), command(show, "dataset")
-    readers[0].add_argument("name", choices=named_queries(), metavar="name")
-    readers[1].add_argument("table")
-    for sub in readers:
-        sub.add_argument("--save", help="write the whole result to this new Parquet folder")
-        sub.add_argument("--rows", type=int, default=20, help="rows to print without --save")
-    return parser
-
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    _add_extract_commands(subparsers)
+    _add_load_commands(subparsers)
+    _add_file_commands(subparsers)
+    _add_upkeep_commands(subparsers)
+    _add_read_commands(subparsers)
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = _parser()
     args = parser.parse_args(arguments)
-    logging.basicConfig()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallylake").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(args.master), args)
     except ValueError as invalid:

@@ -43,6 +43,11 @@ def inbox_name(file_id: Column, name: Column, extension: Column) -> Column:
     return F.concat(number, F.lit("_"), stem, F.when(is_missing, suffix).otherwise(""))
 
 
+def percent_encoded(text: Column) -> Column:
+    """The text as one step of a URL's path."""
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+
+
 def percent_decoded(text: Column) -> Column:
     """Decode ``%XX`` once as UTF-8, keeping plus signs and malformed escapes as they are."""
     text = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
@@ -59,7 +64,7 @@ def header_name(content_disposition: Column) -> Column:
 
 
 def folder_name(text: Column) -> Column:
-    """Any text as a short ASCII folder name. Plain names stay; others get a digest to tell apart."""
+    """Any text as a short ASCII folder name. Plain names stay; a digest keeps others apart."""
     readable = F.substring(F.regexp_replace(text, r"[^\w-]", "_"), 1, 40)
     digested = F.concat(readable, F.lit("."), F.md5(text))
     return F.when(text.rlike(r"\A[\w-]{1,100}\z"), text).otherwise(digested)

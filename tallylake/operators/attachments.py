@@ -23,7 +23,7 @@ ENTRY_DETAILS = (
 )
 
 # What a file of a manual entry hangs on: one of its lines or, with a null entry_id, all of it.
-_HOLDER = ("tenant_id", "manual_entry_id", "entry_id")
+HOLDER = ("tenant_id", "manual_entry_id", "entry_id")
 
 
 def bill_references(bills: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def bill_references(bills: DataFrame) -> DataFrame:
     )
 
 
-def _holders(entries: DataFrame) -> DataFrame:
+def holders(entries: DataFrame) -> DataFrame:
     """Each listed entry as line 0, followed by its lines that have an id."""
     lines = F.expr("concat(array(NULL), coalesce(entries, array()))")
     return (
@@ -54,7 +54,7 @@ def _holders(entries: DataFrame) -> DataFrame:
 
 def entry_references(entries: DataFrame, entry_files: DataFrame) -> DataFrame:
     """One row per file of each listed manual entry or of one of its lines."""
-    attached = skew_join(entry_files.where("file_uuid != ''"), _holders(entries), _HOLDER)
+    attached = skew_join(entry_files.where("file_uuid != ''"), holders(entries), HOLDER)
     return attached.select("entry_seq", "line_no", "file_seq", *FILE, *ENTRY_DETAILS)
 
 
@@ -71,15 +71,15 @@ class Bookings:
 
         Holders are counted before the join, so an entry listed many times does not multiply rows.
         """
-        holders = (
-            _holders(self.entries)
-            .groupBy(*_HOLDER)
+        counted = (
+            holders(self.entries)
+            .groupBy(*HOLDER)
             .agg(
                 F.count("*").alias("from_entries"),
                 F.max(F.struct("entry_seq", "line_no")).alias("last_holder"),
             )
         )
-        return skew_join(self.entry_files.where("file_uuid != ''"), holders, _HOLDER)
+        return skew_join(self.entry_files.where("file_uuid != ''"), counted, HOLDER)
 
     def _uses(self) -> DataFrame:
         on_bills = bill_references(self.bills).selectExpr(*FILE, "1L AS from_bills")
@@ -98,10 +98,16 @@ class Bookings:
         name = attachment_name(F.col("file_uuid"), F.col("name"), F.col("extension"))
         return files.withColumn("fallback_name", name)
 
-    def sources(self) -> DataFrame:
-        """Every reference with its details, numbered per file in listing order, bills first."""
+    def sources(self, at_most: int | None = None) -> DataFrame:
+        """Every reference with its details, numbered per file in listing order, bills first.
+
+        ``at_most`` is a bound on the references to any one file, where that is known.
+        """
         bills = bill_references(self.bills).selectExpr(
-            *FILE, "'purchase_bill' AS source_type", "array(0, bill_seq, ref_no) AS place", *BILL_DETAILS
+            *FILE,
+            "'purchase_bill' AS source_type",
+            "array(0, bill_seq, ref_no) AS place",
+            *BILL_DETAILS,
         )
         entries = entry_references(self.entries, self.entry_files).selectExpr(
             *FILE,
@@ -110,7 +116,8 @@ class Bookings:
             *ENTRY_DETAILS,
         )
         both = bills.unionByName(entries, allowMissingColumns=True)
-        numbered = in_order(both, FILE, ["place"], {"earlier": sum_before(F.lit(1))})
+        counting = {"earlier": sum_before(F.lit(1))}
+        numbered = in_order(both, FILE, ["place"], counting, at_most=at_most)
         return numbered.withColumn("source_no", F.col("earlier") + 1).drop("earlier", "place")
 
     def without_files(self) -> DataFrame:

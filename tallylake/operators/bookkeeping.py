@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.conversions import as_amount, as_date
 from tallylake.operators.history_views import current_rows, identified, latest_versions, with_fields
 from tallylake.operators.hot_keys import first_after, in_order, last_before, max_before, skew_join
+from tallylake.operators.intervals import greatest_covering
 from tallylake.operators.keys import VERSION, VERSION_ORDER
 from tallylake.sources.scratch import materialize
 
@@ -60,13 +61,10 @@ def with_target_as_of(
     timeline = materialize(timeline.withColumn("at", F.unix_micros("valid_from")))
 
     hidden = timeline.where("is_referrer AND newest.ends <= at AND at < last_end")
-    outliving = timeline.where("own.ends > next_end").select(*key, "own")
-    older = (
-        skew_join(hidden.select(*key, "at").distinct(), outliving, key)
-        .where("unix_micros(own.valid_from) <= at AND at < own.ends")
-        .groupBy(*key, "at")
-        .agg(F.max("own").alias("older"))
+    outliving = timeline.where("own.ends > next_end").selectExpr(
+        *key, "at AS starts", "own.ends", "own AS older"
     )
+    older = greatest_covering(hidden.select(*key, "at"), outliving, key, "older")
     return skew_join(timeline.where("is_referrer"), older, (*key, "at"), "left").selectExpr(
         *key, *VERSION_ORDER, "entity_id", "if(at < newest.ends, newest, older) AS target"
     )
@@ -96,7 +94,8 @@ def dangling_references(
     known = (
         identified(history)
         .where(F.col("resource").isin(*sorted(referred_to)))
-        .groupBy("tenant_id", F.col("resource").alias("target"), F.col("entity_id").alias("target_id"))
+        .withColumnsRenamed({"resource": "target", "entity_id": "target_id"})
+        .groupBy("tenant_id", "target", "target_id")
         .agg(F.bool_or(F.isnull("valid_to")).alias("is_current"))
     )
     problem = "if(is_current IS NULL, 'unknown', 'retired') AS problem"

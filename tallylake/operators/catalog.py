@@ -1,6 +1,12 @@
-"""The catalog of resources: which collections are extracted, and in pages of what size."""
+"""The catalog of resources: which collections are extracted, and in pages of what size.
 
-from pyspark.sql import DataFrame
+A catalog is a short list of settings. Once its length is checked it becomes a constant of the
+plan, so that no table is ever shuffled by its few resource names in order to meet it.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Items asked for per page where the catalog gives no positive limit.
@@ -8,15 +14,35 @@ DEFAULT_PAGE_LIMIT = 2000
 MAX_RESOURCES = 10_000
 
 
-def page_limits(catalog: DataFrame) -> DataFrame:
-    """The catalog with the default filled in for each ``page_limit``."""
-    limit = F.col("page_limit")
-    return catalog.withColumn("page_limit", F.when(limit > 0, limit).otherwise(DEFAULT_PAGE_LIMIT))
+def _settings_by_resource(catalog: DataFrame) -> Column:
+    entries = catalog.head(MAX_RESOURCES + 1)
+    if len(entries) > MAX_RESOURCES:
+        raise ValueError(f"a catalog may list at most {MAX_RESOURCES} resources")
+    settings = {
+        entry.resource: {
+            "api_path": entry.api_path,
+            "page_limit": entry.page_limit if (entry.page_limit or 0) > 0 else DEFAULT_PAGE_LIMIT,
+        }
+        for entry in entries
+    }
+    shape = "map<string, struct<api_path string, page_limit int>>"
+    return F.from_json(F.lit(json.dumps(settings)), shape)
+
+
+def of_listed_resources(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose resource is in the catalog, with its ``api_path`` and ``page_limit``."""
+    found = rows.withColumn("settings", _settings_by_resource(catalog)[F.col("resource")])
+    return found.where("settings IS NOT NULL").selectExpr("* EXCEPT (settings)", "settings.*")
+
+
+def api_path(catalog: DataFrame, resource: str) -> str:
+    """The path at which the service offers one resource."""
+    entry = catalog.where(F.col("resource") == resource).first()
+    if entry is None:
+        raise ValueError(f"the catalog lacks the resource {resource}")
+    return entry.api_path
 
 
 def for_each_resource(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repeat each row for every ``resource`` of the catalog, a short list of settings."""
-    names = [name for (name,) in catalog.select("resource").limit(MAX_RESOURCES + 1).collect()]
-    if len(names) > MAX_RESOURCES:
-        raise ValueError(f"a catalog may list at most {MAX_RESOURCES} resources")
-    return rows.withColumn("resource", F.explode(F.lit(names).cast("array<string>")))
+    """Repeat each row for every ``resource`` of the catalog."""
+    return rows.withColumn("resource", F.explode(F.map_keys(_settings_by_resource(catalog))))

@@ -1,4 +1,8 @@
-"""Change detection by fingerprint: the map from each id of a feed to the hash it last had."""
+"""Change detection by fingerprint: the map from each id of a feed to the hash it last had.
+
+Items come with the ``previous_at`` and ``next_at`` of their scan in the ``succession`` of all
+successful scans, empty ones included.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 from tallylake.functions.json_columns import object_texts
 from tallylake.operators.hot_keys import last_per_key, skew_join
 from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION_ORDER
-from tallylake.operators.snapshots import side_by_side, with_next_snapshot
+from tallylake.operators.scans import Scans
+from tallylake.operators.snapshots import side_by_side, succession, with_stored_state
 
 # The run log's counter for each kind of change.
 COUNTERS = {
@@ -41,31 +46,23 @@ def scan_fingerprints(items: DataFrame, order: Sequence[str] = ("item_no",)) ->
 
 
 def classify_changes(
-    items: DataFrame,
-    scans: DataFrame,
-    stored: DataFrame | None = None,
-    order: Sequence[str] = ("item_no",),
+    items: DataFrame, stored: DataFrame | None = None, order: Sequence[str] = ("item_no",)
 ) -> DataFrame:
     """Add ``change`` and ``previous_hash`` to each item.
 
-    ``scans`` lists the successful scans, empty ones included. Each is compared with the one before
-    it, and a feed's first with the ``stored`` fingerprints. ``order`` ranks the items of a scan.
+    Each scan is compared with the one before it, and a feed's first with the ``stored``
+    fingerprints. ``order`` ranks the items of a scan.
     """
-    fingerprints = scan_fingerprints(items, order)
+    known = scan_fingerprints(items.where("next_at IS NOT NULL"), order)
     if stored is not None:
-        stored = stored.select(*ENTITY, "row_hash")
-        fingerprints = fingerprints.unionByName(stored, allowMissingColumns=True)
-    known = (
-        with_next_snapshot(fingerprints, scans)
-        .where("next_at IS NOT NULL")
-        .selectExpr(*ENTITY, "next_at AS loaded_at", "row_hash AS previous_hash")
-    )
+        known = known.unionByName(stored.select(*ENTITY, "row_hash"), allowMissingColumns=True)
+    known = known.selectExpr(*ENTITY, "loaded_at AS previous_at", "row_hash AS previous_hash")
     change = F.expr("""
         CASE WHEN entity_id IS NULL THEN 'no_id'
              WHEN previous_hash IS NULL THEN 'new'
              WHEN previous_hash = row_hash THEN 'unchanged'
              ELSE 'updated' END""")
-    return skew_join(items, known, (*SCAN, "entity_id"), "left").withColumn("change", change)
+    return skew_join(items, known, (*ENTITY, "previous_at"), "left").withColumn("change", change)
 
 
 def count_changes(classified: DataFrame) -> DataFrame:
@@ -86,20 +83,24 @@ def scan_statistics(outcomes: DataFrame, classified: DataFrame) -> DataFrame:
 
 def advance_fingerprints(stored: DataFrame, items: DataFrame, scans: DataFrame) -> DataFrame:
     """Replace each feed's fingerprint by that of its latest successful scan, even an empty one."""
-    latest = scans.groupBy(*FEED).agg(F.max("loaded_at").alias("loaded_at"))
-    renewed = scan_fingerprints(skew_join(items, latest, SCAN, "left_semi"))
-    return skew_join(stored, latest, FEED, "left_anti").unionByName(renewed)
+    untouched = skew_join(stored, scans.where("next_at IS NULL"), FEED, "left_anti")
+    return untouched.unionByName(scan_fingerprints(items.where("next_at IS NULL")))
+
+
+def fingerprints_of_history(history: DataFrame) -> DataFrame:
+    """Every id that has an active version, with the hash and load time of its latest one."""
+    active = history.where("valid_to IS NULL AND entity_id IS NOT NULL")
+    latest = last_per_key(active.select(*ENTITY, *VERSION_ORDER), ENTITY, VERSION_ORDER)
+    return latest.selectExpr(*ENTITY, "row_hash", "valid_from AS loaded_at")
 
 
-def deleted_ids(items: DataFrame, scans: DataFrame, stored: DataFrame) -> DataFrame:
+def deleted_ids(scans: Scans, stored: DataFrame) -> DataFrame:
     """Ids that a successful scan no longer delivers, and when they came back, if they did."""
-    sightings = (
-        items.where("entity_id IS NOT NULL")
-        .select(*SCAN, "entity_id", "row_hash", "item_no")
-        .unionByName(stored.select(*ENTITY, "row_hash"), allowMissingColumns=True)
-    )
-    last_item = F.struct("item_no", "row_hash")
-    compared = side_by_side(sightings, scans, "entity_id", F.lit(True), last_item)
+    successful = scans.successful()
+    snapshots = succession(successful)
+    items = scans.items(of=snapshots).where("entity_id IS NOT NULL")
+    sightings = with_stored_state(items, stored.select(*ENTITY, "row_hash"), snapshots)
+    compared = side_by_side(sightings, "entity_id", "true", "struct(item_no, row_hash)")
     # Comings and goings alternate, so the event after a deletion is the return.
     next_event = F.lead("loaded_at").over(Window.partitionBy(*ENTITY).orderBy("loaded_at"))
     deleted = (
@@ -107,7 +108,7 @@ def deleted_ids(items: DataFrame, scans: DataFrame, stored: DataFrame) -> DataFr
         .withColumn("returned_at", next_event)
         .where("current IS NULL")
     )
-    return skew_join(deleted, scans.select(*SCAN, "item_count"), SCAN).selectExpr(
+    return skew_join(deleted, successful.select(*SCAN, "item_count"), SCAN).selectExpr(
         *SCAN,
         "entity_id",
         "previous.row_hash AS last_hash",

@@ -4,7 +4,7 @@ A plan has ``tenant_id``, ``folder`` and ``fallback_name``. A store has ``tenant
 and ``size_bytes``, with each path once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ STORED_FILE = ("tenant_id", "file_path")
 STATUSES = ("downloaded", "skipped_existing", "failed")
 OUTCOME = ("status", "local_path", "bytes", "error")
 
+# A test by which stored files are skipped: it adds ``stored_path`` to a plan, given the store.
+Match = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _in_folder(name: Column | str) -> Column:
     return F.concat("folder", F.lit("/"), name)
@@ -74,7 +77,9 @@ def download_path(owner: str, prefix: Column) -> Column:
     return _in_folder(F.when(name.startswith(prefix), name).otherwise(marked))
 
 
-def _with_last_response(plan: DataFrame, responses: DataFrame, key: Sequence[str], prefix: Column):
+def _with_last_response(
+    plan: DataFrame, responses: DataFrame, key: Sequence[str], prefix: Column
+) -> DataFrame:
     """Add the last answer for each file, and its ``download_path`` if that was a success."""
     answers = responses.where(F.isnotnull(key[-1])).select(
         *key, "response_seq", "http_status", "content_disposition", "body_bytes", "error"
@@ -155,9 +160,8 @@ def store_after(store: DataFrame, outcomes: DataFrame, order: str) -> DataFrame:
 def audit_store(store: DataFrame, attachments: DataFrame, documents: DataFrame) -> DataFrame:
     """Label each stored file empty, planned, renamed, misplaced or orphan, given both plans."""
     targets = attachments.selectExpr("tenant_id", "folder", "file_uuid AS owner", "fallback_name")
-    targets = materialize(
-        targets.union(documents.selectExpr("tenant_id", "folder", "string(file_id)", "fallback_name"))
-    )
+    documents = documents.selectExpr("tenant_id", "folder", "string(file_id)", "fallback_name")
+    targets = materialize(targets.union(documents))
     shape = r"\A([^/]*)/([^_]*)_"
     has_owner = F.col("file_path").rlike(shape)
     files = store.withColumns(
@@ -172,7 +176,8 @@ def audit_store(store: DataFrame, attachments: DataFrame, documents: DataFrame)
         "has_owner": targets.where(F.col("folder") != INBOX_FOLDER).select("tenant_id", "owner"),
     }
     for flag, known in lookups.items():
-        files = skew_join(files, known.distinct().withColumn(flag, F.lit(True)), known.columns, "left")
+        flagged = known.distinct().withColumn(flag, F.lit(True))
+        files = skew_join(files, flagged, known.columns, "left")
     state = f"""
         CASE WHEN size_bytes <= 0 THEN 'empty'
              WHEN has_name THEN 'planned'

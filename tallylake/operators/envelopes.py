@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import as_instant, utc_text
 from tallylake.functions.json_columns import envelope_content
-from tallylake.operators.keys import LINE
+from tallylake.operators.hot_keys import in_order, sum_before
+from tallylake.operators.keys import LINE, STAGED_FILE
+from tallylake.sources.scratch import materialize_with_ids
 
 # Tenant and place in the scan lead each exported line, so that tenants can share large files.
 _LINE_ORIGIN = r'\A\{"_tenant_id":(-?\d+),"_item_no":(\d+),'
@@ -36,6 +38,22 @@ def with_origin(exported: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(unnumbered: DataFrame) -> DataFrame:
+    """Staged lines from rows that come straight from text files, with the offset of their split.
+
+    Lines are numbered by split and by their order within it, so the numbers don't depend on how
+    a file was split.
+    """
+    lines, counting = materialize_with_ids(unnumbered), {"earlier": sum_before(F.lit(1))}
+    numbered = in_order(lines, STAGED_FILE, ["split", "row_id"], counting)
+    return numbered.selectExpr(*STAGED_FILE, "earlier + 1 AS line_no", "staged_at", "line_text")
+
+
+def mentioning(staged: DataFrame, word: str) -> DataFrame:
+    """Spare the parser the lines that cannot hold a word of plain letters, even as escapes."""
+    return staged.where(F.col("line_text").contains(word) | F.col("line_text").contains(r"\u00"))
+
+
 def unwrap_lines(staged: DataFrame, *fields: str) -> DataFrame:
     """Add the envelope's values, ``entity_id``, ``row_hash`` and other ``PAYLOAD_FIELDS``.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallylake.functions.json_values import TYPE_WORDS
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import ITEM, SCAN
-from tallylake.operators.snapshots import side_by_side
+from tallylake.operators.scans import Scans
+from tallylake.operators.snapshots import side_by_side, succession
 
 # A set of value types is a bit mask over these words, which aggregates faster than a collected set.
 _TYPES = sorted(set(TYPE_WORDS.values()) - {"null"})
@@ -50,13 +51,14 @@ def _type_words(column: str) -> Column:
     return F.expr(f"if({column} IS NULL, NULL, concat_ws(',', {', '.join(words)}))")
 
 
-def schema_profile(items: DataFrame, scans: DataFrame) -> DataFrame:
+def schema_profile(scans: Scans) -> DataFrame:
     """Each resource's columns with fill counts, the types seen and a type to declare.
 
-    ``items`` need the field ``column_types``; ``scans`` are the outcomes of their ok scans.
+    The scans' items need the field ``column_types``.
     """
     columns = (
-        items.select("resource", "tenant_id", F.inline("column_types"))
+        scans.items()
+        .select("resource", "tenant_id", F.inline("column_types"))
         .groupBy("resource", "column_name")
         .agg(
             F.count("*").alias("present_items"),
@@ -66,7 +68,7 @@ def schema_profile(items: DataFrame, scans: DataFrame) -> DataFrame:
         )
         .withColumn("value_types", _type_words("types"))
     )
-    sizes = scans.groupBy("resource").agg(F.sum("item_count").alias("resource_items"))
+    sizes = scans.successful().groupBy("resource").agg(F.sum("item_count").alias("resource_items"))
     hints = F.create_map(*(F.lit(text) for pair in TYPE_HINTS.items() for text in pair))
     return skew_join(columns, sizes, ["resource"]).select(
         "resource",
@@ -80,28 +82,26 @@ def schema_profile(items: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(items: DataFrame, scans: DataFrame) -> DataFrame:
+def schema_drift(scans: Scans) -> DataFrame:
     """Columns added, dropped or retyped from one non-empty scan of a feed to the next.
 
-    ``items`` need the field ``column_types``; ``scans`` are the outcomes of their ok scans.
+    The scans' items need the field ``column_types``.
     """
-    filled = scans.where("item_count > 0")
     columns = (
-        items.select(*SCAN, F.inline("column_types"))
-        .groupBy(*SCAN, "column_name")
+        scans.items(of=succession(scans.successful().where("item_count > 0")))
+        .selectExpr(*SCAN, "next_at", "previous_at IS NULL AS is_first", "inline(column_types)")
+        .groupBy(*SCAN, "next_at", "is_first", "column_name")
         .agg(F.bit_or(_type_bit("value_type")).alias("types"))
     )
-    compared = side_by_side(columns, filled, "column_name", F.col("types"), F.col("types"))
+    compared = side_by_side(columns, "column_name", "struct(types, is_first)", "types")
     change = F.expr("""
-        CASE WHEN previous IS NULL THEN 'added'
-             WHEN current IS NULL THEN 'dropped'
-             WHEN previous != current AND previous != 0 AND current != 0 THEN 'retyped' END""")
-    changed = compared.withColumn("change", change).where("change IS NOT NULL")
-    first = filled.groupBy("tenant_id", "resource").agg(F.min("loaded_at").alias("loaded_at"))
-    return skew_join(changed, first, SCAN, "left_anti").select(
+        CASE WHEN current IS NULL THEN 'dropped'
+             WHEN previous IS NULL AND NOT current.is_first THEN 'added'
+             WHEN previous != 0 AND current.types NOT IN (0, previous) THEN 'retyped' END""")
+    return compared.select(
         *SCAN,
         "column_name",
-        "change",
+        change.alias("change"),
         _type_words("previous").alias("old_types"),
-        _type_words("current").alias("new_types"),
-    )
+        _type_words("current.types").alias("new_types"),
+    ).where("change IS NOT NULL")

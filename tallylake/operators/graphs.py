@@ -93,7 +93,8 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         finished.append(state.where("jump IS NULL AND NOT is_target"))
         state = state.where("jump IS NOT NULL OR is_target")
     parts = [*finished, state.where("jump IS NULL OR NOT is_target"), _loop_totals(state)]
-    return reduce(DataFrame.union, (p.select(*NODE, "root", "depth", "size", "weight") for p in parts))
+    results = [part.select(*NODE, "root", "depth", "size", "weight") for part in parts]
+    return reduce(DataFrame.union, results)
 
 
 def _double(state: DataFrame, reach: int) -> DataFrame:

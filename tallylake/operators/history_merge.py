@@ -1,8 +1,9 @@
 """Type-2 history: merging extracts into versions that are valid from one load time to another.
 
-Each merge applies any number of runs in one pass. Rows come with the columns of a scan and with
-``entity_id``, ``row_hash``, ``payload`` and ``extract_run_id``. Every window here sorts at most
-one row per run, because repeats are collapsed by an aggregation first.
+Each merge applies any number of runs in one pass. It decides on narrow *sightings*, which have the
+columns of a scan, ``row_hash`` and a unique ``row_id``. Only the few rows that open a version are
+then looked up by that id among the *contents*, so unchanged payloads are never grouped or sorted.
+Every window here sorts at most one row per run, because an aggregation collapses repeats first.
 """
 
 from collections.abc import Sequence
@@ -11,49 +12,69 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.hot_keys import last_per_key, skew_join
-from tallylake.operators.keys import ENTITY, FEED, SCAN
-from tallylake.operators.snapshots import side_by_side
+from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION
+from tallylake.operators.snapshots import side_by_side, with_stored_state
 from tallylake.sources.scratch import materialize
 
 CONTENT = ("entity_id", "payload", "extract_run_id")
 HISTORY_COLUMNS = (*ENTITY, "row_hash", "payload", "extract_run_id", "valid_from", "valid_to")
 
 
-def newer_than_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows loaded after the last change to their feed's history. This makes reruns harmless."""
-    merged = history.groupBy(*FEED).agg(F.max(F.greatest("valid_from", "valid_to")).alias("until"))
-    compared = skew_join(rows, merged, FEED, "left")
+def last_changes(history: DataFrame) -> DataFrame:
+    """For each feed, ``until``: the last time that one of its versions was opened or closed."""
+    return history.groupBy(*FEED).agg(F.expr("max(greatest(valid_from, valid_to)) AS until"))
+
+
+def loaded_after(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The rows loaded after the time ``until`` which their feed is done; so reruns are harmless."""
+    compared = skew_join(rows, feeds, FEED, "left")
     return compared.where("until IS NULL OR loaded_at > until").drop("until")
 
 
+def _with_opened(stored: DataFrame, opened: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``stored`` versions, followed by the ``opened`` ones with their content."""
+    validity = opened.selectExpr("row_id", *VERSION, "valid_to")
+    filled = contents.selectExpr("row_id", *CONTENT).join(validity, "row_id")
+    return stored.selectExpr(*HISTORY_COLUMNS).union(filled.selectExpr(*HISTORY_COLUMNS))
+
+
 def merge_snapshots(
-    active: DataFrame, rows: DataFrame, snapshots: DataFrame, order: Sequence[str]
+    active: DataFrame,
+    sightings: DataFrame,
+    contents: DataFrame,
+    snapshots: DataFrame,
+    order: Sequence[str],
 ) -> DataFrame:
     """Apply full snapshots to the ``active`` versions; returns these and the versions opened.
 
     A snapshot opens a version for each hash that the one before it lacked, and closes those whose
-    hash it lacks itself. Only the ``rows`` of the listed ``snapshots`` are applied. Of several rows
-    with one hash, the first in ``order`` gives the version its content.
+    hash it lacks itself. ``snapshots`` is a ``succession``, whose columns the sightings carry. Of
+    several sightings with one hash, the first in ``order`` gives the version its content.
     """
-    sightings = rows.unionByName(active.select(*FEED, "row_hash"), allowMissingColumns=True)
-    content = F.struct(*order, *CONTENT)
-    compared = side_by_side(sightings, snapshots, "row_hash", content, F.lit(True), pick=F.min)
-    events = compared.where("current IS NULL OR previous IS NULL").selectExpr(
-        *FEED,
-        "row_hash",
-        *(f"current.{name}" for name in CONTENT),
-        "loaded_at AS valid_from",
-        "current IS NULL AS is_closing",
+    seen = with_stored_state(sightings, active.select(*FEED, "row_hash"), snapshots)
+    place = f"struct({', '.join(order)}, row_id)"
+    compared = side_by_side(seen, "row_hash", current=place, previous="true", pick=F.min)
+    # A hash comes and goes in turns, so the event after its coming is the end of that version.
+    turns = Window.partitionBy("row_hash", *FEED).orderBy("loaded_at")
+    events = materialize(
+        compared.where("current IS NULL OR previous IS NULL").select(
+            *SCAN,
+            "row_hash",
+            "current.row_id",
+            F.lag("loaded_at").over(turns).alias("event_before"),
+            F.lead("loaded_at").over(turns).alias("event_after"),
+        )
     )
-    events = events.unionByName(active.drop("valid_to").withColumn("is_closing", F.lit(False)))
-    later_first = Window.partitionBy("row_hash", *FEED).orderBy(F.desc("valid_from"))
-    next_closing = F.min(F.when(F.col("is_closing"), F.col("valid_from"))).over(later_first)
-    versions = events.withColumn("valid_to", next_closing).where("NOT is_closing")
-    return versions.select(*HISTORY_COLUMNS)
+    retired = events.where("row_id IS NULL AND event_before IS NULL")
+    retired = retired.selectExpr(*FEED, "row_hash", "loaded_at AS valid_to")
+    stored = skew_join(active.drop("valid_to"), retired, (*FEED, "row_hash"), "left")
+    opened = events.where("row_id IS NOT NULL")
+    opened = opened.selectExpr("*", "loaded_at AS valid_from", "event_after AS valid_to")
+    return _with_opened(stored, opened, contents)
 
 
 def entity_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The history that rows with an id give on their own, if absence retires nothing.
+    """The rows with an id that start a version if absence retires nothing, with their validity.
 
     At each load time an entity's last row in ``order`` counts. A version starts wherever its hash
     differs from the one before, and lasts until the next version starts.
@@ -63,25 +84,30 @@ def entity_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return (
         observed.withColumn("hash_before", F.lag("row_hash").over(runs))
         .where("hash_before IS DISTINCT FROM row_hash")
-        .withColumns({"valid_from": F.col("loaded_at"), "valid_to": F.lead("loaded_at").over(runs)})
-        .withColumn("is_first", F.isnull("hash_before"))
-        .select(*HISTORY_COLUMNS, "is_first")
+        .withColumn("valid_to", F.lead("loaded_at").over(runs))
+        .selectExpr(
+            "* EXCEPT (loaded_at, hash_before)",
+            "loaded_at AS valid_from",
+            "hash_before IS NULL AS is_first",
+        )
     )
 
 
-def merge_partial(active: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def merge_partial(
+    active: DataFrame, sightings: DataFrame, contents: DataFrame, order: Sequence[str]
+) -> DataFrame:
     """Apply extracts that may be incomplete; returns the ``active`` versions and those opened.
 
     Only an entity's first new row meets its stored versions: those with its hash live on in its
-    place, and the others are closed. Entities that the rows don't mention stay as they are.
+    place, and the others are closed. Entities that are not sighted stay as they are.
     """
-    incoming = materialize(entity_versions(rows, order))
-    first = incoming.where("is_first").select(
-        *ENTITY, F.struct("row_hash", "valid_from", "valid_to").alias("first")
+    narrow = sightings.selectExpr(*SCAN, "entity_id", "row_hash", "row_id", *order)
+    incoming = materialize(entity_versions(narrow, order).drop(*order))
+    first = incoming.where("is_first").selectExpr(
+        *ENTITY, "struct(row_hash, valid_from, valid_to) AS first"
     )
     stored = skew_join(active, first, ENTITY, "left").withColumn(
         "valid_to", F.expr("if(row_hash = first.row_hash, first.valid_to, first.valid_from)")
     )
     known = active.selectExpr(*ENTITY, "row_hash", "true AS is_first")
-    opened = incoming.join(known, known.columns, "left_anti")
-    return stored.select(*HISTORY_COLUMNS).unionByName(opened.select(*HISTORY_COLUMNS))
+    return _with_opened(stored, incoming.join(known, known.columns, "left_anti"), contents)

@@ -47,7 +47,8 @@ def compact(history: DataFrame, volatile: Sequence[str]) -> DataFrame:
         "before": last_before(F.struct("new_hash", "valid_to")),
         "after": first_after(F.struct("new_hash", "valid_from")),
     }
-    starts_chain = F.expr("(before.new_hash = new_hash AND before.valid_to = valid_from) IS NOT TRUE")
+    follows_on = "before.new_hash = new_hash AND before.valid_to = valid_from"
+    starts_chain = F.expr(f"({follows_on}) IS NOT TRUE")
     ends_chain = F.expr("(after.new_hash = new_hash AND after.valid_from = valid_to) IS NOT TRUE")
     own_end = F.when(ends_chain, F.struct("position", "valid_to"))
     chained = in_order(

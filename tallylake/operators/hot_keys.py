@@ -22,8 +22,9 @@ def skew_join(
     later step relies on the join's partitioning. That rules out the common case of joining rows to
     their own aggregate. Joining on the keys packed into one struct meets both conditions.
     """
-    packed = other.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    names = ", ".join(keys)
+    packed = other.selectExpr(f"struct({names}) AS _key", f"* EXCEPT ({names})")
+    return rows.join(packed, F.expr(f"struct({names}) = _key"), how).drop("_key")
 
 
 def last_per_key(
@@ -35,10 +36,10 @@ def last_per_key(
     """
     values = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_last"),
+        F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS _last"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return picked.select(*keys, "_last.*", *aggregates)
+    return picked.selectExpr(*keys, "_last.*", *aggregates)
 
 
 @dataclass(frozen=True)
@@ -96,12 +97,16 @@ def first_after(value: Column) -> Running:
     return _nearest(value, looks_ahead=True)
 
 
+Step = Mapping[str, Running]
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    *steps: Mapping[str, Running],
+    *steps: Step,
     sized_like: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add running values along ``order``, which must have no ties within a group of ``keys``.
 
@@ -109,10 +114,13 @@ def in_order(
     plain window. Hot groups are cut into ranges, each with a window of its own, and only one
     summary row per range is passed along the whole group.
 
-    Hot groups are found by counting keys first. ``sized_like`` can stand in for ``rows`` there,
-    if it has about as many rows per key and is cheaper to read.
+    Hot groups are found by counting keys first, unless groups are known to have ``at_most`` a
+    harmless number of rows. ``sized_like`` can stand in for ``rows`` in that count, if it has
+    about as many rows per key and is cheaper to read.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    if at_most is not None and at_most <= limit:
+        return _in_windows(rows, keys, order, steps)
     sizes = (rows if sized_like is None else sized_like).groupBy(*keys).count()
     hot_keys = sizes.where(F.col("count") > limit).drop("count")
     if hot_keys.isEmpty():
@@ -123,7 +131,9 @@ def in_order(
     return ordinary.unionByName(hot)
 
 
-def _in_windows(rows, keys, order, steps) -> DataFrame:
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]
+) -> DataFrame:
     nothing = F.lit(None)
     for step in steps:
         rows = rows.withColumns(
@@ -132,7 +142,9 @@ def _in_windows(rows, keys, order, steps) -> DataFrame:
     return rows
 
 
-def _in_ranges(rows, keys, order, steps) -> DataFrame:
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]
+) -> DataFrame:
     block = [*keys, "_range"]
     rows = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     for step in steps:

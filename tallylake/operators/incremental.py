@@ -29,7 +29,7 @@ def beyond_cursor(items: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, written: DataFrame) -> DataFrame:
-    """Apply the ``written`` rows that are newer than the stored ones, counting them in ``writes``."""
+    """Apply the ``written`` rows that are newer than those stored, counting them in ``writes``."""
     last_write = stored.selectExpr(*ENTITY, "loaded_at AS stored_at")
     fresh = (
         written.join(last_write, list(ENTITY), "left")

@@ -55,7 +55,7 @@ def file_log(lines: DataFrame, late_after: timedelta = timedelta(hours=24)) -> D
 
 
 def run_completeness(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lines landed per run and resource, showing resources that are absent or not in the catalog."""
+    """Lines landed per run and resource, showing the resources that are absent or unlisted."""
     measures = {
         "line_count": F.count("*"),
         "file_count": F.count_distinct("file_path"),

@@ -15,8 +15,8 @@ from tallylake.operators.hot_keys import (
     skew_join,
     sum_before,
 )
-from tallylake.operators.keys import ENTITY, FEED, LINE, LINE_ORDER
-from tallylake.sources.scratch import materialize
+from tallylake.operators.keys import ENTITY, FEED, LINE_ORDER
+from tallylake.sources.scratch import materialize, materialize_with_ids
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def current_entities(lines: DataFrame) -> DataFrame:
     """Each entity's last line, when it first came, and whether the latest extract still has it."""
     # Lines without id stay in as one group per feed, since they too can make up the latest extract.
-    latest = materialize(last_per_key(lines, ENTITY, LINE_ORDER, first_loaded_at=F.min("loaded_at")))
+    latest = last_per_key(lines, ENTITY, LINE_ORDER, first_loaded_at=F.min("loaded_at"))
+    latest = materialize(latest)
     extracts = latest.groupBy(*FEED).agg(F.max("loaded_at").alias("latest_extract"))
     return (
         skew_join(latest.where("entity_id IS NOT NULL"), extracts, FEED)
@@ -41,22 +42,25 @@ def without_repeated_content(lines: DataFrame) -> DataFrame:
 
     Each kept line gets the ``line_count`` and the ``last_seen`` time of the series it stands for.
     """
-    lines = materialize(distinct_lines(lines))
+    lines = materialize_with_ids(lines)
+    narrow = materialize(distinct_lines(lines.select(*ENTITY, *LINE_ORDER, "row_hash", "row_id")))
     neighbours = {
         "position": sum_before(F.lit(1)),
         "hash_before": last_before(F.col("row_hash")),
         "hash_after": first_after(F.col("row_hash")),
     }
     own_end = F.when(F.expr("NOT hash_after <=> row_hash"), F.struct("position", "loaded_at"))
-    narrow = lines.where("entity_id IS NOT NULL").select(*ENTITY, *LINE_ORDER, "row_hash")
+    identified = narrow.where("entity_id IS NOT NULL")
     series = (
-        in_order(narrow, ENTITY, LINE_ORDER, neighbours, {"later_end": first_after(own_end)})
+        in_order(identified, ENTITY, LINE_ORDER, neighbours, {"later_end": first_after(own_end)})
         .where("NOT hash_before <=> row_hash")
         .withColumn("last", F.coalesce(own_end, "later_end"))
-        .selectExpr(*LINE, "last.loaded_at AS last_seen", "last.position - position + 1 AS line_count")
+        .selectExpr(
+            "row_id", "last.loaded_at AS last_seen", "last.position - position + 1 AS line_count"
+        )
     )
-    alone = lines.where("entity_id IS NULL").selectExpr(*LINE, "loaded_at", "1L")
-    return lines.join(series.union(alone), list(LINE))
+    alone = narrow.where("entity_id IS NULL").selectExpr("row_id", "loaded_at", "1L")
+    return lines.join(series.union(alone), "row_id").drop("row_id")
 
 
 def typed_invoices(lines: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def classify_texts(training: DataFrame, texts: DataFrame, smoothing: float = 0.1
 
 def account_suggestions(history: DataFrame, train_before: date) -> DataFrame:
     """For recent journal rows, the debit account that earlier rows with such a text were given."""
-    journal = current_rows(identified(history), "journal", "date", "description", "debit_account_id")
+    fields = ("date", "description", "debit_account_id")
+    journal = current_rows(identified(history), "journal", *fields)
     bookings = journal.where("description != ''").select(
         "tenant_id",
         "entity_id",

@@ -41,7 +41,8 @@ def contact_networks(history: DataFrame) -> DataFrame:
     relations = current_rows(history, "contact_relation", "contact_id", "contact_sub_id")
     links = relations.selectExpr("tenant_id", "contact_id AS a", "contact_sub_id AS b")
     for end in ("a", "b"):
-        links = skew_join(links, contacts.withColumnRenamed("id", end), ("tenant_id", end), "left_semi")
+        known = contacts.withColumnRenamed("id", end)
+        links = skew_join(links, known, ("tenant_id", end), "left_semi")
     return connected_components(contacts, links).selectExpr(
         "tenant_id", "id AS contact_id", "component AS network_id", "component_size AS network_size"
     )

@@ -13,7 +13,8 @@ IS_BAD_REQUEST = "(http_status IS NULL OR http_status >= 400)"
 def truncated_scans(scans: Scans) -> DataFrame:
     """Ok scans that look cut short: items were logged past their end, or their size halved."""
     ok = scans.endings().where("status = 'ok'")
-    ok = ok.selectExpr(*SCAN, "page_offset AS end_offset", "items_before + item_count AS item_count")
+    size = "items_before + item_count AS item_count"
+    ok = ok.selectExpr(*SCAN, "page_offset AS end_offset", size)
     logged = (
         scans.responses.where("page_offset > 0")
         .groupBy(*SCAN, "page_offset")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import utc_text
 from tallylake.functions.json_columns import page_content
-from tallylake.operators.catalog import page_limits
-from tallylake.operators.hot_keys import first_after, in_order, sum_before
+from tallylake.operators.catalog import of_listed_resources
+from tallylake.operators.hot_keys import first_after, in_order, skew_join, sum_before
 from tallylake.operators.keys import REQUEST, SCAN
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, materialize_and_measure
 
 # HTTP statuses that mean a resource is not available to a tenant, rather than that loading broke.
 SKIPPED_STATUSES = {403: "skipped_forbidden", 404: "skipped_not_found"}
@@ -40,8 +40,8 @@ def decode_responses(
         .otherwise(F.col("content.problem"))
     )
     is_short = F.col("content.item_count") < F.col("page_limit")
-    listed = pages.join(page_limits(catalog).select("resource", "page_limit"), "resource")
-    return listed.withColumn("content", content).select(
+    decoded = of_listed_resources(pages, catalog).withColumn("content", content)
+    return decoded.select(
         *REQUEST,
         "run_id",
         "page_limit",
@@ -53,11 +53,14 @@ def decode_responses(
     )
 
 
-def follow_scans(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def follow_scans(
+    responses: DataFrame, carry: Sequence[str] = (), max_pages: int | None = None
+) -> DataFrame:
     """One row per page that a scan reads, by its highest attempt, up to the one that ends it.
 
     A page that is asked for but was never logged has the ``ending`` ``missing_page``. Every row
-    also has ``items_before`` and the ``scan_ending`` of its scan's last page.
+    also has ``items_before`` and the ``scan_ending`` of its scan's last page. ``max_pages`` is a
+    bound on the pages of any one scan, where that is known.
     """
     offset, limit = F.col("page_offset"), F.col("page_limit")
     is_asked_for = (offset >= 0) & (offset % limit == 0)
@@ -86,7 +89,7 @@ def follow_scans(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "next_ending": first_after(F.col("ending")),
     }
     return (
-        in_order(pages, SCAN, ["page_offset"], running, sized_like=responses)
+        in_order(pages, SCAN, ["page_offset"], running, sized_like=responses, at_most=max_pages)
         .where("endings_before = 0")
         .withColumn("scan_ending", F.coalesce("ending", "next_ending"))
         .drop("endings_before", "next_ending")
@@ -111,6 +114,11 @@ def scan_states(responses: DataFrame) -> DataFrame:
     )
 
 
+def _unpacked(responses: DataFrame) -> DataFrame:
+    items = responses.selectExpr("*", "posexplode(items) AS (position, item)")
+    return items.selectExpr("*", "struct(response_id, position) AS row_id")
+
+
 @dataclass(frozen=True)
 class Scans:
     """The scans of a page log. Build one with ``read_scans``."""
@@ -135,14 +143,31 @@ class Scans:
         """The outcomes of the ok scans, empty ones included."""
         return self.outcomes().where("status = 'ok'")
 
-    def items(self) -> DataFrame:
-        """One row per item of each ok scan, numbered from 1, with the fields that were read."""
-        complete = self.pages_read.where(F.col("scan_ending") == SHORT_PAGE)
-        pages = self.responses.join(complete.select("response_id", "items_before"), "response_id")
-        return pages.select("*", F.posexplode("items").alias("position", "item")).selectExpr(
-            *SCAN, "items_before + position + 1 AS item_no", "page_offset", "run_id", "item.*"
+    def items(self, of: DataFrame | None = None) -> DataFrame:
+        """One row per item of each ok scan, numbered from 1, with the fields that were read.
+
+        ``of`` picks some scans and adds its further columns to their items. That join is made on
+        pages, which are far fewer than items.
+        """
+        counted = self.pages_read.where(F.col("scan_ending") == SHORT_PAGE)
+        added = []
+        if of is not None:
+            counted, added = skew_join(counted, of, SCAN), of.drop(*SCAN).columns
+        counted = counted.selectExpr("response_id", "items_before", *added)
+        return _unpacked(self.responses.join(counted, "response_id")).selectExpr(
+            *SCAN,
+            "items_before + position + 1 AS item_no",
+            "page_offset",
+            "run_id",
+            "row_id",
+            "item.*",
+            *added,
         )
 
+    def logged_items(self) -> DataFrame:
+        """The items of all responses, whether they count or not, for a lookup by ``row_id``."""
+        return _unpacked(self.responses).selectExpr("run_id", "row_id", "item.*")
+
     def rejects(self) -> DataFrame:
         """For each scan that is not ok, the response that stopped it and the items lost with it."""
         stopped = self.endings().where("status != 'ok'")
@@ -165,6 +190,10 @@ class Scans:
 
 def read_scans(pages: DataFrame, catalog: DataFrame, *fields: str, raw: bool = False) -> Scans:
     """Follow all scans of a page log, reading the named ``ITEM_FIELDS`` from their items."""
-    responses = decode_responses(pages, catalog, fields, raw)
-    responses = materialize(responses.withColumn("response_id", F.monotonically_increasing_id()))
-    return Scans(responses, follow_scans(responses, carry=["response_id"]))
+    decoded = decode_responses(pages, catalog, fields, raw)
+    responses, measured = materialize_and_measure(
+        decoded.withColumn("response_id", F.monotonically_increasing_id()),
+        # Pages count from 0, and the page after the last logged one may be asked for as well.
+        max_pages=F.expr("coalesce(max(page_offset / page_limit), 0) + 2"),
+    )
+    return Scans(responses, follow_scans(responses, ["response_id"], int(measured["max_pages"])))

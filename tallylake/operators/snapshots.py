@@ -1,7 +1,7 @@
 """Setting each full snapshot of a feed beside the one before it, for all snapshots at once.
 
-A load may hold many runs. Rather than looping over them, every row is also addressed to the next
-snapshot of its feed, so one grouping finds what each snapshot gained and lost. Stored state takes
+A load may hold many runs. Rather than looping over them, every row carries the load times of the
+snapshots before and after its own, so one join or grouping compares them all. Stored state takes
 part as a snapshot with a null ``loaded_at``, which comes before all others.
 """
 
@@ -15,46 +15,37 @@ from tallylake.operators.keys import FEED, SCAN
 
 
 def succession(snapshots: DataFrame) -> DataFrame:
-    """Each of the distinct ``snapshots``, and each feed's stored state, with its ``next_at``."""
+    """The keys of distinct ``snapshots``, each with its feed's ``previous_at`` and ``next_at``."""
     runs = Window.partitionBy(*FEED).orderBy("loaded_at")
-    linked = snapshots.select(
+    return snapshots.select(
         *SCAN,
+        F.lag("loaded_at").over(runs).alias("previous_at"),
         F.lead("loaded_at").over(runs).alias("next_at"),
-        (F.row_number().over(runs) == 1).alias("is_first"),
     )
-    own = F.struct("loaded_at", "next_at")
-    stored = F.struct(F.lit(None).alias("loaded_at"), F.col("loaded_at").alias("next_at"))
-    links = F.when(F.col("is_first"), F.array(own, stored)).otherwise(F.array(own))
-    return linked.select(*FEED, F.inline(links))
 
 
-def with_next_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``next_at`` to the rows of ``snapshots`` and of their feeds' stored state."""
-    return skew_join(rows, succession(snapshots), SCAN)
+def with_stored_state(rows: DataFrame, stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the ``stored`` rows of each feed, ahead of the first in its ``succession``."""
+    first = snapshots.where("previous_at IS NULL").selectExpr(*FEED, "loaded_at AS next_at")
+    return rows.unionByName(skew_join(stored, first, FEED), allowMissingColumns=True)
 
 
 def side_by_side(
     rows: DataFrame,
-    snapshots: DataFrame,
     key: str,
-    current: Column,
-    previous: Column,
+    current: str,
+    previous: str,
     pick: Callable[[str], Column] = F.max,
 ) -> DataFrame:
     """One row per snapshot and ``key`` that it or the snapshot before it holds.
 
-    The column ``current`` is taken from the snapshot's own rows and ``previous`` from those of the
-    one before; each is null where the key is absent. ``pick`` chooses among a key's repeats.
+    The expression ``current`` is taken from the snapshot's own rows and ``previous`` from those of
+    the one before; each is null where the key is absent. ``pick`` chooses among a key's repeats.
     """
-
-    def addressed(to: str, now: Column, before: Column) -> Column:
-        return F.struct(F.col(to).alias("loaded_at"), now.alias("current"), before.alias("previous"))
-
-    nothing = F.lit(None)
-    both = F.array(addressed("loaded_at", current, nothing), addressed("next_at", nothing, previous))
+    as_own = f"struct(loaded_at, {current} AS current, NULL AS previous)"
+    as_earlier = f"struct(next_at AS loaded_at, NULL AS current, {previous} AS previous)"
     return (
-        with_next_snapshot(rows, snapshots)
-        .select(*FEED, key, F.inline(both))
+        rows.selectExpr(*FEED, key, f"inline(array({as_own}, {as_earlier}))")
         .where("loaded_at IS NOT NULL")
         .groupBy(key, *SCAN)
         .agg(pick("current").alias("current"), pick("previous").alias("previous"))

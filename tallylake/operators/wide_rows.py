@@ -1,7 +1,7 @@
 """Wide rows: one table column per flattened name, as text or with an inferred type.
 
-Rows come with ``text_cells``, a list of name, type and text. A table's layout is a list of fields
-whose metadata holds the flattened name. Layouts only ever grow, and types never change.
+Rows come with ``cells``, a list of name, kind and text. A table's layout is a list of fields whose
+metadata holds the flattened name and the kind. Layouts only ever grow, and types never change.
 """
 
 import hashlib
@@ -32,6 +32,9 @@ COLUMN_KINDS = {
     "text": (T.StringType(), None),
 }
 
+# For each flattened name of a resource, how many values of each kind it has.
+KindCounts = Mapping[str, Mapping[str, int]]
+
 _PLAIN_NAME = re.compile(r"(?!.*__[0-9a-f]{12}\Z)[a-z0-9_]{1,200}")
 
 
@@ -47,7 +50,7 @@ def table_column(name: str, reserved: Collection[str]) -> str:
     return f"{readable}__{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
-def value_kind(cell: Column) -> Column:
+def _value_kind(cell: Column) -> Column:
     """What a cell's value could be stored as without losing anything."""
     text, json_type = cell.value_text, cell.value_type
     number = text.try_cast("bigint")
@@ -64,6 +67,17 @@ def value_kind(cell: Column) -> Column:
     )
 
 
+def with_cells(rows: DataFrame, typed: bool) -> DataFrame:
+    """Replace ``text_cells`` by ``cells``. Unless they are ``typed``, all are of the kind text."""
+
+    def with_kind(cell: Column) -> Column:
+        kind = _value_kind(cell) if typed else F.lit("text")
+        text = cell.value_text.alias("text")
+        return F.struct(cell.column_name.alias("name"), kind.alias("kind"), text)
+
+    return rows.withColumn("cells", F.transform("text_cells", with_kind)).drop("text_cells")
+
+
 def _column_kind(value_counts: Mapping[str, int]) -> str:
     """The narrowest kind that takes the most values, if that is a majority; else text."""
     filled = sum(count for kind, count in value_counts.items() if kind != "null")
@@ -76,39 +90,38 @@ def _column_kind(value_counts: Mapping[str, int]) -> str:
     return best if 2 * taken[best] > filled else "text"
 
 
-def column_statistics(rows: DataFrame, typed: bool) -> dict[str, dict[str, dict[str, int]]]:
+def count_kinds(rows: DataFrame) -> dict[str, KindCounts]:
     """Count the kinds of value per resource and name, commonest names first.
 
-    One name more than a table can hold is returned, to show that a resource has too many.
+    At least one name more than a table can hold is returned, if a resource has that many.
     """
-    cells = rows.select("resource", F.explode_outer("text_cells").alias("cell"))
-    kind = value_kind(F.col("cell")) if typed else F.lit("text")
-    commonest = Window.partitionBy("resource").orderBy(F.desc("rows"), "column_name")
+    cells = rows.selectExpr("resource", "inline_outer(cells)")
+    commonest = Window.partitionBy("resource").orderBy(F.desc("rows"), "name")
     columns = (
-        cells.groupBy("resource", "cell.column_name", kind.alias("kind"))
+        cells.groupBy("resource", "name", "kind")
         .count()
-        .groupBy("resource", "column_name")
+        .groupBy("resource", "name")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("kinds"),
+            F.collect_list(F.struct("kind", "count")).alias("kinds"),
             F.sum("count").alias("rows"),
         )
         .withColumn("rank", F.row_number().over(commonest))
         .where(F.col("rank") <= MAX_COLUMNS + 2)
     )
-    statistics = defaultdict(dict)
+    counts = defaultdict(dict)
     for column in sorted(columns.collect(), key=lambda column: column.rank):
-        names = statistics[column.resource]
-        if column.column_name is not None:
-            names[column.column_name] = column.kinds
-    return dict(statistics)
+        names = counts[column.resource]
+        if column.name is not None:
+            names[column.name] = dict(column.kinds)
+    return dict(counts)
 
 
 def grow_layout(
-    layout: list[T.StructField], statistics: Mapping[str, Mapping], reserved: Collection[str]
+    layout: list[T.StructField], counts: KindCounts, reserved: Collection[str]
 ) -> list[T.StructField]:
-    """A table's ``layout`` with a field added for each new name in its resource's statistics."""
+    """A table's ``layout`` with a field added for each new name among its resource's ``counts``."""
     known = {field.metadata["source"] for field in layout}
-    kinds = {name: _column_kind(counts) for name, counts in statistics.items() if name not in known}
+    kinds = {name: _column_kind(counts[name]) for name in counts if name not in known}
     added = [
         T.StructField(
             table_column(name, reserved),
@@ -120,39 +133,42 @@ def grow_layout(
     return [*layout, *added][:MAX_COLUMNS]
 
 
-def _is_placed(cell: Column, layout: list[T.StructField], statistics: Mapping) -> Column:
+def misfits(field: T.StructField, counts: KindCounts) -> dict[str, int]:
+    """How many values there are of each kind that a column does not take."""
+    takes = COLUMN_KINDS[field.metadata["kind"]][1]
+    seen = counts.get(field.metadata["source"], {})
+    return {kind: seen[kind] for kind in seen.keys() - takes - {"null"}} if takes else {}
+
+
+def _is_placed(cell: Column, layout: list[T.StructField], counts: KindCounts) -> Column:
     """Whether a cell goes to a column. Only the exceptions that occur are tested for."""
-    takes = {field.metadata["source"]: COLUMN_KINDS[field.metadata["kind"]][1] for field in layout}
-    misfits = {
-        name: sorted(counts.keys() - takes[name] - {"null"})
-        for name, counts in statistics.items()
-        if takes.get(name)
-    }
-    placed = F.lit(True) if statistics.keys() <= takes.keys() else cell.column_name.isin(*takes)
-    if pairs := [f"{kind}:{name}" for name, kinds in misfits.items() for kind in kinds]:
-        may_misfit = cell.column_name.isin(*(name for name in misfits if misfits[name]))
-        placed &= ~(may_misfit & F.concat_ws(":", value_kind(cell), cell.column_name).isin(*pairs))
+    fields = {field.metadata["source"]: field for field in layout}
+    placed = F.lit(True) if counts.keys() <= fields.keys() else cell["name"].isin(*fields)
+    if pairs := [f"{kind}:{name}" for name in fields for kind in misfits(fields[name], counts)]:
+        placed &= ~F.concat_ws(":", cell["kind"], cell["name"]).isin(*sorted(pairs))
     return placed
 
 
-def widen(rows: DataFrame, layout: list[T.StructField], statistics: Mapping) -> DataFrame:
-    """Replace ``text_cells`` by the columns of ``layout`` and by ``OTHER_VALUES``.
+def widen(rows: DataFrame, layout: list[T.StructField], counts: KindCounts) -> DataFrame:
+    """Replace ``cells`` by ``OTHER_VALUES`` and the columns of ``layout``.
 
     Cells reach their columns through one JSON object and one cast. That takes time in proportion
     to the cells of a row, where a lookup per column would multiply this by the table's width.
     """
-
-    def as_map(cells: Column, key=lambda name: name) -> Column:
-        pairs = F.transform(cells, lambda cell: F.struct(key(cell.column_name), cell.value_text))
-        return F.map_from_entries(pairs)
-
-    placed = F.filter("text_cells", lambda cell: _is_placed(cell, layout, statistics))
-    others = F.filter("text_cells", lambda cell: ~_is_placed(cell, layout, statistics))
-    columns = [name for name in rows.columns if name != "text_cells"]
-    if layout:
-        # Names travel in hexadecimal, so that those differing only in case stay apart.
-        keys = (f"_{field.metadata['source'].encode().hex().upper()}" for field in layout)
-        texts = T.StructType([T.StructField(key, T.StringType()) for key in keys])
-        document = F.to_json(as_map(placed, lambda name: F.concat(F.lit("_"), F.hex(name))))
-        columns.append(F.inline(F.array(F.from_json(document, texts).cast(T.StructType(layout)))))
-    return rows.select(*columns, F.when(F.size(others) > 0, as_map(others)).alias(OTHER_VALUES.name))
+    judged = F.transform(
+        "cells", lambda cell: cell.withField("is_placed", _is_placed(cell, layout, counts))
+    )
+    others = "transform(filter(cells, c -> NOT c.is_placed), c -> (c.name, c.text))"
+    # Names travel in hexadecimal, so that those differing only in case stay apart.
+    placed = "transform(filter(cells, c -> c.is_placed), c -> ('_' || hex(c.name), c.text))"
+    split = rows.withColumn("cells", judged).selectExpr(
+        "* EXCEPT (cells)",
+        f"if(size({others}) > 0, map_from_entries({others}), NULL) AS {OTHER_VALUES.name}",
+        f"to_json(map_from_entries({placed})) AS _placed",
+    )
+    if not layout:
+        return split.drop("_placed")
+    keys = (f"_{field.metadata['source'].encode().hex().upper()}" for field in layout)
+    texts = T.StructType([T.StructField(key, T.StringType()) for key in keys])
+    values = F.from_json("_placed", texts).cast(T.StructType(layout))
+    return split.select("*", F.inline(F.array(values))).drop(split["_placed"])

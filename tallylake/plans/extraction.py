@@ -5,22 +5,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.catalog import for_each_resource, page_limits
+from tallylake.operators.catalog import for_each_resource, of_listed_resources
 from tallylake.operators.keys import SCAN
 from tallylake.operators.scans import decode_responses
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, materialize_and_measure
+from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from tallylake.sources.service import Service, fetch
 from tallylake.sources.tables import SCHEMAS
 
 PAGE_LOG = Table("api_pages", SCHEMAS["api_pages"])
+CATALOG = Table("resource_catalog", SCHEMAS["resource_catalog"])
+
+
+def log_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+    """Append to the page log and store the catalog, which makes the dataset a source for loads."""
+    dataset.commit(Write(PAGE_LOG, pages), dataset.replacement(CATALOG, catalog))
 
 
 def _fetch_pages(scans: DataFrame, numbers: range, service: Service, connections: int) -> DataFrame:
+    path = F.format_string("%s?limit=%d&offset=%d", "api_path", "page_limit", "page_offset")
     requests = (
         scans.withColumn("page_no", F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))"))
         .withColumn("page_offset", F.expr("page_no * page_limit"))
-        .withColumn("path", F.format_string("%s?limit=%d&offset=%d", "api_path", "page_limit", "page_offset"))
+        .withColumn("path", path)
     )
     answered = fetch(requests, service, [*SCAN, "run_id", "page_offset"], connections)
     body = F.make_valid_utf8(F.col("content").cast("string"))
@@ -37,16 +44,19 @@ def extract_pages(
     most half of a scan's requests are wasted past its end, and readers of the log ignore them.
     Scans that the log already holds are not fetched again.
     """
-    wanted = for_each_resource(runs, catalog).join(page_limits(catalog), "resource")
-    unfinished = wanted.join(dataset.read(PAGE_LOG).where("page_offset = 0"), list(SCAN), "left_anti")
-    waves = []
-    while True:
-        unfinished, measured = materialize_and_measure(unfinished, scans=F.count("*"))
-        if not measured["scans"]:
-            break
-        width = 2 ** len(waves)
-        waves.append(_fetch_pages(unfinished, range(width - 1, 2 * width - 1), service, connections))
-        full = decode_responses(waves[-1], catalog).where("ending IS NULL").groupBy(*SCAN).count()
-        unfinished = unfinished.join(full.where(F.col("count") == width), list(SCAN), "left_semi")
-    if waves:
-        dataset.commit(Write(PAGE_LOG, reduce(DataFrame.union, waves)))
+    wanted = of_listed_resources(for_each_resource(runs, catalog), catalog)
+    begun = dataset.read(PAGE_LOG).where("page_offset = 0")
+    unfinished, waves = wanted.join(begun, list(SCAN), "left_anti"), []
+    with scratch_scope(dataset.spark):
+        while True:
+            unfinished, measured = materialize_and_measure(unfinished, scans=F.count("*"))
+            if not measured["scans"]:
+                break
+            width = 2 ** len(waves)
+            wave = _fetch_pages(unfinished, range(width - 1, 2 * width - 1), service, connections)
+            waves.append(wave)
+            full = decode_responses(wave, catalog).where("ending IS NULL").groupBy(*SCAN).count()
+            going_on = full.where(F.col("count") == width)
+            unfinished = unfinished.join(going_on, list(SCAN), "left_semi")
+        if waves:
+            log_pages(dataset, reduce(DataFrame.union, waves), catalog)

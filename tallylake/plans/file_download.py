@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.file_names import percent_encoded
 from tallylake.operators import downloads
 from tallylake.operators.attachments import Bookings
+from tallylake.plans.file_sync import sync_attachments, sync_inbox
 from tallylake.sources.dataset import Dataset, Table
-from tallylake.sources.file_store import store_error
+from tallylake.sources.file_store import list_store, store_error
+from tallylake.sources.scratch import materialize, scratch_scope
 from tallylake.sources.service import Service, fetch
 from tallylake.sources.tables import SCHEMAS
 
@@ -15,12 +18,17 @@ DOWNLOAD_LOG = Table("download_responses", f"{SCHEMAS['download_responses']}, lo
 _TARGET = ("tenant_id", "file_uuid", "file_id", "folder", "fallback_name")
 
 
-def missing_files(bookings: Bookings, inbox: DataFrame, store: DataFrame) -> DataFrame:
-    """The attachments and inbox documents whose planned path holds no file yet, each path once."""
-    documents = downloads.inbox_plan(inbox).drop("file_uuid")
-    planned = bookings.plan().unionByName(documents, allowMissingColumns=True).select(*_TARGET)
-    matched = downloads.match_by_name(planned.distinct(), store)
-    return matched.where("stored_path IS NULL").select(*_TARGET)
+def missing_files(
+    bookings: Bookings,
+    inbox: DataFrame,
+    store: DataFrame,
+    match: downloads.Match = downloads.match_by_name,
+) -> DataFrame:
+    """The attachments and inbox documents that the store has no file for, each path once."""
+    attachments = match(bookings.plan(), store)
+    documents = downloads.match_by_name(downloads.inbox_plan(inbox).drop("file_uuid"), store)
+    planned = attachments.unionByName(documents, allowMissingColumns=True)
+    return planned.where("stored_path IS NULL").select(*_TARGET).distinct()
 
 
 def download_files(
@@ -28,7 +36,7 @@ def download_files(
     missing: DataFrame,
     service: Service,
     store_root: str,
-    path_format: str = "files/%s/download",
+    files_path: str = "files",
     connections: int = 8,
 ) -> None:
     """Fetch ``missing_files`` into the store, and replace ``DOWNLOAD_LOG`` by the log of all tries.
@@ -37,8 +45,8 @@ def download_files(
     service to the store within one task, and are never shuffled. A file that cannot be fetched or
     stored is logged as a failure and stops no other. The log is what the manifest jobs take.
     """
-    owner = F.coalesce("file_uuid", F.col("file_id").cast("string"))
-    path = F.format_string(path_format, F.replace(F.url_encode(owner), F.lit("+"), F.lit("%20")))
+    owner = percent_encoded(F.coalesce("file_uuid", F.col("file_id").cast("string")))
+    path = F.concat_ws("/", F.lit(files_path), owner, F.lit("download"))
     answered = fetch(missing.withColumn("path", path), service, _TARGET, connections)
     target = F.when(
         F.isnull("file_id"), downloads.download_path("file_uuid", downloads.attachment_prefix())
@@ -57,3 +65,23 @@ def download_files(
         "if(not_stored IS NULL, target, NULL) AS local_path",
     )
     dataset.commit(dataset.replacement(DOWNLOAD_LOG, log))
+
+
+def mirror_files(
+    output: Dataset,
+    bookings: Bookings,
+    inbox: DataFrame,
+    service: Service,
+    store_root: str,
+    files_path: str = "files",
+    match: downloads.Match = downloads.match_by_name,
+    connections: int = 8,
+) -> None:
+    """Both file jobs from end to end: download what the store lacks, then write the manifests."""
+    with scratch_scope(output.spark):
+        before = materialize(list_store(output.spark, store_root))
+        missing = missing_files(bookings, inbox, before, match)
+        download_files(output, missing, service, store_root, files_path, connections)
+        responses = output.read(DOWNLOAD_LOG)
+        sync_attachments(output, bookings, responses, before, match)
+        sync_inbox(output, inbox, responses)

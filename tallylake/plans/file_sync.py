@@ -4,8 +4,6 @@ Manifest, summary and inventory are published together, and replace those of the
 Each line of a manifest's JSON files is one entry.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tallylake.operators.attachments import FILE, FILE_METADATA, Bookings
 from tallylake.operators.hot_keys import skew_join
 from tallylake.plans.layout import JSON_OPTIONS
 from tallylake.sources.dataset import Dataset, Table
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 
 INVENTORY = Table("inventory", "tenant_id bigint, file_path string, size_bytes bigint")
 
@@ -22,14 +20,35 @@ INVENTORY = Table("inventory", "tenant_id bigint, file_path string, size_bytes b
 SOURCES_PER_LINE = 1000
 
 
-def _publish(output: Dataset, job: str, manifest: DataFrame, outcomes: DataFrame, store, **options):
+def _publish(
+    output: Dataset,
+    job: str,
+    manifest: DataFrame,
+    outcomes: DataFrame,
+    store: DataFrame,
+    keep_nulls: bool = False,
+) -> DataFrame:
+    options = JSON_OPTIONS | {"ignoreNullFields": str(not keep_nulls)}
     summary = downloads.summarize(outcomes).withColumn("output_dir", F.lit(output.root))
-    documents = [
-        (Table(f"{job}_{kind}", rows.schema, format="json", options=JSON_OPTIONS | options), rows)
-        for kind, rows in {"manifest": manifest, "summary": summary}.items()
-    ]
-    output.commit(*(output.replacement(*pair) for pair in [*documents, (INVENTORY, store)]))
-    return output.read(f"{job}_manifest")
+    manifest_table = Table(f"{job}_manifest", manifest.schema, format="json", options=options)
+    summary_table = Table(f"{job}_summary", summary.schema, format="json", options=options)
+    output.commit(
+        output.replacement(manifest_table, manifest),
+        output.replacement(summary_table, summary),
+        output.replacement(INVENTORY, store),
+    )
+    return output.read(manifest_table)
+
+
+def _attachment_manifest(outcomes: DataFrame, sources: DataFrame) -> DataFrame:
+    details = ", ".join(sources.drop(*FILE, "source_no").columns)
+    part = F.expr(f"(source_no - 1) div {SOURCES_PER_LINE} AS part")
+    listed = sources.groupBy(*FILE, part).agg(
+        F.expr(f"sort_array(collect_list(struct(source_no, {details}))) AS sources")
+    )
+    metadata = f"if(status = 'downloaded', struct({', '.join(FILE_METADATA)}), NULL) AS file_meta"
+    entries = outcomes.selectExpr(*FILE, "folder", "source_count", *downloads.OUTCOME, metadata)
+    return skew_join(listed, entries, FILE).selectExpr(*entries.columns, "part", "sources")
 
 
 def sync_attachments(
@@ -37,7 +56,7 @@ def sync_attachments(
     bookings: Bookings,
     responses: DataFrame,
     store: DataFrame | None = None,
-    match: Callable[[DataFrame, DataFrame], DataFrame] = downloads.match_by_name,
+    match: downloads.Match = downloads.match_by_name,
 ) -> DataFrame:
     """Record the outcome of each file of the bills and manual entries; returns the manifest.
 
@@ -45,16 +64,12 @@ def sync_attachments(
     test by which a stored file is skipped.
     """
     store = output.read(INVENTORY) if store is None else store
-    outcomes = materialize(downloads.attachment_outcomes(match(bookings.plan(), store), responses))
-    sources = bookings.sources()
-    source = F.struct("source_no", *sources.drop(*FILE, "source_no").columns)
-    part = F.expr(f"(source_no - 1) div {SOURCES_PER_LINE}").alias("part")
-    listed = sources.groupBy(*FILE, part).agg(F.sort_array(F.collect_list(source)).alias("sources"))
-    metadata = F.when(F.col("status") == "downloaded", F.struct(*FILE_METADATA)).alias("file_meta")
-    entries = outcomes.select(*FILE, "folder", "source_count", *downloads.OUTCOME, metadata)
-    manifest = skew_join(listed, entries, FILE).select(*entries.columns, "part", "sources")
-    stored = downloads.store_after(store, outcomes, order="file_uuid")
-    return _publish(output, "attachments", manifest, outcomes, stored)
+    outcomes = downloads.attachment_outcomes(match(bookings.plan(), store), responses)
+    with scratch_scope(output.spark):
+        outcomes, measured = materialize_and_measure(outcomes, most=F.max("source_count"))
+        manifest = _attachment_manifest(outcomes, bookings.sources(at_most=measured["most"]))
+        stored = downloads.store_after(store, outcomes, order="file_uuid")
+        return _publish(output, "attachments", manifest, outcomes, stored)
 
 
 def sync_inbox(
@@ -63,7 +78,8 @@ def sync_inbox(
     """Record the outcome of each listed document, with all its columns; returns the manifest."""
     store = output.read(INVENTORY) if store is None else store
     matched = downloads.match_by_name(downloads.inbox_plan(inbox), store)
-    outcomes = downloads.inbox_outcomes(matched, responses)
-    manifest = outcomes.select(*inbox.columns, *downloads.OUTCOME)
-    stored = downloads.store_after(store, outcomes, order="inbox_seq")
-    return _publish(output, "inbox", manifest, outcomes, stored, ignoreNullFields="false")
+    with scratch_scope(output.spark):
+        outcomes = downloads.inbox_outcomes(matched, responses)
+        manifest = outcomes.select(*inbox.columns, *downloads.OUTCOME)
+        stored = downloads.store_after(store, outcomes, order="inbox_seq")
+        return _publish(output, "inbox", manifest, outcomes, stored, keep_nulls=True)

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators import changes
-from tallylake.operators.history_merge import merge_snapshots, newer_than_history
+from tallylake.operators.history_merge import last_changes, loaded_after, merge_snapshots
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, RUN, SCAN
 from tallylake.operators.scans import read_scans
+from tallylake.operators.snapshots import succession
 from tallylake.plans.layout import by_resource, by_resource_and_state
+from tallylake.plans.pending import pending_pages
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize_and_measure
+from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from tallylake.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-HISTORY = Table("history", SCHEMAS["entity_history"], by_resource_and_state)
-RUN_LOG = Table("run_log", SCHEMAS["resource_runs"])
+HISTORY = Table("entity_history", SCHEMAS["entity_history"], by_resource_and_state)
+RUN_LOG = Table("resource_runs", SCHEMAS["resource_runs"])
 FINGERPRINTS = Table(
     "fingerprints",
     "tenant_id bigint, resource string, entity_id string, row_hash string, loaded_at timestamp",
@@ -59,12 +61,13 @@ def import_state(
 ) -> None:
     """Take over history and fingerprints kept elsewhere, unless the dataset has its own."""
     present, writes = dataset.tables(), []
-    if history is not None and HISTORY.name not in present:
-        writes.append(Write(HISTORY, history))
-    if fingerprint_files is not None and FINGERPRINTS.name not in present:
-        writes.append(Write(FINGERPRINTS, read_fingerprint_files(fingerprint_files)))
-    if writes:
-        dataset.commit(*writes)
+    with scratch_scope(dataset.spark):
+        if history is not None and HISTORY.name not in present:
+            writes.append(Write(HISTORY, history))
+        if fingerprint_files is not None and FINGERPRINTS.name not in present:
+            writes.append(Write(FINGERPRINTS, read_fingerprint_files(fingerprint_files)))
+        if writes:
+            dataset.commit(*writes)
 
 
 class PendingScans:
@@ -74,46 +77,50 @@ class PendingScans:
     logged as ``superseded`` and changes nothing else.
     """
 
-    def __init__(self, dataset: Dataset, pages: DataFrame, catalog: DataFrame, *fields: str) -> None:
-        logged = dataset.read(RUN_LOG)
+    def __init__(
+        self, dataset: Dataset, pages: DataFrame, catalog: DataFrame, *fields: str
+    ) -> None:
         self._dataset = dataset
-        self._pages = skew_join(pages, logged.select(*SCAN), SCAN, "left_anti")
+        self._pages = pending_pages(pages, catalog, dataset, RUN_LOG)
         self._scans = read_scans(self._pages, catalog, "entity_id", "row_hash", *fields).stored()
-        self._items = self._scans.items()
 
-        loaded = logged.where("status = 'ok'").groupBy(*FEED).agg(F.max("loaded_at").alias("until"))
+        logged = dataset.read(RUN_LOG).where("status = 'ok'")
+        loaded = logged.groupBy(*FEED).agg(F.max("loaded_at").alias("until"))
         status = F.expr("if(status = 'ok' AND loaded_at < until, 'superseded', status)")
         endings = skew_join(self._scans.endings(), loaded, FEED, "left")
         self._endings = endings.withColumn("status", status).drop("until")
-        self._successful = self._endings.where("status = 'ok'")
-        self._resources = HISTORY.folder_values("table", self._successful)
+        self._successful, measured = materialize_and_measure(
+            succession(self._endings.where("status = 'ok'")),
+            # Only the resources of the catalog have scans, which bounds this set.
+            resources=F.collect_set(by_resource()["table"]),
+        )
+        self._items = self._scans.items(of=self._successful)
+        self._resources = set(measured["resources"])
+        self._fingerprint_parts = dataset.parts(FINGERPRINTS, table=self._resources)
+        self._fingerprints = dataset.read(FINGERPRINTS, self._fingerprint_parts)
 
     def history(self) -> Write:
         """Replace the active versions of the scanned resources, and append those now closed."""
         dataset = self._dataset
         stored = dataset.read(HISTORY, dataset.parts(HISTORY, table=self._resources))
-        filled = self._successful.where("items_before + item_count > 0").select(*SCAN)
+        filled = self._endings.where("status = 'ok' AND items_before + item_count > 0")
+        snapshots = materialize(succession(loaded_after(filled, last_changes(stored))))
         active = dataset.parts(HISTORY, table=self._resources, state={"active"})
+        contents = self._scans.logged_items().selectExpr("*", "nullif(run_id, '') extract_run_id")
+        sightings = self._scans.items(of=snapshots)
         merged = merge_snapshots(
-            dataset.read(HISTORY, active),
-            self._items.withColumn("extract_run_id", F.expr("nullif(run_id, '')")),
-            newer_than_history(filled, stored),
-            order=["item_no"],
+            dataset.read(HISTORY, active), sightings, contents, snapshots, order=["item_no"]
         )
         return Write(HISTORY, merged, replacing=active)
 
     def fingerprints(self) -> Write:
         """Replace the fingerprint of every feed that has a successful scan."""
-        parts = self._dataset.parts(FINGERPRINTS, table=self._resources)
-        stored = self._dataset.read(FINGERPRINTS, parts)
-        advanced = changes.advance_fingerprints(stored, self._items, self._successful)
-        return Write(FINGERPRINTS, advanced, replacing=parts)
+        advanced = changes.advance_fingerprints(self._fingerprints, self._items, self._successful)
+        return Write(FINGERPRINTS, advanced, replacing=self._fingerprint_parts)
 
     def run_log(self) -> Write:
         """Append each scan's status and change counts, with the times of its run's requests."""
-        parts = self._dataset.parts(FINGERPRINTS, table=self._resources)
-        stored = self._dataset.read(FINGERPRINTS, parts)
-        classified = changes.classify_changes(self._items, self._successful, stored)
+        classified = changes.classify_changes(self._items, self._fingerprints)
         answered_at = "timestampadd(MILLISECOND, coalesce(elapsed_ms, 0), requested_at)"
         runs = self._pages.groupBy(*RUN).agg(
             F.max("run_id").alias("run_id"),
@@ -129,25 +136,32 @@ class PendingScans:
         return self._dataset.addition(REJECTED_PAGES, self._scans.rejects(), SCAN)
 
 
-def commit_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> PendingScans:
-    """The first half of a load: merge all pending scans into history."""
-    pending = PendingScans(dataset, pages, catalog, "payload")
-    dataset.commit(pending.history())
-    return pending
-
-
 def load_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
     """Load all pending scans. A skipped or failed scan keeps its state and stops no other."""
-    pending = commit_history(dataset, pages, catalog)
-    dataset.commit(pending.fingerprints(), pending.run_log(), pending.quarantine())
+    with scratch_scope(dataset.spark):
+        pending = PendingScans(dataset, pages, catalog, "payload")
+        history, *state = dataset.draft(
+            pending.history(), pending.fingerprints(), pending.run_log(), pending.quarantine()
+        )
+        dataset.commit(history)
+        dataset.commit(*state)
+
+
+def commit_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+    """Make only the first commit of a load, which leaves the merged scans pending."""
+    with scratch_scope(dataset.spark):
+        dataset.commit(PendingScans(dataset, pages, catalog, "payload").history())
 
 
 def track_changes(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
     """Advance fingerprints and run log alone, for a dataset that keeps no history."""
-    pending = PendingScans(dataset, pages, catalog)
-    dataset.commit(pending.fingerprints(), pending.run_log())
+    with scratch_scope(dataset.spark):
+        pending = PendingScans(dataset, pages, catalog)
+        dataset.commit(pending.fingerprints(), pending.run_log())
 
 
 def quarantine_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
     """Keep the response that stopped each skipped or failed scan, once, without loading."""
-    dataset.commit(dataset.addition(REJECTED_PAGES, read_scans(pages, catalog).rejects(), SCAN))
+    with scratch_scope(dataset.spark):
+        rejects = read_scans(pages, catalog).rejects()
+        dataset.commit(dataset.addition(REJECTED_PAGES, rejects, SCAN))

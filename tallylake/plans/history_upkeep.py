@@ -1,17 +1,28 @@
-"""Jobs that change stored history outside the daily load."""
+"""Jobs that change stored history and its fingerprints outside the daily load."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.operators.history_merge import merge_partial, merge_snapshots, newer_than_history
+from tallylake.operators.changes import fingerprints_of_history
+from tallylake.operators.envelopes import entity_lines
+from tallylake.operators.history_merge import (
+    last_changes,
+    loaded_after,
+    merge_partial,
+    merge_snapshots,
+)
 from tallylake.operators.history_upkeep import compact, with_disposition
-from tallylake.operators.keys import PLACE_IN_EXTRACT, SCAN, VERSION
-from tallylake.plans.history_load import HISTORY
+from tallylake.operators.hot_keys import skew_join
+from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN, VERSION
+from tallylake.operators.snapshots import succession
+from tallylake.plans.history_load import FINGERPRINTS, HISTORY
+from tallylake.plans.landing import read_landing
 from tallylake.plans.layout import by_resource, by_resource_and_state
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, materialize_with_ids, scratch_scope
 
 ARCHIVE = Table("history_archive", HISTORY.schema, by_resource)
 COMPACTED_HISTORY = Table(
@@ -19,6 +30,22 @@ COMPACTED_HISTORY = Table(
     f"{HISTORY.schema}, first_hash string, merged_versions bigint",
     by_resource_and_state,
 )
+MERGED_FEEDS = Table("merged_feeds", "tenant_id bigint, resource string, until timestamp")
+
+
+def _merged_history(dataset: Dataset, lines: DataFrame, complete: bool) -> Write:
+    lines = materialize_with_ids(lines)
+    touched = dataset.parts_for(HISTORY, "table", lines)
+    done = last_changes(dataset.read(HISTORY, touched))
+    parts = [part for part in touched if part.folders["state"] == "active"]
+    active = dataset.read(HISTORY, parts)
+    if complete:
+        snapshots = materialize(succession(loaded_after(lines.select(*SCAN).distinct(), done)))
+        sightings = skew_join(lines, snapshots, SCAN)
+        merged = merge_snapshots(active, sightings, lines, snapshots, PLACE_IN_EXTRACT)
+    else:
+        merged = merge_partial(active, loaded_after(lines, done), lines, PLACE_IN_EXTRACT)
+    return Write(HISTORY, merged, replacing=parts)
 
 
 def merge_lines(dataset: Dataset, lines: DataFrame, *, complete: bool) -> None:
@@ -27,30 +54,53 @@ def merge_lines(dataset: Dataset, lines: DataFrame, *, complete: bool) -> None:
     If the extracts are ``complete``, versions that they lack are retired. If not, only the
     entities that they hold are versioned.
     """
-    lines = materialize(lines)
-    resources = HISTORY.folder_values("table", lines)
-    stored = dataset.read(HISTORY, dataset.parts(HISTORY, table=resources))
-    parts = dataset.parts(HISTORY, table=resources, state={"active"})
-    active = dataset.read(HISTORY, parts)
-    if complete:
-        snapshots = newer_than_history(lines.select(*SCAN).distinct(), stored)
-        merged = merge_snapshots(active, lines, snapshots, PLACE_IN_EXTRACT)
-    else:
-        merged = merge_partial(active, newer_than_history(lines, stored), PLACE_IN_EXTRACT)
-    dataset.commit(Write(HISTORY, merged, replacing=parts))
+    with scratch_scope(dataset.spark):
+        dataset.commit(_merged_history(dataset, lines, complete))
+
+
+def merge_landing(dataset: Dataset, *, complete: bool) -> None:
+    """``merge_lines`` for what has landed in the dataset since the last call.
+
+    Older parts of the landing table are not read again. An extract that lands after a newer one
+    of its feed was merged is passed over, even if that newer one changed nothing.
+    """
+    merged = dataset.read(MERGED_FEEDS)
+    landed = entity_lines(read_landing(dataset, since=dataset.mark(MERGED_FEEDS.name)))
+    reached = merged.union(landed.select(*FEED, "loaded_at"))
+    reached = reached.groupBy(*FEED).agg(F.max("until").alias("until"))
+    with scratch_scope(dataset.spark):
+        dataset.commit(
+            _merged_history(dataset, loaded_after(landed, merged), complete),
+            dataset.replacement(MERGED_FEEDS, reached),
+            marks={MERGED_FEEDS.name: dataset.version},
+        )
 
 
 def archive_old_versions(dataset: Dataset, keep_for: timedelta) -> None:
-    """Move long-closed versions to the archive. They leave history only once they are safe there."""
+    """Move long-closed versions to the archive. They leave history only once they are safe."""
     closed = dataset.parts(HISTORY, state={"closed"})
-    judged = with_disposition(dataset.read(HISTORY), keep_for).where("valid_to IS NOT NULL")
-    judged = materialize(judged)
-    dataset.commit(dataset.addition(ARCHIVE, judged.where("disposition = 'archived'"), VERSION))
-    dataset.commit(Write(HISTORY, judged.where("disposition = 'kept'"), replacing=closed))
+    judged = with_disposition(dataset.read(HISTORY), keep_for)
+    with scratch_scope(dataset.spark):
+        judged = materialize(judged.where("valid_to IS NOT NULL"))
+        archive, reduced_history = dataset.draft(
+            dataset.addition(ARCHIVE, judged.where("disposition = 'archived'"), VERSION),
+            Write(HISTORY, judged.where("disposition = 'kept'"), replacing=closed),
+        )
+    dataset.commit(archive)
+    dataset.commit(reduced_history)
 
 
 def compact_into(target: Dataset, history: DataFrame, volatile: Sequence[str]) -> None:
     """Write history, hashed and merged without the ``volatile`` columns, to a new dataset."""
     if HISTORY.name in target.tables():
         raise ValueError(f"{target.root} already has a history; compaction needs a new dataset")
-    target.commit(Write(COMPACTED_HISTORY, compact(history, volatile)))
+    with scratch_scope(target.spark):
+        target.commit(Write(COMPACTED_HISTORY, compact(history, volatile)))
+
+
+def rebuild_fingerprints(dataset: Dataset, history: DataFrame) -> None:
+    """Replace lost or stale fingerprints by those that the active versions of ``history`` imply.
+
+    Without this, the next load would report the rows of a lost fingerprint as new.
+    """
+    dataset.commit(dataset.replacement(FINGERPRINTS, fingerprints_of_history(history)))

@@ -6,6 +6,7 @@ from tallylake.operators.incremental import advance_cursors, beyond_cursor, upse
 from tallylake.operators.scans import read_scans
 from tallylake.plans.layout import by_resource
 from tallylake.sources.dataset import Dataset, Table, Write
+from tallylake.sources.scratch import scratch_scope
 
 ENTITIES = Table(
     "entities",
@@ -21,9 +22,15 @@ def load_incrementally(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -
 
     If the job stops in between, its rerun meets the same rows again and leaves them as they are.
     """
-    scans = read_scans(pages, catalog, "entity_id", "updated_at", "row_hash", "payload").stored()
-    items, cursors = scans.items(), dataset.read(CURSORS)
-    parts = dataset.parts(ENTITIES, table=ENTITIES.folder_values("table", scans.successful()))
-    rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(items, cursors))
-    dataset.commit(Write(ENTITIES, rows, replacing=parts))
-    dataset.commit(dataset.replacement(CURSORS, advance_cursors(cursors, items)))
+    fields = ("entity_id", "updated_at", "row_hash", "payload")
+    with scratch_scope(dataset.spark):
+        scans = read_scans(pages, catalog, *fields).stored()
+        items, cursors = scans.items(), dataset.read(CURSORS)
+        parts = dataset.parts_for(ENTITIES, "table", scans.successful())
+        rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(items, cursors))
+        entities, moved_cursors = dataset.draft(
+            Write(ENTITIES, rows, replacing=parts),
+            dataset.replacement(CURSORS, advance_cursors(cursors, items)),
+        )
+    dataset.commit(entities)
+    dataset.commit(moved_cursors)

@@ -11,6 +11,7 @@ from tallylake.operators.landing_audits import rejected_lines
 from tallylake.operators.landing_views import without_repeated_content
 from tallylake.plans.staging import ENVELOPES, staged_lines
 from tallylake.sources.dataset import Dataset, Table, Write
+from tallylake.sources.scratch import scratch_scope
 
 # ``payload`` is for queries by key. ``payload_json`` is the exact text: a variant prints 1.0 as 1,
 # so hashes could not be checked against it.
@@ -39,9 +40,10 @@ CHANGED_LINES = Table(
 )
 
 
-def read_landing(dataset: Dataset) -> DataFrame:
-    """The landed lines."""
-    return dataset.read(replace(LINES, schema=_LANDED), dataset.parts(LINES, outcome={"landed"}))
+def read_landing(dataset: Dataset, since: int = 0) -> DataFrame:
+    """The landed lines, or those landed after the commit numbered ``since``."""
+    parts = dataset.parts_since(LINES, since, outcome={"landed"})
+    return dataset.read(replace(LINES, schema=_LANDED), parts)
 
 
 def read_quarantine(dataset: Dataset) -> DataFrame:
@@ -93,4 +95,5 @@ def quarantine_lines(dataset: Dataset, staged: DataFrame) -> None:
 
 def write_changed_lines(dataset: Dataset, lines: DataFrame) -> None:
     """Replace ``CHANGED_LINES`` by those entity lines that differ from their entity's last."""
-    dataset.commit(dataset.replacement(CHANGED_LINES, without_repeated_content(lines)))
+    with scratch_scope(dataset.spark):
+        dataset.commit(dataset.replacement(CHANGED_LINES, without_repeated_content(lines)))

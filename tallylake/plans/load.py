@@ -2,8 +2,10 @@
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.plans.history_load import RUN_LOG, import_state, load_history
 from tallylake.plans.landing import land_stage
@@ -11,7 +13,7 @@ from tallylake.plans.run_archive import publish_runs
 from tallylake.plans.staging import export_scans
 from tallylake.plans.wide_tables import publish_wide_history
 from tallylake.sources.dataset import Dataset
-from tallylake.sources.tables import has_table, read_for_parsing, read_table
+from tallylake.sources.tables import find_table, read_for_parsing, read_table
 
 MODES = ("history", "staging")
 
@@ -21,8 +23,9 @@ class LoadSettings:
     """What to load and where to. Invalid settings raise ``ValueError`` before anything is written.
 
     ``source`` is the folder of the input tables. Output goes to ``<warehouse>/<dataset>``, and in
-    staging mode by way of the folder ``stage``. In history mode, ``run_documents`` also publishes
-    each run's summary and ``wide_history`` a copy of history with one column per flattened name.
+    staging mode by way of the folder ``stage``. Runs before ``since`` are left out. In history
+    mode, ``run_documents`` also publishes each run's summary, and ``wide_history`` a copy of
+    history with one column per flattened name.
     """
 
     source: str
@@ -30,6 +33,7 @@ class LoadSettings:
     dataset: str = "books"
     mode: str = "history"
     stage: str | None = None
+    since: datetime | None = None
     run_documents: bool = False
     wide_history: bool = False
 
@@ -50,11 +54,11 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> Dataset:
     where these exist. In either mode, running the same load again changes nothing.
     """
     source = settings.source
-    if missing := [t for t in ("api_pages", "resource_catalog") if not has_table(spark, source, t)]:
-        raise ValueError(f"{source} lacks the tables: {', '.join(missing)}")
     dataset = Dataset(spark, f"{settings.warehouse}/{settings.dataset}")
     pages = read_for_parsing(spark, source, "api_pages")
     catalog = read_table(spark, source, "resource_catalog")
+    if settings.since:
+        pages = pages.where(F.col("loaded_at") >= settings.since)
 
     if settings.mode == "staging":
         stage = Dataset(spark, settings.stage)
@@ -64,11 +68,11 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> Dataset:
         land_stage(dataset, stage)
         return dataset
 
-    history, fingerprint_files = (
-        read_table(spark, source, table) if has_table(spark, source, table) else None
-        for table in ("entity_history", "fingerprint_files")
+    import_state(
+        dataset,
+        history=find_table(spark, source, "entity_history"),
+        fingerprint_files=find_table(spark, source, "fingerprint_files"),
     )
-    import_state(dataset, history, fingerprint_files)
     load_history(dataset, pages, catalog)
     if settings.run_documents:
         publish_runs(dataset, dataset.read(RUN_LOG))

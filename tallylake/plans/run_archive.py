@@ -20,7 +20,8 @@ RUN_ARCHIVE = Table(
     "run_archive",
     f"""tenant_id bigint, loaded_at timestamp, run_id string, started_at timestamp,
     finished_at timestamp,
-    totals struct<resources_ok bigint, resources_skipped bigint, resources_failed bigint, {_COUNTS}>,
+    totals struct<
+        resources_ok bigint, resources_skipped bigint, resources_failed bigint, {_COUNTS}>,
     resources array<struct<resource string, status string, {_COUNTS}, error string>>,
     schema_version int, dataset string""",
     format="json",
@@ -35,7 +36,8 @@ def publish_runs(dataset: Dataset, run_log: DataFrame) -> None:
     documents = run_summaries(unpublished).withColumns(
         {"schema_version": F.lit(SCHEMA_VERSION), "dataset": F.lit(dataset.root)}
     )
-    latest = last_per_key(dataset.read(LATEST_RUNS).unionByName(documents), ["tenant_id"], RUN_ORDER)
+    candidates = dataset.read(LATEST_RUNS).unionByName(documents)
+    latest = last_per_key(candidates, ["tenant_id"], RUN_ORDER)
     dataset.commit(Write(RUN_ARCHIVE, documents), dataset.replacement(LATEST_RUNS, latest))
 
 

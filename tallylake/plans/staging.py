@@ -17,6 +17,7 @@ from tallylake.operators.keys import SCAN
 from tallylake.operators.scans import read_scans
 from tallylake.plans.layout import by_resource
 from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.scratch import scratch_scope
 
 UNNAMED_RUN = "run"
 _FOLDERS = ("run", "loaded", "table")
@@ -47,7 +48,7 @@ def _published_lines(stage: Dataset, parts: Iterable[Part]) -> DataFrame:
 
 
 def staged_lines(stage: Dataset, parts: Iterable[Part]) -> DataFrame:
-    """The lines of some parts, ready to land. A line keeps its path and number if exported again."""
+    """The lines of some parts, ready to land. If exported again, a line keeps path and number."""
     return _published_lines(stage, parts).selectExpr(
         "tenant_id",
         "concat(run, '/', loaded, '/', `table`, '.ndjson') AS file_path",
@@ -56,28 +57,35 @@ def staged_lines(stage: Dataset, parts: Iterable[Part]) -> DataFrame:
     )
 
 
-def export_scans(stage: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
-    """Publish the items of every ok scan, and record in ``EXPORTS`` what became of each scan.
-
-    Exporting a scan again replaces its lines. Those of other runs and other tenants stay.
-    """
-    scans = read_scans(pages, catalog, "row_hash", "row_json").stored()
-    items, outcomes = scans.items(), _with_scan_folders(scans.outcomes())
+def _envelopes(stage: Dataset, items: DataFrame, outcomes: DataFrame) -> Write:
+    """The lines of ``items``, in place of those that the stage has of the same scans."""
     run = folder_name(or_else(F.col("run_id"), F.lit(UNNAMED_RUN)))
     lines = _with_scan_folders(wrap_items(items)).withColumn("run", run).select("value", *_FOLDERS)
-
-    earlier = stage.parts(ENVELOPES)
-    earlier = earlier and stage.parts(ENVELOPES, loaded=ENVELOPES.folder_values("loaded", outcomes))
-    if earlier:
+    scans = _with_scan_folders(outcomes)
+    if earlier := stage.parts_for(ENVELOPES, "loaded", scans):
         scan = ("tenant_id", "loaded", "table")
-        others = skew_join(_published_lines(stage, earlier), outcomes, scan, "left_anti")
+        others = skew_join(_published_lines(stage, earlier), scans, scan, "left_anti")
         lines = lines.union(others.select(*lines.columns))
+    return Write(ENVELOPES, lines, replacing=earlier)
+
 
+def _export_log(stage: Dataset, items: DataFrame, outcomes: DataFrame) -> Write:
+    """What became of each scan, in place of what the stage has on record for it."""
     published = items.groupBy(*SCAN).agg(
         F.count("*").alias("line_count"), F.count_distinct("row_hash").alias("distinct_hashes")
     )
     status = F.expr("if(status != 'ok', status, if(item_count > 0, 'queued', 'empty_skip'))")
     exports = outcomes.join(published, list(SCAN), "left").withColumn("status", status).fillna(0)
-    exports = exports.select(*EXPORTS.struct.names)
-    log = stage.read(EXPORTS).join(outcomes, list(SCAN), "left_anti").unionByName(exports)
-    stage.commit(Write(ENVELOPES, lines, replacing=earlier), stage.replacement(EXPORTS, log))
+    others = stage.read(EXPORTS).join(outcomes, list(SCAN), "left_anti")
+    return stage.replacement(EXPORTS, others.unionByName(exports.select(*others.columns)))
+
+
+def export_scans(stage: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+    """Publish the items of every ok scan, and record in ``EXPORTS`` what became of each scan.
+
+    Exporting a scan again replaces its lines. Those of other runs and other tenants stay.
+    """
+    with scratch_scope(stage.spark):
+        scans = read_scans(pages, catalog, "row_hash", "row_json").stored()
+        items, outcomes = scans.items(), scans.outcomes()
+        stage.commit(_envelopes(stage, items, outcomes), _export_log(stage, items, outcomes))

@@ -1,28 +1,50 @@
 """One wide table per resource, with columns found from the data and added as they appear."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.functions.file_names import folder_name
 from tallylake.functions.json_columns import object_cells
-from tallylake.operators.hot_keys import skew_join
-from tallylake.operators.keys import ITEM, SCAN
+from tallylake.operators import wide_rows
+from tallylake.operators.keys import ITEM
 from tallylake.operators.scans import read_scans
-from tallylake.operators.wide_rows import OTHER_VALUES, column_statistics, grow_layout, widen
 from tallylake.plans.history_load import HISTORY
 from tallylake.plans.layout import by_state
-from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import scratch_path
+from tallylake.plans.pending import pending_pages
+from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.scratch import scratch_path, scratch_scope
+from tallylake.sources.tables import spread
 
 # A resource's table is named by one of these prefixes followed by the resource.
 TEXT_TABLES, TYPED_TABLES, HISTORY_TABLES = "wide_", "typed_", "versions_"
 
+# From this width on, writing a row is far more work than reading its few cells.
+MANY_COLUMNS = 200
+
+# What each typed load put into each column, and what it had to keep among the other values.
+COLUMN_LOG = Table(
+    "column_log",
+    """resource string, column_name string, table_column string, data_type string,
+    typed_values bigint, misfit_values bigint""",
+)
 _LOADED_SCANS = "tenant_id bigint, loaded_at timestamp, resource string"
 
 
+@dataclass(frozen=True)
+class _Widened:
+    """A resource's table, grown as needed, with its new rows and the counts of their values."""
+
+    table: Table
+    rows: DataFrame
+    counts: wide_rows.KindCounts
+
+
 def layout_of(table: Table | None) -> list[StructField]:
     """The fields of a wide table that stand for flattened names."""
     return [field for field in table.struct if "source" in field.metadata] if table else []
@@ -40,26 +62,48 @@ def _widened(
     rows: DataFrame,
     folders: Callable[[], Mapping[str, Column]] = dict,
     also: Collection[str] = (),
-) -> dict[str, tuple[Table, DataFrame]]:
-    """For each resource in ``rows`` or in ``also``: its table, grown as needed, and its new rows."""
+) -> dict[str, _Widened]:
+    """The wide form of ``rows``, for each of their resources and ``also`` for some without rows."""
+    rows = wide_rows.with_cells(rows, typed=prefix == TYPED_TABLES)
     rows = rows.withColumn("resource", folder_name(F.col("resource")))
     # Rows are parsed once and stored by resource, so that each table's job reads only its own.
     scratch = Dataset(dataset.spark, scratch_path(dataset.spark))
     cells = Table("cells", rows.schema, lambda: {"table": F.col("resource")})
     scratch.commit(Write(cells, rows))
 
-    statistics = column_statistics(scratch.read(cells), typed=prefix == TYPED_TABLES)
-    fixed = rows.drop("resource", "text_cells").schema.toNullable()
+    all_counts = wide_rows.count_kinds(scratch.read(cells))
+    fixed = rows.drop("resource", "cells").schema.toNullable().add(wide_rows.OTHER_VALUES)
     existing, widened = wide_tables(dataset, prefix), {}
-    for resource in sorted({*statistics, *also}):
-        names = statistics.get(resource, {})
-        layout = grow_layout(layout_of(existing.get(resource)), names, fixed.names)
-        table = Table(prefix + resource, StructType([*fixed, *layout, OTHER_VALUES]), folders)
+    for resource in sorted({*all_counts, *also}):
+        counts = all_counts.get(resource, {})
+        layout = wide_rows.grow_layout(layout_of(existing.get(resource)), counts, fixed.names)
+        table = Table(prefix + resource, StructType([*fixed, *layout]), folders, rebalance=False)
         own = scratch.read(cells, scratch.parts(cells, table={resource})).drop("resource")
-        widened[resource] = table, widen(own, layout, names)
+        own = spread(own) if len(layout) >= MANY_COLUMNS else own
+        widened[resource] = _Widened(table, wide_rows.widen(own, layout, counts), counts)
     return widened
 
 
+def _column_log(dataset: Dataset, widened: Mapping[str, _Widened]) -> Write:
+    entries = []
+    for resource, wide in widened.items():
+        for field in layout_of(wide.table):
+            seen = wide.counts.get(field.metadata["source"], {})
+            misfits = sum(wide_rows.misfits(field, wide.counts).values())
+            entries.append(
+                {
+                    "resource": resource,
+                    "column_name": field.metadata["source"],
+                    "table_column": field.name,
+                    "data_type": field.dataType.simpleString(),
+                    "typed_values": sum(seen.values()) - seen.get("null", 0) - misfits,
+                    "misfit_values": misfits,
+                }
+            )
+    table = pa.Table.from_pylist(entries, to_arrow_schema(COLUMN_LOG.struct))
+    return Write(COLUMN_LOG, dataset.spark.createDataFrame(table).coalesce(1))
+
+
 def load_wide_tables(
     dataset: Dataset, pages: DataFrame, catalog: DataFrame, typed: bool = False
 ) -> None:
@@ -70,11 +114,28 @@ def load_wide_tables(
     """
     prefix = TYPED_TABLES if typed else TEXT_TABLES
     loaded = Table(f"scans_in_{prefix}tables", _LOADED_SCANS)
-    pending = skew_join(pages, dataset.read(loaded), SCAN, "left_anti")
-    scans = read_scans(pending, catalog, "text_cells")
-    widened = _widened(dataset, prefix, scans.items().select(*ITEM, "text_cells"))
-    writes = [Write(table, rows) for table, rows in widened.values()]
-    dataset.commit(*writes, Write(loaded, scans.successful()))
+    with scratch_scope(dataset.spark):
+        scans = read_scans(pending_pages(pages, catalog, dataset, loaded), catalog, "text_cells")
+        widened = _widened(dataset, prefix, scans.items().select(*ITEM, "text_cells"))
+        writes = [Write(wide.table, wide.rows) for wide in widened.values()]
+        if typed:
+            writes.append(_column_log(dataset, widened))
+        dataset.commit(*writes, Write(loaded, scans.successful()))
+
+
+def _outdated_copies(dataset: Dataset, copied: int) -> dict[str, list[Part]]:
+    """By resource, the wide parts whose originals in history were replaced after ``copied``."""
+    remaining = {
+        (part.folders["table"], part.folders["state"])
+        for part in dataset.parts(HISTORY)
+        if part.version <= copied
+    }
+    outdated = {}
+    for resource, table in wide_tables(dataset, HISTORY_TABLES).items():
+        for part in dataset.parts(table):
+            if (resource, part.folders["state"]) not in remaining:
+                outdated.setdefault(resource, []).append(part)
+    return outdated
 
 
 def publish_wide_history(dataset: Dataset) -> None:
@@ -84,21 +145,16 @@ def publish_wide_history(dataset: Dataset) -> None:
     place of older ones, as active versions always do, they do so in the copy as well.
     """
     copied = dataset.mark(HISTORY_TABLES)
-    remaining = {
-        (part.folders["table"], part.folders["state"])
-        for part in dataset.parts(HISTORY)
-        if part.version <= copied
-    }
-    outdated = {
-        resource: [p for p in dataset.parts(table) if (resource, p.folders["state"]) not in remaining]
-        for resource, table in wide_tables(dataset, HISTORY_TABLES).items()
-    }
-    versions = dataset.read(HISTORY, dataset.parts_since(HISTORY, copied))
+    outdated = _outdated_copies(dataset, copied)
+    versions = spread(dataset.read(HISTORY, dataset.parts_since(HISTORY, copied)))
     rows = versions.withColumn("text_cells", object_cells("payload")).drop("payload")
-    shrinking = [resource for resource, parts in outdated.items() if parts]
-    widened = _widened(dataset, HISTORY_TABLES, rows, by_state, also=shrinking)
-    writes = [Write(*widened[resource], outdated.get(resource, ())) for resource in widened]
-    dataset.commit(*writes, marks={HISTORY_TABLES: dataset.version})
+    with scratch_scope(dataset.spark):
+        widened = _widened(dataset, HISTORY_TABLES, rows, by_state, also=outdated)
+        writes = [
+            Write(wide.table, wide.rows, replacing=outdated.get(resource, ()))
+            for resource, wide in widened.items()
+        ]
+        dataset.commit(*writes, marks={HISTORY_TABLES: dataset.version})
 
 
 def read_columns(dataset: Dataset, resource: str, names: Collection[str]) -> DataFrame:
@@ -115,23 +171,6 @@ def read_columns(dataset: Dataset, resource: str, names: Collection[str]) -> Dat
 
 def describe_typed_tables(dataset: Dataset) -> DataFrame:
     """Each column of the typed tables, with its numbers of stored values and of misfits."""
-    spark, tables = dataset.spark, wide_tables(dataset, TYPED_TABLES)
-    columns = spark.createDataFrame(
-        [
-            (resource, field.metadata["source"], field.name, field.dataType.simpleString())
-            for resource, table in tables.items()
-            for field in layout_of(table)
-        ],
-        "resource string, column_name string, table_column string, data_type string",
-    )
-    names = spark.createDataFrame([], "resource string, filled array<string>, others array<string>")
-    for resource, table in tables.items():
-        # JSON leaves out nulls, so its keys name the filled columns of a table of any width.
-        filled = F.json_object_keys(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}))
-        others = F.map_keys(OTHER_VALUES.name)
-        names = names.union(dataset.read(table).select(F.lit(resource), filled, others))
-    counts = {"typed_values": ("filled", "table_column"), "misfit_values": ("others", "column_name")}
-    for measure, (listed, key) in counts.items():
-        counted = names.select("resource", F.explode(listed).alias(key)).groupBy("resource", key)
-        columns = columns.join(counted.agg(F.count("*").alias(measure)), ["resource", key], "left")
-    return columns.fillna(0).select("resource", "column_name", "table_column", "data_type", *counts)
+    column = ("resource", "column_name", "table_column", "data_type")
+    totals = [F.sum(name).alias(name) for name in ("typed_values", "misfit_values")]
+    return dataset.read(COLUMN_LOG).groupBy(*column).agg(*totals)

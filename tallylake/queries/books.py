@@ -33,7 +33,9 @@ def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return bookkeeping.trial_balance(history_in(spark, folder))
 
 
-def open_receivables(spark: SparkSession, folder: str, today: date = date(2026, 3, 24)) -> DataFrame:
+def open_receivables(
+    spark: SparkSession, folder: str, today: date = date(2026, 3, 24)
+) -> DataFrame:
     """What is still owed on each unsettled invoice, and for how long."""
     return bookkeeping.open_receivables(history_in(spark, folder), today)
 

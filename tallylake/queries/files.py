@@ -12,7 +12,8 @@ from tallylake.sources.tables import read_table
 
 
 def _responses_and_store(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "download_responses"), read_table(spark, folder, "stored_files")
+    responses = read_table(spark, folder, "download_responses")
+    return responses, read_table(spark, folder, "stored_files")
 
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,7 @@ def inbox_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_sync_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the attachment job twice, to show the needless downloads that a prefix test would save."""
+    """Run the attachment job twice, to show the needless downloads that a prefix test saves."""
     bookings, output = bookings_in(spark, folder), scratch_dataset(spark)
     responses, store = _responses_and_store(spark, folder)
     first = sync_attachments(output, bookings, responses, store).where("part = 0")

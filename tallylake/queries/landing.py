@@ -7,7 +7,13 @@ from tallylake.operators.keys import ENTITY, VERSION
 from tallylake.plans import landing
 from tallylake.plans.history_load import HISTORY
 from tallylake.plans.history_upkeep import merge_lines
-from tallylake.queries.inputs import entity_lines_in, lines_in, scratch_dataset, with_landing_names
+from tallylake.queries.inputs import (
+    entity_lines_in,
+    invoice_lines_in,
+    lines_in,
+    scratch_dataset,
+    with_landing_names,
+)
 from tallylake.sources.tables import read_for_parsing, read_table
 
 
@@ -66,12 +72,12 @@ def landing_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_invoices_view(spark: SparkSession, folder: str) -> DataFrame:
     """The latest state of each landed invoice in typed columns."""
-    return landing_views.typed_invoices(entity_lines_in(spark, folder, "payload_json"))
+    return landing_views.typed_invoices(invoice_lines_in(spark, folder))
 
 
 def landing_invoice_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened positions of each landed invoice as a child table."""
-    return landing_views.invoice_positions(entity_lines_in(spark, folder, "payload_json"))
+    return landing_views.invoice_positions(invoice_lines_in(spark, folder))
 
 
 def approx_entity_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.operators import changes
 from tallylake.operators.history_audits import column_evolution
 from tallylake.operators.keys import FEED, ITEM, VERSION
+from tallylake.operators.snapshots import succession
 from tallylake.plans.history_load import (
     FINGERPRINTS,
     HISTORY,
@@ -18,6 +19,7 @@ from tallylake.plans.history_load import (
     read_fingerprint_files,
     track_changes,
 )
+from tallylake.plans.history_upkeep import rebuild_fingerprints
 from tallylake.plans.incremental_load import ENTITIES, load_incrementally
 from tallylake.plans.landing import read_landing
 from tallylake.plans.load import LoadSettings, run_load
@@ -66,7 +68,11 @@ def history_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     weights = {
         HISTORY.name: ["1L AS versions", "bigint(valid_to IS NULL) AS active_versions"],
         FINGERPRINTS.name: ["1L AS fingerprint_ids"],
-        RUN_LOG.name: ["1L AS logged_scans", "rows_new AS logged_new", "rows_updated AS logged_updated"],
+        RUN_LOG.name: [
+            "1L AS logged_scans",
+            "rows_new AS logged_new",
+            "rows_updated AS logged_updated",
+        ],
     }
     stored = [restarted.read(table).selectExpr(*FEED, *weights[table]) for table in weights]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored).fillna(0)
@@ -120,8 +126,8 @@ def fingerprint_read(spark: SparkSession, folder: str) -> DataFrame:
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Label each item new, updated, unchanged or without id, against the last successful scan."""
     scans = scans_in(spark, folder, "entity_id", "row_hash").stored()
-    stored = _stored_fingerprints(spark, folder)
-    classified = changes.classify_changes(scans.items(), scans.successful(), stored)
+    items = scans.items(of=succession(scans.successful()))
+    classified = changes.classify_changes(items, _stored_fingerprints(spark, folder))
     return classified.select(*ITEM, "entity_id", "change", "previous_hash")
 
 
@@ -139,11 +145,17 @@ def fingerprint_replace(spark: SparkSession, folder: str) -> DataFrame:
 def deleted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that vanished from the source between successful scans."""
     scans = scans_in(spark, folder, "entity_id", "row_hash").stored()
-    stored = _stored_fingerprints(spark, folder)
-    return changes.deleted_ids(scans.items(), scans.successful(), stored)
+    return changes.deleted_ids(scans, _stored_fingerprints(spark, folder))
 
 
 def fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Ids on which the fingerprint store and active history disagree."""
     stored, files = _stored_fingerprints(spark, folder), _fingerprint_files(spark, folder)
     return changes.fingerprint_drift(stored, history_in(spark, folder), tenants=files)
+
+
+def fingerprint_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Restore a lost or stale fingerprint store from the active versions of history."""
+    dataset = scratch_dataset(spark)
+    rebuild_fingerprints(dataset, history_in(spark, folder))
+    return dataset.read(FINGERPRINTS)

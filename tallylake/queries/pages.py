@@ -32,7 +32,8 @@ def scan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items of all ok scans, one per row, in scan order."""
-    return scans_in(spark, folder, "entity_id", "item_json").items().drop("run_id")
+    items = scans_in(spark, folder, "entity_id", "item_json").items()
+    return items.select(*ITEM, "page_offset", "entity_id", "item_json")
 
 
 def raw_page_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +106,9 @@ def lineage_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each resource's columns, with fill counts and a type to declare."""
-    scans = scans_in(spark, folder, "column_types").stored()
-    return flat_rows.schema_profile(scans.items(), scans.successful())
+    return flat_rows.schema_profile(scans_in(spark, folder, "column_types").stored())
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that appear, vanish or change type from one scan of a resource to the next."""
-    scans = scans_in(spark, folder, "column_types").stored()
-    return flat_rows.schema_drift(scans.items(), scans.successful())
+    return flat_rows.schema_drift(scans_in(spark, folder, "column_types").stored())

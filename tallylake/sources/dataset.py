@@ -6,6 +6,7 @@ each table. Readers go by the latest commit and never meet half-written data. No
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,10 +14,13 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.sources.file_system import Folder
 
+logger = logging.getLogger(__name__)
+
 CONCURRENT_WRITES = 8
 
 
@@ -39,11 +43,6 @@ class Table:
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def folder_values(self, folder: str, rows: DataFrame) -> set[str]:
-        """The sub-folders of one level that ``rows`` belong in."""
-        values = rows.select(self.folders()[folder].cast("string")).distinct()
-        return {value for (value,) in values.collect()}
-
 
 @dataclass(frozen=True)
 class Part:
@@ -63,6 +62,14 @@ class Write:
     replacing: Collection[Part] = ()
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A write whose files are complete, but unseen by readers until it is committed."""
+
+    write: Write
+    paths: list[str]
+
+
 class Dataset:
     """The tables under one root folder, as of the latest commit when it was opened.
 
@@ -78,8 +85,8 @@ class Dataset:
             raise ValueError(f"{root} is a file, not a folder")
         self.root = self._folder.path
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        if commits := self._folder.find("_commits/*.json"):
-            self._state = json.loads(self._folder.read_text(commits[-1]))
+        if latest := self._folder.find_last("_commits/*.json"):
+            self._state = json.loads(self._folder.read_text(latest))
 
     @property
     def version(self) -> int:
@@ -106,12 +113,19 @@ class Dataset:
             if all(entry["folders"][name] in values for name, values in folders.items())
         ]
 
-    def parts_since(self, table: Table, version: int) -> list[Part]:
-        """The parts that commits after ``version`` added to a table."""
-        return [part for part in self.parts(table) if part.version > version]
+    def parts_since(self, table: Table, version: int, /, **folders: Collection[str]) -> list[Part]:
+        """Those of the ``parts`` that commits after ``version`` added."""
+        return [part for part in self.parts(table, **folders) if part.version > version]
+
+    def parts_for(self, table: Table, folder: str, rows: DataFrame) -> list[Part]:
+        """A table's parts in those sub-folders of one level that ``rows`` belong in."""
+        if not self.parts(table):
+            return []
+        values = rows.select(table.folders()[folder].cast("string")).distinct()
+        return self.parts(table, **{folder: {value for (value,) in values.collect()}})
 
     def read(self, table: Table | str, parts: Iterable[Part] | None = None) -> DataFrame:
-        """A table's committed rows, or those of some parts. A ``Table`` not written yet is empty."""
+        """A table's committed rows, or those of some parts. An unwritten ``Table`` is empty."""
         if isinstance(table, str):
             known = self.tables()
             if table not in known:
@@ -120,9 +134,13 @@ class Dataset:
         parts = self.parts(table) if parts is None else parts
         paths = [f"{self.root}/{part.path}" for part in parts]
         if not paths:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self.spark.createDataFrame([], table.struct).limit(0)
-        return self.spark.read.schema(table.struct).format(table.format).load(paths)
+            return no_rows(self.spark, table.struct)
+        return self.spark.read.schema(table.schema).format(table.format).load(paths)
+
+    def create_views(self) -> None:
+        """Make each table a temporary view of the same name, for queries in Spark SQL."""
+        for name, table in self.tables().items():
+            self.read(table).createOrReplaceTempView(f"`{name}`")
 
     def replacement(self, table: Table, rows: DataFrame) -> Write:
         """The write that leaves ``table`` with ``rows`` and nothing else."""
@@ -132,15 +150,21 @@ class Dataset:
         """The write that appends those ``rows`` whose ``key`` the table does not hold yet."""
         return Write(table, rows.join(self.read(table), list(key), "left_anti"))
 
-    def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> None:
-        """Run writes to different tables side by side, then publish them and ``marks`` at once."""
-        version = self.version + 1
+    def draft(self, *writes: Write) -> list[Draft]:
+        """Run writes side by side without publishing them, so they can be committed in turn."""
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             running = [
-                pool.submit(inheritable_thread_target(self.spark)(self._run), write, version)
+                pool.submit(inheritable_thread_target(self.spark)(self._run), write)
                 for write in writes
             ]
-        changed = {write.table.name: job.result() for write, job in zip(writes, running)}
+        return [job.result() for job in running]
+
+    def commit(self, *changes: Write | Draft, marks: Mapping[str, int] | None = None) -> None:
+        """Publish changes to different tables, and ``marks``, all at once."""
+        drafts = [change for change in changes if isinstance(change, Draft)]
+        drafts += self.draft(*(change for change in changes if isinstance(change, Write)))
+        version = self.version + 1
+        changed = {draft.write.table.name: self._entry(draft, version) for draft in drafts}
         state = {
             "version": version,
             "tables": self._state["tables"] | changed,
@@ -148,21 +172,36 @@ class Dataset:
         }
         self._folder.create_text(f"_commits/{version:010}.json", json.dumps(state))
         self._state = state
+        logger.info("%s: commit %d published %s", self.root, version, ", ".join(changed))
 
-    def _run(self, write: Write, version: int) -> dict:
-        """Write the files, still invisible, and return the table's entry for the commit."""
-        table, schema, folders = write.table, write.table.struct, write.table.folders()
+    def _run(self, write: Write) -> Draft:
+        table, folders = write.table, write.table.folders()
         target = f"{table.name}/{uuid.uuid4().hex}"
         rows = write.rows.withColumns(dict(folders)) if folders else write.rows
-        rows = rows.drop(*set(rows.columns) - {*schema.names, *folders})
+        if surplus := set(rows.columns) - {*table.struct.names, *folders}:
+            rows = rows.drop(*surplus)
         if folders and table.rebalance:
             rows = rows.hint("rebalance", *folders)
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*folders)
         writer.save(f"{self.root}/{target}")
+        pattern = "/".join([target, *(f"{name}=*" for name in folders)])
+        return Draft(write, self._folder.find(pattern))
 
-        replaced = {part.path for part in write.replacing}
+    def _entry(self, draft: Draft, version: int) -> dict:
+        """What the commit file says about a table once the draft is part of it."""
+        table = draft.write.table
+        replaced = {part.path for part in draft.write.replacing}
         parts = [part for part in self.parts(table) if part.path not in replaced]
-        for path in self._folder.find("/".join([target, *(f"{name}=*" for name in folders)])):
+        for path in draft.paths:
             values = dict(level.split("=", 1) for level in path.split("/") if "=" in level)
             parts.append(Part(path, values, version))
-        return {"schema": schema.jsonValue(), "format": table.format, "parts": [*map(asdict, parts)]}
+        return {
+            "schema": table.struct.jsonValue(),
+            "format": table.format,
+            "parts": [asdict(part) for part in parts],
+        }
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whatever file system a Spark path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._root, name)
 
+    def _matches(self, pattern: str):
+        """The matches of a glob pattern, which Hadoop sorts by path."""
+        return self._system.globStatus(self._child(pattern)) or []
+
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
@@ -26,9 +32,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._child(pattern)) or []
-        return sorted("/".join(hit.getPath().toString().split("/")[-depth:]) for hit in found)
+        return [_relative_path(match, pattern) for match in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last path that ``find`` would give, if there is any."""
+        matches = self._matches(pattern)
+        return _relative_path(matches[-1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -48,9 +57,27 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named folder in here, which is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child)
+        child = self._new_child(prefix)
         self._system.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in here, which is removed at the end of the block."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        return child
+
+
+def _relative_path(match, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(match.getPath().toString().split("/")[-depth:])

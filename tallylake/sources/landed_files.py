@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.file_names import percent_decoded
-from tallylake.operators.hot_keys import in_order, sum_before
-from tallylake.operators.keys import STAGED_FILE
-from tallylake.sources.scratch import materialize
+
+_PAGE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json", "wholetext": True}
+_LINE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.ndjson"}
 
 
 def _path_step(from_end: int) -> Column:
     return percent_decoded(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-from_end)))
 
 
-def read_page_files(spark: SparkSession, root: str, loaded_at: datetime, run_id: str = "") -> DataFrame:
+def read_page_files(
+    spark: SparkSession, root: str, loaded_at: datetime, run_id: str = ""
+) -> DataFrame:
     """One run's page bodies at ``<root>/<tenant_id>/<resource>/<offset>.json``, as a page log."""
-    bodies = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    pages = bodies.select(
+    pages = spark.read.text(root, **_PAGE_FILES).select(
         _path_step(3).try_cast("bigint").alias("tenant_id"),
         F.lit(run_id).alias("run_id"),
         F.lit(loaded_at).alias("loaded_at"),
@@ -33,21 +34,31 @@ def read_page_files(spark: SparkSession, root: str, loaded_at: datetime, run_id:
     return pages.dropna(subset=["tenant_id", "page_offset"])
 
 
-def read_line_files(spark: SparkSession, root: str) -> DataFrame:
-    """The envelope files at ``<root>/<tenant_id>/<run>/<resource>.ndjson``, as staged lines.
-
-    A large file is read in splits by many tasks. Its lines are numbered afterwards, by the offset
-    of their split and their order within it, so the numbers don't depend on how it was split.
-    """
-    text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.ndjson")
+def _unnumbered_lines(text: DataFrame) -> DataFrame:
     lines = text.select(
         _path_step(3).try_cast("bigint").alias("tenant_id"),
         F.concat_ws("/", _path_step(2), _path_step(1)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("arrival"),
         F.col("_metadata.file_modification_time").alias("staged_at"),
         F.make_valid_utf8("value").alias("line_text"),
     )
-    lines = materialize(lines.where("tenant_id IS NOT NULL"))
-    numbered = in_order(lines, STAGED_FILE, ["split", "arrival"], {"earlier": sum_before(F.lit(1))})
-    return numbered.selectExpr(*STAGED_FILE, "earlier + 1 AS line_no", "staged_at", "line_text")
+    return lines.where("tenant_id IS NOT NULL")
+
+
+def read_line_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the envelope files at ``<root>/<tenant_id>/<run>/<resource>.ndjson``.
+
+    A large file is read by many tasks, so a line knows only the offset of its ``split``.
+    ``envelopes.number_lines`` turns these rows into staged lines.
+    """
+    return _unnumbered_lines(spark.read.text(root, **_LINE_FILES))
+
+
+def stream_line_files(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_line_files`` as a stream. Files must appear whole, and each path is read once."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _unnumbered_lines(reader.text(root, **_LINE_FILES))

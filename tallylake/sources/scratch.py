@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.sources.file_system import Folder
 
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -21,13 +26,32 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage. What is written there lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _checkpoint_folder(spark)
     key = spark.sparkContext.applicationId, shared
     if key not in _APPLICATION_FOLDERS:
-        _APPLICATION_FOLDERS[key] = Folder(spark, shared).new_temporary_child("tallylake")
-    return f"{_APPLICATION_FOLDERS[key]}/{uuid.uuid4().hex}"
+        _APPLICATION_FOLDERS[key] = Folder(spark, shared).child_until_exit("tallylake")
+    return _APPLICATION_FOLDERS[key]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage. It lasts as long as the current scope or application."""
+    return f"{_SCOPE_FOLDER.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables made in this block at its end.
+
+    This is for jobs that have published all their results by then. Without it, a stream that runs
+    for months would keep those of every batch.
+    """
+    with Folder(spark, _application_folder(spark)).temporary_child("job") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_ids(rows: DataFrame) -> DataFrame:
+    """``materialize``, giving each row a unique ``row_id``.
+
+    A job can then do its grouping and sorting on narrow columns, and come back by id for the wide
+    columns of just those rows that it keeps.
+    """
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also computing some aggregates over all rows in the same pass."""
     observation = Observation()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from pathlib import Path
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ ship_with_tasks(__name__)
 
 # The pauses after a bad first and second try; the third try is the last.
 BACK_OFF_SECONDS = (1, 2)
+MAX_TRIES = len(BACK_OFF_SECONDS) + 1
+# A service that throttles may ask for a longer pause, and gets it up to this length.
+MAX_PAUSE_SECONDS = 60
 TIMEOUT_SECONDS = 60
 
 _BATCH_BYTES = 16 << 20
@@ -35,6 +39,7 @@ class Answer(NamedTuple):
     content: bytes | None = None
     content_disposition: str | None = None
     error: str | None = None
+    retry_after: int = 0
 
 
 class Service(Protocol):
@@ -51,6 +56,19 @@ class Service(Protocol):
         time.sleep(seconds)
 
 
+@dataclass(frozen=True)
+class TokenFiles:
+    """Bearer tokens in a folder that is mounted on all executors, one file per tenant id.
+
+    A file is read for every request, so whatever renews the tokens can do so during a job.
+    """
+
+    folder: str
+
+    def __call__(self, tenant_id: int) -> str:
+        return Path(self.folder, str(tenant_id)).read_text().strip()
+
+
 @dataclass(frozen=True)
 class HttpService(Service):
     """The live service. ``token_for`` gives a tenant's bearer token and is called on executors."""
@@ -66,31 +84,38 @@ class HttpService(Service):
     def send(self, request: dict, attempt: int) -> Answer:
         call = urllib.request.Request(f"{self.base_url.rstrip('/')}/{request['path']}")
         call.add_header("Accept", "application/json")
-        # Downloads may redirect to other hosts, which must not see the token.
-        call.add_unredirected_header("Authorization", f"Bearer {self.token_for(request['tenant_id'])}")
         try:
+            token = self.token_for(request["tenant_id"])
+            # Downloads may redirect to other hosts, which must not see the token.
+            call.add_unredirected_header("Authorization", f"Bearer {token}")
             with urllib.request.urlopen(call, timeout=self.timeout) as response:
-                return Answer(response.status, response.read(), response.headers["Content-Disposition"])
+                disposition = response.headers["Content-Disposition"]
+                return Answer(response.status, response.read(), disposition)
         except urllib.error.HTTPError as refusal:
-            return Answer(refusal.code, error=str(refusal))
+            wish = refusal.headers.get("Retry-After", "")
+            seconds = int(wish) if wish.isdecimal() else 0
+            return Answer(refusal.code, error=str(refusal), retry_after=seconds)
         except (OSError, HTTPException) as failure:
             return Answer(None, error=repr(failure))
 
 
 def tries(service: Service, request: dict) -> Iterator[dict]:
     """Send a request until it succeeds or its tries are used up, and describe each try."""
-    for attempt, wait in enumerate((0, *BACK_OFF_SECONDS), start=1):
-        if wait:
-            service.pause(wait)
+    for attempt in range(1, MAX_TRIES + 1):
         requested_at, started = datetime.now(UTC), time.monotonic()
         answer = service.send(request, attempt)
-        timing = {"requested_at": requested_at, "elapsed_ms": int(1000 * (time.monotonic() - started))}
-        yield {"attempt": attempt, **timing, **answer._asdict()}
-        if answer.http_status is not None and answer.http_status < 400:
+        elapsed_ms = int(1000 * (time.monotonic() - started))
+        timing = {"attempt": attempt, "requested_at": requested_at, "elapsed_ms": elapsed_ms}
+        yield timing | answer._asdict()
+        if attempt == MAX_TRIES or (answer.http_status is not None and answer.http_status < 400):
             return
+        asked_for = min(answer.retry_after, MAX_PAUSE_SECONDS)
+        service.pause(max(BACK_OFF_SECONDS[attempt - 1], asked_for))
 
 
-def fetch(requests: DataFrame, service: Service, keep: Sequence[str], connections: int) -> DataFrame:
+def fetch(
+    requests: DataFrame, service: Service, keep: Sequence[str], connections: int
+) -> DataFrame:
     """One row per try, with the request's columns ``keep``. At most ``connections`` run at once.
 
     Every action on the result asks the service again, so it should be written exactly once. A lost

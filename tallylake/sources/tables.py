@@ -1,7 +1,12 @@
-"""The input tables: their declared schemas and how to read them, in batch or as a stream."""
+"""The input tables: their declared schemas and how to read them, in batch or as a stream.
+
+A source folder holds each table as ``<name>.parquet``. It may also be a dataset that has tables of
+these names, so that the output of one job is the input of the next.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.sources.dataset import Dataset, Table
 from tallylake.sources.file_system import Folder
 
 SCHEMAS = {
@@ -45,13 +50,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+def _is_plain_table(spark: SparkSession, folder: str, name: str) -> bool:
     return Folder(spark, table_path(folder, name)).exists()
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One input table with its declared schema, or None if the folder lacks it."""
+    if _is_plain_table(spark, folder, name):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    dataset = Dataset(spark, str(folder))
+    return dataset.read(Table(name, SCHEMAS[name])) if name in dataset.tables() else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One input table that the folder must have, with its declared schema."""
+    table = find_table(spark, folder, name)
+    if table is None:
+        raise ValueError(f"{folder} lacks the table {name}")
+    return table
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -68,9 +84,9 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read one input table as a stream of its files, with its declared schema."""
-    if not has_table(spark, folder, name):
-        raise ValueError(f"{folder} lacks the table {name}")
+    """Read ``<name>.parquet`` as a stream of its files, with its declared schema."""
+    if not _is_plain_table(spark, folder, name):
+        raise ValueError(f"{folder} lacks the table {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

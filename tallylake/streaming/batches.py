@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.conversions import utc_day
 from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.scratch import scratch_scope
 
 
 def by_day(instant: str) -> Callable[[], dict[str, Column]]:
@@ -22,20 +23,31 @@ def days_of(parts: Sequence[Part]) -> set[str]:
     return {part.folders["day"] for part in parts}
 
 
-def _start(stream: DataFrame, root: str, job: str, handle: Callable, every: str | None):
-    dataset = Dataset(stream.sparkSession, root)
+def _start(
+    stream: DataFrame,
+    root: str,
+    job: str,
+    handle: Callable[[Dataset, DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(Dataset(batch.sparkSession, root), batch, number)
+
+    checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.option("checkpointLocation", f"{dataset.root}/_checkpoints/{job}")
-        .foreachBatch(lambda batch, number: handle(Dataset(batch.sparkSession, root), batch, number))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()
 
 
-def _commit_once(dataset: Dataset, job: str, number: int, writes: Callable[[], Sequence[Write]]):
+def _commit_once(
+    dataset: Dataset, job: str, number: int, writes: Callable[[], Sequence[Write]]
+) -> None:
     """The batch number is committed with the data, so a replayed batch is recognised."""
-    if dataset.mark(job, default=-1) < number:
+    committed = dataset.mark(job, default=-1)
+    if number < committed:
+        raise ValueError(f"the checkpoint of {job} is older than {dataset.root}; was it lost?")
+    if number > committed:
         dataset.commit(*writes(), marks={job: number})
 
 

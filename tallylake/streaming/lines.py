@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.conversions import utc_day
 from tallylake.operators.changes import COUNTS, classify_changes, count_changes
-from tallylake.operators.envelopes import distinct_lines, entity_lines, unwrap_lines
+from tallylake.operators.envelopes import distinct_lines, entity_lines, number_lines, unwrap_lines
 from tallylake.operators.history_merge import entity_versions
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN
 from tallylake.operators.landing_views import latest_lines
+from tallylake.operators.snapshots import succession
 from tallylake.plans.landing import landing_writes
 from tallylake.sources.dataset import Dataset, Part, Table, Write
 from tallylake.sources.scratch import materialize_and_measure
@@ -54,12 +55,22 @@ def start_landing(staged: DataFrame, root: str, every: str | None = None) -> Str
     return start_writing(staged, root, "landing", landing_writes, every)
 
 
-def start_current_entities(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer one."""
+def start_file_landing(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """``start_landing`` for the unnumbered lines of a stream of envelope files."""
+
+    def land(dataset: Dataset, batch: DataFrame) -> list[Write]:
+        return landing_writes(dataset, number_lines(batch))
+
+    return start_writing(files, root, "file_landing", land, every)
+
+
+def start_current_entities(
+    staged: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
+    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer."""
 
     def upsert(dataset: Dataset, batch: DataFrame) -> list[Write]:
-        parts = dataset.parts(CURRENT)
-        parts = parts and dataset.parts(CURRENT, bucket=CURRENT.folder_values("bucket", batch))
+        parts = dataset.parts_for(CURRENT, "bucket", batch)
         arrived = _entity_lines(batch, "payload_json").drop("extract_run_id")
         latest = latest_lines(dataset.read(CURRENT, parts).unionByName(arrived))
         return [Write(CURRENT, latest, replacing=parts)]
@@ -68,7 +79,7 @@ def start_current_entities(staged: DataFrame, root: str, every: str | None = Non
 
 
 def _recount(dataset: Dataset, pending: list[Part]) -> Write:
-    """Count again each extract that got new lines, and the one after it, which it is held against."""
+    """Count again each extract that got new lines, and the next, which is compared with it."""
     stored = dataset.read(EXTRACT_COUNTS)
     grown = dataset.read(HASH_JOURNAL, pending).selectExpr(*SCAN, "true AS has_grown")
     runs = Window.partitionBy(*FEED).orderBy("loaded_at")
@@ -82,9 +93,10 @@ def _recount(dataset: Dataset, pending: list[Part]) -> Write:
         days=F.collect_set(utc_day("loaded_at").cast("string")),
     )
     lines = dataset.read(HASH_JOURNAL, dataset.parts(HASH_JOURNAL, day=measured["days"]))
-    classified = classify_changes(distinct_lines(lines), extracts, order=PLACE_IN_EXTRACT)
+    lines = skew_join(distinct_lines(lines), succession(extracts), SCAN)
+    counts = count_changes(classify_changes(lines, order=PLACE_IN_EXTRACT))
     outdated = extracts.where("is_outdated")
-    counts = count_changes(skew_join(classified, outdated, SCAN, "left_semi"))
+    counts = counts.join(outdated, list(SCAN), "left_semi")
     unaffected = stored.join(outdated, list(SCAN), "left_anti")
     return dataset.replacement(EXTRACT_COUNTS, unaffected.unionByName(counts))
 
@@ -95,7 +107,7 @@ def start_change_counts(staged: DataFrame, root: str, every: str | None = None)
 
 
 def _remerge(dataset: Dataset, pending: list[Part]) -> Write:
-    """Derive history anew from the earliest day that got new lines. What ended before it is final."""
+    """Derive history anew from the earliest day that got new lines. What ended before is final."""
     since = min(days_of(pending))
     journal, history = (
         [part for part in dataset.parts(table) if part.folders["day"] >= since]

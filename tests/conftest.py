@@ -1,14 +1,25 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallylake.operators.hot_keys import MAX_GROUP_ROWS
+from tallylake.queries.index import named_queries
 from tallylake.session import build_session
 from tallylake.sources.dataset import Dataset
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
+# Thousands of small queries run in one JVM, which these options make about twice as quick.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+CONCURRENT_QUERIES = 5
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +27,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -44,6 +56,28 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture(scope="session")
+def all_results(request, spark):
+    """Every ``result`` that the selected tests need. Small queries mostly wait, so they overlap."""
+
+    def run(name, folder):
+        return named_queries()[name](spark, folder).drop("meta_scan_time").toArrow()
+
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    wanted = {
+        (case["name"], request.getfixturevalue(f"{case['folder']}_folder"))
+        for case in (test.callspec.params for test in tests)
+    }
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        return {key: pool.submit(run, *key) for key in sorted(wanted)}
+
+
+@pytest.fixture
+def result(all_results, name, folder):
+    """What the query ``name`` returns for ``folder``, as an Arrow table without the scan time."""
+    return all_results[name, folder].result()
+
+
 @pytest.fixture
 def dataset(spark, tmp_path):
     return Dataset(spark, str(tmp_path / "dataset"))

@@ -127,7 +127,8 @@ class OddTables(random.Random):
             for number in self.sample(["0", "1", "01", "12", "1234567890", "-1", "x", "3\n"], 3):
                 ending = self.choice(["", "_", "_id", "_text", "_quantity", "_unit_price", "_id_x"])
                 payload[f"positions_{number}{ending}"] = self.choice(AMOUNTS)
-        payload["row_hash"] = self.rarely(["h1", "h2", "h1", "h2", "", 7, None], digest(payload), 0.6)
+        odd_hashes = ["h1", "h2", "h1", "h2", "", 7, None]
+        payload["row_hash"] = self.rarely(odd_hashes, digest(payload), 0.6)
         zone = timezone(timedelta(minutes=self.choice([0, -300, 330, 23 * 60 + 59, -19 * 60])))
         times = [None, "", 5, "2026-03-25T00:00:00Z", "2026-03-25T00:00:00.0000009999Z"]
         times += ["2026-02-30T00:00:00Z", "2026-03-25 00:00:00Z", "2026-03-25T00:00:60Z"]
@@ -183,7 +184,8 @@ class OddTables(random.Random):
                 for unchanged in [{"id": key, "updated_at": STAMPS[0]}]
             ]
             content = "{" + ",".join(f"{self.dump(k)}:{self.dump(v)}" for k, v in pairs) + "}"
-            feed = self.row(tenant_id=[1, 2, 7], resource=[*(e["resource"] for e in CATALOG), "old"])
+            resources = [*(entry["resource"] for entry in CATALOG), "old"]
+            feed = self.row(tenant_id=[1, 2, 7], resource=resources)
             return feed | {"content": self.rarely(NOT_OBJECTS, content, 0.25)}
 
         return self.distinct(25, ["tenant_id", "resource"], file)
@@ -214,7 +216,8 @@ class OddTables(random.Random):
     def file_tables(self):
         listings = [None, " ", "[]", "[ ]", "''", "0", "None", "12", "'u1'", '"u1', "[u1]", "[,]"]
         listings += ["['u1' ", "[1, -2, 0, '0', '', None, null,]", "[1.5]", "[True]", "[['u1']]"]
-        listings += [r"""['it\'s', "a\"b,]", '\u00fc\x41\101\n\\n\d']""", "[007]", "\u00a0['u12']\n"]
+        listings += [r"""['it\'s', "a\"b,]", '\u00fc\x41\101\n\\n\d']"""]
+        listings += ["[007]", "\u00a0['u12']\n"]
         for _ in range(15):
             ids = self.choices(FILE_IDS[:7], k=self.randint(1, 3))
             listings += [self.choice([repr, json.dumps])(ids)]
@@ -252,7 +255,11 @@ class OddTables(random.Random):
                 "file_seq", 80, manual_entry_id=range(7), entry_id=[None, "", "a", "A"], **metadata
             ),
             "inbox_files": self.numbered(
-                "inbox_seq", 200, file_id=[None, 0, 1, 2, 12, -4], created_at=[None, at(1)], **metadata
+                "inbox_seq",
+                200,
+                file_id=[None, 0, 1, 2, 12, -4],
+                created_at=[None, at(1)],
+                **metadata,
             ),
             "download_responses": self.numbered(
                 "response_seq",

@@ -154,10 +154,12 @@ def file_sync_rerun(tables):
         first[tenant, owner] = status
         if status == "downloaded":
             store[tenant, path] = size or 0
-    filled = grouped([Row(tenant=t, path=p) for (t, p), size in store.items() if size > 0], "tenant")
+    stored = [Row(tenant=tenant, path=path) for (tenant, path), size in store.items() if size > 0]
+    filled = grouped(stored, "tenant")
     for tenant, owner, folder, _, status, *_ in booking_attachments_sync(tables, store):
         is_found = any(f.path.startswith(f"{folder}/{owner}") for f in filled.get(tenant, []))
-        yield tenant, owner, first[tenant, owner], status, "skipped_existing" if is_found else status
+        by_prefix = "skipped_existing" if is_found else status
+        yield tenant, owner, first[tenant, owner], status, by_prefix
 
 
 def manifest_summary(tables):

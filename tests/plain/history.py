@@ -27,7 +27,8 @@ def entities(tables):
 
 def lineages(tables):
     """Each entity's versions in order, and each version without an id on its own."""
-    return [*entities(tables).values(), *([v] for v in tables.entity_history if v.entity_id is None)]
+    alone = [[version] for version in tables.entity_history if version.entity_id is None]
+    return [*entities(tables).values(), *alone]
 
 
 def history_current(tables):
@@ -47,7 +48,8 @@ def history_as_of(tables):
 def history_diff(tables):
     for entity, versions in entities(tables).items():
         old, new = (
-            [None, *(v.row_hash for v in versions if valid_at(v, march(day)))][-1] for day in (8, 22)
+            [None, *(v.row_hash for v in versions if valid_at(v, march(day)))][-1]
+            for day in (8, 22)
         )
         if old != new:
             between = sum(march(8) < v.valid_from <= march(22) for v in versions)

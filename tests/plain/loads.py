@@ -78,7 +78,8 @@ def incremental_upsert(tables):
         cursor, table, writes = "", {}, Counter()
         for scan in series:
             stamped = [(stamp(item.value.get("updated_at")), item) for item in scan.items]
-            taken = [(at, i) for at, i in stamped if i.entity_id is not None and (at or "") > cursor]
+            identified = [(at, item) for at, item in stamped if item.entity_id is not None]
+            taken = [(at, item) for at, item in identified if (at or "") > cursor]
             table |= {item.entity_id: (at, item.row_hash, scan.loaded_at) for at, item in taken}
             writes.update({item.entity_id for _, item in taken})
             cursor = max([cursor, *(at for at, _ in taken)])
@@ -179,3 +180,10 @@ def fingerprint_drift(tables):
             yield *key, "missing_in_history", hashes[key], None
         elif all(version.row_hash != hashes[key] for version in active[key]):
             yield *key, "hash_differs", hashes[key], active[key][-1].row_hash
+
+
+def fingerprint_rebuild(tables):
+    versions = ordered(tables.entity_history, "valid_from", "row_hash")
+    active = [v for v in versions if v.valid_to is None and v.entity_id is not None]
+    for key, rivals in grouped(active, "tenant_id", "resource", "entity_id").items():
+        yield *key, rivals[-1].row_hash, rivals[-1].valid_from

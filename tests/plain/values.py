@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from operator import attrgetter
 
 BROKEN = object()
-ESCAPES = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+ESCAPES = {sign: f"\\{letter}" for sign, letter in zip('"\\\b\f\n\r\t', '"\\bfnrt')}
 
 
 def grouped(rows, *names):

@@ -1,7 +1,9 @@
 """Building input tables and comparing results."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -74,11 +76,19 @@ def _in_utc(value):
 
 
 def rows_of(result, *columns):
-    """A DataFrame's rows as tuples, with timestamps in UTC."""
-    table = (result.select(*columns) if columns else result).toArrow()
+    """The rows of a DataFrame or an Arrow table as tuples, with timestamps in UTC."""
+    chosen = result.select(list(columns)) if columns else result
+    table = chosen if isinstance(chosen, pa.Table) else chosen.toArrow()
     return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns)))
 
 
+def plan_of(result):
+    """A DataFrame's physical plan as text; the final one, if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(value):
     return round(value, 6) if isinstance(value, float) else value
 
@@ -105,7 +115,10 @@ def page(day, body, **columns):
 
 
 def catalog(**limits):
-    return [{"resource": name, "api_path": f"v1/{name}", "page_limit": limits[name]} for name in limits]
+    return [
+        {"resource": name, "api_path": f"v1/{name}", "page_limit": limit}
+        for name, limit in limits.items()
+    ]
 
 
 def staged_line(day, line_no, payload, resource="contacts", **columns):

@@ -10,9 +10,10 @@ from tallylake.sources.dataset import Dataset
     ("commands", "table"),
     [
         (["load {source} {folder} --dataset out --wide-history"], "versions_contacts"),
-        (["load {source} {folder}", "compact {folder}/books {out}"], "history"),
+        (["load {source} {folder}", "compact {folder}/books {out}"], "entity_history"),
         (["load {source} {folder} --dataset out --mode staging --stage {folder}/s"], "landing"),
         (["land {source} {out}", "merge {out}", "archive {out} --keep-days 0"], "history_archive"),
+        (["land {source} {out}", "merge {out}", "rebuild-fingerprints {out}"], "fingerprints"),
         (["widen {source} {out} --typed"], "typed_contacts"),
         (["upsert {source} {out}"], "cursors"),
         (["stream {source} {out} scans"], "scan_states"),

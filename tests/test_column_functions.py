@@ -35,16 +35,22 @@ def with_one_edit(text, signs):
 
 
 def test_header_names_are_percent_decoded_once(spark):
-    pieces = "% %2 %25 %2F %c3 %BC %E2 %82 %AC %ED %A0 %80 %F0 %F4 %90 %9F %E0 %C0 %-1 + a ü 😀".split()
+    escapes = "% %2 %25 %2F %c3 %BC %E2 %82 %AC %ED %A0 %80 %F0 %F4 %90 %9F %E0 %C0 %-1"
+    pieces = [*escapes.split(), *"+aü😀"]
     texts = random_texts([*pieces, " ", " ", '"', ";", "UTF-8''", "filename*="], 7)
     assert_agrees(spark, header_name, files.header_name, [f"x; FileName={text}" for text in texts])
 
 
 def test_id_lists_of_random_elements(spark):
-    elements = ["'a', ", '"b,]", ', "'', ", "0, ", "-7,", "None ,", "null,\n", r"'\'\\', ", "x, ", ","]
+    elements = ["'a', ", '"b,]", ', "'', ", "0, ", "-7,", "None ,", "null,\n", r"'\'\\', "]
+    elements += ["x, ", ","]
     texts = random_texts(elements, 5, count=1000)
     listings = [f"[{text}{end}" for text in texts for end in ("]", "'z']", "")]
-    assert_agrees(spark, lambda c: F.coalesce(attachment_ids(c), F.array()), files.listed_ids, listings)
+
+    def listed_ids(text):
+        return F.coalesce(attachment_ids(text), F.array())
+
+    assert_agrees(spark, listed_ids, files.listed_ids, listings)
 
 
 def test_id_lists_written_as_json_round_trip_at_any_length(spark):
@@ -86,7 +92,6 @@ def test_folder_names_are_safe_and_distinct(spark):
 def test_names_share_a_variant_if_one_typing_error_apart(spark):
     near = ["BAKERY, Muller", "Müler Bakery", "Müller Bakrey", "Möller Bakery", "Müllers Bakery"]
     far = ["Möller Bakrey", "Müller", "Müller Bakery 2", "Meier Bakery"]
-    own, *others = map(
-        set, applied(spark, lambda c: spelling_variants(folded_words(c)), ["Müller Bakery", *near, *far])
-    )
+    names = ["Müller Bakery", *near, *far]
+    own, *others = map(set, applied(spark, lambda c: spelling_variants(folded_words(c)), names))
     assert [bool(own & other) for other in others] == [True] * len(near) + [False] * len(far)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, scratch_scope
 from tests.support import rows_of
 
 NUMBERS = Table("numbers", "id bigint", lambda: {"parity": F.col("id") % 2})
@@ -46,6 +46,14 @@ def test_one_failed_write_hides_the_whole_commit(spark, dataset):
     assert (reopened.tables(), reopened.mark("job")) == ({}, 0)
 
 
+def test_drafts_stay_unseen_until_each_is_committed(spark, dataset):
+    first, second = dataset.draft(Write(NUMBERS, spark.range(2)), Write(OTHERS, spark.range(1)))
+    for draft, expected in [(first, []), (second, [0])]:
+        dataset.commit(draft)
+        reader = Dataset(spark, dataset.root)
+        assert (numbers(reader), numbers(reader, OTHERS)) == ([0, 1], expected)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, dataset):
     rival = Dataset(spark, dataset.root)
     dataset.commit(Write(NUMBERS, spark.range(1)))
@@ -71,3 +79,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_scope_frees_its_own_intermediate_tables_only(spark):
+    def stored_file():
+        [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
+        return Path(file.removeprefix("file:"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with scratch_scope(spark):
+            inner = stored_file()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and stored_file().exists() and not outer.exists()

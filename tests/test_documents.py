@@ -19,7 +19,8 @@ def documents(dataset, name):
 
 def logged(day, resource, status, **counts):
     times = {"loaded_at": at(day), "started_at": at(day), "finished_at": at(day, 1)}
-    return {"tenant_id": 1, "run_id": f"r{day}", "resource": resource, "status": status} | times | counts
+    scan = {"tenant_id": 1, "run_id": f"r{day}", "resource": resource, "status": status}
+    return scan | times | counts
 
 
 def test_archived_runs_are_neither_rewritten_nor_doubled(spark, dataset):
@@ -58,13 +59,16 @@ def test_the_attachment_manifest_lists_sources_in_order(spark, dataset, monkeypa
     listings = bookings(spark, ["u1", "['u1', 'u2']", "u1"])
     responses = frame(spark, "download_responses", [answer(file_uuid="u1")])
     file_sync.sync_attachments(dataset, listings, responses, frame(spark, "stored_files", []))
-    lines = sorted(documents(dataset, "attachments_manifest"), key=lambda e: (e["file_uuid"], e["part"]))
+    lines = documents(dataset, "attachments_manifest")
+    lines.sort(key=lambda line: (line["file_uuid"], line["part"]))
     sources = [[source.get("bill_id", "entry") for source in line["sources"]] for line in lines]
     assert sources == [["b0", "b1"], ["b2", "entry"], ["b1"]]
-    assert (lines[0]["local_path"], lines[0]["file_meta"]) == ("mixed/u1_scan.pdf", {"name": "scan"})
+    assert lines[0]["local_path"] == "mixed/u1_scan.pdf"
+    assert lines[0]["file_meta"] == {"name": "scan"}
     assert lines[2]["status"] == "failed" and "file_meta" not in lines[2]
     [summary] = documents(dataset, "attachments_summary")
-    assert [summary[k] for k in ("total", "from_bills", "from_manual_entries", "failed")] == [2, 2, 1, 1]
+    counts = {"total": 2, "from_bills": 2, "from_manual_entries": 1, "failed": 1}
+    assert counts.items() <= summary.items()
 
 
 def test_only_the_prefix_test_skips_a_file_stored_under_its_header_name(spark, dataset):

@@ -55,7 +55,8 @@ def test_small_column_cardinalities_are_exact(spark, folder):
 
 
 def test_latency_percentiles_have_the_right_rank(spark, folder):
-    timed = grouped([r for r in requests(tables_in(folder)) if r.elapsed_ms is not None], "resource")
+    answered = [r for r in requests(tables_in(folder)) if r.elapsed_ms is not None]
+    timed = grouped(answered, "resource")
     result = rows_of(pages.approx_request_latency(spark, folder))
     assert {row[0] for row in result} == timed.keys()
     for resource, count, longest, *estimates in result:
@@ -105,7 +106,8 @@ def labelled_bookings(tables):
 def test_every_recent_booking_gets_a_known_account(spark, folder):
     training, held_out = labelled_bookings(tables_in(folder))
     result = rows_of(books.journal_account_suggestion(spark, folder))
-    assert_same_rows([row[:3] for row in result], [(*key, label) for key, label in held_out.items()])
+    booked = [(*key, label) for key, label in held_out.items()]
+    assert_same_rows([row[:3] for row in result], booked)
     assert {row[3] for row in result} <= (set(training.values()) or {None})
 
 

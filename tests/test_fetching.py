@@ -16,7 +16,7 @@ from tallylake.plans.extraction import PAGE_LOG, extract_pages
 from tallylake.plans.file_download import DOWNLOAD_LOG, download_files, missing_files
 from tallylake.plans.file_sync import sync_attachments
 from tallylake.sources.file_store import list_store
-from tallylake.sources.service import Answer, HttpService, Service, tries
+from tallylake.sources.service import Answer, HttpService, Service, TokenFiles, tries
 from tests.support import assert_same_rows, at, catalog, frame, rows_of
 
 ship_with_tasks(__name__)
@@ -52,9 +52,17 @@ def test_a_request_gets_three_tries_with_growing_pauses():
     assert ([entry["attempt"] for entry in logged], pauses) == ([1, 2, 3], [1, 2])
 
 
+def test_a_throttling_service_gets_the_pause_it_asks_for_within_a_limit():
+    service, pauses = Books(), []
+    service.send = lambda request, attempt: Answer(429, retry_after=10**attempt)
+    service.pause = pauses.append
+    assert len(list(tries(service, {}))) == 3 and pauses == [10, 60]
+
+
 def test_every_item_is_extracted_once(spark, dataset):
     tenants = [0, 1, 2, 6, 17]
-    runs = spark.createDataFrame([(n, at(1), "r") for n in tenants], ["tenant_id", "loaded_at", "run_id"])
+    columns = ["tenant_id", "loaded_at", "run_id"]
+    runs = spark.createDataFrame([(n, at(1), "r") for n in tenants], columns)
     listed = frame(spark, "resource_catalog", catalog(contacts=2, task=None))
     for _ in range(2):
         extract_pages(dataset, runs, listed, Books())
@@ -73,7 +81,8 @@ def test_every_item_is_extracted_once(spark, dataset):
 
 def test_files_are_stored_and_failures_stop_no_other(spark, dataset, tmp_path):
     ids = ["plain", "named", "gone", "../../escape", "x" * 300]
-    bills = frame(spark, "purchase_bills", [{"bill_seq": 1, "tenant_id": 3, "attachment_ids": repr(ids)}])
+    bill = {"bill_seq": 1, "tenant_id": 3, "attachment_ids": repr(ids)}
+    bills = frame(spark, "purchase_bills", [bill])
     bookings = Bookings(bills, frame(spark, "manual_entries", []), frame(spark, "entry_files", []))
     inbox = frame(spark, "inbox_files", [{"tenant_id": 3, "file_id": 7, "name": "a b 100%"}] * 2)
     root = tmp_path / "store"
@@ -91,7 +100,8 @@ def test_files_are_stored_and_failures_stop_no_other(spark, dataset, tmp_path):
     assert_same_rows(after.drop("modified_at"), listed)
     assert_same_rows(missing_files(bookings, inbox, after).select("file_uuid"), zip(ids[1:]))
     manifest = sync_attachments(dataset, bookings, dataset.read(DOWNLOAD_LOG), before)
-    assert_same_rows(manifest.select("file_uuid", "status"), zip(ids, ["downloaded"] * 2 + ["failed"] * 3))
+    statuses = ["downloaded"] * 2 + ["failed"] * 3
+    assert_same_rows(manifest.select("file_uuid", "status"), zip(ids, statuses))
 
 
 @pytest.mark.parametrize(
@@ -112,6 +122,14 @@ def test_the_http_client_reports_failures_as_answers(monkeypatch, failure, statu
     assert (answer.http_status, answer.content) == (status, None if failure else b"[]")
 
 
+def test_a_missing_token_fails_the_request_and_not_the_job(tmp_path):
+    (tmp_path / "4").write_text("token-of-4\n")
+    tokens = TokenFiles(str(tmp_path))
+    answer = HttpService("https://books.example", tokens).send({"tenant_id": 5, "path": "x"}, 1)
+    assert tokens(4) == "token-of-4"
+    assert answer.http_status is None and "FileNotFoundError" in answer.error
+
+
 def test_tokens_are_not_sent_in_the_clear():
     with pytest.raises(ValueError):
         HttpService("http://books.example", str)

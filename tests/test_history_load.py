@@ -19,11 +19,24 @@ from tallylake.plans.history_load import (
     read_fingerprint_files,
 )
 from tallylake.plans.incremental_load import CURSORS, ENTITIES, load_incrementally
+from tallylake.plans.landing import land_lines
 from tallylake.plans.load import LoadSettings, run_load
+from tallylake.plans.pending import pending_pages
 from tallylake.queries.inputs import entity_lines_in, history_in, pages_and_catalog
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import read_table
-from tests.support import Stopped, StoppingDataset, assert_same_rows, at, catalog, frame, page, rows_of
+from tests.support import (
+    Stopped,
+    StoppingDataset,
+    assert_same_rows,
+    at,
+    catalog,
+    frame,
+    page,
+    plan_of,
+    rows_of,
+    staged_line,
+)
 
 A, B, C = {"id": 1, "name": "a"}, {"id": 1, "name": "b"}, {"id": 2, "name": "c"}
 STATE = (HISTORY, FINGERPRINTS, RUN_LOG, REJECTED_PAGES)
@@ -36,7 +49,8 @@ def load(dataset, *pages):
 
 def versions(dataset):
     rows = rows_of(dataset.read(HISTORY), "payload", "valid_from", "valid_to")
-    return sorted((json.loads(text)["name"], start.day, end and end.day) for text, start, end in rows)
+    named = [(json.loads(text)["name"], start.day, end and end.day) for text, start, end in rows]
+    return sorted(named)
 
 
 def seeded(spark, folder, root):
@@ -55,10 +69,9 @@ def unbroken(spark, odd_folder, tmp_path_factory):
 def test_versions_follow_content_and_not_lineage(dataset):
     load(dataset, page(1, [A, C]), page(2, [A, A, C]), page(3, [B]), page(4, []), page(5, [A]))
     assert versions(dataset) == [("a", 1, 3), ("a", 5, None), ("b", 3, 5), ("c", 1, 3)]
-    assert_same_rows(
-        dataset.read(HISTORY).where("valid_to IS NULL").select("entity_id", "payload", "extract_run_id"),
-        [("1", json.dumps(A), "run-5")],
-    )
+    active = dataset.read(HISTORY).where("valid_to IS NULL")
+    content = rows_of(active, "entity_id", "payload", "extract_run_id")
+    assert content == [("1", json.dumps(A), "run-5")]
 
 
 def test_a_failed_resource_keeps_its_state_and_stops_no_other(dataset):
@@ -87,6 +100,33 @@ def test_a_late_scan_does_not_turn_back_the_clock(dataset):
     assert (at(2), "superseded") in rows_of(dataset.read(RUN_LOG), "loaded_at", "status")
 
 
+def test_the_bodies_of_loaded_runs_are_filtered_at_the_files(spark, odd_folder, dataset):
+    pages = read_table(spark, odd_folder, "api_pages")
+    listed = read_table(spark, odd_folder, "resource_catalog")
+    load_history(dataset, pages.where(F.col("loaded_at") < at(25)), listed)
+    pending = pending_pages(pages, listed, dataset, RUN_LOG)
+    assert {loaded_at.day for (loaded_at,) in rows_of(pending, "loaded_at")} == {25, 26}
+    assert "GreaterThanOrEqual(loaded_at" in plan_of(pending)
+
+
+def test_rebuilt_fingerprints_keep_old_rows_from_counting_as_new(dataset):
+    load(dataset, page(1, [A, C]))
+    dataset.commit(dataset.replacement(FINGERPRINTS, dataset.read(FINGERPRINTS).limit(0)))
+    history_upkeep.rebuild_fingerprints(dataset, dataset.read(HISTORY))
+    load(dataset, page(2, [B, C]))
+    second = dataset.read(RUN_LOG).where("run_id = 'run-2'")
+    assert rows_of(second, "rows_new", "rows_updated", "rows_unchanged") == [(0, 1, 1)]
+
+
+def test_landed_extracts_are_merged_once_and_never_out_of_order(spark, dataset):
+    for day, row in [(1, A), (3, A), (2, B), (4, C)]:
+        line = staged_line(day, 1, row | {"row_hash": row["name"]})
+        land_lines(dataset, frame(spark, "staged_lines", [line]))
+        history_upkeep.merge_landing(dataset, complete=True)
+    history_upkeep.merge_landing(dataset, complete=True)
+    assert versions(dataset) == [("a", 1, 4), ("c", 4, None)]
+
+
 def test_loading_in_steps_and_again_equals_one_load(spark, odd_folder, unbroken, tmp_path):
     dataset = seeded(spark, odd_folder, tmp_path)
     closed = dataset.parts(HISTORY, state={"closed"})
@@ -115,7 +155,8 @@ def test_a_stopped_load_is_finished_by_the_next(spark, odd_folder, unbroken, tmp
 )
 def test_invalid_settings_write_nothing(spark, odd_folder, tmp_path, invalid):
     with pytest.raises(ValueError):
-        run_load(spark, LoadSettings(**{"source": odd_folder, "warehouse": str(tmp_path)} | invalid))
+        places = {"source": odd_folder, "warehouse": str(tmp_path)}
+        run_load(spark, LoadSettings(**places | invalid))
     assert not list(tmp_path.iterdir())
 
 
@@ -128,7 +169,7 @@ def test_fingerprint_files_that_are_not_json_are_reported(spark, caplog):
     assert "4/cut" in caplog.text and "4/list" not in caplog.text
 
 
-def test_an_incremental_load_survives_a_stop_before_its_cursors(spark, odd_folder, dataset, tmp_path):
+def test_an_upsert_survives_a_stop_before_its_cursors(spark, odd_folder, dataset, tmp_path):
     pages, listed = pages_and_catalog(spark, odd_folder)
     whole = Dataset(spark, str(tmp_path / "whole"))
     load_incrementally(whole, pages, listed)

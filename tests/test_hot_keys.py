@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallylake.operators import hot_keys
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_running_values_cross_range_borders(spark, tiny_groups):
@@ -55,10 +55,11 @@ def test_a_join_with_an_aggregate_is_split_at_its_hot_key(spark, configure):
     joined = hot_keys.skew_join(rows, rows.groupBy("key").count(), ["key"], "left")
     totals = joined.groupBy("key").agg(F.max("count"), F.max("id"))
     assert (-1, 90_000, 99_999) in map(tuple, totals.collect())
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
 
 
 def test_last_per_key_keeps_whole_rows(spark):
-    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (None, 1, "b")], "k int, n int, v string")
+    values = [(1, 1, "a"), (1, 2, None), (None, 1, "b")]
+    rows = spark.createDataFrame(values, "k int, n int, v string")
     picked = hot_keys.last_per_key(rows, ["k"], ["n"], rows=F.count("*"))
     assert_same_rows(picked, [(1, 2, None, 2), (None, 1, "b", 1)])

@@ -53,11 +53,13 @@ def test_only_one_complete_value_is_json(text):
 
 
 def test_ids_compare_as_text():
-    assert [as_text(v) for v in (10, "10", 0, "", False, None)] == ["10", "10", "0", "", "false", None]
+    ids = (10, "10", 0, "", False, None)
+    assert [as_text(value) for value in ids] == ["10", "10", "0", "", "false", None]
 
 
 def test_the_hash_is_that_of_the_canonical_text_without_lineage():
-    row = {"tags": ["ü", None], "id": 1, "row_hash": "old", "_loaded_at": "t", "_extract_run_id": "r"}
+    lineage = {"row_hash": "old", "_loaded_at": "t", "_extract_run_id": "r"}
+    row = {"tags": ["ü", None], "id": 1} | lineage
     assert row_hash(row) == hashlib.sha256('{"id": 1, "tags": ["ü", null]}'.encode()).hexdigest()
 
 
@@ -75,6 +77,8 @@ def test_hashes_agree_with_those_already_stored(sample_folder):
 
 def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     payloads = spark.createDataFrame([('{"a": "x\\ud800"}',)], "payload string")
-    read = payloads.select(object_fields("payload", ["a"]), object_members("payload"), object_hash("payload"))
+    read = payloads.select(
+        object_fields("payload", ["a"]), object_members("payload"), object_hash("payload")
+    )
     [(fields, members, hashed)] = rows_of(read.toDF("fields", "members", "hash"))
     assert (fields, members, len(hashed)) == ({"a": "x\\ud800"}, [("a", '"x\\ud800"')], 64)

@@ -27,19 +27,14 @@ SORTING_LARGE_GROUPS = [
 ]
 
 
-def check(spark, folder, name):
-    result = QUERIES[name](spark, folder).drop("meta_scan_time")
-    assert_same_rows(result, PLAIN[name](tables_in(folder)))
-
-
 @pytest.mark.parametrize("name", PLAIN)
-def test_same_rows(spark, folder, name):
-    check(spark, folder, name)
+def test_same_rows(folder, name, result):
+    assert_same_rows(result, PLAIN[name](tables_in(folder)))
 
 
 @pytest.mark.parametrize("name", SORTING_LARGE_GROUPS)
 def test_same_rows_when_groups_are_cut_into_ranges(spark, odd_folder, tiny_groups, name):
-    check(spark, odd_folder, name)
+    assert_same_rows(QUERIES[name](spark, odd_folder), PLAIN[name](tables_in(odd_folder)))
 
 
 def test_the_odd_tables_give_every_query_something_to_find(odd_folder):

@@ -36,7 +36,8 @@ def test_graphs_of_any_depth(spark, tmp_path, shape):
         ]
     folder = write_tables(tmp_path, entity_history=history)
     for name in ("account_group_rollup", "contact_networks"):
-        assert_same_rows(getattr(books, name)(spark, folder), getattr(plain, name)(tables_in(folder)))
+        expected = getattr(plain, name)(tables_in(folder))
+        assert_same_rows(getattr(books, name)(spark, folder), expected)
 
 
 # All names, mail addresses and streets below are made up for the tests.
@@ -83,7 +84,8 @@ def test_mistyped_copies_of_sample_contacts_are_found(spark, sample_folder):
     for (tenant, entity_id), row in originals.items():
         name, mail = plain.field(row, "name_1"), plain.field(row, "mail")
         if name and mail and name[:4].isalpha():
-            copies.append(contact(f"~{entity_id}", name[:2] + name[3:], mail.upper(), tenant_id=tenant))
+            mistyped = name[:2] + name[3:]
+            copies.append(contact(f"~{entity_id}", mistyped, mail.upper(), tenant_id=tenant))
     history = frame(spark, "entity_history", [*map(vars, originals.values()), *copies])
     found = set(rows_of(matching_contacts(history), "tenant_id", "contact_id", "match_id"))
     planted = {(copy["tenant_id"], copy["entity_id"], copy["entity_id"][1:]) for copy in copies}
@@ -99,4 +101,5 @@ def test_a_crowd_of_equal_contacts_is_one_group(spark):
 
 def test_matches_are_groups_of_current_contacts(spark, folder):
     found = rows_of(books.contact_matching(spark, folder), "tenant_id", "contact_id", "match_size")
-    assert all(row[:2] in plain.by_id(tables_in(folder), "contacts") and row[2] > 1 for row in found)
+    current = plain.by_id(tables_in(folder), "contacts")
+    assert all(row[:2] in current and row[2] > 1 for row in found)

@@ -11,7 +11,16 @@ from tallylake.plans.staging import ENVELOPES, EXPORTS, export_scans
 from tallylake.sources.tables import read_table
 from tests.plain import landing as plain
 from tests.plain.values import digest
-from tests.support import assert_same_rows, at, catalog, frame, page, rows_of, staged_line, tables_in
+from tests.support import (
+    assert_same_rows,
+    at,
+    catalog,
+    frame,
+    page,
+    rows_of,
+    staged_line,
+    tables_in,
+)
 
 
 def export(stage, *pages):
@@ -57,7 +66,7 @@ def test_a_rerun_replaces_its_own_lines_only(dataset):
 
 
 def test_running_staging_mode_again_lands_nothing_again(spark, odd_folder, tmp_path):
-    settings = LoadSettings(odd_folder, str(tmp_path), mode="staging", stage=str(tmp_path / "stage"))
+    settings = LoadSettings(odd_folder, str(tmp_path), mode="staging", stage=f"{tmp_path}/stage")
     first = landing.read_landing(run_load(spark, settings)).drop("payload")
     second = landing.read_landing(run_load(spark, settings)).drop("payload")
     assert not first.isEmpty()

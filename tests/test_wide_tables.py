@@ -11,6 +11,7 @@ from tallylake.plans.history_upkeep import archive_old_versions
 from tallylake.plans.wide_tables import (
     HISTORY_TABLES,
     TEXT_TABLES,
+    TYPED_TABLES,
     describe_typed_tables,
     layout_of,
     load_wide_tables,
@@ -18,7 +19,6 @@ from tallylake.plans.wide_tables import (
     wide_tables,
 )
 from tallylake.queries.inputs import history_in, pages_and_catalog
-from tallylake.queries.pages import typed_resource_tables
 from tests.plain.pages import items
 from tests.plain.values import keys_of, text
 from tests.support import assert_same_rows, at, catalog, frame, page, rows_of, tables_in
@@ -40,7 +40,8 @@ def filled(key, row):
 
 def load_typed(dataset, day, body):
     listed = frame(dataset.spark, "resource_catalog", catalog(contacts=9))
-    load_wide_tables(dataset, frame(dataset.spark, "api_pages", [page(day, body)]), listed, typed=True)
+    pages = frame(dataset.spark, "api_pages", [page(day, body)])
+    load_wide_tables(dataset, pages, listed, typed=True)
     return dataset.read("typed_contacts").orderBy("loaded_at", "item_no")
 
 
@@ -59,12 +60,14 @@ def test_column_names_stay_apart_whatever_their_case():
     columns = [wide_rows.table_column(name, ["item_no"]) for name in names]
     columns.append(wide_rows.table_column(columns[1].lower(), ["item_no"]))
     assert columns[0] == "code"
-    assert len({column.lower() for column in columns} - {"item_no", "_other_values"}) == len(columns)
+    distinct = {column.lower() for column in columns} - {"item_no", "_other_values"}
+    assert len(distinct) == len(columns)
 
 
 def test_types_are_inferred_without_losing_anything(dataset):
     item = {"id": 1, "rate": 7, "done": True, "total": "12.50", "postcode": "0100", "tags": [1]}
-    item |= {"due": "2026-03-08", "edited": "2026-03-08 02:30:00", "sent": "2026-03-08T01:00:00+01:00"}
+    item |= {"due": "2026-03-08", "edited": "2026-03-08 02:30:00"}
+    item |= {"sent": "2026-03-08T01:00:00+01:00"}
     table = load_typed(dataset, 1, [item, item | {"rate": 7.5}])
     values = [1, 7.0, True, Decimal("12.50"), "0100", "[1]"]
     values += [date(2026, 3, 8), datetime(2026, 3, 8, 2, 30), at(8)]
@@ -88,10 +91,11 @@ def test_a_column_keeps_its_type_when_values_change_theirs(dataset):
     )
 
 
-def test_typed_tables_account_for_every_value(spark, folder):
-    described = rows_of(typed_resource_tables(spark, folder), "typed_values", "misfit_values")
+def test_typed_tables_account_for_every_value(spark, folder, dataset):
+    load_wide_tables(dataset, *pages_and_catalog(spark, folder), typed=True)
+    described = rows_of(describe_typed_tables(dataset), "typed_values", "misfit_values")
     values = sum(len(filled((), item.flat)) for item in items(tables_in(folder)))
-    assert sum(map(sum, described)) == values
+    assert sum(map(sum, described)) == values == len(list(cells(dataset, TYPED_TABLES)))
     assert all(typed > misfits or not misfits for typed, misfits in described)
 
 
