@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Parsed JSON takes many times the memory of its text, so a batch is worked through in slices.
+SLICE_BYTES = 1 << 18
+
 
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code inside each task, so executors need not install the package."""
@@ -27,13 +30,19 @@ def batched(function: Callable, returns: str, *columns: Column | str) -> Column:
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*arrays: pa.Array) -> pa.Array:
+    def apply_to_slice(arrays: list[pa.Array]) -> pa.Array:
         results = list(map(function, *(array.to_pylist() for array in arrays)))
         try:
             return pa.array(results, arrow_type)
         except UnicodeEncodeError:
             return pa.array(_escape_lone_surrogates(results), arrow_type)
 
+    def apply(*arrays: pa.Array) -> pa.Array:
+        rows = max(len(arrays[0]), 1)
+        step = 1 + rows * SLICE_BYTES // (1 + sum(array.nbytes for array in arrays))
+        slices = ([array[at : at + step] for array in arrays] for at in range(0, rows, step))
+        return pa.concat_arrays([*map(apply_to_slice, slices)])
+
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
 

@@ -5,9 +5,8 @@ and hashes never carries payloads through its shuffles.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column
 
@@ -19,6 +18,7 @@ from tallylake.functions.json_values import (
     TYPE_WORDS,
     as_text,
     canonical,
+    flat_row,
     leaves,
     members,
     parse,
@@ -33,32 +33,41 @@ COLUMN_TYPES = "array<struct<column_name string, value_type string>>"
 COLLISIONS = "array<struct<column_name string, values array<string>>>"
 
 
-class _Item:
-    """One item of a page. It is flattened and hashed only if a wanted field needs that."""
+class _Page:
+    """The items of one page. They are flattened and hashed only if a wanted field needs that."""
 
-    def __init__(self, value: Any, lineage: dict) -> None:
-        self.value = value
+    def __init__(self, items: list, lineage: dict) -> None:
+        self.items = items
         self.lineage = lineage
 
     @cached_property
-    def flat(self) -> dict:
-        return dict(leaves(self.value))
+    def rows(self) -> list[dict]:
+        return [*map(flat_row, self.items)]
 
     @cached_property
-    def hash(self) -> str:
-        return row_hash(self.flat)
+    def payloads(self) -> list[str]:
+        return [*map(canonical, self.rows)]
+
+    @cached_property
+    def hashes(self) -> list[str]:
+        return [*map(row_hash, self.rows, self.payloads)]
+
+    def texts(self, key: str) -> list[str | None]:
+        return [as_text(item.get(key)) for item in self.items]
+
+    def enriched_rows(self) -> list[dict]:
+        pairs = zip(self.rows, self.hashes)
+        return [{**row, "row_hash": digest, **self.lineage} for row, digest in pairs]
 
-    def enriched(self) -> dict:
-        return {**self.flat, "row_hash": self.hash, **self.lineage}
 
-    def collisions(self) -> list[tuple]:
-        by_name = defaultdict(list)
-        for name, value in leaves(self.value):
-            by_name[name].append(value)
-        return [(name, [*map(canonical, found)]) for name, found in by_name.items() if found[1:]]
+def _collisions(item: dict) -> list[tuple]:
+    by_name = defaultdict(list)
+    for name, value in leaves(item):
+        by_name[name].append(value)
+    return [(name, [*map(canonical, found)]) for name, found in by_name.items() if len(found) > 1]
 
 
-def _cells(row: dict, render) -> list[tuple]:
+def _cells(row: dict, render: Callable) -> list[tuple]:
     return [(name, TYPE_WORDS[type(value)], render(value)) for name, value in row.items()]
 
 
@@ -66,18 +75,18 @@ def _column_types(row: dict) -> list[tuple]:
     return [(name, TYPE_WORDS[type(value)]) for name, value in row.items()]
 
 
-# What can be read from an item: each field's Spark type and how it is computed.
+# What can be read from an item: each field's Spark type, and its values for a whole page.
 ITEM_FIELDS = {
-    "entity_id": ("string", lambda item: as_text(item.value.get("id"))),
-    "updated_at": ("string", lambda item: as_text(item.value.get("updated_at"))),
-    "item_json": ("string", lambda item: canonical(item.value)),
-    "payload": ("string", lambda item: canonical(item.flat)),
-    "row_hash": ("string", lambda item: item.hash),
-    "row_json": ("string", lambda item: canonical(item.enriched())),
-    "text_cells": (TEXT_CELLS, lambda item: _cells(item.flat, as_text)),
-    "json_cells": (JSON_CELLS, lambda item: _cells(item.flat, canonical)),
-    "column_types": (COLUMN_TYPES, lambda item: _column_types(item.flat)),
-    "collisions": (COLLISIONS, _Item.collisions),
+    "entity_id": ("string", lambda page: page.texts("id")),
+    "updated_at": ("string", lambda page: page.texts("updated_at")),
+    "item_json": ("string", lambda page: map(canonical, page.items)),
+    "payload": ("string", lambda page: page.payloads),
+    "row_hash": ("string", lambda page: page.hashes),
+    "row_json": ("string", lambda page: map(canonical, page.enriched_rows())),
+    "text_cells": (TEXT_CELLS, lambda page: [_cells(row, as_text) for row in page.rows]),
+    "json_cells": (JSON_CELLS, lambda page: [_cells(row, canonical) for row in page.rows]),
+    "column_types": (COLUMN_TYPES, lambda page: map(_column_types, page.rows)),
+    "collisions": (COLLISIONS, lambda page: map(_collisions, page.items)),
 }
 
 # What can be read from the payload of a staged line. All of it is text.
@@ -114,8 +123,8 @@ def page_content(
         if not readers:
             return None, len(values), None
         lineage = {"_loaded_at": load_time} | ({"_extract_run_id": run} if run else {})
-        items = (_Item(value, lineage) for value in values)
-        return None, len(values), [tuple([read(item) for read in readers]) for item in items]
+        page = _Page(values, lineage)
+        return None, len(values), [*zip(*(read(page) for read in readers))]
 
     items_type = f"array<struct<{item_type}>>" if fields else "array<string>"
     returns = f"problem string, item_count bigint, items {items_type}"
@@ -194,6 +203,6 @@ def object_hash(payload: Column | str, ignoring: Iterable[str] = ()) -> Column:
 
     def hash_object(text: str | None) -> str | None:
         row = parse(text)
-        return row_hash(row, ignored) if type(row) is dict else None
+        return row_hash(row, ignored=ignored) if type(row) is dict else None
 
     return batched(hash_object, "string", payload)

@@ -22,6 +22,7 @@ TYPE_WORDS = {
     list: "list",
     dict: "object",
 }
+_CONTAINERS = frozenset({dict, list})
 
 
 def _refuse(word: str) -> None:
@@ -91,8 +92,16 @@ def leaves(item: dict) -> Iterator[tuple[str, Any]]:
             unfinished.pop()
 
 
-def row_hash(row: dict, ignored: frozenset[str] = LINEAGE_COLUMNS) -> str:
-    """Hex SHA-256 of a flat row's canonical JSON, without the ``ignored`` columns."""
+def flat_row(item: dict) -> dict:
+    """An item's ``leaves`` by name. Of several with one name, the last wins."""
+    return item if _CONTAINERS.isdisjoint(map(type, item.values())) else dict(leaves(item))
+
+
+def row_hash(row: dict, text: str | None = None, ignored: frozenset[str] = LINEAGE_COLUMNS) -> str:
+    """Hex SHA-256 of a flat row's canonical JSON, without the ``ignored`` columns.
+
+    A caller that has the canonical ``text`` of the whole row can save making it again.
+    """
     if not ignored.isdisjoint(row):
-        row = {name: value for name, value in row.items() if name not in ignored}
-    return hashlib.sha256(canonical(row).encode("utf-8", "backslashreplace")).hexdigest()
+        text = canonical({name: value for name, value in row.items() if name not in ignored})
+    return hashlib.sha256((text or canonical(row)).encode("utf-8", "backslashreplace")).hexdigest()

@@ -1,13 +1,16 @@
 """Line-delimited JSON envelopes: wrapping rows for the stage, and unwrapping staged lines."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import as_instant, utc_text
 from tallylake.functions.json_columns import envelope_content
-from tallylake.operators.hot_keys import in_order, sum_before
+from tallylake.operators.hot_keys import in_order, skew_join, sum_before
 from tallylake.operators.keys import LINE, STAGED_FILE
-from tallylake.sources.scratch import materialize_with_ids
+from tallylake.sources.scratch import materialize
+from tallylake.sources.tables import spread
 
 # Tenant and place in the scan lead each exported line, so that tenants can share large files.
 _LINE_ORIGIN = r'\A\{"_tenant_id":(-?\d+),"_item_no":(\d+),'
@@ -44,8 +47,8 @@ def number_lines(unnumbered: DataFrame) -> DataFrame:
     Lines are numbered by split and by their order within it, so the numbers don't depend on how
     a file was split.
     """
-    lines, counting = materialize_with_ids(unnumbered), {"earlier": sum_before(F.lit(1))}
-    numbered = in_order(lines, STAGED_FILE, ["split", "row_id"], counting)
+    lines = materialize(unnumbered.withColumn("arrival", F.monotonically_increasing_id()))
+    numbered = in_order(lines, STAGED_FILE, ["split", "arrival"], {"earlier": sum_before(F.lit(1))})
     return numbered.selectExpr(*STAGED_FILE, "earlier + 1 AS line_no", "staged_at", "line_text")
 
 
@@ -86,3 +89,32 @@ def entity_lines(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once, however often its file was queued."""
     return lines.dropDuplicates(list(LINE))
+
+
+@dataclass(frozen=True)
+class LineHeaders:
+    """Entity lines without their payloads, which are fetched only for the lines that a job keeps.
+
+    Most lines of a full extract repeat those of the day before. Their payloads are then neither
+    copied nor sorted; they stay in the table where they already are.
+    """
+
+    rows: DataFrame
+    source: DataFrame
+    payload: Column
+
+    @classmethod
+    def of_staged(cls, staged: DataFrame) -> "LineHeaders":
+        rows = materialize(entity_lines(unwrap_lines(spread(staged))))
+        payload = envelope_content("source_text", ["payload_json"]).payload_json
+        return cls(rows, staged.selectExpr(*LINE, "line_text AS source_text"), payload)
+
+    @classmethod
+    def of_landed(cls, landed: DataFrame) -> "LineHeaders":
+        source = landed.selectExpr(*LINE, "payload_json AS source_text")
+        return cls(entity_lines(landed).drop("payload"), source, F.col("source_text"))
+
+    def with_payloads(self, kept: DataFrame) -> DataFrame:
+        """Add ``payload`` to rows that each name a different line."""
+        found = distinct_lines(skew_join(self.source, kept, LINE))
+        return found.withColumn("payload", self.payload).drop("source_text")

@@ -1,22 +1,22 @@
 """Type-2 history: merging extracts into versions that are valid from one load time to another.
 
 Each merge applies any number of runs in one pass. It decides on narrow *sightings*, which have the
-columns of a scan, ``row_hash`` and a unique ``row_id``. Only the few rows that open a version are
-then looked up by that id among the *contents*, so unchanged payloads are never grouped or sorted.
+columns of a scan, ``row_hash``, and some columns that give their ``place`` in the scan. The caller
+then looks up the content of the few that open a version, so payloads are never grouped or sorted.
 Every window here sorts at most one row per run, because an aggregation collapses repeats first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.hot_keys import last_per_key, skew_join
-from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION
+from tallylake.operators.keys import ENTITY, FEED, SCAN
 from tallylake.operators.snapshots import side_by_side, with_stored_state
 from tallylake.sources.scratch import materialize
 
-CONTENT = ("entity_id", "payload", "extract_run_id")
 HISTORY_COLUMNS = (*ENTITY, "row_hash", "payload", "extract_run_id", "valid_from", "valid_to")
 
 
@@ -31,46 +31,48 @@ def loaded_after(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return compared.where("until IS NULL OR loaded_at > until").drop("until")
 
 
-def _with_opened(stored: DataFrame, opened: DataFrame, contents: DataFrame) -> DataFrame:
-    """The ``stored`` versions, followed by the ``opened`` ones with their content."""
-    validity = opened.selectExpr("row_id", *VERSION, "valid_to")
-    filled = contents.selectExpr("row_id", *CONTENT).join(validity, "row_id")
-    return stored.selectExpr(*HISTORY_COLUMNS).union(filled.selectExpr(*HISTORY_COLUMNS))
+@dataclass(frozen=True)
+class Merge:
+    """The versions that were active, with their new ``valid_to``, and those to be ``opened``."""
+
+    stored: DataFrame
+    opened: DataFrame
+
+    def versions(self, with_content: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All of them, once ``with_content`` has added what the opened ones lack."""
+        opened = with_content(self.opened).selectExpr(*HISTORY_COLUMNS)
+        return self.stored.selectExpr(*HISTORY_COLUMNS).union(opened)
 
 
 def merge_snapshots(
-    active: DataFrame,
-    sightings: DataFrame,
-    contents: DataFrame,
-    snapshots: DataFrame,
-    order: Sequence[str],
-) -> DataFrame:
-    """Apply full snapshots to the ``active`` versions; returns these and the versions opened.
+    active: DataFrame, sightings: DataFrame, snapshots: DataFrame, place: Sequence[str]
+) -> Merge:
+    """Apply full snapshots to the ``active`` versions.
 
     A snapshot opens a version for each hash that the one before it lacked, and closes those whose
     hash it lacks itself. ``snapshots`` is a ``succession``, whose columns the sightings carry. Of
-    several sightings with one hash, the first in ``order`` gives the version its content.
+    several sightings with one hash, the first by ``place`` opens the version.
     """
     seen = with_stored_state(sightings, active.select(*FEED, "row_hash"), snapshots)
-    place = f"struct({', '.join(order)}, row_id)"
-    compared = side_by_side(seen, "row_hash", current=place, previous="true", pick=F.min)
+    compared = side_by_side(seen, "row_hash", f"struct({', '.join(place)})", "true", pick=F.min)
     # A hash comes and goes in turns, so the event after its coming is the end of that version.
     turns = Window.partitionBy("row_hash", *FEED).orderBy("loaded_at")
     events = materialize(
         compared.where("current IS NULL OR previous IS NULL").select(
             *SCAN,
             "row_hash",
-            "current.row_id",
+            "current",
             F.lag("loaded_at").over(turns).alias("event_before"),
             F.lead("loaded_at").over(turns).alias("event_after"),
         )
     )
-    retired = events.where("row_id IS NULL AND event_before IS NULL")
-    retired = retired.selectExpr(*FEED, "row_hash", "loaded_at AS valid_to")
-    stored = skew_join(active.drop("valid_to"), retired, (*FEED, "row_hash"), "left")
-    opened = events.where("row_id IS NOT NULL")
-    opened = opened.selectExpr("*", "loaded_at AS valid_from", "event_after AS valid_to")
-    return _with_opened(stored, opened, contents)
+    retired = events.where("current IS NULL AND event_before IS NULL").selectExpr(
+        *FEED, "row_hash", "loaded_at AS valid_to"
+    )
+    opened = events.where("current IS NOT NULL").selectExpr(
+        *FEED, "row_hash", "current.*", "loaded_at AS valid_from", "event_after AS valid_to"
+    )
+    return Merge(skew_join(active.drop("valid_to"), retired, (*FEED, "row_hash"), "left"), opened)
 
 
 def entity_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -93,16 +95,13 @@ def entity_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_partial(
-    active: DataFrame, sightings: DataFrame, contents: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Apply extracts that may be incomplete; returns the ``active`` versions and those opened.
+def merge_partial(active: DataFrame, sightings: DataFrame, place: Sequence[str]) -> Merge:
+    """Apply extracts that may be incomplete to the ``active`` versions.
 
     Only an entity's first new row meets its stored versions: those with its hash live on in its
     place, and the others are closed. Entities that are not sighted stay as they are.
     """
-    narrow = sightings.selectExpr(*SCAN, "entity_id", "row_hash", "row_id", *order)
-    incoming = materialize(entity_versions(narrow, order).drop(*order))
+    incoming = materialize(entity_versions(sightings, place))
     first = incoming.where("is_first").selectExpr(
         *ENTITY, "struct(row_hash, valid_from, valid_to) AS first"
     )
@@ -110,4 +109,4 @@ def merge_partial(
         "valid_to", F.expr("if(row_hash = first.row_hash, first.valid_to, first.valid_from)")
     )
     known = active.selectExpr(*ENTITY, "row_hash", "true AS is_first")
-    return _with_opened(stored, incoming.join(known, known.columns, "left_anti"), contents)
+    return Merge(stored, incoming.join(known, known.columns, "left_anti"))

@@ -107,10 +107,14 @@ def change_feed(history: DataFrame) -> DataFrame:
         "next_from": first_after(F.col("valid_from")),
     }
     versions = identified(history).select(*VERSION, "entity_id", "valid_to")
-    same_content = Window.partitionBy(*ENTITY, "row_hash").orderBy("valid_from")
-    versions = in_order(versions, ENTITY, VERSION_ORDER, neighbours).withColumn(
-        "seen_before", F.row_number().over(same_content) > 1
+    content = (*ENTITY, "row_hash")
+    recurring = (
+        versions.groupBy(*content)
+        .agg(F.min("valid_from").alias("first_from"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
     )
+    versions = in_order(versions, ENTITY, VERSION_ORDER, neighbours)
+    versions = skew_join(versions, recurring, content, "left")
     operations = """
         array(CASE WHEN before IS NULL THEN 'insert'
                    WHEN before.valid_to < valid_from THEN 'reinsert'
@@ -122,7 +126,7 @@ def change_feed(history: DataFrame) -> DataFrame:
         "operation",
         "entity_id",
         "if(operation = 'delete', valid_to, valid_from) AS changed_at",
-        "operation != 'delete' AND seen_before AS is_revert",
+        "operation != 'delete' AND (first_from < valid_from) IS TRUE AS is_revert",
     )
 
 

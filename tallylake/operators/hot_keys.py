@@ -118,7 +118,7 @@ def in_order(
     harmless number of rows. ``sized_like`` can stand in for ``rows`` in that count, if it has
     about as many rows per key and is cheaper to read.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = _max_group_rows(rows)
     if at_most is not None and at_most <= limit:
         return _in_windows(rows, keys, order, steps)
     sizes = (rows if sized_like is None else sized_like).groupBy(*keys).count()
@@ -127,8 +127,31 @@ def in_order(
         return _in_windows(rows, keys, order, steps)
     hot_keys = materialize(hot_keys)
     ordinary = _in_windows(skew_join(rows, hot_keys, keys, "left_anti"), keys, order, steps)
-    hot = _in_ranges(skew_join(rows, hot_keys, keys, "left_semi"), keys, order, steps)
-    return ordinary.unionByName(hot)
+    hot = materialize(skew_join(rows, hot_keys, keys, "left_semi"))
+    return ordinary.unionByName(_in_ranges(hot, keys, order, steps))
+
+
+def with_recent(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int
+) -> DataFrame:
+    """Add ``recent``: the ``value`` of up to ``count`` rows just before each row of its group.
+
+    A group is cut into blocks by position, and each block borrows the last rows of the one before.
+    """
+    size = max(_max_group_rows(rows), count)
+    numbered = in_order(rows, keys, order, {"_position": sum_before(F.lit(1))})
+    blocks = f"sequence(_position div {size}, (_position + {count}) div {size})"
+    earlier = Window.partitionBy(*keys, "_block").orderBy("_position").rowsBetween(-count, -1)
+    return (
+        numbered.selectExpr("*", f"explode({blocks}) AS _block")
+        .withColumn("recent", F.collect_list(value).over(earlier))
+        .where(f"_block = _position div {size}")
+        .drop("_position", "_block")
+    )
+
+
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
 def _in_windows(

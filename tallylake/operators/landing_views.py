@@ -16,7 +16,7 @@ from tallylake.operators.hot_keys import (
     sum_before,
 )
 from tallylake.operators.keys import ENTITY, FEED, LINE_ORDER
-from tallylake.sources.scratch import materialize, materialize_with_ids
+from tallylake.sources.scratch import materialize
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
@@ -42,25 +42,28 @@ def without_repeated_content(lines: DataFrame) -> DataFrame:
 
     Each kept line gets the ``line_count`` and the ``last_seen`` time of the series it stands for.
     """
-    lines = materialize_with_ids(lines)
-    narrow = materialize(distinct_lines(lines.select(*ENTITY, *LINE_ORDER, "row_hash", "row_id")))
     neighbours = {
         "position": sum_before(F.lit(1)),
         "hash_before": last_before(F.col("row_hash")),
         "hash_after": first_after(F.col("row_hash")),
     }
     own_end = F.when(F.expr("NOT hash_after <=> row_hash"), F.struct("position", "loaded_at"))
-    identified = narrow.where("entity_id IS NOT NULL")
+    ends = {"later_end": first_after(own_end)}
+    identified = lines.where("entity_id IS NOT NULL")
+    ordered = in_order(
+        distinct_lines(identified), ENTITY, LINE_ORDER, neighbours, ends, sized_like=identified
+    )
     series = (
-        in_order(identified, ENTITY, LINE_ORDER, neighbours, {"later_end": first_after(own_end)})
-        .where("NOT hash_before <=> row_hash")
+        ordered.where("NOT hash_before <=> row_hash")
         .withColumn("last", F.coalesce(own_end, "later_end"))
         .selectExpr(
-            "row_id", "last.loaded_at AS last_seen", "last.position - position + 1 AS line_count"
+            *lines.columns,
+            "last.loaded_at AS last_seen",
+            "last.position - position + 1 AS line_count",
         )
     )
-    alone = narrow.where("entity_id IS NULL").selectExpr("row_id", "loaded_at", "1L")
-    return lines.join(series.union(alone), "row_id").drop("row_id")
+    alone = distinct_lines(lines.where("entity_id IS NULL")).selectExpr("*", "loaded_at", "1L")
+    return series.union(alone)
 
 
 def typed_invoices(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.catalog import for_each_resource
 from tallylake.operators.changes import COUNTS
-from tallylake.operators.hot_keys import last_per_key, skew_join
+from tallylake.operators.hot_keys import first_after, in_order, last_per_key, skew_join, with_recent
 from tallylake.operators.keys import FEED, RUN, SCAN
 from tallylake.operators.scans import SKIPPED_STATUSES
 
@@ -60,8 +60,9 @@ def last_run_resources(run_log: DataFrame, catalog: DataFrame) -> DataFrame:
 def freshness(run_log: DataFrame, stale_after: timedelta = timedelta(hours=36)) -> DataFrame:
     """When each feed last loaded and changed, and whether it lags behind the log's newest run."""
     has_changes = F.expr("rows_new > 0 OR rows_updated > 0")
+    successes = run_log.where("status = 'ok'").groupBy(*FEED).agg(F.max("loaded_at").alias("ok_at"))
     feeds = (
-        run_log.withColumn("ok_at", F.max(_if_ok("loaded_at")).over(Window.partitionBy(*FEED)))
+        skew_join(run_log, successes, FEED, "left")
         .groupBy(*FEED)
         .agg(
             F.max_by("status", "loaded_at").alias("last_status"),
@@ -77,13 +78,12 @@ def freshness(run_log: DataFrame, stale_after: timedelta = timedelta(hours=36))
 
 def failure_streaks(run_log: DataFrame) -> DataFrame:
     """Each unbroken series of failed scans of a feed, and when the feed next loaded."""
-    later_first = Window.partitionBy(*FEED).orderBy(F.desc("loaded_at"))
     ahead = {
-        "broken_at": F.min(F.expr("if(status != 'failed', loaded_at, NULL)")).over(later_first),
-        "recovered_at": F.min(_if_ok("loaded_at")).over(later_first),
+        "broken_at": first_after(F.expr("if(status != 'failed', loaded_at, NULL)")),
+        "recovered_at": first_after(_if_ok("loaded_at")),
     }
     return (
-        run_log.withColumns(ahead)
+        in_order(run_log.select(*SCAN, "status", "error"), FEED, ["loaded_at"], ahead)
         .where("status = 'failed'")
         .groupBy(*FEED, "broken_at")
         .agg(
@@ -106,14 +106,14 @@ def volume_anomalies(
 ) -> DataFrame:
     """Ok scans whose size is off the median of up to ``lookback`` earlier ones by ``tolerance``."""
     rows, baseline, count = F.col("extracted_rows"), F.col("baseline"), F.size("recent")
-    earlier = Window.partitionBy(*FEED).orderBy("loaded_at").rowsBetween(-lookback, -1)
+    sizes = run_log.where("status = 'ok' AND extracted_rows IS NOT NULL").select(*SCAN, rows)
     median = F.expr("recent[(size(recent) - 1) div 2] / 2 + recent[size(recent) div 2] / 2")
     anomaly = F.when(rows < baseline * (1 - tolerance), "drop").when(
         rows > baseline * (1 + tolerance), "spike"
     )
     return (
-        run_log.where("status = 'ok' AND extracted_rows IS NOT NULL")
-        .withColumn("recent", F.sort_array(F.collect_list(rows).over(earlier)))
+        with_recent(sizes, FEED, ["loaded_at"], "extracted_rows", lookback)
+        .withColumn("recent", F.sort_array("recent"))
         .withColumn("baseline", F.when(count >= min_runs, median))
         .select(*FEED, "loaded_at", "extracted_rows", "baseline", anomaly.alias("anomaly"))
         .where((baseline >= min_baseline) & F.isnotnull("anomaly"))

@@ -106,12 +106,15 @@ class PendingScans:
         filled = self._endings.where("status = 'ok' AND items_before + item_count > 0")
         snapshots = materialize(succession(loaded_after(filled, last_changes(stored))))
         active = dataset.parts(HISTORY, table=self._resources, state={"active"})
-        contents = self._scans.logged_items().selectExpr("*", "nullif(run_id, '') extract_run_id")
-        sightings = self._scans.items(of=snapshots)
-        merged = merge_snapshots(
-            dataset.read(HISTORY, active), sightings, contents, snapshots, order=["item_no"]
+        sightings, place = self._scans.items(of=snapshots), ("item_no", "row_id")
+        merge = merge_snapshots(dataset.read(HISTORY, active), sightings, snapshots, place)
+        return Write(HISTORY, merge.versions(self._with_content), replacing=active)
+
+    def _with_content(self, opened: DataFrame) -> DataFrame:
+        contents = self._scans.logged_items().selectExpr(
+            "row_id", "entity_id", "payload", "nullif(run_id, '') AS extract_run_id"
         )
-        return Write(HISTORY, merged, replacing=active)
+        return contents.join(opened, "row_id")
 
     def fingerprints(self) -> Write:
         """Replace the fingerprint of every feed that has a successful scan."""

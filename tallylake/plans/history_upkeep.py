@@ -1,13 +1,14 @@
 """Jobs that change stored history and its fingerprints outside the daily load."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.changes import fingerprints_of_history
-from tallylake.operators.envelopes import entity_lines
+from tallylake.operators.envelopes import LineHeaders
 from tallylake.operators.history_merge import (
     last_changes,
     loaded_after,
@@ -22,7 +23,7 @@ from tallylake.plans.history_load import FINGERPRINTS, HISTORY
 from tallylake.plans.landing import read_landing
 from tallylake.plans.layout import by_resource, by_resource_and_state
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, materialize_with_ids, scratch_scope
+from tallylake.sources.scratch import materialize, scratch_scope
 
 ARCHIVE = Table("history_archive", HISTORY.schema, by_resource)
 COMPACTED_HISTORY = Table(
@@ -33,22 +34,21 @@ COMPACTED_HISTORY = Table(
 MERGED_FEEDS = Table("merged_feeds", "tenant_id bigint, resource string, until timestamp")
 
 
-def _merged_history(dataset: Dataset, lines: DataFrame, complete: bool) -> Write:
-    lines = materialize_with_ids(lines)
-    touched = dataset.parts_for(HISTORY, "table", lines)
+def _merged_history(dataset: Dataset, lines: LineHeaders, complete: bool) -> Write:
+    touched = dataset.parts_for(HISTORY, "table", lines.rows)
     done = last_changes(dataset.read(HISTORY, touched))
     parts = [part for part in touched if part.folders["state"] == "active"]
     active = dataset.read(HISTORY, parts)
     if complete:
-        snapshots = materialize(succession(loaded_after(lines.select(*SCAN).distinct(), done)))
-        sightings = skew_join(lines, snapshots, SCAN)
-        merged = merge_snapshots(active, sightings, lines, snapshots, PLACE_IN_EXTRACT)
+        snapshots = materialize(succession(loaded_after(lines.rows.select(*SCAN).distinct(), done)))
+        place = (*PLACE_IN_EXTRACT, "entity_id", "extract_run_id")
+        merge = merge_snapshots(active, skew_join(lines.rows, snapshots, SCAN), snapshots, place)
     else:
-        merged = merge_partial(active, loaded_after(lines, done), lines, PLACE_IN_EXTRACT)
-    return Write(HISTORY, merged, replacing=parts)
+        merge = merge_partial(active, loaded_after(lines.rows, done), PLACE_IN_EXTRACT)
+    return Write(HISTORY, merge.versions(lines.with_payloads), replacing=parts)
 
 
-def merge_lines(dataset: Dataset, lines: DataFrame, *, complete: bool) -> None:
+def merge_lines(dataset: Dataset, lines: LineHeaders, *, complete: bool) -> None:
     """Merge entity lines into the dataset's history, passing over extracts that it has seen.
 
     If the extracts are ``complete``, versions that they lack are retired. If not, only the
@@ -65,12 +65,13 @@ def merge_landing(dataset: Dataset, *, complete: bool) -> None:
     of its feed was merged is passed over, even if that newer one changed nothing.
     """
     merged = dataset.read(MERGED_FEEDS)
-    landed = entity_lines(read_landing(dataset, since=dataset.mark(MERGED_FEEDS.name)))
-    reached = merged.union(landed.select(*FEED, "loaded_at"))
+    landed = LineHeaders.of_landed(read_landing(dataset, since=dataset.mark(MERGED_FEEDS.name)))
+    in_time = replace(landed, rows=loaded_after(landed.rows, merged))
+    reached = merged.union(landed.rows.select(*FEED, "loaded_at"))
     reached = reached.groupBy(*FEED).agg(F.max("until").alias("until"))
     with scratch_scope(dataset.spark):
         dataset.commit(
-            _merged_history(dataset, loaded_after(landed, merged), complete),
+            _merged_history(dataset, in_time, complete),
             dataset.replacement(MERGED_FEEDS, reached),
             marks={MERGED_FEEDS.name: dataset.version},
         )

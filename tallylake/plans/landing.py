@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.envelopes import distinct_lines, unwrap_lines
+from tallylake.operators.envelopes import LineHeaders, distinct_lines, unwrap_lines
 from tallylake.operators.keys import LINE, STAGED_FILE
 from tallylake.operators.landing_audits import rejected_lines
 from tallylake.operators.landing_views import without_repeated_content
 from tallylake.plans.staging import ENVELOPES, staged_lines
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import scratch_scope
+from tallylake.sources.scratch import materialize, scratch_scope
 
 # ``payload`` is for queries by key. ``payload_json`` is the exact text: a variant prints 1.0 as 1,
 # so hashes could not be checked against it.
@@ -93,7 +93,8 @@ def quarantine_lines(dataset: Dataset, staged: DataFrame) -> None:
     dataset.commit(dataset.addition(REJECTED_LINES, rejected_lines(unwrap_lines(staged)), LINE))
 
 
-def write_changed_lines(dataset: Dataset, lines: DataFrame) -> None:
+def write_changed_lines(dataset: Dataset, lines: LineHeaders) -> None:
     """Replace ``CHANGED_LINES`` by those entity lines that differ from their entity's last."""
     with scratch_scope(dataset.spark):
-        dataset.commit(dataset.replacement(CHANGED_LINES, without_repeated_content(lines)))
+        kept = materialize(without_repeated_content(lines.rows))
+        dataset.commit(dataset.replacement(CHANGED_LINES, lines.with_payloads(kept)))

@@ -9,7 +9,7 @@ from tallylake.operators import history_audits, history_views, sketches
 from tallylake.operators.keys import ENTITY, FEED, VERSION
 from tallylake.plans import history_upkeep
 from tallylake.plans.history_load import HISTORY, import_state
-from tallylake.queries.inputs import entity_lines_in, history_in, payloads_in, scratch_dataset
+from tallylake.queries.inputs import history_in, line_headers_in, payloads_in, scratch_dataset
 from tallylake.sources.tables import read_table
 
 REPORTING_INSTANTS = tuple(datetime(2026, 3, day, tzinfo=UTC) for day in (8, 15, 22))
@@ -82,8 +82,7 @@ def history_merge_partial(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staged extracts that may be incomplete into history, retiring nothing for absence."""
     dataset = scratch_dataset(spark)
     import_state(dataset, history_in(spark, folder))
-    lines = entity_lines_in(spark, folder, "payload_json")
-    history_upkeep.merge_lines(dataset, lines, complete=False)
+    history_upkeep.merge_lines(dataset, line_headers_in(spark, folder), complete=False)
     return dataset.read(HISTORY).select(*ENTITY, "row_hash", "valid_from", "valid_to")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.attachments import Bookings
-from tallylake.operators.envelopes import entity_lines, mentioning, unwrap_lines
+from tallylake.operators.envelopes import LineHeaders, entity_lines, mentioning, unwrap_lines
 from tallylake.operators.scans import Scans, read_scans
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.scratch import scratch_path
@@ -31,6 +31,10 @@ def entity_lines_in(spark: SparkSession, folder: str, *fields: str) -> DataFrame
     return entity_lines(lines_in(spark, folder, *fields))
 
 
+def line_headers_in(spark: SparkSession, folder: str) -> LineHeaders:
+    return LineHeaders.of_staged(read_table(spark, folder, "staged_lines"))
+
+
 def invoice_lines_in(spark: SparkSession, folder: str) -> DataFrame:
     """The entity lines that may be those of invoices, with their payloads."""
     staged = mentioning(read_for_parsing(spark, folder, "staged_lines"), "invoices")

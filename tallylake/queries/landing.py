@@ -10,6 +10,7 @@ from tallylake.plans.history_upkeep import merge_lines
 from tallylake.queries.inputs import (
     entity_lines_in,
     invoice_lines_in,
+    line_headers_in,
     lines_in,
     scratch_dataset,
     with_landing_names,
@@ -58,7 +59,7 @@ def landing_current(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build type-2 history from all landed extracts, each taken as a full snapshot."""
     dataset = scratch_dataset(spark)
-    merge_lines(dataset, entity_lines_in(spark, folder, "payload_json"), complete=True)
+    merge_lines(dataset, line_headers_in(spark, folder), complete=True)
     versions = dataset.read(HISTORY).select(*VERSION, "valid_to", "entity_id", "extract_run_id")
     return with_landing_names(versions)
 
@@ -66,7 +67,7 @@ def landing_to_history(spark: SparkSession, folder: str) -> DataFrame:
 def landing_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Write a smaller landing table, without the lines that only repeat an entity's content."""
     dataset = scratch_dataset(spark)
-    landing.write_changed_lines(dataset, entity_lines_in(spark, folder, "payload_json"))
+    landing.write_changed_lines(dataset, line_headers_in(spark, folder))
     return with_landing_names(dataset.read(landing.CHANGED_LINES).drop("extract_run_id", "payload"))
 
 

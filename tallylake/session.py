@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A row of the page log can hold megabytes, too much for the usual 4096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Output tables have two folders per resource. Listing these is quicker than starting a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

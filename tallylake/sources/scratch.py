@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.sources.file_system import Folder
 
@@ -65,15 +64,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_ids(rows: DataFrame) -> DataFrame:
-    """``materialize``, giving each row a unique ``row_id``.
-
-    A job can then do its grouping and sorting on narrow columns, and come back by id for the wide
-    columns of just those rows that it keeps.
-    """
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also computing some aggregates over all rows in the same pass."""
     observation = Observation()

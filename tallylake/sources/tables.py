@@ -70,15 +70,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans stay unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    has_enough = scan.rdd.getNumPartitions() >= cores * splits_per_core
+    return scan if has_enough else scan.repartition(cores)
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table whose JSON will be parsed. That is far more work than its file size implies."""
-    return spread(read_table(spark, folder, name))
+    # Pages differ so much in size that one split per core would leave most cores waiting.
+    return spread(read_table(spark, folder, name), 2 if name == "api_pages" else 1)
 
 
 def stream_table(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.conversions import utc_day
 from tallylake.operators.changes import COUNTS, classify_changes, count_changes
-from tallylake.operators.envelopes import distinct_lines, entity_lines, number_lines, unwrap_lines
+from tallylake.operators.envelopes import entity_lines, number_lines, unwrap_lines
 from tallylake.operators.history_merge import entity_versions
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN
@@ -93,8 +93,9 @@ def _recount(dataset: Dataset, pending: list[Part]) -> Write:
         days=F.collect_set(utc_day("loaded_at").cast("string")),
     )
     lines = dataset.read(HASH_JOURNAL, dataset.parts(HASH_JOURNAL, day=measured["days"]))
-    lines = skew_join(distinct_lines(lines), succession(extracts), SCAN)
-    counts = count_changes(classify_changes(lines, order=PLACE_IN_EXTRACT))
+    lines = skew_join(lines, succession(extracts), SCAN)
+    classified = classify_changes(lines, order=PLACE_IN_EXTRACT)
+    counts = count_changes(classified.select(*SCAN, *PLACE_IN_EXTRACT, "change").distinct())
     outdated = extracts.where("is_outdated")
     counts = counts.join(outdated, list(SCAN), "left_semi")
     unaffected = stored.join(outdated, list(SCAN), "left_anti")

@@ -22,7 +22,7 @@ from tallylake.plans.incremental_load import CURSORS, ENTITIES, load_incremental
 from tallylake.plans.landing import land_lines
 from tallylake.plans.load import LoadSettings, run_load
 from tallylake.plans.pending import pending_pages
-from tallylake.queries.inputs import entity_lines_in, history_in, pages_and_catalog
+from tallylake.queries.inputs import history_in, line_headers_in, pages_and_catalog
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import read_table
 from tests.support import (
@@ -187,7 +187,7 @@ def test_an_upsert_survives_a_stop_before_its_cursors(spark, odd_folder, dataset
 @pytest.mark.parametrize("complete", [True, False])
 def test_merging_the_same_lines_again_changes_nothing(spark, odd_folder, dataset, complete):
     import_state(dataset, history_in(spark, odd_folder))
-    lines = entity_lines_in(spark, odd_folder, "payload_json")
+    lines = line_headers_in(spark, odd_folder)
     history_upkeep.merge_lines(dataset, lines, complete=complete)
     merged = dataset.read(HISTORY)
     history_upkeep.merge_lines(dataset, lines, complete=complete)

@@ -24,6 +24,8 @@ SORTING_LARGE_GROUPS = [
     "landing_dedupe",
     "attachment_sources",
     "invoice_contact_as_of",
+    "failure_streaks",
+    "volume_anomalies",
 ]
 
 
