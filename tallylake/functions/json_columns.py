@@ -101,7 +101,7 @@ PAYLOAD_FIELDS = {
 def page_content(
     body: Column, loaded_at: Column, run_id: Column, fields: Sequence[str], raw: bool = False
 ) -> Column:
-    """A page body as a struct of ``problem``, ``item_count`` and, if any are named, ``items``.
+    """A page body as a struct of ``problem``, ``item_count`` and a list for each of ``fields``.
 
     A list, bare or under the key ``data``, gives its elements. Any other non-empty object is a
     single item, and an element that is not an object is the problem ``bad_item``. With ``raw``
@@ -109,25 +109,22 @@ def page_content(
     are the lineage written into the field ``row_json``.
     """
     readers = [ITEM_FIELDS[name][1] for name in fields]
-    item_type = ", ".join(f"{name} {ITEM_FIELDS[name][0]}" for name in fields)
+    lists = [f"{name} array<{ITEM_FIELDS[name][0]}>" for name in fields]
+    nothing = (None,) * len(fields)
 
     def read_page(text: str | None, load_time: str, run: str) -> tuple:
         document = parse(text)
         if document is NOT_JSON:
-            return "not_json", 0, None
-        values = members(document).get("data", document)
-        if type(values) is not list:
-            values = [document] if members(document) and not raw else []
-        if not raw and set(map(type, values)) - {dict}:
-            return "bad_item", len(values), None
-        if not readers:
-            return None, len(values), None
-        lineage = {"_loaded_at": load_time} | ({"_extract_run_id": run} if run else {})
-        page = _Page(values, lineage)
-        return None, len(values), [*zip(*(read(page) for read in readers))]
-
-    items_type = f"array<struct<{item_type}>>" if fields else "array<string>"
-    returns = f"problem string, item_count bigint, items {items_type}"
+            return "not_json", 0, *nothing
+        items = members(document).get("data", document)
+        if type(items) is not list:
+            items = [document] if members(document) and not raw else []
+        if not raw and set(map(type, items)) - {dict}:
+            return "bad_item", len(items), *nothing
+        page = _Page(items, {"_loaded_at": load_time} | ({"_extract_run_id": run} if run else {}))
+        return None, len(items), *[list(read(page)) for read in readers]
+
+    returns = ", ".join(["problem string", "item_count bigint", *lists])
     return batched(read_page, returns, body, loaded_at, run_id)
 
 

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from tallylake.functions.conversions import update_stamp
 from tallylake.operators.hot_keys import last_per_key, skew_join
 from tallylake.operators.keys import ENTITY, FEED, SCAN
+from tallylake.operators.scans import Scans
 
 
-def beyond_cursor(items: DataFrame, cursors: DataFrame) -> DataFrame:
+def _stamped_items(scans: Scans) -> DataFrame:
+    has_stamp = F.isnotnull(update_stamp(F.col("updated_at")))
+    return scans.items("entity_id", "updated_at").where(F.isnotnull("entity_id") & has_stamp)
+
+
+def beyond_cursor(scans: Scans, cursors: DataFrame) -> DataFrame:
     """The rows that each scan writes: per id, its last item stamped above the feed's cursor.
 
     Whatever exceeds the cursor is accepted and raises it. So the cursor that a scan meets is simply
     the greatest stamp before it, and scans need not be taken one by one.
     """
-    stamped = items.where(F.isnotnull("entity_id") & F.isnotnull(update_stamp(F.col("updated_at"))))
+    stamped = _stamped_items(scans)
     earlier = Window.partitionBy(*FEED).orderBy("loaded_at")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     met = (
@@ -24,7 +30,8 @@ def beyond_cursor(items: DataFrame, cursors: DataFrame) -> DataFrame:
         .withColumn("cursor", F.max("cursor").over(earlier))
     )
     accepted = skew_join(stamped, met, SCAN).where("cursor IS NULL OR updated_at > cursor")
-    written = last_per_key(accepted, ("entity_id", *SCAN), ["item_no"])
+    chosen = accepted.groupBy("entity_id", *SCAN).agg(F.max_by("row_id", "item_no").alias("row_id"))
+    written = scans.logged_items().join(chosen.drop("entity_id"), "row_id")
     return written.select(*ENTITY, "updated_at", "row_hash", "payload", "loaded_at")
 
 
@@ -42,10 +49,7 @@ def upsert(stored: DataFrame, written: DataFrame) -> DataFrame:
     return last_per_key(both, ENTITY, ["loaded_at"], writes=F.sum("weight")).drop("weight")
 
 
-def advance_cursors(cursors: DataFrame, items: DataFrame) -> DataFrame:
-    """Each feed's cursor after ``items``."""
-    stamps = items.where("entity_id IS NOT NULL").select(
-        *FEED, update_stamp(F.col("updated_at")).alias("cursor")
-    )
-    both = cursors.unionByName(stamps.where("cursor IS NOT NULL"))
+def advance_cursors(cursors: DataFrame, scans: Scans) -> DataFrame:
+    """Each feed's cursor after the ``scans``."""
+    both = cursors.unionByName(_stamped_items(scans).selectExpr(*FEED, "updated_at AS cursor"))
     return both.groupBy(*FEED).agg(F.max("cursor").alias("cursor"))

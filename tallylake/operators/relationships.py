@@ -89,12 +89,13 @@ def _match_keys(contacts: DataFrame) -> DataFrame:
 
 
 def matching_contacts(history: DataFrame) -> DataFrame:
-    """Current contacts that are probably the same party as another contact of their tenant.
+    """Each current contact, grouped with those of its tenant that are probably the same party.
 
     Two contacts match if their names are at most a typing error apart and they share a mail or an
     address; if they share both mail and address; or if they have the same name and no contact of
     that name has a differing mail or address. Case, accents, punctuation and word order are
-    ignored. Matches are transitive, and ``match_id`` is the least id of each group.
+    ignored. Matches are transitive, and ``match_id`` is the least id of each group. A contact
+    without a match is a group of one, so the result maps any contact id to its party.
 
     Every rule is the equality of a derived key. Each contact is linked to just one other holder
     of its key, so the work stays linear even if very many contacts share a value.
@@ -105,7 +106,7 @@ def matching_contacts(history: DataFrame) -> DataFrame:
     shared = keys.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     hits = materialize(skew_join(keys, shared.where("first != last"), key))
     rules = F.array_join(F.sort_array(F.collect_set("rule")), "; ").alias("matched_on")
-    matched = contacts.join(hits.groupBy(*NODE).agg(rules), list(NODE))
+    matched = contacts.join(hits.groupBy(*NODE).agg(rules), list(NODE), "left")
     groups = connected_components(matched, hits.selectExpr("tenant_id", "id AS a", "first AS b"))
     return groups.selectExpr(
         "tenant_id",

@@ -7,7 +7,7 @@ row per page, so that a scan of any size never passes through a single task.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def decode_responses(
         "page_limit",
         "http_status",
         "content.item_count",
-        "content.items",
+        *(f"content.{name}" for name in fields),
         F.coalesce(fault, F.when(is_short, SHORT_PAGE)).alias("ending"),
         F.when(fault.isNotNull(), F.col("body")).alias("faulty_body"),
     )
@@ -114,17 +114,23 @@ def scan_states(responses: DataFrame) -> DataFrame:
     )
 
 
-def _unpacked(responses: DataFrame) -> DataFrame:
-    items = responses.selectExpr("*", "posexplode(items) AS (position, item)")
+def _unpacked(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    zipped = f"arrays_zip({', '.join(fields)})"
+    items = responses.selectExpr("*", f"posexplode({zipped}) AS (position, item)")
     return items.selectExpr("*", "struct(response_id, position) AS row_id")
 
 
 @dataclass(frozen=True)
 class Scans:
-    """The scans of a page log. Build one with ``read_scans``."""
+    """The scans of a page log. Build one with ``read_scans``.
+
+    Each of the items' ``fields`` is a column of its own in the stored responses, so a step that
+    names only ids and hashes does not read payloads.
+    """
 
     responses: DataFrame
     pages_read: DataFrame
+    fields: Sequence[str]
 
     def endings(self) -> DataFrame:
         """One row per scan: the page that ended it, and its status."""
@@ -143,8 +149,8 @@ class Scans:
         """The outcomes of the ok scans, empty ones included."""
         return self.outcomes().where("status = 'ok'")
 
-    def items(self, of: DataFrame | None = None) -> DataFrame:
-        """One row per item of each ok scan, numbered from 1, with the fields that were read.
+    def items(self, *fields: str, of: DataFrame | None = None) -> DataFrame:
+        """One row per item of each ok scan, numbered from 1, with the named ``fields`` or all.
 
         ``of`` picks some scans and adds its further columns to their items. That join is made on
         pages, which are far fewer than items.
@@ -154,7 +160,8 @@ class Scans:
         if of is not None:
             counted, added = skew_join(counted, of, SCAN), of.drop(*SCAN).columns
         counted = counted.selectExpr("response_id", "items_before", *added)
-        return _unpacked(self.responses.join(counted, "response_id")).selectExpr(
+        pages = self.responses.join(counted, "response_id")
+        return _unpacked(pages, fields or self.fields).selectExpr(
             *SCAN,
             "items_before + position + 1 AS item_no",
             "page_offset",
@@ -164,9 +171,10 @@ class Scans:
             *added,
         )
 
-    def logged_items(self) -> DataFrame:
+    def logged_items(self, *fields: str) -> DataFrame:
         """The items of all responses, whether they count or not, for a lookup by ``row_id``."""
-        return _unpacked(self.responses).selectExpr("run_id", "row_id", "item.*")
+        items = _unpacked(self.responses, fields or self.fields)
+        return items.selectExpr("run_id", "row_id", "item.*")
 
     def rejects(self) -> DataFrame:
         """For each scan that is not ok, the response that stopped it and the items lost with it."""
@@ -185,7 +193,7 @@ class Scans:
 
     def stored(self) -> "Scans":
         """The same scans, followed once and for all, for a job that runs several actions."""
-        return Scans(self.responses, materialize(self.pages_read))
+        return replace(self, pages_read=materialize(self.pages_read))
 
 
 def read_scans(pages: DataFrame, catalog: DataFrame, *fields: str, raw: bool = False) -> Scans:
@@ -196,4 +204,5 @@ def read_scans(pages: DataFrame, catalog: DataFrame, *fields: str, raw: bool = F
         # Pages count from 0, and the page after the last logged one may be asked for as well.
         max_pages=F.expr("coalesce(max(page_offset / page_limit), 0) + 2"),
     )
-    return Scans(responses, follow_scans(responses, ["response_id"], int(measured["max_pages"])))
+    pages_read = follow_scans(responses, ["response_id"], int(measured["max_pages"]))
+    return Scans(responses, pages_read, fields)

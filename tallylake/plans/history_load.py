@@ -36,38 +36,37 @@ REJECTED_PAGES = Table(
     """tenant_id bigint, loaded_at timestamp, resource string, page_offset bigint, reason string,
     attempt int, http_status int, body string, items_discarded bigint""",
 )
+DAMAGED_FINGERPRINTS = Table("damaged_fingerprint_files", "tenant_id bigint, resource string")
 
-FILES_NAMED_IN_WARNING = 20
+FILES_NAMED_IN_WARNING = 50
 
 
-def read_fingerprint_files(files: DataFrame) -> DataFrame:
-    """The entries of fingerprint files. Files that are not JSON count as empty, with a warning."""
-    parsed, measured = materialize_and_measure(
-        changes.parse_fingerprint_files(files), damaged=F.count_if(F.isnull("hashes"))
-    )
-    if measured["damaged"]:
-        damaged = parsed.where("hashes IS NULL").select(*FEED).orderBy(*FEED)
-        names = [f"{tenant}/{name}" for tenant, name in damaged.head(FILES_NAMED_IN_WARNING)]
+def _warn_of_damaged_fingerprints(dataset: Dataset) -> None:
+    if damaged := dataset.read(DAMAGED_FINGERPRINTS).head(FILES_NAMED_IN_WARNING):
         logger.warning(
-            "%d fingerprint files are not JSON and count as empty, among them: %s",
-            measured["damaged"],
-            ", ".join(names),
+            "fingerprint files that are not JSON count as empty: %s (the table %s has them all)",
+            ", ".join(f"{tenant}/{resource}" for tenant, resource in damaged),
+            DAMAGED_FINGERPRINTS.name,
         )
-    return changes.fingerprint_entries(parsed)
 
 
 def import_state(
     dataset: Dataset, history: DataFrame | None = None, fingerprint_files: DataFrame | None = None
 ) -> None:
-    """Take over history and fingerprints kept elsewhere, unless the dataset has its own."""
+    """Take over history and fingerprints kept elsewhere, unless the dataset has its own.
+
+    Fingerprint files that are not JSON count as empty, and are reported with a warning.
+    """
     present, writes = dataset.tables(), []
-    with scratch_scope(dataset.spark):
-        if history is not None and HISTORY.name not in present:
-            writes.append(Write(HISTORY, history))
-        if fingerprint_files is not None and FINGERPRINTS.name not in present:
-            writes.append(Write(FINGERPRINTS, read_fingerprint_files(fingerprint_files)))
-        if writes:
-            dataset.commit(*writes)
+    if history is not None and HISTORY.name not in present:
+        writes.append(Write(HISTORY, history))
+    if fingerprint_files is not None and FINGERPRINTS.name not in present:
+        parsed = changes.parse_fingerprint_files(fingerprint_files)
+        writes.append(Write(FINGERPRINTS, changes.fingerprint_entries(parsed)))
+        writes.append(Write(DAMAGED_FINGERPRINTS, parsed.where("hashes IS NULL")))
+    if writes:
+        dataset.commit(*writes)
+        _warn_of_damaged_fingerprints(dataset)
 
 
 class PendingScans:
@@ -94,7 +93,7 @@ class PendingScans:
             # Only the resources of the catalog have scans, which bounds this set.
             resources=F.collect_set(by_resource()["table"]),
         )
-        self._items = self._scans.items(of=self._successful)
+        self._items = self._scans.items("entity_id", "row_hash", of=self._successful)
         self._resources = set(measured["resources"])
         self._fingerprint_parts = dataset.parts(FINGERPRINTS, table=self._resources)
         self._fingerprints = dataset.read(FINGERPRINTS, self._fingerprint_parts)
@@ -106,7 +105,7 @@ class PendingScans:
         filled = self._endings.where("status = 'ok' AND items_before + item_count > 0")
         snapshots = materialize(succession(loaded_after(filled, last_changes(stored))))
         active = dataset.parts(HISTORY, table=self._resources, state={"active"})
-        sightings, place = self._scans.items(of=snapshots), ("item_no", "row_id")
+        sightings, place = self._scans.items("row_hash", of=snapshots), ("item_no", "row_id")
         merge = merge_snapshots(dataset.read(HISTORY, active), sightings, snapshots, place)
         return Write(HISTORY, merge.versions(self._with_content), replacing=active)
 

@@ -25,12 +25,12 @@ def load_incrementally(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -
     fields = ("entity_id", "updated_at", "row_hash", "payload")
     with scratch_scope(dataset.spark):
         scans = read_scans(pages, catalog, *fields).stored()
-        items, cursors = scans.items(), dataset.read(CURSORS)
+        cursors = dataset.read(CURSORS)
         parts = dataset.parts_for(ENTITIES, "table", scans.successful())
-        rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(items, cursors))
+        rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(scans, cursors))
         entities, moved_cursors = dataset.draft(
             Write(ENTITIES, rows, replacing=parts),
-            dataset.replacement(CURSORS, advance_cursors(cursors, items)),
+            dataset.replacement(CURSORS, advance_cursors(cursors, scans)),
         )
     dataset.commit(entities)
     dataset.commit(moved_cursors)

@@ -28,6 +28,7 @@ LINES = Table(
     rebalance=False,
 )
 LOADED_FILES = Table("loaded_files", "tenant_id bigint, file_path string, version bigint")
+MAX_LOADED_FILES_PARTS = 30
 REJECTED_LINES = Table(
     "rejected_lines",
     "tenant_id bigint, file_path string, line_no bigint, reason string, line_text string",
@@ -52,6 +53,14 @@ def read_quarantine(dataset: Dataset) -> DataFrame:
     return dataset.read(replace(LINES, schema=REJECTED_LINES.schema), parts)
 
 
+def _record_files(dataset: Dataset, files: DataFrame) -> Write:
+    """Append to ``LOADED_FILES``. Every load reads that table, so it is kept in few parts."""
+    loaded = files.withColumn("version", F.lit(dataset.version + 1).cast("bigint"))
+    if len(dataset.parts(LOADED_FILES)) < MAX_LOADED_FILES_PARTS:
+        return Write(LOADED_FILES, loaded)
+    return dataset.replacement(LOADED_FILES, dataset.read(LOADED_FILES).union(loaded).distinct())
+
+
 def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
     """The writes that append those ``staged`` lines which the dataset has not seen.
 
@@ -71,8 +80,7 @@ def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
             "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
         }
     )
-    loaded = files.withColumn("version", F.lit(dataset.version + 1).cast("bigint"))
-    return [Write(LINES, lines), Write(LOADED_FILES, loaded)]
+    return [Write(LINES, lines), _record_files(dataset, files)]
 
 
 def land_lines(dataset: Dataset, staged: DataFrame) -> None:

@@ -87,5 +87,8 @@ def export_scans(stage: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
     """
     with scratch_scope(stage.spark):
         scans = read_scans(pages, catalog, "row_hash", "row_json").stored()
-        items, outcomes = scans.items(), scans.outcomes()
-        stage.commit(_envelopes(stage, items, outcomes), _export_log(stage, items, outcomes))
+        outcomes = scans.outcomes()
+        stage.commit(
+            _envelopes(stage, scans.items("row_json"), outcomes),
+            _export_log(stage, scans.items("row_hash"), outcomes),
+        )

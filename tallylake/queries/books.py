@@ -51,7 +51,7 @@ def contact_networks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contact_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Contacts that are probably the same party under different ids."""
+    """Each contact's party; a ``match_size`` above 1 marks one that has several ids."""
     return relationships.matching_contacts(history_in(spark, folder))
 
 

@@ -16,7 +16,6 @@ from tallylake.plans.history_load import (
     commit_history,
     import_state,
     load_history,
-    read_fingerprint_files,
     track_changes,
 )
 from tallylake.plans.history_upkeep import rebuild_fingerprints
@@ -120,7 +119,9 @@ def export_and_land(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fingerprint files as an id-to-hash table. Damaged files count as empty."""
-    return read_fingerprint_files(_fingerprint_files(spark, folder)).drop("loaded_at")
+    dataset = scratch_dataset(spark)
+    import_state(dataset, fingerprint_files=_fingerprint_files(spark, folder))
+    return dataset.read(FINGERPRINTS).drop("loaded_at")
 
 
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:

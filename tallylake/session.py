@@ -20,10 +20,25 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# Added when all of Spark runs in one local JVM, where start-up costs outweigh the work itself.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+)
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without a ``master``, that of ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("tallylake").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("tallylake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

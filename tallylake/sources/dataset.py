@@ -10,7 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +50,7 @@ class Part:
 
     path: str
     folders: dict[str, str]
-    version: int
+    version: int | None = None
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class Draft:
     """A write whose files are complete, but unseen by readers until it is committed."""
 
     write: Write
-    paths: list[str]
+    parts: list[Part]
 
 
 class Dataset:
@@ -134,7 +134,7 @@ class Dataset:
         parts = self.parts(table) if parts is None else parts
         paths = [f"{self.root}/{part.path}" for part in parts]
         if not paths:
-            return no_rows(self.spark, table.struct)
+            return _no_rows(self.spark, table.struct)
         return self.spark.read.schema(table.schema).format(table.format).load(paths)
 
     def create_views(self) -> None:
@@ -185,16 +185,14 @@ class Dataset:
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*folders)
         writer.save(f"{self.root}/{target}")
         pattern = "/".join([target, *(f"{name}=*" for name in folders)])
-        return Draft(write, self._folder.find(pattern))
+        return Draft(write, [_part_at(path) for path in self._folder.find(pattern)])
 
     def _entry(self, draft: Draft, version: int) -> dict:
         """What the commit file says about a table once the draft is part of it."""
         table = draft.write.table
         replaced = {part.path for part in draft.write.replacing}
         parts = [part for part in self.parts(table) if part.path not in replaced]
-        for path in draft.paths:
-            values = dict(level.split("=", 1) for level in path.split("/") if "=" in level)
-            parts.append(Part(path, values, version))
+        parts += [replace(part, version=version) for part in draft.parts]
         return {
             "schema": table.struct.jsonValue(),
             "format": table.format,
@@ -202,6 +200,10 @@ class Dataset:
         }
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def _part_at(path: str) -> Part:
+    return Part(path, dict(level.split("=", 1) for level in path.split("/") if "=" in level))
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
     return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))

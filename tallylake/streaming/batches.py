@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.conversions import utc_day
-from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.dataset import Dataset, Draft, Part, Table, Write
 from tallylake.sources.scratch import scratch_scope
 
+# The write that brings a table up to date with a journal's committed parts and its arriving ones.
+Refresh = Callable[[Dataset, list[Part]], Write]
+
 
 def by_day(instant: str) -> Callable[[], dict[str, Column]]:
     """Sub-folders by the UTC day of a column."""
@@ -23,50 +26,32 @@ def days_of(parts: Sequence[Part]) -> set[str]:
     return {part.folders["day"] for part in parts}
 
 
-def _start(
-    stream: DataFrame,
-    root: str,
-    job: str,
-    handle: Callable[[Dataset, DataFrame, int], None],
-    every: str | None,
-) -> StreamingQuery:
-    def run_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            handle(Dataset(batch.sparkSession, root), batch, number)
-
-    checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(run_batch).trigger(**trigger).start()
-
-
-def _commit_once(
-    dataset: Dataset, job: str, number: int, writes: Callable[[], Sequence[Write]]
-) -> None:
-    """The batch number is committed with the data, so a replayed batch is recognised."""
-    committed = dataset.mark(job, default=-1)
-    if number < committed:
-        raise ValueError(f"the checkpoint of {job} is older than {dataset.root}; was it lost?")
-    if number > committed:
-        dataset.commit(*writes(), marks={job: number})
-
-
 def start_writing(
     stream: DataFrame,
     root: str,
     job: str,
-    writes: Callable[[Dataset, DataFrame], Sequence[Write]],
+    changes: Callable[[Dataset, DataFrame], Sequence[Write | Draft]],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Commit each batch's ``writes`` to the dataset at ``root``, resuming where ``job`` stopped.
+    """Commit each batch's ``changes`` to the dataset at ``root``, resuming where ``job`` stopped.
 
+    The batch number is committed with the data, so a replayed batch is recognised and passed over.
     The query takes what has arrived and then ends, unless it is to look ``every`` so often.
     """
 
-    def handle(dataset: Dataset, batch: DataFrame, number: int) -> None:
-        _commit_once(dataset, job, number, lambda: writes(dataset, batch))
+    def commit_once(batch: DataFrame, number: int) -> None:
+        dataset = Dataset(batch.sparkSession, root)
+        committed = dataset.mark(job, default=-1)
+        if number < committed:
+            raise ValueError(f"the checkpoint of {job} is older than {dataset.root}; was it lost?")
+        if number > committed:
+            with scratch_scope(batch.sparkSession):
+                dataset.commit(*changes(dataset, batch), marks={job: number})
 
-    return _start(stream, root, job, handle, every)
+    checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(commit_once).trigger(**trigger).start()
 
 
 def start_journalling(
@@ -74,19 +59,16 @@ def start_journalling(
     root: str,
     journal: Table,
     entries: Callable[[DataFrame], DataFrame],
-    refresh: Callable[[Dataset, list[Part]], Write],
+    refresh: Refresh,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each batch's ``entries`` to a ``journal``, then ``refresh`` what depends on them.
+    """Append each batch's ``entries`` to a ``journal``, and ``refresh`` what depends on them.
 
-    Journal parts stay pending until the commit of the refreshed table, which alone advances the
-    job's state. After a stop between the two commits they are simply offered again.
+    The journal is the job's state. It advances in the commit of the refreshed table, never before.
     """
-    applied = f"{journal.name} applied"
 
-    def handle(dataset: Dataset, batch: DataFrame, number: int) -> None:
-        _commit_once(dataset, journal.name, number, lambda: [Write(journal, entries(batch))])
-        if pending := dataset.parts_since(journal, dataset.mark(applied)):
-            dataset.commit(refresh(dataset, pending), marks={applied: dataset.version})
+    def changes(dataset: Dataset, batch: DataFrame) -> list[Write | Draft]:
+        [arriving] = dataset.draft(Write(journal, entries(batch)))
+        return [arriving, refresh(dataset, arriving.parts)] if arriving.parts else []
 
-    return _start(stream, root, journal.name, handle, every)
+    return start_writing(stream, root, journal.name, changes, every)

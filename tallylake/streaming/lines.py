@@ -78,10 +78,10 @@ def start_current_entities(
     return start_writing(staged, root, CURRENT.name, upsert, every)
 
 
-def _recount(dataset: Dataset, pending: list[Part]) -> Write:
+def _recount(dataset: Dataset, arriving: list[Part]) -> Write:
     """Count again each extract that got new lines, and the next, which is compared with it."""
     stored = dataset.read(EXTRACT_COUNTS)
-    grown = dataset.read(HASH_JOURNAL, pending).selectExpr(*SCAN, "true AS has_grown")
+    grown = dataset.read(HASH_JOURNAL, arriving).selectExpr(*SCAN, "true AS has_grown")
     runs = Window.partitionBy(*FEED).orderBy("loaded_at")
     extracts, measured = materialize_and_measure(
         grown.union(stored.selectExpr(*SCAN, "false"))
@@ -92,8 +92,8 @@ def _recount(dataset: Dataset, pending: list[Part]) -> Write:
         .where("is_needed"),
         days=F.collect_set(utc_day("loaded_at").cast("string")),
     )
-    lines = dataset.read(HASH_JOURNAL, dataset.parts(HASH_JOURNAL, day=measured["days"]))
-    lines = skew_join(lines, succession(extracts), SCAN)
+    journal = dataset.parts(HASH_JOURNAL, day=measured["days"]) + arriving
+    lines = skew_join(dataset.read(HASH_JOURNAL, journal), succession(extracts), SCAN)
     classified = classify_changes(lines, order=PLACE_IN_EXTRACT)
     counts = count_changes(classified.select(*SCAN, *PLACE_IN_EXTRACT, "change").distinct())
     outdated = extracts.where("is_outdated")
@@ -107,21 +107,28 @@ def start_change_counts(staged: DataFrame, root: str, every: str | None = None)
     return start_journalling(staged, root, HASH_JOURNAL, _entity_lines, _recount, every)
 
 
-def _remerge(dataset: Dataset, pending: list[Part]) -> Write:
-    """Derive history anew from the earliest day that got new lines. What ended before is final."""
-    since = min(days_of(pending))
+def _remerge(dataset: Dataset, arriving: list[Part]) -> Write:
+    """Derive history anew for the feeds that got lines, from the earliest day of these on.
+
+    What ended before that day is final, and what was valid then stands in for all earlier lines.
+    """
+    since = min(days_of(arriving))
     journal, history = (
         [part for part in dataset.parts(table) if part.folders["day"] >= since]
         for table in (PAYLOAD_JOURNAL, STREAMED_HISTORY)
     )
+    lines, stored = dataset.read(PAYLOAD_JOURNAL, arriving), dataset.read(STREAMED_HISTORY, history)
+    feeds = lines.select(*FEED).distinct()
     valid_then = (
-        dataset.read(STREAMED_HISTORY, history)
-        .where(utc_day("valid_from").cast("string") < since)
+        stored.where(utc_day("valid_from").cast("string") < since)
         .withColumnRenamed("valid_from", "loaded_at")
         .drop("valid_to")
     )
-    rows = dataset.read(PAYLOAD_JOURNAL, journal).unionByName(valid_then, allowMissingColumns=True)
-    return Write(STREAMED_HISTORY, entity_versions(rows, PLACE_IN_EXTRACT), replacing=history)
+    known = dataset.read(PAYLOAD_JOURNAL, journal).unionByName(valid_then, allowMissingColumns=True)
+    lines = lines.unionByName(skew_join(known, feeds, FEED, "left_semi"))
+    versions = entity_versions(lines, PLACE_IN_EXTRACT).select(*stored.columns)
+    untouched = skew_join(stored, feeds, FEED, "left_anti")
+    return Write(STREAMED_HISTORY, versions.union(untouched), replacing=history)
 
 
 def start_history_merge(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Tables kept up to date from a stream of logged page responses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,7 +9,7 @@ from tallylake.operators.scan_audits import request_health
 from tallylake.operators.scans import decode_responses, scan_states
 from tallylake.sources.dataset import Dataset, Part, Table, Write
 from tallylake.sources.tables import spread
-from tallylake.streaming.batches import by_day, days_of, start_journalling
+from tallylake.streaming.batches import Refresh, by_day, days_of, start_journalling
 
 _REQUEST = """
     tenant_id bigint, loaded_at timestamp, resource string, page_offset bigint, attempt int,
@@ -37,12 +39,12 @@ REQUEST_HEALTH = Table(
 )
 
 
-def _daily(journal: Table, result: Table, compute):
+def _daily(journal: Table, result: Table, compute: Callable[[DataFrame], DataFrame]) -> Refresh:
     """A refresh that computes ``result`` again for the days on which the journal has grown."""
 
-    def refresh(dataset: Dataset, pending: list[Part]) -> Write:
-        days = days_of(pending)
-        rows = compute(dataset.read(journal, dataset.parts(journal, day=days)))
+    def refresh(dataset: Dataset, arriving: list[Part]) -> Write:
+        days = days_of(arriving)
+        rows = compute(dataset.read(journal, dataset.parts(journal, day=days) + arriving))
         return Write(result, rows, replacing=dataset.parts(result, day=days))
 
     return refresh

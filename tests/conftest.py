@@ -11,26 +11,13 @@ from tallylake.sources.dataset import Dataset
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
-# Thousands of small queries run in one JVM, which these options make about twice as quick.
-JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-XX:ReservedCodeCacheSize=512m",
-)
 CONCURRENT_QUERIES = 5
 
 
 @pytest.fixture(scope="session")
 def spark():
     # No result may depend on the session's time zone, so the tests use an awkward one.
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/St_Johns"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallylake.operators.history_views import as_of
 from tallylake.plans import history_upkeep
 from tallylake.plans.history_load import (
+    DAMAGED_FINGERPRINTS,
     FINGERPRINTS,
     HISTORY,
     REJECTED_PAGES,
     RUN_LOG,
     import_state,
     load_history,
-    read_fingerprint_files,
 )
 from tallylake.plans.incremental_load import CURSORS, ENTITIES, load_incrementally
 from tallylake.plans.landing import land_lines
@@ -160,12 +160,13 @@ def test_invalid_settings_write_nothing(spark, odd_folder, tmp_path, invalid):
     assert not list(tmp_path.iterdir())
 
 
-def test_fingerprint_files_that_are_not_json_are_reported(spark, caplog):
+def test_fingerprint_files_that_are_not_json_are_reported(spark, dataset, caplog):
     # The cut-off file is made up for the test.
     contents = {"cut": '{"1": "a', "list": "[]", "fine": '{"ü": "h"}'}
     files = [{"tenant_id": 4, "resource": name, "content": contents[name]} for name in contents]
-    entries = read_fingerprint_files(frame(spark, "fingerprint_files", files))
-    assert rows_of(entries) == [(4, "fine", "ü", "h", None)]
+    import_state(dataset, fingerprint_files=frame(spark, "fingerprint_files", files))
+    assert rows_of(dataset.read(FINGERPRINTS)) == [(4, "fine", "ü", "h", None)]
+    assert rows_of(dataset.read(DAMAGED_FINGERPRINTS)) == [(4, "cut")]
     assert "4/cut" in caplog.text and "4/list" not in caplog.text
 
 

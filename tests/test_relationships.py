@@ -1,6 +1,7 @@
 """Hierarchies, networks and duplicate contacts on shapes that small random tables don't reach."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -65,7 +66,7 @@ def test_contacts_match_on_two_kinds_of_evidence(spark):
     ]
     found = matching_contacts(frame(spark, "entity_history", contacts))
     assert_same_rows(
-        found.select("contact_id", "match_id", "match_size", "matched_on"),
+        found.where("match_size > 1").select("contact_id", "match_id", "match_size", "matched_on"),
         [
             ("a1", "a1", 3, "name alone; name and mail"),
             ("a2", "a1", 3, "name and address; name and mail"),
@@ -87,7 +88,8 @@ def test_mistyped_copies_of_sample_contacts_are_found(spark, sample_folder):
             mistyped = name[:2] + name[3:]
             copies.append(contact(f"~{entity_id}", mistyped, mail.upper(), tenant_id=tenant))
     history = frame(spark, "entity_history", [*map(vars, originals.values()), *copies])
-    found = set(rows_of(matching_contacts(history), "tenant_id", "contact_id", "match_id"))
+    matched = matching_contacts(history).where("match_size > 1")
+    found = set(rows_of(matched, "tenant_id", "contact_id", "match_id"))
     planted = {(copy["tenant_id"], copy["entity_id"], copy["entity_id"][1:]) for copy in copies}
     assert len(planted) > 50 and planted <= found
     assert len(found) <= 2.05 * len(planted)
@@ -99,7 +101,10 @@ def test_a_crowd_of_equal_contacts_is_one_group(spark):
     assert rows_of(found, "match_id", "match_size") == [("0", 3000)] * 3000
 
 
-def test_matches_are_groups_of_current_contacts(spark, folder):
-    found = rows_of(books.contact_matching(spark, folder), "tenant_id", "contact_id", "match_size")
-    current = plain.by_id(tables_in(folder), "contacts")
-    assert all(row[:2] in current and row[2] > 1 for row in found)
+def test_every_current_contact_is_in_exactly_one_group(spark, folder):
+    found = books.contact_matching(spark, folder)
+    rows = rows_of(found, "tenant_id", "contact_id", "match_id", "match_size", "matched_on")
+    assert_same_rows([row[:2] for row in rows], plain.by_id(tables_in(folder), "contacts"))
+    sizes = Counter((tenant, match_id) for tenant, _, match_id, *_ in rows)
+    for tenant, _, match_id, size, rules in rows:
+        assert size == sizes[tenant, match_id] and (size > 1) == (rules is not None)

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallylake.plans import landing
@@ -83,13 +84,18 @@ def test_a_trigger_without_new_files_commits_nothing(spark, dataset, tmp_path):
     assert_same_rows(landing.read_landing(dataset).select("loaded_at"), [(at(1),), (at(2),)])
 
 
-def test_each_line_ends_in_one_place_however_the_loads_overlap(spark, odd_folder, dataset):
+@pytest.mark.parametrize("max_parts", [landing.MAX_LOADED_FILES_PARTS, 1])
+def test_each_line_ends_in_one_place_however_the_loads_overlap(
+    spark, odd_folder, dataset, monkeypatch, max_parts
+):
+    monkeypatch.setattr(landing, "MAX_LOADED_FILES_PARTS", max_parts)
     staged, tables = read_table(spark, odd_folder, "staged_lines"), tables_in(odd_folder)
     for batch in (staged.where("line_no < 9"), staged.where("line_no > 5"), staged):
         landing.land_lines(dataset, batch)
     landed = landing.read_landing(dataset).drop("meta_scan_time", "payload")
     assert_same_rows(landed, plain.landing_ingest(tables))
     assert_same_rows(landing.read_quarantine(dataset), plain.landing_rejects(tables))
+    assert len(dataset.parts(landing.LOADED_FILES)) <= max_parts
 
 
 def test_the_landed_payload_can_be_queried_by_key(spark, dataset):
