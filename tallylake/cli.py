@@ -104,6 +104,8 @@ def _add_upkeep_commands(subparsers) -> None:
     archive.add_argument("--keep-days", type=int, default=14)
     compact = _command(subparsers, commands.compact, "dataset", "output")
     compact.add_argument("--volatile", nargs="+", default=["updated_at"])
+    roll_back = _command(subparsers, commands.roll_back, "dataset", "output")
+    roll_back.add_argument("--since", type=_instant, required=True, help="the first load to undo")
     _command(subparsers, commands.rebuild_fingerprints, "dataset")
 
 

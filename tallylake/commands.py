@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import downloads
 from tallylake.operators.catalog import api_path
+from tallylake.operators.keys import VERSION
 from tallylake.plans import extraction, file_sync, history_upkeep, listings
 from tallylake.plans.file_download import mirror_files
 from tallylake.plans.history_load import HISTORY
@@ -173,6 +174,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     history_upkeep.compact_into(Dataset(spark, args.output), history, args.volatile)
 
 
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Copy history to a new dataset, undoing all loads from a given time on."""
+    dataset = Dataset(spark, args.dataset)
+    versions = dataset.read(HISTORY.name).select(*HISTORY.struct.names)
+    archived = dataset.read(history_upkeep.ARCHIVE).join(versions, list(VERSION), "left_anti")
+    output = Dataset(spark, args.output)
+    history_upkeep.roll_back_into(output, versions.unionByName(archived), args.since)
+
+
 def rebuild_fingerprints(spark: SparkSession, args: Namespace) -> None:
     """Replace a dataset's fingerprints by those that its active history implies."""
     dataset = Dataset(spark, args.dataset)

@@ -185,3 +185,24 @@ def audit_store(store: DataFrame, attachments: DataFrame, documents: DataFrame)
              WHEN has_owner AND folder != '{INBOX_FOLDER}' THEN 'misplaced'
              ELSE 'orphan' END AS state"""
     return files.selectExpr(*STORED_FILE, state)
+
+
+def size_mismatches(store: DataFrame, attachments: DataFrame, documents: DataFrame) -> DataFrame:
+    """Files at a planned path whose size is not the one that the service last listed.
+
+    The skip test asks only whether a file is empty, so one cut short is never fetched again.
+    """
+    planned = attachments.unionByName(documents, allowMissingColumns=True)
+    sizes = planned.where("size_bytes IS NOT NULL").select(
+        "tenant_id",
+        _in_folder("fallback_name").alias("file_path"),
+        F.col("size_bytes").alias("listed_bytes"),
+        "inbox_seq",
+    )
+    listed = last_per_key(sizes, STORED_FILE, ["inbox_seq"])
+    return (
+        store.where("size_bytes > 0")
+        .join(listed, list(STORED_FILE))
+        .where("size_bytes != listed_bytes")
+        .selectExpr(*STORED_FILE, "size_bytes AS stored_bytes", "listed_bytes")
+    )

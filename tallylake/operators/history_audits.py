@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import update_stamp
 from tallylake.functions.json_columns import object_hash, object_members
-from tallylake.operators.history_views import LINEAGE, identified, with_fields, with_lineage_key
+from tallylake.operators.history_merge import last_changes, loaded_after
+from tallylake.operators.history_views import (
+    LINEAGE,
+    changed_fields,
+    identified,
+    with_fields,
+    with_lineage_key,
+)
 from tallylake.operators.hot_keys import in_order, last_before, max_before, sum_after, sum_before
 from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION, VERSION_ORDER
+from tallylake.operators.scans import Scans
+from tallylake.operators.snapshots import side_by_side, succession, with_stored_state
 
 
 def integrity_problems(history: DataFrame) -> DataFrame:
@@ -80,6 +89,44 @@ def cursor_misses(history: DataFrame) -> DataFrame:
     )
 
 
+def volatile_columns(history: DataFrame) -> DataFrame:
+    """Per resource and column, how many versions changed it, and how many changed nothing else.
+
+    The latter are versions that compaction without that column could merge away.
+    """
+    changes = changed_fields(history).selectExpr(
+        "resource", "size(fields) = 1 AS is_sole", "map_keys(fields) AS names"
+    )
+    return (
+        changes.selectExpr("resource", "is_sole", "explode(names) AS column_name")
+        .groupBy("resource", "column_name")
+        .agg(F.count("*").alias("changes"), F.count_if("is_sole").alias("sole_changes"))
+    )
+
+
+def preview_load(history: DataFrame, scans: Scans) -> DataFrame:
+    """What each scan that a load would apply would do to history, without doing it.
+
+    A scan that would leave fewer than half as many active versions as it found ``is_suspect``.
+    The scans' items need the field ``row_hash``.
+    """
+    filled = scans.successful().where("item_count > 0")
+    snapshots = succession(loaded_after(filled, last_changes(history)))
+    active = history.where("valid_to IS NULL").select(*FEED, "row_hash")
+    seen = with_stored_state(scans.items("row_hash", of=snapshots), active, snapshots)
+    return (
+        side_by_side(seen, "row_hash", "true", "true")
+        .groupBy(*SCAN)
+        .agg(
+            F.count("previous").alias("active_before"),
+            F.count_if(F.isnull("previous")).alias("to_open"),
+            F.count_if(F.isnull("current")).alias("to_close"),
+            F.count("current").alias("active_after"),
+        )
+        .withColumn("is_suspect", F.expr("2 * active_after < active_before"))
+    )
+
+
 def payload_values(history: DataFrame, *carried: str) -> DataFrame:
     """One row per version and top-level key: ``column_name`` and canonical ``value_json``."""
     parsed = history.select("resource", *carried, object_members("payload").alias("members"))

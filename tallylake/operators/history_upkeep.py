@@ -1,7 +1,7 @@
-"""Keeping history small: archiving old versions and merging needless ones."""
+"""Reshaping history: archiving old versions, merging needless ones and undoing bad loads."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +68,9 @@ def compact(history: DataFrame, volatile: Sequence[str]) -> DataFrame:
             "last.position - position + 1 AS merged_versions",
         )
     )
+
+
+def rolled_back(history: DataFrame, since: datetime) -> DataFrame:
+    """History as it would be had no load been made at or after ``since``."""
+    valid_to = F.when(F.col("valid_to") < since, F.col("valid_to"))
+    return history.where(F.col("valid_from") < since).withColumn("valid_to", valid_to)

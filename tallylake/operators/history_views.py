@@ -130,8 +130,8 @@ def change_feed(history: DataFrame) -> DataFrame:
     )
 
 
-def field_changes(history: DataFrame) -> DataFrame:
-    """Each top-level value that differs between a version and the one before it."""
+def changed_fields(history: DataFrame) -> DataFrame:
+    """Each version with the map of ``fields`` whose values differ from the version before it."""
     versions = identified(history).select(*VERSION, "entity_id", "payload")
     paired = in_order(versions, ENTITY, VERSION_ORDER, {"before": last_before(F.col("payload"))})
     parsed = paired.where("before != payload").select(
@@ -143,15 +143,18 @@ def field_changes(history: DataFrame) -> DataFrame:
     values = F.map_zip_with(
         "old", "new", lambda _, old, new: F.struct(old.alias("old_json"), new.alias("new_json"))
     )
+    differing = F.map_filter(values, lambda _, value: ~value.old_json.eqNullSafe(value.new_json))
+    return parsed.select(*VERSION, "entity_id", differing.alias("fields"))
+
+
+def field_changes(history: DataFrame) -> DataFrame:
+    """One row per top-level value that differs between a version and the one before it."""
     change = """
         CASE WHEN value.old_json IS NULL THEN 'added'
              WHEN value.new_json IS NULL THEN 'removed'
              ELSE 'modified' END AS change"""
-    return (
-        parsed.select(*VERSION, "entity_id", F.explode(values).alias("column_name", "value"))
-        .where("value.old_json IS DISTINCT FROM value.new_json")
-        .selectExpr(*VERSION, "column_name", "entity_id", change, "value.*")
-    )
+    fields = changed_fields(history).selectExpr("*", "explode(fields) AS (column_name, value)")
+    return fields.selectExpr(*VERSION, "column_name", "entity_id", change, "value.*")
 
 
 def daily_counts(history: DataFrame, first_day: date, last_day: date) -> DataFrame:

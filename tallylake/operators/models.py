@@ -51,42 +51,36 @@ def run_durations(run_log: DataFrame, train_before: datetime) -> DataFrame:
     return runs.withColumn("predicted_seconds", predicted)
 
 
-def classify_texts(training: DataFrame, texts: DataFrame, smoothing: float = 0.1) -> DataFrame:
-    """Add the ``suggested`` label to ``texts``, by multinomial naive Bayes over their words.
+def classify_texts(training: DataFrame, texts: DataFrame, doubt: int = 2) -> DataFrame:
+    """Add the ``suggested`` label to ``texts``, by a decision list over their words.
 
-    ``training`` has ``text`` and ``label``. The model is a table of word counts per label and is
-    applied by joins, so neither vocabulary nor labels have to fit in memory. Only labels that share
-    a word with a text compete for it; a text of unknown words gets the commonest label.
+    ``training`` has ``text`` and ``label``. Each word becomes one rule, for the label it came with
+    most often. A rule's strength is the share of examples it gets right, with ``doubt`` wrong ones
+    added so that rare words are weak. A text follows its strongest rule, or else gets the commonest
+    label (after Yarowsky, "Decision lists for lexical ambiguity resolution", ACL 1994).
+
+    The rules are a table with one row per word, so the vocabulary need not fit in memory and the
+    work does not grow with the number of labels.
     """
-    counts = materialize(
-        training.select("label", F.explode(words(F.col("text"))).alias("word"))
+    word = F.explode(F.array_distinct(words(F.col("text")))).alias("word")
+    strength = F.max("count") / (F.sum("count") + doubt)
+    favourite = F.max(F.struct("count", "label")).label
+    rules = (
+        training.select(word, "label")
         .groupBy("word", "label")
         .count()
+        .groupBy("word")
+        .agg(F.struct(strength.alias("strength"), favourite.alias("label")).alias("rule"))
     )
-    labels = training.groupBy("label").agg(
-        F.count("*").alias("examples"), F.sum(F.size(words(F.col("text")))).alias("label_words")
-    )
-    vocabulary = counts.select(F.count_distinct("word")).scalar()
-    commonest = labels.select(F.max(F.struct("examples", "label")).label).scalar()
-
-    # Evidence is summed as a decimal, so that the result does not depend on the order of rows.
-    evidence = F.log1p(F.col("count") / smoothing).cast("decimal(12,6)")
-    tokens = texts.select("text").distinct().withColumn("words", words(F.col("text")))
-    tokens = tokens.selectExpr("text", "size(words) AS length", "explode(words) AS word")
-    candidates = (
-        skew_join(tokens, counts, ["word"])
-        .groupBy("text", "length", "label")
-        .agg(F.sum(evidence).alias("evidence"))
-    )
-    unseen_word = F.log(F.col("label_words") + smoothing * vocabulary)
-    score = F.log("examples") + F.col("evidence") - F.col("length") * unseen_word
-    best = (
-        skew_join(candidates, labels, ["label"])
-        .withColumn("score", score)
-        .groupBy("text")
-        .agg(F.max(F.struct("score", "label")).label.alias("suggested"))
+    # Words carry a digest of their text, as a long text would otherwise be copied for each of them.
+    keyed = texts.withColumn("text_key", F.sha2("text", 256))
+    strongest = (
+        skew_join(keyed.select("text_key", word), rules, ["word"])
+        .groupBy("text_key")
+        .agg(F.max("rule").label.alias("suggested"))
     )
-    found = skew_join(texts, best, ["text"], "left")
+    commonest = training.groupBy("label").count().select(favourite).scalar()
+    found = skew_join(keyed, strongest, ["text_key"], "left").drop("text_key")
     return found.withColumn("suggested", F.coalesce("suggested", commonest))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tallylake.operators.history_merge import (
     merge_partial,
     merge_snapshots,
 )
-from tallylake.operators.history_upkeep import compact, with_disposition
+from tallylake.operators.history_upkeep import compact, rolled_back, with_disposition
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN, VERSION
 from tallylake.operators.snapshots import succession
@@ -91,14 +91,29 @@ def archive_old_versions(dataset: Dataset, keep_for: timedelta) -> None:
     dataset.commit(reduced_history)
 
 
+def _require_no_history(target: Dataset) -> None:
+    if HISTORY.name in target.tables():
+        raise ValueError(f"{target.root} already has a history; this job needs a new dataset")
+
+
 def compact_into(target: Dataset, history: DataFrame, volatile: Sequence[str]) -> None:
     """Write history, hashed and merged without the ``volatile`` columns, to a new dataset."""
-    if HISTORY.name in target.tables():
-        raise ValueError(f"{target.root} already has a history; compaction needs a new dataset")
+    _require_no_history(target)
     with scratch_scope(target.spark):
         target.commit(Write(COMPACTED_HISTORY, compact(history, volatile)))
 
 
+def roll_back_into(target: Dataset, history: DataFrame, since: datetime) -> None:
+    """Start a new dataset from history and fingerprints as they were just before ``since``.
+
+    This is the way back from a bad load: the good runs since then can be loaded into the new
+    dataset again, while the old one stays as it is.
+    """
+    _require_no_history(target)
+    earlier = rolled_back(history, since)
+    target.commit(Write(HISTORY, earlier), Write(FINGERPRINTS, fingerprints_of_history(earlier)))
+
+
 def rebuild_fingerprints(dataset: Dataset, history: DataFrame) -> None:
     """Replace lost or stale fingerprints by those that the active versions of ``history`` imply.
 

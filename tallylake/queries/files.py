@@ -111,6 +111,13 @@ def stored_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return downloads.audit_store(store, bookings_in(spark, folder).plan(), documents)
 
 
+def stored_size_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored files that the jobs skip although their size is not the listed one."""
+    store = read_table(spark, folder, "stored_files")
+    documents = downloads.inbox_plan(_inbox(spark, folder))
+    return downloads.size_mismatches(store, bookings_in(spark, folder).plan(), documents)
+
+
 def bookings_without_files(spark: SparkSession, folder: str) -> DataFrame:
     """The receipt audit: bills and manual entries that have no file attached."""
     return bookings_in(spark, folder).without_files()

@@ -73,6 +73,11 @@ def incremental_miss_audit(spark: SparkSession, folder: str) -> DataFrame:
     return history_audits.cursor_misses(payloads_in(spark, folder))
 
 
+def volatile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each column changes, and how often alone, to choose what compaction leaves out."""
+    return history_audits.volatile_columns(history_in(spark, folder))
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct values of every column, to find keys and constants."""
     return sketches.column_cardinality(payloads_in(spark, folder))
@@ -112,3 +117,12 @@ def history_compaction(
         "valid_to",
         "merged_versions",
     )
+
+
+def history_rollback(
+    spark: SparkSession, folder: str, since: datetime = REPORTING_INSTANTS[-1]
+) -> DataFrame:
+    """Write a new history in which all loads from an instant on are undone."""
+    dataset = scratch_dataset(spark)
+    history_upkeep.roll_back_into(dataset, history_in(spark, folder), since)
+    return dataset.read(HISTORY).select(*VERSION, "entity_id", "valid_to")

@@ -99,3 +99,10 @@ LEFT JOIN entity_history AS h ON (h.tenant_id, h.resource) = (r.tenant_id, r.res
 WHERE status = 'ok'
 GROUP BY 1, 2, 3
 """
+
+HISTORY_ROLLBACK = """
+SELECT tenant_id, resource, row_hash, valid_from, entity_id,
+       CASE WHEN valid_to < TIMESTAMPTZ '2026-03-22 00:00:00+00' THEN valid_to END AS valid_to
+FROM entity_history
+WHERE valid_from < TIMESTAMPTZ '2026-03-22 00:00:00+00'
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators import changes
-from tallylake.operators.history_audits import column_evolution
+from tallylake.operators.history_audits import column_evolution, preview_load
 from tallylake.operators.keys import FEED, ITEM, VERSION
 from tallylake.operators.snapshots import succession
 from tallylake.plans.history_load import (
@@ -52,6 +52,11 @@ def history_load(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.read(HISTORY).select(*VERSION, "entity_id", "valid_to")
 
 
+def history_load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the load: the versions each scan would open and close, flagging mass closing."""
+    return preview_load(history_in(spark, folder), scans_in(spark, folder, "row_hash").stored())
+
+
 def history_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the newest run between its commits, restart, and size up the state."""
     pages, catalog = pages_and_catalog(spark, folder)

@@ -192,6 +192,16 @@ def stored_file_audit(tables):
         yield tenant, path, next(filter(states.get, states), "orphan")
 
 
+def stored_size_mismatches(tables):
+    sizes = {row.inbox_seq: row.size_bytes for row in tables.inbox_files}
+    planned = [((r[0], f"{r[2]}/{r[-1]}"), r[-2]) for r in attachment_plan(tables)]
+    planned += [((r[1], f"inbox/{r[3]}"), sizes[r[0]]) for r in inbox_plan(tables)]
+    listed = {file: size for file, size in planned if size is not None}
+    for file, size in stored_sizes(tables).items():
+        if size > 0 and listed.get(file, size) != size:
+            yield *file, size, listed[file]
+
+
 def bookings_without_files(tables):
     bookings = {
         (b.tenant_id, "purchase_bill", b.bill_id): (b.document_no, b.bill_date)

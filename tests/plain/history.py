@@ -77,6 +77,14 @@ def history_field_changes(tables):
                     yield *key(v), name, v.entity_id, difference(*values, "modified"), *values
 
 
+def volatile_columns(tables):
+    changes = list(history_field_changes(tables))
+    per_version, columns = Counter(change[:4] for change in changes), defaultdict(list)
+    for change in changes:
+        columns[change[1], change[4]].append(per_version[change[:4]])
+    return [(*column, len(widths), widths.count(1)) for column, widths in columns.items()]
+
+
 def history_daily_counts(tables):
     for feed, versions in grouped(tables.entity_history, "tenant_id", "resource").items():
         for start, end in pairwise(map(march, range(1, 33))):

@@ -187,3 +187,15 @@ def fingerprint_rebuild(tables):
     active = [v for v in versions if v.valid_to is None and v.entity_id is not None]
     for key, rivals in grouped(active, "tenant_id", "resource", "entity_id").items():
         yield *key, rivals[-1].row_hash, rivals[-1].valid_from
+
+
+def history_load_preview(tables):
+    history = stored_versions(tables)
+    for (tenant, resource), series in ok_scans_by_feed(tables).items():
+        versions = history[tenant, resource]
+        active = {version.row_hash for version in versions if version.valid_to is None}
+        for scan in series:
+            if scan.items and all(scan.loaded_at > time for time in change_times(versions)):
+                before, active = active, {item.row_hash for item in scan.items}
+                sizes = [len(part) for part in (before, active - before, before - active, active)]
+                yield tenant, scan.loaded_at, resource, *sizes, len(active) < len(before) / 2

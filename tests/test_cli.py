@@ -14,6 +14,14 @@ from tallylake.sources.dataset import Dataset
         (["load {source} {folder} --dataset out --mode staging --stage {folder}/s"], "landing"),
         (["land {source} {out}", "merge {out}", "archive {out} --keep-days 0"], "history_archive"),
         (["land {source} {out}", "merge {out}", "rebuild-fingerprints {out}"], "fingerprints"),
+        (
+            [
+                "land {source} {folder}/old",
+                "merge {folder}/old --partial",
+                "roll-back {folder}/old {out} --since 2026-03-24",
+            ],
+            "fingerprints",
+        ),
         (["widen {source} {out} --typed"], "typed_contacts"),
         (["upsert {source} {out}"], "cursors"),
         (["stream {source} {out} scans"], "scan_states"),

@@ -118,6 +118,16 @@ def test_rebuilt_fingerprints_keep_old_rows_from_counting_as_new(dataset):
     assert rows_of(second, "rows_new", "rows_updated", "rows_unchanged") == [(0, 1, 1)]
 
 
+def test_rolling_back_restores_the_state_before_the_bad_load(spark, dataset, tmp_path):
+    load(dataset, page(1, [A, C]), page(2, [B, C]))
+    before = Dataset(spark, dataset.root)
+    load(dataset, page(3, [A]))
+    restored = Dataset(spark, str(tmp_path / "restored"))
+    history_upkeep.roll_back_into(restored, dataset.read(HISTORY), since=at(3))
+    for table in (HISTORY, FINGERPRINTS):
+        assert_same_rows(*(d.read(table).drop("loaded_at") for d in (restored, before)))
+
+
 def test_landed_extracts_are_merged_once_and_never_out_of_order(spark, dataset):
     for day, row in [(1, A), (3, A), (2, B), (4, C)]:
         line = staged_line(day, 1, row | {"row_hash": row["name"]})
