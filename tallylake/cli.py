@@ -67,8 +67,9 @@ def _add_load_commands(subparsers) -> None:
     load.add_argument("--dataset", default=LoadSettings.dataset, help="name of the dataset")
     load.add_argument("--mode", choices=MODES, default=LoadSettings.mode)
     load.add_argument("--stage", help="folder of the stage, for staging mode")
-    load.add_argument("--since", type=_instant, help="leave out the runs before this time")
     load.add_argument("--wide-history", action="store_true", help="also keep wide history tables")
+    for parser in (load, _command(subparsers, commands.export, "source", "output")):
+        parser.add_argument("--since", type=_instant, help="leave out the runs before this time")
 
     widen = _command(subparsers, commands.widen, "source", "output")
     widen.add_argument("--typed", action="store_true", help="infer column types")
@@ -107,6 +108,7 @@ def _add_upkeep_commands(subparsers) -> None:
     roll_back = _command(subparsers, commands.roll_back, "dataset", "output")
     roll_back.add_argument("--since", type=_instant, required=True, help="the first load to undo")
     _command(subparsers, commands.rebuild_fingerprints, "dataset")
+    _command(subparsers, commands.unused, "dataset")
 
 
 def _add_read_commands(subparsers) -> None:

@@ -14,7 +14,7 @@ from tallylake.plans.file_download import mirror_files
 from tallylake.plans.history_load import HISTORY
 from tallylake.plans.incremental_load import load_incrementally
 from tallylake.plans.landing import land_lines
-from tallylake.plans.load import LoadSettings, run_load
+from tallylake.plans.load import LoadSettings, run_export, run_load
 from tallylake.plans.wide_tables import load_wide_tables
 from tallylake.queries.index import named_queries
 from tallylake.queries.inputs import bookings_in, pages_and_catalog
@@ -92,6 +92,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     run_load(spark, settings)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export logged pages as JSON envelopes to a stage, without landing them."""
+    run_export(spark, args.source, args.output, args.since)
+
+
 def widen(spark: SparkSession, args: Namespace) -> None:
     """Append logged items to one wide table per resource."""
     output = Dataset(spark, args.output)
@@ -189,6 +194,12 @@ def rebuild_fingerprints(spark: SparkSession, args: Namespace) -> None:
     history_upkeep.rebuild_fingerprints(dataset, dataset.read(HISTORY.name))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a dataset that no table needs any more. Nothing is removed."""
+    for path in Dataset(spark, args.dataset).unused_folders():
+        print(path)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over the input tables."""
     _deliver(named_queries()[args.name](spark, args.source), args)

@@ -24,7 +24,8 @@ OUTCOME = ("status", "local_path", "bytes", "error")
 Match = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _in_folder(name: Column | str) -> Column:
+def in_folder(name: Column | str) -> Column:
+    """The path of a file name within the row's ``folder``."""
     return F.concat("folder", F.lit("/"), name)
 
 
@@ -38,7 +39,7 @@ def inbox_plan(inbox: DataFrame) -> DataFrame:
 def match_by_name(plan: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``stored_path``: the planned path if a non-empty file has exactly that, else null."""
     present = store.where("size_bytes > 0").selectExpr(*STORED_FILE, "file_path AS stored_path")
-    wanted = plan.withColumn("file_path", _in_folder("fallback_name"))
+    wanted = plan.withColumn("file_path", in_folder("fallback_name"))
     return skew_join(wanted, present, STORED_FILE, "left").drop("file_path")
 
 
@@ -48,7 +49,7 @@ def match_by_prefix(plan: DataFrame, store: DataFrame) -> DataFrame:
     This also finds attachments stored under the name that the service sent. Stored paths are cut
     to each of the few lengths that the tenant's prefixes have, which makes the test an equi-join.
     """
-    wanted = plan.withColumn("prefix", _in_folder("file_uuid"))
+    wanted = plan.withColumn("prefix", in_folder("file_uuid"))
     lengths = wanted.groupBy("tenant_id").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     prefixes = "transform(filter(lengths, n -> n <= length(file_path)), n -> left(file_path, n))"
     present = (
@@ -74,7 +75,7 @@ def download_path(owner: str, prefix: Column) -> Column:
     """Where a download goes: under its header's name, if any, marked with its owner's id."""
     name = F.coalesce(header_name(F.col("content_disposition")), "fallback_name")
     marked = F.concat(F.col(owner).cast("string"), F.lit("_"), name)
-    return _in_folder(F.when(name.startswith(prefix), name).otherwise(marked))
+    return in_folder(F.when(name.startswith(prefix), name).otherwise(marked))
 
 
 def _with_last_response(
@@ -122,7 +123,7 @@ def inbox_outcomes(matched: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT, F.col("download_path").alias("file_path"))
         .agg(F.min("inbox_seq").alias("filled_by"))
     )
-    wanted = answered.withColumn("file_path", _in_folder("fallback_name"))
+    wanted = answered.withColumn("file_path", in_folder("fallback_name"))
     stored_by_now = F.expr("if(filled_by < inbox_seq, file_path, stored_path)")
     rechecked = skew_join(wanted, filled, (*DOCUMENT, "file_path"), "left")
     return _with_outcome(rechecked.withColumn("stored_path", stored_by_now), matched.columns)
@@ -155,54 +156,3 @@ def store_after(store: DataFrame, outcomes: DataFrame, order: str) -> DataFrame:
     )
     both = store.select(*STORED_FILE, "size_bytes").unionByName(downloads, allowMissingColumns=True)
     return last_per_key(both, STORED_FILE, [order]).drop(order)
-
-
-def audit_store(store: DataFrame, attachments: DataFrame, documents: DataFrame) -> DataFrame:
-    """Label each stored file empty, planned, renamed, misplaced or orphan, given both plans."""
-    targets = attachments.selectExpr("tenant_id", "folder", "file_uuid AS owner", "fallback_name")
-    documents = documents.selectExpr("tenant_id", "folder", "string(file_id)", "fallback_name")
-    targets = materialize(targets.union(documents))
-    shape = r"\A([^/]*)/([^_]*)_"
-    has_owner = F.col("file_path").rlike(shape)
-    files = store.withColumns(
-        {
-            "folder": F.regexp_extract("file_path", shape, 1),
-            "owner": F.when(has_owner, F.regexp_extract("file_path", shape, 2)),
-        }
-    )
-    lookups = {
-        "has_name": targets.select("tenant_id", _in_folder("fallback_name").alias("file_path")),
-        "has_folder": targets.select("tenant_id", "folder", "owner"),
-        "has_owner": targets.where(F.col("folder") != INBOX_FOLDER).select("tenant_id", "owner"),
-    }
-    for flag, known in lookups.items():
-        flagged = known.distinct().withColumn(flag, F.lit(True))
-        files = skew_join(files, flagged, known.columns, "left")
-    state = f"""
-        CASE WHEN size_bytes <= 0 THEN 'empty'
-             WHEN has_name THEN 'planned'
-             WHEN has_folder THEN 'renamed'
-             WHEN has_owner AND folder != '{INBOX_FOLDER}' THEN 'misplaced'
-             ELSE 'orphan' END AS state"""
-    return files.selectExpr(*STORED_FILE, state)
-
-
-def size_mismatches(store: DataFrame, attachments: DataFrame, documents: DataFrame) -> DataFrame:
-    """Files at a planned path whose size is not the one that the service last listed.
-
-    The skip test asks only whether a file is empty, so one cut short is never fetched again.
-    """
-    planned = attachments.unionByName(documents, allowMissingColumns=True)
-    sizes = planned.where("size_bytes IS NOT NULL").select(
-        "tenant_id",
-        _in_folder("fallback_name").alias("file_path"),
-        F.col("size_bytes").alias("listed_bytes"),
-        "inbox_seq",
-    )
-    listed = last_per_key(sizes, STORED_FILE, ["inbox_seq"])
-    return (
-        store.where("size_bytes > 0")
-        .join(listed, list(STORED_FILE))
-        .where("size_bytes != listed_bytes")
-        .selectExpr(*STORED_FILE, "size_bytes AS stored_bytes", "listed_bytes")
-    )

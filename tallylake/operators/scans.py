@@ -114,8 +114,8 @@ def scan_states(responses: DataFrame) -> DataFrame:
     )
 
 
-def _unpacked(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    zipped = f"arrays_zip({', '.join(fields)})"
+def _unpacked(responses: DataFrame, fields: Sequence[str], wanted: str = "true") -> DataFrame:
+    zipped = f"if({wanted}, arrays_zip({', '.join(fields)}), NULL)"
     items = responses.selectExpr("*", f"posexplode({zipped}) AS (position, item)")
     return items.selectExpr("*", "struct(response_id, position) AS row_id")
 
@@ -160,8 +160,9 @@ class Scans:
         if of is not None:
             counted, added = skew_join(counted, of, SCAN), of.drop(*SCAN).columns
         counted = counted.selectExpr("response_id", "items_before", *added)
-        pages = self.responses.join(counted, "response_id")
-        return _unpacked(pages, fields or self.fields).selectExpr(
+        # An inner join could broadcast the responses, whose files understate their size by far.
+        pages = self.responses.join(counted, "response_id", "left")
+        return _unpacked(pages, fields or self.fields, "items_before IS NOT NULL").selectExpr(
             *SCAN,
             "items_before + position + 1 AS item_no",
             "page_offset",

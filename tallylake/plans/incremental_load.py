@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallylake.operators.incremental import advance_cursors, beyond_cursor, upsert
 from tallylake.operators.scans import read_scans
 from tallylake.plans.layout import by_resource
+from tallylake.plans.pending import pending_pages, scan_list
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import scratch_scope
 
@@ -15,6 +16,7 @@ ENTITIES = Table(
     by_resource,
 )
 CURSORS = Table("cursors", "tenant_id bigint, resource string, cursor string")
+UPSERTED_SCANS = scan_list("upserted_scans")
 
 
 def load_incrementally(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
@@ -24,13 +26,15 @@ def load_incrementally(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -
     """
     fields = ("entity_id", "updated_at", "row_hash", "payload")
     with scratch_scope(dataset.spark):
-        scans = read_scans(pages, catalog, *fields).stored()
+        pending = pending_pages(pages, catalog, dataset, UPSERTED_SCANS)
+        scans = read_scans(pending, catalog, *fields).stored()
         cursors = dataset.read(CURSORS)
         parts = dataset.parts_for(ENTITIES, "table", scans.successful())
         rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(scans, cursors))
-        entities, moved_cursors = dataset.draft(
+        entities, *progress = dataset.draft(
             Write(ENTITIES, rows, replacing=parts),
             dataset.replacement(CURSORS, advance_cursors(cursors, scans)),
+            Write(UPSERTED_SCANS, scans.outcomes()),
         )
     dataset.commit(entities)
-    dataset.commit(moved_cursors)
+    dataset.commit(*progress)

@@ -61,18 +61,23 @@ def _record_files(dataset: Dataset, files: DataFrame) -> Write:
     return dataset.replacement(LOADED_FILES, dataset.read(LOADED_FILES).union(loaded).distinct())
 
 
+def _earlier_lines(dataset: Dataset, files: DataFrame) -> DataFrame:
+    """The parts of the landing table that, going by ``LOADED_FILES``, hold lines of ``files``."""
+    known = dataset.read(LOADED_FILES).join(files, list(STAGED_FILE), "left_semi")
+    versions = {version for (version,) in known.select("version").distinct().collect()}
+    return dataset.read(LINES, [part for part in dataset.parts(LINES) if part.version in versions])
+
+
 def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
     """The writes that append those ``staged`` lines which the dataset has not seen.
 
-    ``LOADED_FILES`` tells which commits hold lines of a file. Only these are searched for repeats,
-    so loading new files never reads the landing table, however large it has grown.
+    Repeats are looked for only where the same files went before, so loading new files never reads
+    the landing table, however large it has grown.
     """
     files = staged.select(*STAGED_FILE).distinct()
-    known = dataset.read(LOADED_FILES).join(files, list(STAGED_FILE), "left_semi")
-    versions = {version for (version,) in known.select("version").distinct().collect()}
-    seen = dataset.read(LINES, [part for part in dataset.parts(LINES) if part.version in versions])
-
-    fresh = distinct_lines(staged.select(*LINE, "line_text")).join(seen, list(LINE), "left_anti")
+    fresh = distinct_lines(staged.select(*LINE, "line_text"))
+    if dataset.parts(LINES):
+        fresh = fresh.join(_earlier_lines(dataset, files), list(LINE), "left_anti")
     lines = unwrap_lines(fresh, "payload_json").withColumns(
         {
             "meta_scan_time": F.current_timestamp(),

@@ -4,13 +4,13 @@ import re
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.plans.history_load import RUN_LOG, import_state, load_history
 from tallylake.plans.landing import land_stage
 from tallylake.plans.run_archive import publish_runs
-from tallylake.plans.staging import export_scans
+from tallylake.plans.staging import ENVELOPES, EXPORTS, export_scans
 from tallylake.plans.wide_tables import publish_wide_history
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import find_table, read_for_parsing, read_table
@@ -47,27 +47,41 @@ class LoadSettings:
             raise ValueError(f"{self.mode} mode needs a folder for: {', '.join(blank)}")
 
 
+def _logged_pages(spark: SparkSession, source: str, since: datetime | None) -> DataFrame:
+    pages = read_for_parsing(spark, source, "api_pages")
+    return pages.where(F.col("loaded_at") >= since) if since else pages
+
+
+def run_export(
+    spark: SparkSession, source: str, stage: str, since: datetime | None = None
+) -> Dataset:
+    """Export the logged pages in ``source`` to the folder ``stage``, and return the stage.
+
+    Unusable folders and missing tables raise ``ValueError`` before anything is written.
+    """
+    target = Dataset(spark, stage)
+    if foreign := target.tables().keys() - {ENVELOPES.name, EXPORTS.name}:
+        raise ValueError(f"{stage} is not a stage: it has the tables {sorted(foreign)}")
+    catalog = read_table(spark, source, "resource_catalog")
+    export_scans(target, _logged_pages(spark, source, since), catalog)
+    return target
+
+
 def run_load(spark: SparkSession, settings: LoadSettings) -> Dataset:
     """Load the logged pages in the source folder, and return the dataset they went to.
 
     A new history dataset starts from the source's ``entity_history`` and ``fingerprint_files``,
     where these exist. In either mode, running the same load again changes nothing.
     """
-    source = settings.source
-    dataset = Dataset(spark, f"{settings.warehouse}/{settings.dataset}")
-    pages = read_for_parsing(spark, source, "api_pages")
-    catalog = read_table(spark, source, "resource_catalog")
-    if settings.since:
-        pages = pages.where(F.col("loaded_at") >= settings.since)
-
+    source, dataset = settings.source, Dataset(spark, f"{settings.warehouse}/{settings.dataset}")
     if settings.mode == "staging":
-        stage = Dataset(spark, settings.stage)
-        if stage.root == dataset.root:
+        if Dataset(spark, settings.stage).root == dataset.root:
             raise ValueError("the stage and the dataset need folders of their own")
-        export_scans(stage, pages, catalog)
-        land_stage(dataset, stage)
+        land_stage(dataset, run_export(spark, source, settings.stage, settings.since))
         return dataset
 
+    pages = _logged_pages(spark, source, settings.since)
+    catalog = read_table(spark, source, "resource_catalog")
     import_state(
         dataset,
         history=find_table(spark, source, "entity_history"),

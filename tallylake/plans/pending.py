@@ -10,6 +10,11 @@ from tallylake.sources.dataset import Dataset, Table
 from tallylake.sources.scratch import materialize
 
 
+def scan_list(name: str) -> Table:
+    """A table in which a job without a run log notes the scans that it is done with."""
+    return Table(name, "tenant_id bigint, loaded_at timestamp, resource string, status string")
+
+
 def pending_pages(
     pages: DataFrame, catalog: DataFrame, dataset: Dataset, loaded: Table
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tallylake.operators.keys import ITEM
 from tallylake.operators.scans import read_scans
 from tallylake.plans.history_load import HISTORY
 from tallylake.plans.layout import by_state
-from tallylake.plans.pending import pending_pages
+from tallylake.plans.pending import pending_pages, scan_list
 from tallylake.sources.dataset import Dataset, Part, Table, Write
 from tallylake.sources.scratch import scratch_path, scratch_scope
 from tallylake.sources.tables import spread
@@ -33,7 +33,6 @@ COLUMN_LOG = Table(
     """resource string, column_name string, table_column string, data_type string,
     typed_values bigint, misfit_values bigint""",
 )
-_LOADED_SCANS = "tenant_id bigint, loaded_at timestamp, resource string"
 
 
 @dataclass(frozen=True)
@@ -113,14 +112,14 @@ def load_wide_tables(
     have, and keeps it; values that don't fit are kept as text in the row's ``_other_values``.
     """
     prefix = TYPED_TABLES if typed else TEXT_TABLES
-    loaded = Table(f"scans_in_{prefix}tables", _LOADED_SCANS)
+    loaded = scan_list(f"scans_in_{prefix}tables")
     with scratch_scope(dataset.spark):
         scans = read_scans(pending_pages(pages, catalog, dataset, loaded), catalog, "text_cells")
         widened = _widened(dataset, prefix, scans.items().select(*ITEM, "text_cells"))
         writes = [Write(wide.table, wide.rows) for wide in widened.values()]
         if typed:
             writes.append(_column_log(dataset, widened))
-        dataset.commit(*writes, Write(loaded, scans.successful()))
+        dataset.commit(*writes, Write(loaded, scans.outcomes()))
 
 
 def _outdated_copies(dataset: Dataset, copied: int) -> dict[str, list[Part]]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.file_names import header_name
-from tallylake.operators import attachments, downloads
+from tallylake.operators import attachments, downloads, store_audits
 from tallylake.operators.attachments import FILE
 from tallylake.plans.file_sync import INVENTORY, sync_attachments, sync_inbox
 from tallylake.queries.inputs import bookings_in, scratch_dataset
@@ -108,14 +108,14 @@ def stored_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the file store against both plans: empty, renamed, misplaced and orphaned files."""
     store = read_table(spark, folder, "stored_files")
     documents = downloads.inbox_plan(_inbox(spark, folder))
-    return downloads.audit_store(store, bookings_in(spark, folder).plan(), documents)
+    return store_audits.file_states(store, bookings_in(spark, folder).plan(), documents)
 
 
 def stored_size_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored files that the jobs skip although their size is not the listed one."""
+    """Stored files whose size is not the listed one, and so are probably cut short or outdated."""
     store = read_table(spark, folder, "stored_files")
     documents = downloads.inbox_plan(_inbox(spark, folder))
-    return downloads.size_mismatches(store, bookings_in(spark, folder).plan(), documents)
+    return store_audits.size_mismatches(store, bookings_in(spark, folder).plan(), documents)
 
 
 def bookings_without_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,8 @@ from tallylake.plans.history_load import (
 from tallylake.plans.history_upkeep import rebuild_fingerprints
 from tallylake.plans.incremental_load import ENTITIES, load_incrementally
 from tallylake.plans.landing import read_landing
-from tallylake.plans.load import LoadSettings, run_load
-from tallylake.plans.staging import EXPORTS, export_scans
+from tallylake.plans.load import LoadSettings, run_export, run_load
+from tallylake.plans.staging import EXPORTS
 from tallylake.plans.wide_tables import publish_wide_history
 from tallylake.queries.inputs import history_in, pages_and_catalog, scans_in, scratch_dataset
 from tallylake.sources.dataset import Dataset
@@ -102,9 +102,7 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each complete scan as JSON envelopes to a stage, and report what was queued."""
-    stage = scratch_dataset(spark)
-    export_scans(stage, *pages_and_catalog(spark, folder))
-    return stage.read(EXPORTS)
+    return run_export(spark, folder, stage=scratch_path(spark)).read(EXPORTS)
 
 
 def export_and_land(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ each table. Readers go by the latest commit and never meet half-written data. No
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,6 +143,21 @@ class Dataset:
         for name, table in self.tables().items():
             self.read(table).createOrReplaceTempView(f"`{name}`")
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced parts and of failed writes, if no job is writing just now."""
+        tables = self.tables()
+        used = {part.path for table in tables.values() for part in self.parts(table)}
+        holding_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in self._folder.find(f"{folder}/[^_.]*"):
+                if path in holding_used:
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield f"{self.root}/{path}"
+
+        return [path for name in tables for path in unused_in(name)]
+
     def replacement(self, table: Table, rows: DataFrame) -> Write:
         """The write that leaves ``table`` with ``rows`` and nothing else."""
         return Write(table, rows, self.parts(table))

@@ -193,13 +193,15 @@ def stored_file_audit(tables):
 
 
 def stored_size_mismatches(tables):
-    sizes = {row.inbox_seq: row.size_bytes for row in tables.inbox_files}
-    planned = [((r[0], f"{r[2]}/{r[-1]}"), r[-2]) for r in attachment_plan(tables)]
-    planned += [((r[1], f"inbox/{r[3]}"), sizes[r[0]]) for r in inbox_plan(tables)]
-    listed = {file: size for file, size in planned if size is not None}
-    for file, size in stored_sizes(tables).items():
-        if size > 0 and listed.get(file, size) != size:
-            yield *file, size, listed[file]
+    documents = [d for d in ordered(tables.inbox_files, "inbox_seq") if d.file_id is not None]
+    sizes = [((r[0], r[2], r[1]), r[-2]) for r in attachment_plan(tables)]
+    sizes += [((d.tenant_id, "inbox", str(d.file_id)), d.size_bytes) for d in documents]
+    listed = {place: size for place, size in sizes if size is not None}
+    for (tenant, path), size in stored_sizes(tables).items():
+        folder, _, name = path.partition("/")
+        place = tenant, folder, name.partition("_")[0]
+        if "_" in name and size > 0 and listed.get(place, size) != size:
+            yield tenant, path, size, listed[place]
 
 
 def bookings_without_files(tables):

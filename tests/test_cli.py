@@ -22,6 +22,7 @@ from tallylake.sources.dataset import Dataset
             ],
             "fingerprints",
         ),
+        (["export {source} {out} --since 2026-03-24", "unused {out}"], "exports"),
         (["widen {source} {out} --typed"], "typed_contacts"),
         (["upsert {source} {out}"], "cursors"),
         (["stream {source} {out} scans"], "scan_states"),

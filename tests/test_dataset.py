@@ -54,6 +54,16 @@ def test_drafts_stay_unseen_until_each_is_committed(spark, dataset):
         assert (numbers(reader), numbers(reader, OTHERS)) == ([0, 1], expected)
 
 
+def test_replaced_and_uncommitted_folders_are_listed_as_unused(spark, dataset):
+    dataset.commit(Write(NUMBERS, spark.range(4)), Write(OTHERS, spark.range(1)))
+    assert dataset.unused_folders() == []
+    replaced = dataset.parts(NUMBERS, parity={"1"})
+    dataset.commit(Write(NUMBERS, spark.range(11, 12), replaced))
+    [abandoned] = dataset.draft(Write(OTHERS, spark.range(1)))
+    unused = {f"{dataset.root}/{part.path}" for part in replaced + abandoned.parts}
+    assert set(dataset.unused_folders()) == unused
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, dataset):
     rival = Dataset(spark, dataset.root)
     dataset.commit(Write(NUMBERS, spark.range(1)))

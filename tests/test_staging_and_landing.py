@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.plans import landing
-from tallylake.plans.load import LoadSettings, run_load
+from tallylake.plans.load import LoadSettings, run_export, run_load
 from tallylake.plans.staging import ENVELOPES, EXPORTS, export_scans
 from tallylake.sources.tables import read_table
 from tests.plain import landing as plain
@@ -66,6 +66,12 @@ def test_a_rerun_replaces_its_own_lines_only(dataset):
     assert rows_of(dataset.read(EXPORTS), "status", "line_count") == [("queued", 1)] * 3
 
 
+def test_another_dataset_is_not_taken_for_a_stage(spark, odd_folder, dataset):
+    landing.land_lines(dataset, frame(spark, "staged_lines", []))
+    with pytest.raises(ValueError, match="is not a stage"):
+        run_export(spark, odd_folder, dataset.root)
+
+
 def test_running_staging_mode_again_lands_nothing_again(spark, odd_folder, tmp_path):
     settings = LoadSettings(odd_folder, str(tmp_path), mode="staging", stage=f"{tmp_path}/stage")
     first = landing.read_landing(run_load(spark, settings)).drop("payload")
