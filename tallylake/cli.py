@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from tallylake import commands
 from tallylake.plans.load import MODES, LoadSettings
 from tallylake.queries.index import named_queries
-from tallylake.session import build_session
+from tallylake.session import build_session, size_shuffles
+from tallylake.sources.file_system import Folder
 
 FOLDERS = {
     "source": "folder of the input tables, or a dataset that has them",
@@ -130,9 +131,20 @@ def _add_read_commands(subparsers) -> None:
         parser.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = build_session(args.master)
+    folders = vars(args)
+    if args.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", args.shuffle_partitions)
+    elif read := folders.get("source") or folders.get("dataset"):
+        size_shuffles(spark, Folder(spark, read).size())
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallylake")
     parser.add_argument("--master", help="the Spark master, if not started by spark-submit")
+    parser.add_argument("--shuffle-partitions", type=int, help="by default, sized to the input")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     _add_extract_commands(subparsers)
     _add_load_commands(subparsers)
@@ -144,6 +156,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(args.master), args)
+        args.run(spark or _session(args), args)
     except ValueError as invalid:
         parser.error(str(invalid))

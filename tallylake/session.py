@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A job is many short queries with much in common, so generated code is worth keeping.
@@ -34,6 +35,10 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
 }
 
+# Compressed JSON grows several times over when read, so this makes tasks of about a gigabyte.
+INPUT_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,3 +47,13 @@ def build_session(
     defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
     builder = SparkSession.builder.appName("tallylake").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to what an input of this size needs.
+
+    Too many do little harm, since adaptive execution merges the small ones.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)

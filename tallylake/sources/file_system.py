@@ -30,6 +30,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         return [_relative_path(match, pattern) for match in self._matches(pattern)]

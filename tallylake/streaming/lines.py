@@ -1,5 +1,7 @@
 """Tables kept up to date from a stream of staged lines, whatever order the lines arrive in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,21 +16,15 @@ from tallylake.operators.landing_views import latest_lines
 from tallylake.operators.snapshots import succession
 from tallylake.plans.landing import landing_writes
 from tallylake.sources.dataset import Dataset, Part, Table, Write
-from tallylake.sources.scratch import materialize_and_measure
+from tallylake.sources.scratch import materialize, materialize_and_measure
 from tallylake.sources.tables import SCHEMAS, spread
 from tallylake.streaming.batches import by_day, days_of, start_journalling, start_writing
 
-TENANT_BUCKETS = 16
-
 _LINE = """
     tenant_id bigint, resource string, entity_id string, loaded_at timestamp, file_path string,
     line_no bigint, row_hash string"""
 
-CURRENT = Table(
-    "current_entities",
-    f"{_LINE}, payload string",
-    lambda: {"bucket": F.pmod(F.xxhash64("tenant_id"), F.lit(TENANT_BUCKETS))},
-)
+CURRENT = Table("current_entities", f"{_LINE}, payload string")
 HASH_JOURNAL = Table("hash_journal", _LINE, by_day("loaded_at"))
 EXTRACT_COUNTS = Table(
     "extract_counts",
@@ -65,15 +61,25 @@ def start_file_landing(files: DataFrame, root: str, every: str | None = None) ->
 
 
 def start_current_entities(
-    staged: DataFrame, root: str, every: str | None = None
+    staged: DataFrame, root: str, every: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
-    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer."""
+    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer.
+
+    Feeds are divided among ``buckets``, and a batch rewrites only those it has lines for. Choose
+    many more than a batch has files. A changed number takes effect with the next batch.
+    """
+    bucket = f"pmod(xxhash64(tenant_id, resource), {buckets}) || '-of-{buckets}'"
+    table = replace(CURRENT, folders=lambda: {"bucket": F.expr(bucket)})
 
     def upsert(dataset: Dataset, batch: DataFrame) -> list[Write]:
-        parts = dataset.parts_for(CURRENT, "bucket", batch)
-        arrived = _entity_lines(batch, "payload_json").drop("extract_run_id")
-        latest = latest_lines(dataset.read(CURRENT, parts).unionByName(arrived))
-        return [Write(CURRENT, latest, replacing=parts)]
+        arrived = latest_lines(_entity_lines(batch, "payload_json").drop("extract_run_id"))
+        if not (parts := dataset.parts(table)):
+            return [Write(table, arrived)]
+        arrived = materialize(arrived)
+        if all(part.folders["bucket"].endswith(f"-of-{buckets}") for part in parts):
+            parts = dataset.parts_for(table, "bucket", arrived)
+        latest = latest_lines(dataset.read(table, parts).unionByName(arrived))
+        return [Write(table, latest, replacing=parts)]
 
     return start_writing(staged, root, CURRENT.name, upsert, every)
 

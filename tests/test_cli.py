@@ -3,6 +3,7 @@
 import pytest
 
 from tallylake.cli import main
+from tallylake.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
 from tallylake.sources.dataset import Dataset
 
 
@@ -46,3 +47,12 @@ def test_invalid_settings_end_with_a_message(spark, odd_folder, tmp_path, capsys
     with pytest.raises(SystemExit):
         main(["load", odd_folder, str(tmp_path), "--mode", "staging"], spark)
     assert "needs a folder for: stage" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("input_bytes", "partitions"), [(0, 8), (1 << 40, 8192), (1 << 50, MAX_SHUFFLE_PARTITIONS)]
+)
+def test_shuffles_grow_with_the_input(spark, configure, input_bytes, partitions):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    size_shuffles(spark, input_bytes)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(partitions)
