@@ -126,7 +126,8 @@ def _add_read_commands(subparsers) -> None:
     show.add_argument("table")
     sql = _command(subparsers, commands.sql, "dataset")
     sql.add_argument("statement")
-    for parser in (query, show, sql):
+    preview = _command(subparsers, commands.preview, "source", "dataset")
+    for parser in (query, show, sql, preview):
         parser.add_argument("--save", help="write the whole result to this new Parquet folder")
         parser.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import downloads
 from tallylake.operators.catalog import api_path
+from tallylake.operators.history_audits import preview_load
 from tallylake.operators.keys import VERSION
 from tallylake.plans import extraction, file_sync, history_upkeep, listings
 from tallylake.plans.file_download import mirror_files
@@ -17,7 +18,7 @@ from tallylake.plans.landing import land_lines
 from tallylake.plans.load import LoadSettings, run_export, run_load
 from tallylake.plans.wide_tables import load_wide_tables
 from tallylake.queries.index import named_queries
-from tallylake.queries.inputs import bookings_in, pages_and_catalog
+from tallylake.queries.inputs import bookings_in, pages_and_catalog, scans_in
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.file_store import list_store
 from tallylake.sources.landed_files import read_page_files, stream_line_files
@@ -92,6 +93,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     run_load(spark, settings)
 
 
+def preview(spark: SparkSession, args: Namespace) -> None:
+    """Show the versions that loading logged pages would open and close, without loading them."""
+    history = Dataset(spark, args.dataset).read(HISTORY)
+    _deliver(preview_load(history, scans_in(spark, args.source, "row_hash").stored()), args)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export logged pages as JSON envelopes to a stage, without landing them."""
     run_export(spark, args.source, args.output, args.since)

@@ -10,6 +10,7 @@ from tallylake.functions.conversions import utc_day
 from tallylake.functions.json_columns import object_fields, object_members
 from tallylake.operators.hot_keys import first_after, in_order, last_before, last_per_key, skew_join
 from tallylake.operators.keys import ENTITY, FEED, VERSION, VERSION_ORDER
+from tallylake.sources.scratch import materialize
 
 # An entity's versions, where each version without an id forms a group of its own.
 LINEAGE = (*ENTITY, "_alone")
@@ -41,7 +42,8 @@ def active_versions(history: DataFrame) -> DataFrame:
     """All versions that are not closed; ``is_latest`` marks the one to use for each entity."""
     active = history.where("valid_to IS NULL")
     position = F.struct(*VERSION_ORDER)
-    contested = (
+    # Few entities have rivals. Once Spark knows how few, it need not shuffle payloads to find them.
+    contested = materialize(
         identified(active)
         .groupBy(*ENTITY)
         .agg(F.count("*").alias("rivals"), F.max(position).alias("latest"))

@@ -11,10 +11,9 @@ from tallylake.operators.scans import decode_responses
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from tallylake.sources.service import Service, fetch
-from tallylake.sources.tables import SCHEMAS
+from tallylake.sources.tables import CATALOG, SCHEMAS
 
 PAGE_LOG = Table("api_pages", SCHEMAS["api_pages"])
-CATALOG = Table("resource_catalog", SCHEMAS["resource_catalog"])
 
 
 def log_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:

@@ -20,7 +20,7 @@ from tallylake.plans.layout import by_resource, by_resource_and_state
 from tallylake.plans.pending import pending_pages
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
-from tallylake.sources.tables import SCHEMAS
+from tallylake.sources.tables import CATALOG, SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -143,7 +143,11 @@ def load_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None
     with scratch_scope(dataset.spark):
         pending = PendingScans(dataset, pages, catalog, "payload")
         history, *state = dataset.draft(
-            pending.history(), pending.fingerprints(), pending.run_log(), pending.quarantine()
+            pending.history(),
+            pending.fingerprints(),
+            pending.run_log(),
+            pending.quarantine(),
+            dataset.replacement(CATALOG, catalog),
         )
         dataset.commit(history)
         dataset.commit(*state)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators.attachments import Bookings
 from tallylake.operators.envelopes import LineHeaders, entity_lines, mentioning, unwrap_lines
 from tallylake.operators.scans import Scans, read_scans
+from tallylake.plans.landing import LINES, read_landing
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.scratch import scratch_path
 from tallylake.sources.tables import read_for_parsing, read_table
@@ -27,16 +28,27 @@ def lines_in(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
     return unwrap_lines(read_for_parsing(spark, folder, "staged_lines"), *fields)
 
 
+def _landing_in(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The landed lines, if the folder is a dataset that has them; these need no parsing."""
+    dataset = Dataset(spark, str(folder))
+    return read_landing(dataset) if LINES.name in dataset.tables() else None
+
+
 def entity_lines_in(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    return entity_lines(lines_in(spark, folder, *fields))
+    landed = _landing_in(spark, folder)
+    return entity_lines(lines_in(spark, folder, *fields) if landed is None else landed)
 
 
 def line_headers_in(spark: SparkSession, folder: str) -> LineHeaders:
+    if (landed := _landing_in(spark, folder)) is not None:
+        return LineHeaders.of_landed(landed)
     return LineHeaders.of_staged(read_table(spark, folder, "staged_lines"))
 
 
 def invoice_lines_in(spark: SparkSession, folder: str) -> DataFrame:
     """The entity lines that may be those of invoices, with their payloads."""
+    if (landed := _landing_in(spark, folder)) is not None:
+        return entity_lines(landed)
     staged = mentioning(read_for_parsing(spark, folder, "staged_lines"), "invoices")
     return entity_lines(unwrap_lines(staged, "payload_json"))
 

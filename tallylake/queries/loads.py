@@ -154,8 +154,11 @@ def deleted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Ids on which the fingerprint store and active history disagree."""
+    history, dataset = history_in(spark, folder), Dataset(spark, str(folder))
+    if FINGERPRINTS.name in dataset.tables():
+        return changes.fingerprint_drift(dataset.read(FINGERPRINTS), history, tenants=history)
     stored, files = _stored_fingerprints(spark, folder), _fingerprint_files(spark, folder)
-    return changes.fingerprint_drift(stored, history_in(spark, folder), tenants=files)
+    return changes.fingerprint_drift(stored, history, tenants=files)
 
 
 def fingerprint_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,9 @@ SCHEMAS = {
     "stored_files": "tenant_id bigint, file_path string, size_bytes bigint, modified_at timestamp",
 }
 
+# Jobs store the catalog that they went by beside their output, for the jobs and reports after them.
+CATALOG = Table("resource_catalog", SCHEMAS["resource_catalog"])
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: a Parquet file or a folder of them."""

@@ -11,8 +11,10 @@ import pytest
 from tallylake import commands
 from tallylake.cli import main
 from tallylake.functions.arrow import ship_with_tasks
+from tallylake.queries import loads, runs
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.service import Answer, Service
+from tallylake.sources.standard_catalog import STANDARD_RESOURCES
 from tests.support import assert_same_rows, rows_of
 
 ship_with_tasks(__name__)
@@ -76,7 +78,12 @@ def run(spark, lake):
 
 
 def test_an_extract_is_loaded_and_reported_on(spark, lake, run):
+    run("preview {lake}/raw {lake}/books --save {lake}/preview")
     run("load {lake}/raw {lake} --wide-history")
+    foreseen = spark.read.parquet(f"{lake}/preview").select("resource", "to_open")
+    history = Dataset(spark, f"{lake}/books").read("entity_history")
+    assert_same_rows(history.groupBy("resource").count(), foreseen)
+
     [(totals,)] = rows_of(Dataset(spark, f"{lake}/books").read("latest_runs"), "totals")
     outcomes = {"resources_ok": 4, "resources_failed": 1, "resources_skipped": 29}
     assert (outcomes | {"rows_new": 2004, "rows_without_id": 1}).items() <= totals.items()
@@ -84,6 +91,9 @@ def test_an_extract_is_loaded_and_reported_on(spark, lake, run):
     run("query {lake}/books trial_balance --save {lake}/balance")
     assert rows_of(spark.read.parquet(f"{lake}/balance"), "account_id", "balance") == [("7", 12.5)]
 
+    assert runs.last_run(spark, f"{lake}/books").count() == len(STANDARD_RESOURCES)
+    assert loads.fingerprint_drift(spark, f"{lake}/books").isEmpty()
+
     by_city = "SELECT address_city, count(*) AS contacts FROM versions_contacts GROUP BY 1"
     run("sql {lake}/books", by_city, "--save", f"{lake}/cities")
     assert_same_rows(spark.read.parquet(f"{lake}/cities"), [("Town 0", 1001), ("Town 1", 1000)])

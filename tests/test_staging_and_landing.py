@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.plans import landing
 from tallylake.plans.load import LoadSettings, run_export, run_load
 from tallylake.plans.staging import ENVELOPES, EXPORTS, export_scans
+from tallylake.queries.index import named_queries
 from tallylake.sources.tables import read_table
 from tests.plain import landing as plain
 from tests.plain.values import digest
@@ -21,6 +22,7 @@ from tests.support import (
     rows_of,
     staged_line,
     tables_in,
+    write_tables,
 )
 
 
@@ -104,6 +106,20 @@ def test_each_line_ends_in_one_place_however_the_loads_overlap(
     assert len(dataset.parts(landing.LOADED_FILES)) <= max_parts
 
 
+def test_reports_read_a_landed_dataset_as_they_do_staged_lines(spark, odd_folder, dataset):
+    landing.land_lines(dataset, read_table(spark, odd_folder, "staged_lines"))
+    for name in ("landing_current", "landing_dedupe", "landing_invoices_view"):
+        expected = getattr(plain, name)(tables_in(odd_folder))
+        assert_same_rows(named_queries()[name](spark, dataset.root), expected)
+
+
+def test_a_resource_name_in_escapes_is_still_found(spark, tmp_path):
+    line = staged_line(1, 1, {"id": 7, "row_hash": "h"}, resource="invoices")
+    line["line_text"] = line["line_text"].replace("invoices", f"\\u{ord('i'):04x}nvoices")
+    folder = write_tables(tmp_path, staged_lines=[line])
+    assert rows_of(named_queries()["landing_invoices_view"](spark, folder), "entity_id") == [("7",)]
+
+
 def test_the_landed_payload_can_be_queried_by_key(spark, dataset):
     line = staged_line(1, 1, {"id": 7, "total": 12.5, "tags": ["a", "b"]})
     landing.land_lines(dataset, frame(spark, "staged_lines", [line]))
