@@ -20,7 +20,7 @@ FOLDERS = {
     "dataset": "folder of an existing dataset",
     "warehouse": "folder that holds datasets",
     "files": "folder of <tenant_id>/<resource>/<offset>.json",
-    "store": "absolute path or URI of the file store",
+    "store": "folder of the file store, shared by all executors",
 }
 
 

@@ -126,7 +126,7 @@ def _double(state: DataFrame, reach: int) -> DataFrame:
 
 
 def _loop_totals(state: DataFrame) -> DataFrame:
-    """The nodes on loops, whose doubled sums went round many times, with their true totals."""
+    """The nodes on loops, whose doubled sums count the loop many times, with their true totals."""
     looping = state.where("jump IS NOT NULL")
     on_loop = looping.where("is_target").selectExpr(*NODE, "root", "depth", "least_ahead AS loop")
     arrivals = looping.groupBy("tenant_id", F.col("jump").alias("id")).agg(

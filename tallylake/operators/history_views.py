@@ -180,16 +180,18 @@ def daily_counts(history: DataFrame, first_day: date, last_day: date) -> DataFra
                     end, 0, 1, 0,
                     if(end < start, start, end), 0, 0, -1) AS (day_no, opened, closed, gained)""",
     ).where(F.col("day_no") <= days)
+    measures = ("opened", "closed", "gained")
     calendar = (
         history.select(*FEED)
         .distinct()
-        .selectExpr(*FEED, f"explode(sequence(0, {days}))", "0", "0", "0")
+        .selectExpr(*FEED, f"explode(sequence(0, {days})) AS day_no")
+        .withColumns(dict.fromkeys(measures, F.lit(0)))
     )
     so_far = Window.partitionBy(*FEED).orderBy("day_no")
     return (
-        events.union(calendar)
+        events.unionByName(calendar)
         .groupBy(*FEED, "day_no")
-        .agg(*(F.sum(name).alias(name) for name in ("opened", "closed", "gained")))
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .withColumn("active_at_end", F.sum("gained").over(so_far))
         .where("day_no >= 0")
         .withColumn("day", F.date_add(F.lit(first_day), "day_no"))

@@ -44,7 +44,11 @@ def last_per_key(
 
 @dataclass(frozen=True)
 class Running:
-    """An associative aggregate of ``value`` over the rows strictly before or after each row."""
+    """An associative aggregate of ``value`` over the rows strictly before or after each row.
+
+    ``over_frame`` computes it in a window. ``over_block`` sums up a whole range, given each row's
+    value and position. ``combine`` joins the result of a row's own range with that of the others.
+    """
 
     value: Column
     over_frame: Callable[[Column], Column]

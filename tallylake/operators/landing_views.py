@@ -62,8 +62,8 @@ def without_repeated_content(lines: DataFrame) -> DataFrame:
             "last.position - position + 1 AS line_count",
         )
     )
-    alone = distinct_lines(lines.where("entity_id IS NULL")).selectExpr("*", "loaded_at", "1L")
-    return series.union(alone)
+    alone = distinct_lines(lines.where("entity_id IS NULL"))
+    return series.unionByName(alone.selectExpr("*", "loaded_at AS last_seen", "1L AS line_count"))
 
 
 def typed_invoices(lines: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def _match_keys(contacts: DataFrame) -> DataFrame:
         .select(*NODE, "rule", F.xxhash64("variant", "detail").alias("key"))
     )
     same_details = normal.where("mail IS NOT NULL AND address IS NOT NULL").selectExpr(
-        *NODE, "'mail and address'", "xxhash64(mail, address)"
+        *NODE, "'mail and address' AS rule", "xxhash64(mail, address) AS key"
     )
     uncontested = (
         normal.where("name IS NOT NULL")
@@ -83,9 +83,9 @@ def _match_keys(contacts: DataFrame) -> DataFrame:
         .where("agree")
     )
     same_name = skew_join(normal, uncontested, ("tenant_id", "name"), "left_semi").selectExpr(
-        *NODE, "'name alone'", "xxhash64(name)"
+        *NODE, "'name alone' AS rule", "xxhash64(name) AS key"
     )
-    return similar.union(same_details).union(same_name)
+    return similar.unionByName(same_details).unionByName(same_name)
 
 
 def matching_contacts(history: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallylake.operators.attachments import Bookings
 from tallylake.plans.file_sync import sync_attachments, sync_inbox
 from tallylake.sources.dataset import Dataset, Table
 from tallylake.sources.file_store import list_store, store_error
+from tallylake.sources.file_system import Folder
 from tallylake.sources.scratch import materialize, scratch_scope
 from tallylake.sources.service import Service, fetch
 from tallylake.sources.tables import SCHEMAS
@@ -41,7 +42,7 @@ def download_files(
 ) -> None:
     """Fetch ``missing_files`` into the store, and replace ``DOWNLOAD_LOG`` by the log of all tries.
 
-    ``store_root`` is an absolute path or a URI that all executors can write to. Bodies go from the
+    All executors must be able to write to ``store_root`` by way of PyArrow. Bodies go from the
     service to the store within one task, and are never shuffled. A file that cannot be fetched or
     stored is logged as a failure and stops no other. The log is what the manifest jobs take.
     """
@@ -52,7 +53,8 @@ def download_files(
         F.isnull("file_id"), downloads.download_path("file_uuid", downloads.attachment_prefix())
     ).otherwise(downloads.download_path("file_id", downloads.document_prefix()))
     placed = answered.withColumn("target", F.when(F.col("http_status") < 400, target))
-    not_stored = store_error(store_root, F.col("tenant_id"), F.col("target"), F.col("content"))
+    store_uri = Folder(dataset.spark, store_root).uri()
+    not_stored = store_error(store_uri, F.col("tenant_id"), F.col("target"), F.col("content"))
     log = placed.withColumn("not_stored", not_stored).selectExpr(
         "monotonically_increasing_id() AS response_seq",
         "tenant_id",

@@ -67,7 +67,7 @@ def merge_landing(dataset: Dataset, *, complete: bool) -> None:
     merged = dataset.read(MERGED_FEEDS)
     landed = LineHeaders.of_landed(read_landing(dataset, since=dataset.mark(MERGED_FEEDS.name)))
     in_time = replace(landed, rows=loaded_after(landed.rows, merged))
-    reached = merged.union(landed.rows.select(*FEED, "loaded_at"))
+    reached = merged.unionByName(landed.rows.selectExpr(*FEED, "loaded_at AS until"))
     reached = reached.groupBy(*FEED).agg(F.max("until").alias("until"))
     with scratch_scope(dataset.spark):
         dataset.commit(

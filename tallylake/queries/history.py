@@ -99,7 +99,8 @@ def history_retention(
     import_state(dataset, history_in(spark, folder))
     history_upkeep.archive_old_versions(dataset, keep_for)
     kept = dataset.read(HISTORY).selectExpr(*VERSION, "'kept' AS disposition")
-    return kept.union(dataset.read(history_upkeep.ARCHIVE).selectExpr(*VERSION, "'archived'"))
+    archive = dataset.read(history_upkeep.ARCHIVE)
+    return kept.unionByName(archive.selectExpr(*VERSION, "'archived' AS disposition"))
 
 
 def history_compaction(

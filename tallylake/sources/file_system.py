@@ -24,6 +24,9 @@ class Folder:
         """The matches of a glob pattern, which Hadoop sorts by path."""
         return self._system.globStatus(self._child(pattern)) or []
 
+    def uri(self) -> str:
+        return self._root.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._root)
 

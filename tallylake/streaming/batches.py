@@ -4,6 +4,7 @@ Rows may come any number of times and any number of days late, so no watermark c
 store. State therefore lives in tables, divided by day, and a batch reads only the days it touches.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.conversions import utc_day
 from tallylake.sources.dataset import Dataset, Draft, Part, Table, Write
+from tallylake.sources.file_system import Folder
 from tallylake.sources.scratch import scratch_scope
 
 # The write that brings a table up to date with a journal's committed parts and its arriving ones.
@@ -36,19 +38,19 @@ def start_writing(
     """Commit each batch's ``changes`` to the dataset at ``root``, resuming where ``job`` stopped.
 
     The batch number is committed with the data, so a replayed batch is recognised and passed over.
+    Numbers count per checkpoint: if that is lost, all rows come again, as repeats that do no harm.
     The query takes what has arrived and then ends, unless it is to look ``every`` so often.
     """
+    checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        dataset = Dataset(batch.sparkSession, root)
-        committed = dataset.mark(job, default=-1)
-        if number < committed:
-            raise ValueError(f"the checkpoint of {job} is older than {dataset.root}; was it lost?")
-        if number > committed:
-            with scratch_scope(batch.sparkSession):
-                dataset.commit(*changes(dataset, batch), marks={job: number})
+        spark = batch.sparkSession
+        query_id = json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
+        dataset, progress = Dataset(spark, root), f"{job} {query_id}"
+        if number > dataset.mark(progress, default=-1):
+            with scratch_scope(spark):
+                dataset.commit(*changes(dataset, batch), marks={progress: number})
 
-    checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.foreachBatch(commit_once).trigger(**trigger).start()

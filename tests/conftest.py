@@ -48,7 +48,9 @@ def all_results(request, spark):
     """Every ``result`` that the selected tests need. Small queries mostly wait, so they overlap."""
 
     def run(name, folder):
-        return named_queries()[name](spark, folder).drop("meta_scan_time").toArrow()
+        rows = named_queries()[name](spark, folder)
+        columns = ", ".join(" ".join(column) for column in rows.dtypes)
+        return rows.drop("meta_scan_time").toArrow().replace_schema_metadata({"columns": columns})
 
     tests = [test for test in request.session.items if "result" in test.fixturenames]
     wanted = {
@@ -61,7 +63,10 @@ def all_results(request, spark):
 
 @pytest.fixture
 def result(all_results, name, folder):
-    """What the query ``name`` returns for ``folder``, as an Arrow table without the scan time."""
+    """What the query ``name`` returns for ``folder``, as an Arrow table without the scan time.
+
+    The table's metadata has the names and Spark types of all ``columns``.
+    """
     return all_results[name, folder].result()
 
 

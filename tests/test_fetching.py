@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 import urllib.response
+from datetime import datetime
 from urllib.parse import parse_qs
 
 import pytest
@@ -15,9 +16,13 @@ from tallylake.operators.scans import read_scans
 from tallylake.plans.extraction import PAGE_LOG, extract_pages
 from tallylake.plans.file_download import DOWNLOAD_LOG, download_files, missing_files
 from tallylake.plans.file_sync import sync_attachments
+from tallylake.plans.listings import list_files
+from tallylake.queries import files
 from tallylake.sources.file_store import list_store
 from tallylake.sources.service import Answer, HttpService, Service, TokenFiles, tries
-from tests.support import assert_same_rows, at, catalog, frame, rows_of
+from tests.plain import files as plain
+from tests.plain.values import grouped, ordered
+from tests.support import assert_same_rows, at, catalog, frame, page, rows_of, tables_in
 
 ship_with_tasks(__name__)
 
@@ -45,6 +50,28 @@ class Files(Books):
         return Answer(200, name.encode(), "filename=scan.gz" if name == "named" else None)
 
 
+class FileLists(Books):
+    def __init__(self, files_by_holder):
+        self.files_by_holder = files_by_holder
+
+    def send(self, request, attempt):
+        holder = request["tenant_id"], request["manual_entry_id"], request["entry_id"]
+        return Answer(200, json.dumps(self.files_by_holder.get(holder, [])).encode())
+
+
+def as_items(rows, **keys):
+    """Listed rows as the service sends them, where some columns go by other ``keys``."""
+    return [vars(row) | {key: getattr(row, name) for key, name in keys.items()} for row in rows]
+
+
+def as_pages(resource, rows, limit, **keys):
+    for tenant, own in grouped(rows, "tenant_id").items():
+        for offset in range(0, len(own) + 1, limit):
+            items = as_items(own[offset : offset + limit], **keys)
+            body = json.dumps(items, default=datetime.isoformat)
+            yield page(2, body, tenant_id=tenant, resource=resource, page_offset=offset)
+
+
 def test_a_request_gets_three_tries_with_growing_pauses():
     service, pauses = Books(), []
     service.pause = pauses.append
@@ -79,13 +106,36 @@ def test_every_item_is_extracted_once(spark, dataset):
     assert dataset.read(PAGE_LOG).where("http_status = 200").count() < 2 * needed
 
 
+def test_listings_survive_the_way_through_the_service(spark, sample_folder, dataset):
+    tables, limit = tables_in(sample_folder), 7
+    bills = ordered(tables.purchase_bills, "bill_seq")
+    entries = ordered(tables.manual_entries, "entry_seq")
+    pages = [
+        page(1, [{"id": "outdated", "attachment_ids": ["outdated"]}], resource="bills"),
+        *as_pages("bills", bills, limit, id="bill_id"),
+        *as_pages("manual_entries", entries, limit, id="manual_entry_id", date="entry_date"),
+        *as_pages("files", tables.inbox_files, limit, id="file_id", uuid="file_uuid"),
+    ]
+    entry_files = ordered(tables.entry_files, "file_seq")
+    holders = grouped(entry_files, "tenant_id", "manual_entry_id", "entry_id")
+    service = FileLists({key: as_items(own, uuid="file_uuid") for key, own in holders.items()})
+    listed = catalog(bills=limit, manual_entries=limit, files=limit)
+    logged = frame(spark, "api_pages", pages), frame(spark, "resource_catalog", listed)
+    list_files(dataset, *logged, service)
+
+    for name in ("attachment_plan", "attachment_sources"):
+        assert_same_rows(getattr(files, name)(spark, dataset.root), getattr(plain, name)(tables))
+    documents = [tuple(vars(row).values())[1:] for row in tables.inbox_files]
+    assert_same_rows(dataset.read("inbox_files").drop("inbox_seq"), documents)
+
+
 def test_files_are_stored_and_failures_stop_no_other(spark, dataset, tmp_path):
     ids = ["plain", "named", "gone", "../../escape", "x" * 300]
     bill = {"bill_seq": 1, "tenant_id": 3, "attachment_ids": repr(ids)}
     bills = frame(spark, "purchase_bills", [bill])
     bookings = Bookings(bills, frame(spark, "manual_entries", []), frame(spark, "entry_files", []))
     inbox = frame(spark, "inbox_files", [{"tenant_id": 3, "file_id": 7, "name": "a b 100%"}] * 2)
-    root = tmp_path / "store"
+    root = tmp_path / "my store"
     before = list_store(spark, str(root))
     download_files(dataset, missing_files(bookings, inbox, before), Files(), str(root))
 

@@ -4,11 +4,29 @@ import hashlib
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tallylake.functions.json_columns import object_fields, object_hash, object_members
-from tallylake.functions.json_values import NOT_JSON, as_text, canonical, leaves, parse, row_hash
+from tallylake.functions.json_values import (
+    NOT_JSON,
+    as_text,
+    canonical,
+    flat_row,
+    leaves,
+    parse,
+    row_hash,
+)
+from tests.plain import values as plain
 from tests.support import rows_of, tables_in
 
+KEYS = st.sampled_from(["id", "a", "b", "a_b", "0", "row_hash"]) | st.text(min_size=1, max_size=3)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+VALUES = st.recursive(
+    st.none() | st.booleans() | NUMBERS | st.text(max_size=5),
+    lambda values: st.lists(values, max_size=3) | st.dictionaries(KEYS, values, max_size=3),
+)
+
 
 @pytest.mark.parametrize(
     ("item", "flat"),
@@ -27,6 +45,15 @@ def test_flattening(item, flat):
     assert dict(leaves(item)) == flat
 
 
+@settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.dictionaries(KEYS, VALUES), st.booleans(), st.sampled_from([None, 0, 2]))
+def test_any_item_gives_the_same_row_and_hash_however_it_is_written(item, escaped, indent):
+    row = flat_row(parse(json.dumps(item, ensure_ascii=escaped, indent=indent)))
+    expected = dict(plain.paths(item))
+    assert canonical(row) == plain.dumps(expected)
+    assert row_hash(row) == row_hash(row, canonical(row)) == plain.digest(expected)
+
+
 def test_flattening_goes_deeper_than_the_call_stack():
     item = {"a": 1}
     for _ in range(5000):
@@ -82,3 +109,11 @@ def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     )
     [(fields, members, hashed)] = rows_of(read.toDF("fields", "members", "hash"))
     assert (fields, members, len(hashed)) == ({"a": "x\\ud800"}, [("a", '"x\\ud800"')], 64)
+
+
+def test_texts_of_very_different_lengths_keep_their_rows(spark):
+    lengths = [0, 3_000_000, *range(2000), 400_000]
+    rows = [(n, json.dumps({"text": "x" * n})) for n in lengths]
+    payloads = spark.createDataFrame(rows, "n int, payload string").coalesce(1)
+    read = payloads.select("n", object_fields("payload", ["text"]).text)
+    assert [(n, len(text)) for n, text in rows_of(read)] == [(n, n) for n in lengths]
