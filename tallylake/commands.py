@@ -75,7 +75,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 def import_pages(spark: SparkSession, args: Namespace) -> None:
     """Add the page files of one run, as another tool wrote them, to a page log."""
     bodies = read_page_files(spark, args.files, args.loaded_at, args.run_id)
-    extraction.log_pages(Dataset(spark, args.output), bodies, _catalog(spark, args))
+    extraction.import_pages(Dataset(spark, args.output), bodies, _catalog(spark, args))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.catalog import for_each_resource, of_listed_resources
-from tallylake.operators.keys import SCAN
+from tallylake.operators.keys import REQUEST, SCAN
 from tallylake.operators.scans import decode_responses
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
@@ -16,9 +16,10 @@ from tallylake.sources.tables import CATALOG, SCHEMAS
 PAGE_LOG = Table("api_pages", SCHEMAS["api_pages"])
 
 
-def log_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
-    """Append to the page log and store the catalog, which makes the dataset a source for loads."""
-    dataset.commit(Write(PAGE_LOG, pages), dataset.replacement(CATALOG, catalog))
+def import_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+    """Add pages that were fetched elsewhere to ``PAGE_LOG``, unless it has them already."""
+    new_pages = dataset.addition(PAGE_LOG, pages, REQUEST)
+    dataset.commit(new_pages, dataset.replacement(CATALOG, catalog))
 
 
 def _fetch_pages(scans: DataFrame, numbers: range, service: Service, connections: int) -> DataFrame:
@@ -58,4 +59,5 @@ def extract_pages(
             going_on = full.where(F.col("count") == width)
             unfinished = unfinished.join(going_on, list(SCAN), "left_semi")
         if waves:
-            log_pages(dataset, reduce(DataFrame.union, waves), catalog)
+            pages = reduce(DataFrame.union, waves)
+            dataset.commit(Write(PAGE_LOG, pages), dataset.replacement(CATALOG, catalog))

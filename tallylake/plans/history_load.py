@@ -24,7 +24,9 @@ from tallylake.sources.tables import CATALOG, SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-HISTORY = Table("entity_history", SCHEMAS["entity_history"], by_resource_and_state)
+HISTORY = Table(
+    "entity_history", SCHEMAS["entity_history"], by_resource_and_state, sorted_by=("tenant_id",)
+)
 RUN_LOG = Table("resource_runs", SCHEMAS["resource_runs"])
 FINGERPRINTS = Table(
     "fingerprints",

@@ -21,15 +21,13 @@ from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN, VERSION
 from tallylake.operators.snapshots import succession
 from tallylake.plans.history_load import FINGERPRINTS, HISTORY
 from tallylake.plans.landing import read_landing
-from tallylake.plans.layout import by_resource, by_resource_and_state
+from tallylake.plans.layout import by_resource
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import materialize, scratch_scope
 
 ARCHIVE = Table("history_archive", HISTORY.schema, by_resource)
-COMPACTED_HISTORY = Table(
-    HISTORY.name,
-    f"{HISTORY.schema}, first_hash string, merged_versions bigint",
-    by_resource_and_state,
+COMPACTED_HISTORY = replace(
+    HISTORY, schema=f"{HISTORY.schema}, first_hash string, merged_versions bigint"
 )
 MERGED_FEEDS = Table("merged_feeds", "tenant_id bigint, resource string, until timestamp")
 

@@ -26,6 +26,7 @@ LINES = Table(
     f"{_LANDED}, reason string, line_text string",
     lambda: {"outcome": F.expr("if(reason IS NULL, 'landed', 'quarantined')")},
     rebalance=False,
+    sorted_by=("resource_name", "loaded_at"),
 )
 LOADED_FILES = Table("loaded_files", "tenant_id bigint, file_path string, version bigint")
 MAX_LOADED_FILES_PARTS = 30

@@ -8,7 +8,7 @@ each table. Readers go by the latest commit and never meet half-written data. No
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
@@ -30,13 +30,15 @@ class Table:
     """An output table. ``folders`` gives the expressions that sort its rows into sub-folders.
 
     With ``rebalance``, rows are shuffled by sub-folder first, which merges small folders into few
-    files and splits large ones over many tasks. ``options`` are passed to the writer.
+    files and splits large ones over many tasks. Within files, rows are ``sorted_by`` some columns,
+    so that filters on these skip most of a file. ``options`` are passed to the writer.
     """
 
     name: str
     schema: str | StructType
     folders: Callable[[], Mapping[str, Column]] = dict
     rebalance: bool = True
+    sorted_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -198,6 +200,8 @@ class Dataset:
             rows = rows.drop(*surplus)
         if folders and table.rebalance:
             rows = rows.hint("rebalance", *folders)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*folders)
         writer.save(f"{self.root}/{target}")
         pattern = "/".join([target, *(f"{name}=*" for name in folders)])

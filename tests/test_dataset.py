@@ -1,5 +1,6 @@
 """Atomic publishing and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,13 @@ def test_writes_append_or_replace_parts(spark, dataset):
     assert numbers(Dataset(spark, dataset.root), "numbers") == [0, 2, 4, 11]
 
 
+def test_files_are_written_in_the_order_asked_for(spark, dataset):
+    dataset.commit(Write(replace(NUMBERS, sorted_by=["id"]), spark.range(99, 0, -1)))
+    files = dataset.read(NUMBERS).inputFiles()
+    contents = [rows_of(spark.read.parquet(file), "id") for file in files]
+    assert len(contents) == 2 and all(rows == sorted(rows) for rows in contents)
+
+
 def test_a_table_can_be_replaced_by_nothing(spark, dataset):
     dataset.commit(Write(NUMBERS, spark.range(4)))
     dataset.commit(dataset.replacement(NUMBERS, spark.range(0)))
