@@ -16,9 +16,12 @@ from pyspark.sql import types as T
 from tallylake.functions.conversions import as_date, as_instant, as_local_time
 
 # Values without a place of their own, by flattened name: those that don't fit their column's type,
-# and the rarest columns of a resource that has more than a table can sensibly hold.
+# oversized ones, and the rarest columns of a resource that has more than a table can sensibly hold.
 OTHER_VALUES = T.StructField("_other_values", T.MapType(T.StringType(), T.StringType()))
 MAX_COLUMNS = 10_000
+# Spark's JSON reader gives up on a whole row over a longer value or (hexadecimal) name.
+MAX_VALUE_BYTES = 20_000_000
+MAX_NAME_BYTES = 24_999
 
 # Each kind of column: its Spark type and the kinds of value it takes. A text column takes all.
 COLUMN_KINDS = {
@@ -141,12 +144,13 @@ def misfits(field: T.StructField, counts: KindCounts) -> dict[str, int]:
 
 
 def _is_placed(cell: Column, layout: list[T.StructField], counts: KindCounts) -> Column:
-    """Whether a cell goes to a column. Only the exceptions that occur are tested for."""
+    """Whether a cell goes to a column. Of the misfits, only those that occur are tested for."""
     fields = {field.metadata["source"]: field for field in layout}
     placed = F.lit(True) if counts.keys() <= fields.keys() else cell["name"].isin(*fields)
     if pairs := [f"{kind}:{name}" for name in fields for kind in misfits(fields[name], counts)]:
         placed &= ~F.concat_ws(":", cell["kind"], cell["name"]).isin(*sorted(pairs))
-    return placed
+    value_fits = F.isnull(cell["text"]) | (F.octet_length(cell["text"]) <= MAX_VALUE_BYTES)
+    return placed & value_fits & (F.octet_length(cell["name"]) <= MAX_NAME_BYTES)
 
 
 def widen(rows: DataFrame, layout: list[T.StructField], counts: KindCounts) -> DataFrame:

@@ -159,13 +159,15 @@ def publish_wide_history(dataset: Dataset) -> None:
 def read_columns(dataset: Dataset, resource: str, names: Collection[str]) -> DataFrame:
     """Some flattened names of a resource's text table. One that no item has had is all null."""
     table = wide_tables(dataset, TEXT_TABLES).get(resource)
-    keys = "tenant_id bigint, loaded_at timestamp, item_no bigint"
-    rows = dataset.read(table or Table(TEXT_TABLES + resource, keys))
-    columns = {field.metadata["source"]: F.col(field.name) for field in layout_of(table)}
-    absent = F.lit(None).cast("string")
-    return rows.select(
-        "tenant_id", "loaded_at", "item_no", *(columns.get(n, absent).alias(n) for n in names)
-    )
+    keys = StructType.fromDDL("tenant_id bigint, loaded_at timestamp, item_no bigint")
+    unwritten = Table(TEXT_TABLES + resource, StructType([*keys, wide_rows.OTHER_VALUES]))
+    columns = {field.metadata["source"]: field.name for field in layout_of(table)}
+
+    def value(name: str) -> Column:
+        elsewhere = F.col(wide_rows.OTHER_VALUES.name)[name]
+        return (F.coalesce(columns[name], elsewhere) if name in columns else elsewhere).alias(name)
+
+    return dataset.read(table or unwritten).select(*keys.names, *map(value, names))
 
 
 def describe_typed_tables(dataset: Dataset) -> DataFrame:

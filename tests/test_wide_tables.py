@@ -16,6 +16,7 @@ from tallylake.plans.wide_tables import (
     layout_of,
     load_wide_tables,
     publish_wide_history,
+    read_columns,
     wide_tables,
 )
 from tallylake.queries.inputs import history_in, pages_and_catalog
@@ -55,6 +56,15 @@ def test_text_tables_hold_every_cell_once(spark, odd_folder, dataset, monkeypatc
     assert_same_rows(cells(dataset, TEXT_TABLES, "tenant_id", "loaded_at", "item_no"), expected)
 
 
+def test_oversized_values_and_names_are_kept_whole_and_spoil_no_other(spark, dataset):
+    long_name = "n" * 30_000
+    item = {"id": "1", "remarks": "x" * 21_000_000, long_name: "v"}
+    pages = frame(spark, "api_pages", [page(1, [item])])
+    load_wide_tables(dataset, pages, frame(spark, "resource_catalog", catalog(contacts=9)))
+    [row] = rows_of(read_columns(dataset, "contacts", item))
+    assert [len(value or "") for value in row[3:]] == [len(value) for value in item.values()]
+
+
 def test_column_names_stay_apart_whatever_their_case():
     names = ["code", "Code", "CODE", "a b", "a.b", "a_b", "", "ü", "item_no", "_other_values"]
     columns = [wide_rows.table_column(name, ["item_no"]) for name in names]
