@@ -9,6 +9,7 @@ _CLOCK = rf"{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?"
 
 # The accepted shapes of text. \z is used because $ would let a trailing line break pass.
 AMOUNT = r"\A-?\d{1,15}(?:\.\d+)?\z"
+INTEGER = r"\A-?\d+\z"
 DATE = rf"\A{_DAY}\z"
 LOCAL_TIME = rf"\A{_DAY} {_HOUR_AND_MINUTE}:[0-5]\d\z"
 INSTANT = rf"\A{_DAY}T{_CLOCK}(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
@@ -20,6 +21,11 @@ def as_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT), text.try_cast("decimal(18,2)"))
 
 
+def as_integer(text: Column) -> Column:
+    """The number of a text that is nothing but a 64-bit integer; else null."""
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+
+
 def as_date(text: Column) -> Column:
     """The date of an exact, valid ``yyyy-MM-dd``; else null."""
     return F.when(text.rlike(DATE), text.try_cast("date"))

@@ -4,13 +4,15 @@ Each function parses a text once and returns only what the caller names, so a jo
 and hashes never carries payloads through its shuffles.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
+from itertools import repeat
 
 from pyspark.sql import Column
 
-from tallylake.functions import json_values
+from tallylake.functions import deep_json, json_values
 from tallylake.functions.arrow import batched, ship_with_tasks
 from tallylake.functions.json_values import (
     LINEAGE_COLUMNS,
@@ -25,20 +27,24 @@ from tallylake.functions.json_values import (
     row_hash,
 )
 
-ship_with_tasks(__name__, json_values.__name__)
+ship_with_tasks(__name__, json_values.__name__, deep_json.__name__)
 
 TEXT_CELLS = "array<struct<column_name string, value_type string, value_text string>>"
 JSON_CELLS = "array<struct<column_name string, value_type string, value_json string>>"
 COLUMN_TYPES = "array<struct<column_name string, value_type string>>"
 COLLISIONS = "array<struct<column_name string, values array<string>>>"
 
+# Spark's own parser stops at this depth, at numbers of this length and at names of this length.
+_SPARK_DEPTH, _SPARK_NUMBER, _SPARK_NAME = 1000, re.compile(r"(?<![0-9])[0-9]{500}"), 50_000
+
 
 class _Page:
     """The items of one page. They are flattened and hashed only if a wanted field needs that."""
 
-    def __init__(self, items: list, lineage: dict) -> None:
+    def __init__(self, items: list, lineage: dict, unhashed: frozenset[str]) -> None:
         self.items = items
         self.lineage = lineage
+        self.unhashed = unhashed
 
     @cached_property
     def rows(self) -> list[dict]:
@@ -50,7 +56,7 @@ class _Page:
 
     @cached_property
     def hashes(self) -> list[str]:
-        return [*map(row_hash, self.rows, self.payloads)]
+        return [*map(row_hash, self.rows, self.payloads, repeat(self.unhashed))]
 
     def texts(self, key: str) -> list[str | None]:
         return [as_text(item.get(key)) for item in self.items]
@@ -99,18 +105,23 @@ PAYLOAD_FIELDS = {
 
 
 def page_content(
-    body: Column, loaded_at: Column, run_id: Column, fields: Sequence[str], raw: bool = False
+    body: Column,
+    loaded_at: Column,
+    run_id: Column,
+    fields: Sequence[str],
+    raw: bool = False,
+    ignoring: Iterable[str] = (),
 ) -> Column:
     """A page body as a struct of ``problem``, ``item_count`` and a list for each of ``fields``.
 
     A list, bare or under the key ``data``, gives its elements. Any other non-empty object is a
     single item, and an element that is not an object is the problem ``bad_item``. With ``raw``
     only lists carry items, and these may be of any type. ``loaded_at`` (as text) and ``run_id``
-    are the lineage written into the field ``row_json``.
+    are the lineage written into the field ``row_json``. Hashes are made ``ignoring`` some columns.
     """
     readers = [ITEM_FIELDS[name][1] for name in fields]
     lists = [f"{name} array<{ITEM_FIELDS[name][0]}>" for name in fields]
-    nothing = (None,) * len(fields)
+    nothing, unhashed = (None,) * len(fields), LINEAGE_COLUMNS.union(ignoring)
 
     def read_page(text: str | None, load_time: str, run: str) -> tuple:
         document = parse(text)
@@ -121,18 +132,34 @@ def page_content(
             items = [document] if members(document) and not raw else []
         if not raw and set(map(type, items)) - {dict}:
             return "bad_item", len(items), *nothing
-        page = _Page(items, {"_loaded_at": load_time} | ({"_extract_run_id": run} if run else {}))
+        lineage = {"_loaded_at": load_time} | ({"_extract_run_id": run} if run else {})
+        page = _Page(items, lineage, unhashed)
         return None, len(items), *[list(read(page)) for read in readers]
 
     returns = ", ".join(["problem string", "item_count bigint", *lists])
     return batched(read_page, returns, body, loaded_at, run_id)
 
 
-def envelope_content(line: Column | str, fields: Sequence[str]) -> Column:
-    """A staged line as a struct of ``problem``, the envelope's values and payload ``fields``."""
+def _may_exceed_spark(text: str) -> bool:
+    return len(text) >= _SPARK_DEPTH and (
+        len(text) >= _SPARK_NAME // 2
+        or text.count("[") + text.count("{") >= _SPARK_DEPTH
+        or _SPARK_NUMBER.search(text) is not None
+    )
+
+
+def envelope_content(
+    line: Column | str, fields: Sequence[str], spare_cells: bool = False
+) -> Column:
+    """A staged line as a struct of ``problem``, the envelope's values and payload ``fields``.
+
+    If asked for, ``spare_cells`` has the top-level values of a payload that Spark may fail to
+    parse.
+    """
     readers = [PAYLOAD_FIELDS[name] for name in fields]
     names = ["problem", "extract_run_id", "loaded_text", "resource_name", *fields]
-    nothing = (None,) * (len(names) - 1)
+    returns = [f"{name} string" for name in names] + [f"spare_cells {TEXT_CELLS}"] * spare_cells
+    nothing = (None,) * (len(returns) - 1)
 
     def read_envelope(text: str) -> tuple:
         envelope = parse(text)
@@ -141,15 +168,19 @@ def envelope_content(line: Column | str, fields: Sequence[str]) -> Column:
         if type(envelope) is not dict:
             return "not_object", *nothing
         payload = envelope.get("payload")
-        return (
+        values = (
             None,
             as_text(envelope.get("_extract_run_id")),
             as_text(envelope.get("_loaded_at")),
             as_text(envelope.get("_resource")),
             *[read(payload) for read in readers],
         )
+        if not spare_cells:
+            return values
+        is_at_risk = type(payload) is dict and _may_exceed_spark(text)
+        return *values, _cells(payload, as_text) if is_at_risk else None
 
-    return batched(read_envelope, ", ".join(f"{name} string" for name in names), line)
+    return batched(read_envelope, ", ".join(returns), line)
 
 
 def object_fields(payload: Column | str, names: Sequence[str]) -> Column:
@@ -181,6 +212,40 @@ def object_members(payload: Column | str) -> Column:
     return batched(read_members, "map<string, string>", payload)
 
 
+def member_texts(payload: Column | str) -> Column:
+    """A map from each top-level key to the canonical text of its member, ``"key": value``."""
+
+    def read_member_texts(text: str | None) -> list[tuple]:
+        return [(key, canonical({key: value})[1:-1]) for key, value in members(parse(text)).items()]
+
+    return batched(read_member_texts, "map<string, string>", payload)
+
+
+def list_elements(body: Column | str) -> Column:
+    """The canonical JSON of a list's elements; none for other JSON, and null if it is not JSON."""
+
+    def read_elements(text: str | None) -> list[str] | None:
+        document = parse(text)
+        if type(document) is list:
+            return [*map(canonical, document)]
+        return None if document is NOT_JSON else []
+
+    return batched(read_elements, "array<string>", body)
+
+
+def listed_objects(payload: Column | str, key: str, names: Sequence[str]) -> Column:
+    """``object_fields`` for each element of the list under ``key``; null if there is no list."""
+
+    def read_objects(text: str | None) -> list[tuple] | None:
+        listed = members(parse(text)).get(key)
+        if type(listed) is not list:
+            return None
+        return [tuple(as_text(members(element).get(name)) for name in names) for element in listed]
+
+    fields = ", ".join(f"{name} string" for name in names)
+    return batched(read_objects, f"array<struct<{fields}>>", payload)
+
+
 def object_texts(content: Column | str) -> Column:
     """A map from each top-level key to its text, ``null`` included; null if not JSON at all."""
 

@@ -7,16 +7,37 @@ also accept trailing garbage. These few rules therefore run in Python, on Arrow
 
 import hashlib
 import json
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Any
 
+from tallylake.functions.deep_json import decode_nested, encode_nested
+
 # Columns that say how a row was loaded. They are left out of its hash.
 LINEAGE_COLUMNS = frozenset({"row_hash", "_loaded_at", "_extract_run_id"})
 
+
+@dataclass(frozen=True)
+class LongInteger:
+    """An integer with more digits than the interpreter converts, as it was written."""
+
+    text: str
+
+
+@dataclass(frozen=True)
+class HugeFloat:
+    """A number beyond the range of a double, as it was written."""
+
+    text: str
+
+
 TYPE_WORDS = {
     str: "string",
     int: "integer",
+    LongInteger: "integer",
     float: "float",
+    HugeFloat: "float",
     bool: "boolean",
     type(None): "null",
     list: "list",
@@ -29,27 +50,48 @@ def _refuse(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
+def _float(text: str) -> float | HugeFloat:
+    number = float(text)
+    return HugeFloat(text) if math.isinf(number) else number
+
+
+def _any_integer(text: str) -> int | LongInteger:
+    try:
+        return int(text)
+    except ValueError:
+        return LongInteger(text)
+
+
 class _StrictDecoder(json.JSONDecoder):
     """Refuses NaN and Infinity, and can be pickled into a Spark task."""
 
-    def __init__(self) -> None:
-        super().__init__(parse_constant=_refuse)
+    def __init__(self, parse_int=int) -> None:
+        super().__init__(parse_constant=_refuse, parse_float=_float, parse_int=parse_int)
 
     def __reduce__(self) -> tuple:
-        return type(self), ()
+        return type(self), (self.parse_int,)
 
 
-_DECODER = _StrictDecoder()
+_DECODER, _UNLIMITED_DECODER = _StrictDecoder(), _StrictDecoder(_any_integer)
 _CANONICAL = json.JSONEncoder(ensure_ascii=False, sort_keys=True, check_circular=False)
 
 NOT_JSON = object()
 
 
 def parse(text: str | None) -> Any:
-    """The one complete JSON value in ``text``, or ``NOT_JSON``."""
+    """The one complete JSON value in ``text``, of any depth and size, or ``NOT_JSON``."""
     try:
         return _DECODER.decode(text or "")
+    except json.JSONDecodeError:
+        return NOT_JSON
     except (ValueError, RecursionError):
+        return _parse_without_limits(text)
+
+
+def _parse_without_limits(text: str) -> Any:
+    try:
+        return decode_nested(text, _UNLIMITED_DECODER.raw_decode)
+    except ValueError:
         return NOT_JSON
 
 
@@ -62,7 +104,14 @@ def canonical(value: Any) -> str:
     """JSON with sorted keys, a blank after each separator and non-ASCII text unescaped."""
     if type(value) is int:
         return str(value)
-    return "null" if value is None else _CANONICAL.encode(value)
+    try:
+        return "null" if value is None else _CANONICAL.encode(value)
+    except (TypeError, RecursionError):
+        return encode_nested(value, _scalar_text)
+
+
+def _scalar_text(value: Any) -> str:
+    return value.text if type(value) in (LongInteger, HugeFloat) else _CANONICAL.encode(value)
 
 
 def as_text(value: Any) -> str | None:
@@ -76,16 +125,19 @@ def leaves(item: dict) -> Iterator[tuple[str, Any]]:
     Names are paths joined by underscores. A list of nothing but objects counts as an object keyed
     by position. Other lists, and whatever stands under a key ``id``, stay whole.
     """
-    unfinished = [("", iter(item.items()))]
+    prefix, unfinished = "", [(0, iter(item.items()))]
     while unfinished:
-        prefix, rest = unfinished[-1]
+        length, rest = unfinished[-1]
+        prefix = prefix[:length]
         for key, value in rest:
             name, kind = prefix + key, type(value)
             if kind is dict and key != "id":
-                unfinished.append((name and name + "_", iter(value.items())))
+                prefix = name and name + "_"
+                unfinished.append((len(prefix), iter(value.items())))
                 break
             if kind is list and key != "id" and set(map(type, value)) <= {dict}:
-                unfinished.append((name + "_", zip(map(str, range(len(value))), value)))
+                prefix = name + "_"
+                unfinished.append((len(prefix), zip(map(str, range(len(value))), value)))
                 break
             yield name, value
         else:

@@ -10,7 +10,7 @@ _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.norma
 _PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 # The words in which a typing error is forgiven. In initials, numbers and codes every sign counts.
-_SPELLED_WORD = r"\A\p{L}{4,64}\z"
+_SPELLED_WORD = r"\A\p{L}{4,}\z"
 
 
 def words(text: Column) -> Column:

@@ -75,6 +75,8 @@ def paths(value, path=()):
         children = None
     if children is None:
         return [("_".join(path), value)]
+    if isinstance(value, dict) and path == ("",):
+        path = ()
     return [leaf for step, child in children for leaf in paths(child, (*path, str(step)))]
 
 

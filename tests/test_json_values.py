@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tallylake.functions.deep_json import decode_nested, encode_nested
 from tallylake.functions.json_columns import object_fields, object_hash, object_members
 from tallylake.functions.json_values import (
     NOT_JSON,
@@ -20,7 +21,7 @@ from tallylake.functions.json_values import (
 from tests.plain import values as plain
 from tests.support import rows_of, tables_in
 
-KEYS = st.sampled_from(["id", "a", "b", "a_b", "0", "row_hash"]) | st.text(min_size=1, max_size=3)
+KEYS = st.sampled_from(["id", "a", "b", "a_b", "0", "row_hash"]) | st.text(max_size=3)
 NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
     st.none() | st.booleans() | NUMBERS | st.text(max_size=5),
@@ -39,6 +40,7 @@ VALUES = st.recursive(
         ({"a_b": 9, "a": {"b": 8}}, {"a_b": 8}),
         ({"a": {"b": 8}, "a_b": 9}, {"a_b": 9}),
         ({"": {"a": 1}, "b": {"": 2}}, {"a": 1, "b_": 2}),
+        ({"": [{"a": 1}]}, {"_0_a": 1}),
     ],
 )
 def test_flattening(item, flat):
@@ -79,6 +81,31 @@ def test_only_one_complete_value_is_json(text):
     assert parse(text) is NOT_JSON
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "9" * 4301,
+        "[1e999, -1E+400]",
+        "[" * 20_000 + "]" * 20_000,
+        '{"a": ' * 20_000 + "1" + "}" * 20_000,
+    ],
+    ids=["long integer", "huge floats", "deep list", "deep object"],
+)
+def test_valid_json_beyond_the_interpreters_limits_keeps_its_text(text):
+    item = parse(f'{{"v": {text}}}')
+    assert canonical(item["v"]) == text and len(flat_row(item)) == 1
+
+
+@given(VALUES.map(json.dumps) | st.lists(st.sampled_from([*"[]{},: 1", '"a"'])).map("".join))
+def test_the_unlimited_reader_and_writer_agree_with_the_usual_ones(text):
+    try:
+        value = decode_nested(text, json.JSONDecoder().raw_decode)
+    except ValueError:
+        assert parse(text) is NOT_JSON
+    else:
+        assert encode_nested(value, canonical) == canonical(parse(text))
+
+
 def test_ids_compare_as_text():
     ids = (10, "10", 0, "", False, None)
     assert [as_text(value) for value in ids] == ["10", "10", "0", "", "false", None]
