@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_columns import object_texts
-from tallylake.operators.hot_keys import last_per_key, skew_join
+from tallylake.operators.hot_keys import join_by_id, last_per_key, skew_join
 from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION_ORDER
 from tallylake.operators.scans import Scans
 from tallylake.operators.snapshots import side_by_side, succession, with_stored_state
@@ -25,18 +25,19 @@ COUNTERS = {
 COUNTS = ("extracted_rows", *COUNTERS.values())
 
 
-def parse_fingerprint_files(files: DataFrame) -> DataFrame:
-    """Each fingerprint file with its map of ``hashes``, which is null if the file is not JSON."""
-    return files.select(*FEED, object_texts("content").alias("hashes"))
+def read_fingerprint_files(files: DataFrame) -> DataFrame:
+    """One row per id of each file, and one that ``is_damaged`` for each file that is not JSON.
 
-
-def fingerprint_entries(parsed_files: DataFrame) -> DataFrame:
-    """One row per id of the parsed files. Files don't say which scan wrote them."""
-    return parsed_files.select(
+    Files don't say which scan wrote them.
+    """
+    parsed = files.select(*FEED, object_texts("content").alias("hashes"))
+    entries = parsed.withColumn("is_damaged", F.isnull("hashes")).select(
         *FEED,
-        F.explode("hashes").alias("entity_id", "row_hash"),
+        F.explode_outer("hashes").alias("entity_id", "row_hash"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
+        "is_damaged",
     )
+    return entries.where("is_damaged OR entity_id IS NOT NULL")
 
 
 def scan_fingerprints(items: DataFrame, order: Sequence[str] = ("item_no",)) -> DataFrame:
@@ -62,7 +63,7 @@ def classify_changes(
              WHEN previous_hash IS NULL THEN 'new'
              WHEN previous_hash = row_hash THEN 'unchanged'
              ELSE 'updated' END""")
-    return skew_join(items, known, (*ENTITY, "previous_at"), "left").withColumn("change", change)
+    return join_by_id(items, known, (*ENTITY, "previous_at"), order).withColumn("change", change)
 
 
 def count_changes(classified: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import as_instant, utc_text
 from tallylake.functions.json_columns import envelope_content
-from tallylake.operators.hot_keys import in_order, skew_join, sum_before
+from tallylake.operators.hot_keys import in_order, sum_before
+from tallylake.operators.key_filter import join_few
 from tallylake.operators.keys import LINE, STAGED_FILE
 from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import spread
 
 # Tenant and place in the scan lead each exported line, so that tenants can share large files.
 _LINE_ORIGIN = r'\A\{"_tenant_id":(-?\d+),"_item_no":(\d+),'
+# Half of what a variant can hold, which leaves room for its own bookkeeping.
+_MAX_SIMPLIFIED_BYTES = 64 << 20
 
 
 def wrap_items(items: DataFrame) -> DataFrame:
@@ -57,22 +60,48 @@ def mentioning(staged: DataFrame, word: str) -> DataFrame:
     return staged.where(F.col("line_text").contains(word) | F.col("line_text").contains(r"\u00"))
 
 
-def unwrap_lines(staged: DataFrame, *fields: str) -> DataFrame:
+def unwrap_lines(staged: DataFrame, *fields: str, spare_cells: bool = False) -> DataFrame:
     """Add the envelope's values, ``entity_id``, ``row_hash`` and other ``PAYLOAD_FIELDS``.
 
     ``reason`` says why a line cannot land, and is null if it can. Repeated rows stay.
     """
-    content = envelope_content("line_text", ["entity_id", "row_hash", *fields])
+    content = envelope_content("line_text", ["entity_id", "row_hash", *fields], spare_cells)
+    bad_path = F.when(F.isnull("tenant_id"), "bad_path")
     bad_time = F.expr("if(loaded_text IS NOT NULL AND loaded_at IS NULL, 'bad_time', NULL)")
     return (
         staged.withColumn("content", content)
         .select(*staged.columns, "content.*")
         .withColumn("loaded_at", as_instant(F.col("loaded_text")))
-        .withColumn("reason", F.coalesce("problem", bad_time))
+        .withColumn("reason", F.coalesce(bad_path, "problem", bad_time))
         .drop("problem", "loaded_text")
     )
 
 
+def with_variant(lines: DataFrame) -> DataFrame:
+    """Add ``payload``, the variant of ``payload_json``, to lines that have ``spare_cells``.
+
+    A variant cannot hold every JSON value. Where the payload ``is_simplified``, each top-level
+    value that is too deep or too long is its JSON text instead. A payload too large for any variant
+    is null.
+    """
+    member = """
+        CASE cell.value_type
+            WHEN 'string' THEN CAST(cell.value_text AS variant)
+            ELSE nvl(try_parse_json(nvl(cell.value_text, 'null')), CAST(cell.value_text AS variant))
+        END"""
+    members = f"map_from_entries(transform(spare_cells, cell -> (cell.column_name, {member})))"
+    simplified = F.coalesce(
+        F.to_variant_object(F.expr(members)), F.col("payload_json").cast("variant")
+    )
+    fits = F.octet_length("payload_json") <= _MAX_SIMPLIFIED_BYTES
+    return lines.withColumn("payload", F.try_parse_json("payload_json")).withColumns(
+        {
+            "payload": F.coalesce("payload", F.when(fits, simplified)),
+            "is_simplified": F.isnull("payload") & F.isnotnull("payload_json"),
+        }
+    )
+
+
 def entity_lines(lines: DataFrame) -> DataFrame:
     """The unwrapped or landed lines that have a resource, a load time and a hash.
 
@@ -114,7 +143,7 @@ class LineHeaders:
         source = landed.selectExpr(*LINE, "payload_json AS source_text")
         return cls(entity_lines(landed).drop("payload"), source, F.col("source_text"))
 
-    def with_payloads(self, kept: DataFrame) -> DataFrame:
-        """Add ``payload`` to rows that each name a different line."""
-        found = distinct_lines(skew_join(self.source, kept, LINE))
+    def with_payloads(self, kept: DataFrame, at_most: int) -> DataFrame:
+        """Add ``payload`` to ``at_most`` so many stored rows that each name a different line."""
+        found = distinct_lines(join_few(self.source, kept, LINE, at_most=at_most))
         return found.withColumn("payload", self.payload).drop("source_text")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import utc_day
 from tallylake.functions.json_columns import object_fields, object_members
-from tallylake.operators.hot_keys import first_after, in_order, last_before, last_per_key, skew_join
+from tallylake.operators.hot_keys import (
+    first_after,
+    in_order,
+    join_by_id,
+    last_before,
+    last_per_key,
+    skew_join,
+)
 from tallylake.operators.keys import ENTITY, FEED, VERSION, VERSION_ORDER
 from tallylake.sources.scratch import materialize
 
@@ -50,7 +57,7 @@ def active_versions(history: DataFrame) -> DataFrame:
         .where("rivals > 1")
     )
     is_latest = F.isnull("latest") | (position == F.col("latest"))
-    return skew_join(active, contested, ENTITY, "left").select(
+    return join_by_id(active, contested, ENTITY, VERSION_ORDER).select(
         *VERSION, "entity_id", "payload", is_latest.alias("is_latest")
     )
 

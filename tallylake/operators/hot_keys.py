@@ -27,6 +27,18 @@ def skew_join(
     return rows.join(packed, F.expr(f"struct({names}) = _key"), how).drop("_key")
 
 
+def join_by_id(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], salt: Sequence[str]
+) -> DataFrame:
+    """A left ``skew_join`` on ``keys`` with ``entity_id``, in which rows without one match nothing.
+
+    These would all share one key, so they are spread by a hash of their columns ``salt``.
+    """
+    salted = rows.withColumn("_salt", F.when(F.isnull("entity_id"), F.hash(*salt)))
+    unsalted = other.withColumn("_salt", F.lit(None).cast("int"))
+    return skew_join(salted, unsalted, (*keys, "_salt"), "left").drop("_salt")
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:

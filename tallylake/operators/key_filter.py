@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.hot_keys import skew_join
 
-# The filter is a table of at most this many 64-bit words, whatever the number of keys. It lets
-# 1 % of other rows pass at five million keys and 16 % at sixteen million, and never stops a match.
-FILTER_WORDS = 1 << 20
+# Session setting: the most narrow rows that are ever broadcast. A filter has at most that many
+# words. It lets 1 % of other rows pass at five keys a word, 16 % at sixteen, and stops no match.
+MAX_BROADCAST_ROWS = "spark.tallylake.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1 << 20
 
 
-def _word_and_bits(keys: Sequence[str]) -> tuple[Column, Column]:
-    hashed = f"xxhash64({', '.join(keys)})"
-    bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (32, 38, 44, 50))
-    return F.expr(f"{hashed} & {FILTER_WORDS - 1}"), F.expr(" | ".join(bits))
+def max_broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
 def _probe(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    word, bits = _word_and_bits(keys)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed} & {2**32 - 1}, {max(max_broadcast_rows(rows), 1)})")
+    places = (f"int(shiftright({hashed}, {at}) & 63)" for at in (32, 38, 44, 50))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
     words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(words), is_set, how)
@@ -33,12 +36,21 @@ def might_match(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFra
     return _probe(rows, few, keys, "left_semi")
 
 
-def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_few(
+    rows: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
+) -> DataFrame:
     """``skew_join`` of the kinds inner, left, left_semi and left_anti, behind ``might_match``.
 
     ``few`` is read twice, so it should be a stored table. The kinds that keep unmatched rows also
-    read ``rows`` twice, which costs less than shuffling them.
+    read ``rows`` twice, which costs less than shuffling them. If ``few`` is narrow and known to
+    have ``at_most`` a harmless number of rows, it is broadcast instead.
     """
+    if at_most is not None and at_most <= max_broadcast_rows(rows):
+        return skew_join(rows, F.broadcast(few), keys, how)
     joined = skew_join(might_match(rows, few, keys), few, keys, how)
     if how in ("inner", "left_semi"):
         return joined

@@ -1,11 +1,11 @@
-"""Views over the append-only landing rows. All take the output of ``entity_lines``."""
+"""Views over the append-only landing rows. All take ``entity_lines``, or their headers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.conversions import as_amount, as_date
 from tallylake.functions.json_columns import object_cells
-from tallylake.operators.envelopes import distinct_lines
+from tallylake.operators.envelopes import LineHeaders, distinct_lines
 from tallylake.operators.history_views import with_fields
 from tallylake.operators.hot_keys import (
     first_after,
@@ -16,7 +16,7 @@ from tallylake.operators.hot_keys import (
     sum_before,
 )
 from tallylake.operators.keys import ENTITY, FEED, LINE_ORDER
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize_and_measure
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
@@ -24,17 +24,18 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return last_per_key(lines.where("entity_id IS NOT NULL"), ENTITY, LINE_ORDER)
 
 
-def current_entities(lines: DataFrame) -> DataFrame:
+def current_entities(lines: LineHeaders) -> DataFrame:
     """Each entity's last line, when it first came, and whether the latest extract still has it."""
     # Lines without id stay in as one group per feed, since they too can make up the latest extract.
-    latest = last_per_key(lines, ENTITY, LINE_ORDER, first_loaded_at=F.min("loaded_at"))
-    latest = materialize(latest)
+    latest = last_per_key(lines.rows, ENTITY, LINE_ORDER, first_loaded_at=F.min("loaded_at"))
+    latest, measured = materialize_and_measure(latest, rows=F.count("*"))
     extracts = latest.groupBy(*FEED).agg(F.max("loaded_at").alias("latest_extract"))
-    return (
+    current = (
         skew_join(latest.where("entity_id IS NOT NULL"), extracts, FEED)
         .withColumn("in_latest_extract", F.expr("loaded_at = latest_extract"))
         .drop("latest_extract")
     )
+    return lines.with_payloads(current, measured["rows"])
 
 
 def without_repeated_content(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Bodies are parsed once, where they are read. Which pages count is then worked ou
 row per page, so that a scan of any size never passes through a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tallylake.functions.conversions import utc_text
 from tallylake.functions.json_columns import page_content
 from tallylake.operators.catalog import of_listed_resources
 from tallylake.operators.hot_keys import first_after, in_order, skew_join, sum_before
+from tallylake.operators.key_filter import join_few, max_broadcast_rows
 from tallylake.operators.keys import REQUEST, SCAN
 from tallylake.sources.scratch import materialize, materialize_and_measure
 
@@ -25,7 +26,11 @@ SHORT_PAGE = "short_page"
 
 
 def decode_responses(
-    pages: DataFrame, catalog: DataFrame, fields: Sequence[str] = (), raw: bool = False
+    pages: DataFrame,
+    catalog: DataFrame,
+    fields: Sequence[str] = (),
+    raw: bool = False,
+    ignoring: Iterable[str] = (),
 ) -> DataFrame:
     """Judge each logged response of a catalog resource on its own, and read its items' ``fields``.
 
@@ -33,7 +38,7 @@ def decode_responses(
     """
     status = F.col("http_status")
     body = F.when(status < 400, F.col("body"))
-    content = page_content(body, utc_text("loaded_at"), F.col("run_id"), fields, raw)
+    content = page_content(body, utc_text("loaded_at"), F.col("run_id"), fields, raw, ignoring)
     fault = (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
@@ -44,6 +49,8 @@ def decode_responses(
     return decoded.select(
         *REQUEST,
         "run_id",
+        "requested_at",
+        "elapsed_ms",
         "page_limit",
         "http_status",
         "content.item_count",
@@ -53,6 +60,12 @@ def decode_responses(
     )
 
 
+def count_responses(pages: DataFrame, **others: Column) -> DataFrame:
+    """Each scan's number of distinct ``responses``, and some ``others`` aggregates over them."""
+    aggregates = {"responses": F.count_distinct("page_offset", "attempt")} | others
+    return pages.groupBy(*SCAN).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+
 def follow_scans(
     responses: DataFrame, carry: Sequence[str] = (), max_pages: int | None = None
 ) -> DataFrame:
@@ -131,6 +144,7 @@ class Scans:
     responses: DataFrame
     pages_read: DataFrame
     fields: Sequence[str]
+    response_count: int
 
     def endings(self) -> DataFrame:
         """One row per scan: the page that ended it, and its status."""
@@ -145,6 +159,10 @@ class Scans:
             "if(status = 'ok', items_before + item_count, NULL) AS item_count",
         )
 
+    def ledger_rows(self) -> DataFrame:
+        """The ``outcomes``, each with the number of ``responses`` that it rests on."""
+        return self.outcomes().join(count_responses(self.responses), list(SCAN))
+
     def successful(self) -> DataFrame:
         """The outcomes of the ok scans, empty ones included."""
         return self.outcomes().where("status = 'ok'")
@@ -160,8 +178,13 @@ class Scans:
         if of is not None:
             counted, added = skew_join(counted, of, SCAN), of.drop(*SCAN).columns
         counted = counted.selectExpr("response_id", "items_before", *added)
-        # An inner join could broadcast the responses, whose files understate their size by far.
-        pages = self.responses.join(counted, "response_id", "left")
+        if self.response_count <= max_broadcast_rows(counted):
+            pages = self.responses.join(F.broadcast(counted), "response_id")
+        elif of is None:
+            pages = self._with_items_before(counted)
+        else:
+            # An inner join could broadcast the responses, whose files understate their size by far.
+            pages = self.responses.join(counted, "response_id", "left")
         return _unpacked(pages, fields or self.fields, "items_before IS NOT NULL").selectExpr(
             *SCAN,
             "items_before + position + 1 AS item_no",
@@ -172,10 +195,22 @@ class Scans:
             *added,
         )
 
-    def logged_items(self, *fields: str) -> DataFrame:
-        """The items of all responses, whether they count or not, for a lookup by ``row_id``."""
-        items = _unpacked(self.responses, fields or self.fields)
-        return items.selectExpr("run_id", "row_id", "item.*")
+    def _with_items_before(self, counted: DataFrame) -> DataFrame:
+        """Most responses count, after as many items as their offset. Only others are shuffled."""
+        filled = self.responses.where("item_count > 0").select("response_id", "page_offset")
+        irregular = (
+            filled.join(counted, "response_id", "left")
+            .where("items_before IS DISTINCT FROM page_offset")
+            .selectExpr("response_id", "struct(items_before) AS irregular")
+        )
+        pages = join_few(self.responses, materialize(irregular), ["response_id"], "left")
+        items_before = F.expr("if(irregular IS NULL, page_offset, irregular.items_before)")
+        return pages.withColumn("items_before", items_before)
+
+    def look_up(self, chosen: DataFrame, at_most: int, *fields: str) -> DataFrame:
+        """Add ``run_id`` and ``fields`` to ``at_most`` so many narrow rows, by their ``row_id``."""
+        items = _unpacked(self.responses, fields).selectExpr("run_id", "row_id", "item.*")
+        return join_few(items, chosen, ["row_id"], at_most=at_most)
 
     def rejects(self) -> DataFrame:
         """For each scan that is not ok, the response that stopped it and the items lost with it."""
@@ -197,13 +232,20 @@ class Scans:
         return replace(self, pages_read=materialize(self.pages_read))
 
 
-def read_scans(pages: DataFrame, catalog: DataFrame, *fields: str, raw: bool = False) -> Scans:
-    """Follow all scans of a page log, reading the named ``ITEM_FIELDS`` from their items."""
-    decoded = decode_responses(pages, catalog, fields, raw)
+def read_scans(
+    pages: DataFrame,
+    catalog: DataFrame,
+    *fields: str,
+    raw: bool = False,
+    ignoring: Iterable[str] = (),
+) -> Scans:
+    """Follow all scans of a page log, reading ``ITEM_FIELDS`` as ``page_content`` does."""
+    decoded = decode_responses(pages, catalog, fields, raw, ignoring)
     responses, measured = materialize_and_measure(
         decoded.withColumn("response_id", F.monotonically_increasing_id()),
         # Pages count from 0, and the page after the last logged one may be asked for as well.
         max_pages=F.expr("coalesce(max(page_offset / page_limit), 0) + 2"),
+        responses=F.count("*"),
     )
     pages_read = follow_scans(responses, ["response_id"], int(measured["max_pages"]))
-    return Scans(responses, pages_read, fields)
+    return Scans(responses, pages_read, fields, measured["responses"])

@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.envelopes import LineHeaders, distinct_lines, unwrap_lines
+from tallylake.operators.envelopes import LineHeaders, distinct_lines, unwrap_lines, with_variant
+from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import LINE, STAGED_FILE
 from tallylake.operators.landing_audits import rejected_lines
 from tallylake.operators.landing_views import without_repeated_content
 from tallylake.plans.staging import ENVELOPES, staged_lines
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, scratch_scope
+from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 
 # ``payload`` is for queries by key. ``payload_json`` is the exact text: a variant prints 1.0 as 1,
 # so hashes could not be checked against it.
@@ -23,7 +24,7 @@ _LANDED = """
 # Landed and quarantined lines are two sub-folders of one table, so that one pass writes both.
 LINES = Table(
     "landing",
-    f"{_LANDED}, reason string, line_text string",
+    f"{_LANDED}, is_simplified boolean, reason string, line_text string",
     lambda: {"outcome": F.expr("if(reason IS NULL, 'landed', 'quarantined')")},
     rebalance=False,
     sorted_by=("resource_name", "loaded_at"),
@@ -64,7 +65,7 @@ def _record_files(dataset: Dataset, files: DataFrame) -> Write:
 
 def _earlier_lines(dataset: Dataset, files: DataFrame) -> DataFrame:
     """The parts of the landing table that, going by ``LOADED_FILES``, hold lines of ``files``."""
-    known = dataset.read(LOADED_FILES).join(files, list(STAGED_FILE), "left_semi")
+    known = skew_join(dataset.read(LOADED_FILES), files, STAGED_FILE, "left_semi")
     versions = {version for (version,) in known.select("version").distinct().collect()}
     return dataset.read(LINES, [part for part in dataset.parts(LINES) if part.version in versions])
 
@@ -76,13 +77,13 @@ def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
     the landing table, however large it has grown.
     """
     files = staged.select(*STAGED_FILE).distinct()
-    fresh = distinct_lines(staged.select(*LINE, "line_text"))
+    fresh = staged.select(*LINE, "line_text")
     if dataset.parts(LINES):
-        fresh = fresh.join(_earlier_lines(dataset, files), list(LINE), "left_anti")
-    lines = unwrap_lines(fresh, "payload_json").withColumns(
+        fresh = skew_join(fresh, _earlier_lines(dataset, files), LINE, "left_anti")
+    unwrapped = unwrap_lines(distinct_lines(fresh), "payload_json", spare_cells=True)
+    lines = with_variant(unwrapped).withColumns(
         {
             "meta_scan_time": F.current_timestamp(),
-            "payload": F.try_parse_json("payload_json"),
             "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
         }
     )
@@ -110,5 +111,7 @@ def quarantine_lines(dataset: Dataset, staged: DataFrame) -> None:
 def write_changed_lines(dataset: Dataset, lines: LineHeaders) -> None:
     """Replace ``CHANGED_LINES`` by those entity lines that differ from their entity's last."""
     with scratch_scope(dataset.spark):
-        kept = materialize(without_repeated_content(lines.rows))
-        dataset.commit(dataset.replacement(CHANGED_LINES, lines.with_payloads(kept)))
+        kept = without_repeated_content(lines.rows)
+        kept, measured = materialize_and_measure(kept, rows=F.count("*"))
+        rows = lines.with_payloads(kept, measured["rows"])
+        dataset.commit(dataset.replacement(CHANGED_LINES, rows))

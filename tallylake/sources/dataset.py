@@ -9,20 +9,22 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from pathlib import PurePosixPath
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.sources.file_system import Folder
+from tallylake.sources.scratch import concurrently
 
 logger = logging.getLogger(__name__)
 
-CONCURRENT_WRITES = 8
+# The end of a file's path: its part, which is a table, a write and sub-folders, and its name.
+_PART_OF_FILE = r"([^/]+/[0-9a-f]{32}(?:/[^/=]+=[^/]*)*)/[^/]+\z"
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ class Dataset:
         """The number of commits so far."""
         return self._state["version"]
 
-    def mark(self, name: str, default: int = 0) -> int:
-        """How far a job had come at its last commit."""
+    def mark(self, name: str, default: Any = 0) -> Any:
+        """What a job noted with its last commit, such as how far it had come."""
         return self._state["marks"].get(name, default)
 
     def tables(self) -> dict[str, Table]:
@@ -122,10 +124,26 @@ class Dataset:
 
     def parts_for(self, table: Table, folder: str, rows: DataFrame) -> list[Part]:
         """A table's parts in those sub-folders of one level that ``rows`` belong in."""
-        if not self.parts(table):
+        if not (known := {part.folders[folder] for part in self.parts(table)}):
             return []
-        values = rows.select(table.folders()[folder].cast("string")).distinct()
-        return self.parts(table, **{folder: {value for (value,) in values.collect()}})
+        values = rows.select(table.folders()[folder].cast("string").alias("value")).distinct()
+        present = values.where(values.value.isin(*known)).collect()
+        return self.parts(table, **{folder: {value for (value,) in present}})
+
+    def parts_holding(
+        self, table: Table, pick: Callable[[DataFrame], DataFrame], among: list[Part] | None = None
+    ) -> list[Part]:
+        """Those of a table's parts, or of some ``among`` them, from which ``pick`` keeps a row."""
+        if not (parts := self.parts(table) if among is None else among):
+            return []
+        found = pick(self.read_by_part(table, parts)).select("_part").distinct().collect()
+        paths = {path for (path,) in found}
+        return [part for part in parts if part.path in paths]
+
+    def read_by_part(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The rows of some parts, each with the path of its own as ``_part``."""
+        path = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1) if parts else F.lit("")
+        return self.read(table, parts).withColumn("_part", path)
 
     def read(self, table: Table | str, parts: Iterable[Part] | None = None) -> DataFrame:
         """A table's committed rows, or those of some parts. An unwritten ``Table`` is empty."""
@@ -168,20 +186,28 @@ class Dataset:
         """The write that appends those ``rows`` whose ``key`` the table does not hold yet."""
         return Write(table, rows.join(self.read(table), list(key), "left_anti"))
 
-    def draft(self, *writes: Write) -> list[Draft]:
+    def renewal(
+        self, table: Table, rows: DataFrame, stale: DataFrame, key: Collection[str]
+    ) -> Write:
+        """The write that adds ``rows`` and removes those with the ``key`` of a ``stale`` row.
+
+        Only the parts that hold such rows are written again.
+        """
+        parts = self.parts_holding(table, lambda stored: stored.join(stale, list(key), "left_semi"))
+        if not parts:
+            return Write(table, rows)
+        kept = self.read(table, parts).join(stale, list(key), "left_anti")
+        return Write(table, kept.unionByName(rows, allowMissingColumns=True), parts)
+
+    def draft(self, *changes: Write | Draft) -> list[Draft]:
         """Run writes side by side without publishing them, so they can be committed in turn."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(self._run), write)
-                for write in writes
-            ]
-        return [job.result() for job in running]
-
-    def commit(self, *changes: Write | Draft, marks: Mapping[str, int] | None = None) -> None:
+        writes = (partial(self._run, change) for change in changes if isinstance(change, Write))
+        written = iter(concurrently(self.spark, *writes))
+        return [next(written) if isinstance(change, Write) else change for change in changes]
+
+    def commit(self, *changes: Write | Draft, marks: Mapping[str, Any] | None = None) -> None:
         """Publish changes to different tables, and ``marks``, all at once."""
-        drafts = [change for change in changes if isinstance(change, Draft)]
-        drafts += self.draft(*(change for change in changes if isinstance(change, Write)))
-        version = self.version + 1
+        drafts, version = self.draft(*changes), self.version + 1
         changed = {draft.write.table.name: self._entry(draft, version) for draft in drafts}
         state = {
             "version": version,
@@ -190,7 +216,7 @@ class Dataset:
         }
         self._folder.create_text(f"_commits/{version:010}.json", json.dumps(state))
         self._state = state
-        logger.info("%s: commit %d published %s", self.root, version, ", ".join(changed))
+        logger.info("%s: commit %d published %s", self.root, version, ", ".join(changed) or "marks")
 
     def _run(self, write: Write) -> Draft:
         table, folders = write.table, write.table.folders()

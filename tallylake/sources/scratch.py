@@ -1,15 +1,19 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder, and steps that overlap."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallylake.sources.file_system import Folder
 
+CONCURRENT_STEPS = 8
+
 _APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
 _SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
@@ -53,6 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE_FOLDER.reset(outer)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose Spark jobs run side by side in the current scope."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [job.result() for job in running]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet, and read them from there.
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallylake.operators.hot_keys import MAX_GROUP_ROWS
+from tallylake.operators.key_filter import MAX_BROADCAST_ROWS
 from tallylake.queries.index import named_queries
 from tallylake.session import build_session
 from tallylake.sources.dataset import Dataset
@@ -93,6 +94,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    """Plan every join as for tables that are too large to broadcast."""
+    configure({MAX_BROADCAST_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def tiny_groups(configure):
     """Make every group of more than two rows count as hot, and really cut it into ranges."""

@@ -89,6 +89,32 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def _executed_steps(result):
+    """Run a DataFrame, and give the steps of its final physical plan."""
+    result.collect()
+    unvisited = [result._jdf.queryExecution().executedPlan()]
+    while unvisited:
+        yield (step := unvisited.pop())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            unvisited.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            unvisited.append(step.plan())
+        unvisited += map(step.children().apply, range(step.children().size()))
+
+
+def rows_shuffled(result, column):
+    """How many rows pass through shuffles with a certain column when a DataFrame is computed."""
+    shuffles = (step for step in _executed_steps(result) if step.nodeName() == "Exchange")
+    carrying = (step for step in shuffles if column in list(step.schema().names()))
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
+def rows_scanned(result):
+    """How many rows are read from files when a DataFrame is computed."""
+    scans = (step for step in _executed_steps(result) if step.nodeName().startswith("Scan parquet"))
+    return sum(step.metrics().apply("numOutputRows").value() for step in scans)
+
+
 def _comparable(value):
     return round(value, 6) if isinstance(value, float) else value
 
