@@ -1,5 +1,7 @@
 """Checks on stored history, and measurements that guide how it is loaded."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from tallylake.operators.scans import Scans
 from tallylake.operators.snapshots import side_by_side, succession, with_stored_state
 
 
-def integrity_problems(history: DataFrame) -> DataFrame:
-    """One row per version and flaw: in its interval, against its entity, or in its payload."""
+def integrity_problems(history: DataFrame, unhashed: Iterable[str] = ()) -> DataFrame:
+    """One row per version and flaw: in its interval, against its entity, or in its payload.
+
+    ``unhashed`` names the columns that a compacted history leaves out of its hashes.
+    """
     versions = with_lineage_key(history).select(
-        *LINEAGE, *VERSION_ORDER, "valid_to", object_hash("payload").alias("payload_hash")
+        *LINEAGE, *VERSION_ORDER, "valid_to", object_hash("payload", unhashed).alias("payload_hash")
     )
     others = {
         "active_before": sum_before(F.isnull("valid_to")),
@@ -134,17 +139,11 @@ def payload_values(history: DataFrame, *carried: str) -> DataFrame:
     return parsed.select("resource", *carried, values)
 
 
-def column_evolution(history: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Every column that history has ever held, and whether it is new since an ``earlier`` state."""
-    known = earlier.selectExpr(*VERSION, "true AS was_stored")
-    versions = history.join(known, list(VERSION), "left")
-    return (
-        payload_values(versions, "valid_from", "valid_to", "was_stored")
-        .groupBy("resource", "column_name")
-        .agg(
-            F.min("valid_from").alias("first_seen"),
-            F.expr("count_if(value_json != 'null')").alias("filled_versions"),
-            F.expr("count_if(value_json != 'null' AND valid_to IS NULL)").alias("filled_active"),
-            (F.count("was_stored") == 0).alias("is_new"),
-        )
+def column_evolution(cells: DataFrame) -> DataFrame:
+    """Every column among the cells of wide history, and whether only loaded versions have it."""
+    return cells.groupBy("resource", "column_name").agg(
+        F.min("valid_from").alias("first_seen"),
+        F.count("column_type").alias("filled_versions"),
+        F.expr("count_if(column_type IS NOT NULL AND valid_to IS NULL)").alias("filled_active"),
+        F.bool_and(F.isnotnull("load_id")).alias("is_new"),
     )

@@ -1,29 +1,34 @@
-"""Wide rows: one table column per flattened name, as text or with an inferred type.
+"""Wide rows: one table column per flattened name, at any width and for values of any size.
 
 Rows come with ``cells``, a list of name, kind and text. A table's layout is a list of fields whose
-metadata holds the flattened name and the kind. Layouts only ever grow, and types never change.
+metadata holds the flattened name and the kind. Layouts only ever grow, and a column keeps the type
+that it got with its first values. A value that does not fit goes to a *side column* of its own
+type, named ``<column>__<kind>``. A name that has only been null so far is an *empty* column, which
+is in no file and so can still take any type.
 """
 
 import hashlib
+import json
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tallylake.functions.conversions import as_date, as_instant, as_local_time
 
-# Values without a place of their own, by flattened name: those that don't fit their column's type,
-# oversized ones, and the rarest columns of a resource that has more than a table can sensibly hold.
-OTHER_VALUES = T.StructField("_other_values", T.MapType(T.StringType(), T.StringType()))
-MAX_COLUMNS = 10_000
-# Spark's JSON reader gives up on a whole row over a longer value or (hexadecimal) name.
-MAX_VALUE_BYTES = 20_000_000
-MAX_NAME_BYTES = 24_999
+# The names that a row has with the value null, which a column cannot tell from absence.
+NULL_NAMES = "_null_names"
 
-# Each kind of column: its Spark type and the kinds of value it takes. A text column takes all.
+# Each kind of column: its Spark type and the kinds of value it takes. "any" takes all, as text.
 COLUMN_KINDS = {
     "boolean": (T.BooleanType(), {"boolean"}),
     "bigint": (T.LongType(), {"integer", "large_integer"}),
@@ -32,36 +37,58 @@ COLUMN_KINDS = {
     "date": (T.DateType(), {"date"}),
     "local_time": (T.TimestampNTZType(), {"local_time"}),
     "instant": (T.TimestampType(), {"instant"}),
-    "text": (T.StringType(), None),
+    "text": (T.StringType(), {"text"}),
+    "json": (T.StringType(), {"json"}),
+    "any": (T.StringType(), set()),
+    "empty": (T.StringType(), set()),
 }
 
-# For each flattened name of a resource, how many values of each kind it has.
-KindCounts = Mapping[str, Mapping[str, int]]
+_PLAIN_NAME = re.compile(
+    rf"(?!.*__(?:[0-9a-f]{{12}}|{'|'.join(COLUMN_KINDS)})\Z)[a-z0-9_]{{1,200}}"
+)
+# Rows are widened in slices of about this many cells, filled or not.
+_SLICE_CELLS = 1 << 22
+_VALUE_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "text": "string"}
 
-_PLAIN_NAME = re.compile(r"(?!.*__[0-9a-f]{12}\Z)[a-z0-9_]{1,200}")
 
+class Seen(NamedTuple):
+    """How many values of one kind a name has, and where the first stands in the order of rows."""
 
-def table_column(name: str, reserved: Collection[str]) -> str:
-    """The table column for a flattened name.
+    count: int
+    first: tuple
 
-    Spark and most warehouses ignore case and dislike blanks and dots. Any name that is not plain
-    lower case gets a digest, which depends on that name alone and so is the same in every load.
-    """
-    if _PLAIN_NAME.fullmatch(name) and name not in {*reserved, OTHER_VALUES.name}:
-        return name
-    readable = re.sub(r"[^A-Za-z0-9_]", "_", name)[:100]
-    return f"{readable}__{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
+# For each flattened name of a resource, its values by kind.
+KindCounts = Mapping[str, Mapping[str, Seen]]
 
-def _value_kind(cell: Column) -> Column:
-    """What a cell's value could be stored as without losing anything."""
+
+@dataclass(frozen=True)
+class Typing:
+    """How a cell gets its kind, and how a new column gets its own from the kinds of its values."""
+
+    of_value: Callable[[Column], Column]
+    of_column: Callable[[Mapping[str, Seen]], str]
+
+
+def _json_kind(cell: Column) -> Column:
+    """A value's JSON type. Numbers that neither a bigint nor a double holds stay JSON text."""
     text, json_type = cell.value_text, cell.value_type
     number = text.try_cast("bigint")
     return (
-        F.when(json_type.isin("boolean", "float", "null"), json_type)
+        F.when(json_type.isin("boolean", "null"), json_type)
+        .when(json_type == "string", "text")
         .when((json_type == "integer") & number.between(-(2**53), 2**53), "integer")
         .when((json_type == "integer") & number.isNotNull(), "large_integer")
-        .when((json_type != "string") | ~text.rlike(r"\A[-\d]"), "text")
+        .when((json_type == "float") & (F.abs(text.try_cast("double")) < np.inf), "float")
+        .otherwise("json")
+    )
+
+
+def _finest_kind(cell: Column) -> Column:
+    """What a value could be stored as without losing anything, also if it is a string."""
+    text = cell.value_text
+    return (
+        F.when((cell.value_type != "string") | ~text.rlike(r"\A[-\d]"), _json_kind(cell))
         .when(text.rlike(r"\A-?(0|[1-9]\d{0,14})\.\d\d\z"), "amount")
         .when(as_date(text).isNotNull(), "date")
         .when(as_local_time(text).isNotNull(), "local_time")
@@ -70,109 +97,190 @@ def _value_kind(cell: Column) -> Column:
     )
 
 
-def with_cells(rows: DataFrame, typed: bool) -> DataFrame:
-    """Replace ``text_cells`` by ``cells``. Unless they are ``typed``, all are of the kind text."""
+def _own_kind(value_kind: str) -> str:
+    return next(kind for kind, (_, takes) in COLUMN_KINDS.items() if value_kind in takes)
 
-    def with_kind(cell: Column) -> Column:
-        kind = _value_kind(cell) if typed else F.lit("text")
-        text = cell.value_text.alias("text")
-        return F.struct(cell.column_name.alias("name"), kind.alias("kind"), text)
 
-    return rows.withColumn("cells", F.transform("text_cells", with_kind)).drop("text_cells")
+def _kind_of_first(values: Mapping[str, Seen]) -> str:
+    return _own_kind(min(values, key=lambda kind: values[kind].first))
 
 
-def _column_kind(value_counts: Mapping[str, int]) -> str:
-    """The narrowest kind that takes the most values, if that is a majority; else text."""
-    filled = sum(count for kind, count in value_counts.items() if kind != "null")
+def _kind_of_most(values: Mapping[str, Seen]) -> str:
+    """The narrowest type that takes the most values, if that is a majority; else text for all."""
     taken = {
-        kind: sum(value_counts.get(value, 0) for value in takes)
-        for kind, (_, takes) in COLUMN_KINDS.items()
-        if takes
+        kind: sum(values[value].count for value in takes & values.keys())
+        for kind, (data_type, takes) in COLUMN_KINDS.items()
+        if data_type != T.StringType()
     }
     best = max(taken, key=taken.get)
-    return best if 2 * taken[best] > filled else "text"
+    return best if 2 * taken[best] > sum(seen.count for seen in values.values()) else "any"
 
 
-def count_kinds(rows: DataFrame) -> dict[str, KindCounts]:
-    """Count the kinds of value per resource and name, commonest names first.
+ALL_TEXT = Typing(
+    lambda cell: F.when(cell.value_type == "null", "null").otherwise("text"), _kind_of_first
+)
+BY_FIRST_VALUE = Typing(_json_kind, _kind_of_first)
+BY_MOST_VALUES = Typing(_finest_kind, _kind_of_most)
 
-    At least one name more than a table can hold is returned, if a resource has that many.
+
+def table_column(name: str, reserved: Collection[str]) -> str:
+    """The table column for a flattened name.
+
+    Spark and most warehouses ignore case and dislike blanks and dots. Any name that is not plain
+    lower case gets a digest, which depends on that name alone and so is the same in every load.
     """
-    cells = rows.selectExpr("resource", "inline_outer(cells)")
-    commonest = Window.partitionBy("resource").orderBy(F.desc("rows"), "name")
-    columns = (
-        cells.groupBy("resource", "name", "kind")
-        .count()
-        .groupBy("resource", "name")
-        .agg(
-            F.collect_list(F.struct("kind", "count")).alias("kinds"),
-            F.sum("count").alias("rows"),
-        )
-        .withColumn("rank", F.row_number().over(commonest))
-        .where(F.col("rank") <= MAX_COLUMNS + 2)
-    )
+    if _PLAIN_NAME.fullmatch(name) and name not in {*reserved, NULL_NAMES}:
+        return name
+    readable = re.sub(r"[^A-Za-z0-9_]", "_", name)[:100]
+    return f"{readable}__{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+
+def with_cells(rows: DataFrame, typing: Typing) -> DataFrame:
+    """Replace ``text_cells`` by ``NULL_NAMES`` and, as the last column, ``cells``."""
+
+    def with_kind(cell: Column) -> Column:
+        name, text = cell.column_name.alias("name"), cell.value_text.alias("text")
+        return F.struct(name, typing.of_value(cell).alias("kind"), text)
+
+    nulls = F.expr("filter(text_cells, cell -> cell.value_type = 'null').column_name")
+    added = {NULL_NAMES: nulls, "cells": F.transform("text_cells", with_kind)}
+    return rows.withColumns(added).drop("text_cells")
+
+
+def count_kinds(rows: DataFrame, table: Column, order: Sequence[str]) -> dict[str, KindCounts]:
+    """The values of each ``table`` by name and kind, commonest first.
+
+    What is collected is no larger than the tables' schemas, which Spark keeps in one place anyway.
+    """
+    place = F.struct(*map(F.expr, order)).alias("place")
+    cells = rows.select(table.alias("table"), place, F.inline_outer("cells"))
+    kinds = cells.groupBy("table", "name", "kind").agg(F.count("*"), F.min("place")).collect()
     counts = defaultdict(dict)
-    for column in sorted(columns.collect(), key=lambda column: column.rank):
-        names = counts[column.resource]
-        if column.name is not None:
-            names[column.name] = dict(column.kinds)
+    for own, name, kind, *seen in sorted(kinds, key=lambda row: (-row[3], row.name or "")):
+        names = counts[own]
+        if name is not None:
+            names.setdefault(name, {})[kind] = Seen(*seen)
     return dict(counts)
 
 
+def _field(column: str, name: str, kind: str, is_side: bool = False) -> T.StructField:
+    metadata = {"source": name, "kind": kind, "is_side": is_side}
+    return T.StructField(column, COLUMN_KINDS[kind][0], metadata=metadata)
+
+
+def _field_for(main: T.StructField, value_kind: str) -> T.StructField:
+    """The column itself, or the side column for values of a kind that it does not take."""
+    kind = main.metadata["kind"]
+    if kind == "any" or value_kind in COLUMN_KINDS[kind][1]:
+        return main
+    side = _own_kind(value_kind)
+    return _field(f"{main.name}__{side}", main.metadata["source"], side, is_side=True)
+
+
+def main_columns(layout: Sequence[T.StructField]) -> dict[str, T.StructField]:
+    """The field of each flattened name, side columns aside."""
+    return {field.metadata["source"]: field for field in layout if not field.metadata["is_side"]}
+
+
+def empty_columns(layout: Sequence[T.StructField]) -> list[str]:
+    return [field.name for field in layout if field.metadata["kind"] == "empty"]
+
+
 def grow_layout(
-    layout: list[T.StructField], counts: KindCounts, reserved: Collection[str]
+    layout: Sequence[T.StructField], counts: KindCounts, typing: Typing, reserved: Collection[str]
 ) -> list[T.StructField]:
-    """A table's ``layout`` with a field added for each new name among its resource's ``counts``."""
-    known = {field.metadata["source"] for field in layout}
-    kinds = {name: _column_kind(counts[name]) for name in counts if name not in known}
-    added = [
-        T.StructField(
-            table_column(name, reserved),
-            COLUMN_KINDS[kind][0],
-            metadata={"source": name, "kind": kind},
-        )
-        for name, kind in kinds.items()
-    ]
-    return [*layout, *added][:MAX_COLUMNS]
+    """A table's ``layout`` with a column for each name and each misfit kind among ``counts``."""
+    fields, known = {field.name: field for field in layout}, main_columns(layout)
+    for name, kinds in counts.items():
+        values = {kind: seen for kind, seen in sorted(kinds.items()) if kind != "null"}
+        main = known.get(name)
+        if main is None or main.metadata["kind"] == "empty":
+            kind = typing.of_column(values) if values else "empty"
+            main = _field(table_column(name, reserved), name, kind)
+        fields.update((f.name, f) for f in [main, *(_field_for(main, kind) for kind in values)])
+    return list(fields.values())
+
+
+def widen(rows: DataFrame, layout: Sequence[T.StructField], counts: KindCounts) -> DataFrame:
+    """Replace ``cells`` by those columns of ``layout`` that get values.
+
+    The cells of an Arrow batch are sorted by column. That takes time in proportion to the cells,
+    where a lookup per column would multiply this by the table's width.
+    """
+    known = main_columns(layout)
+    targets = {
+        f"{kind}:{name}": _field_for(known[name], kind)
+        for name, kinds in counts.items()
+        for kind in kinds.keys() - {"null"}
+    }
+    # Arrow does not read all offsets and fractions that an instant may have, so Spark does that.
+    types = {field.name: field.dataType for field in targets.values()}
+    instants = [name for name, data_type in types.items() if data_type == T.TimestampType()]
+    types |= dict.fromkeys(instants, T.StringType())
+    schema = T.StructType([*rows.schema[:-1], *map(T.StructField, types, types.values())])
 
+    numbers = {name: number for number, name in enumerate(types)}
+    keys = pa.array(list(targets), pa.string())
+    column_of_key = pa.array([numbers[field.name] for field in targets.values()], pa.int32())
+    arrow_types, names = list(map(to_arrow_type, types.values())), schema.names
 
-def misfits(field: T.StructField, counts: KindCounts) -> dict[str, int]:
-    """How many values there are of each kind that a column does not take."""
-    takes = COLUMN_KINDS[field.metadata["kind"]][1]
-    seen = counts.get(field.metadata["source"], {})
-    return {kind: seen[kind] for kind in seen.keys() - takes - {"null"}} if takes else {}
+    def columns(cells: pa.ListArray) -> Iterator[pa.Array]:
+        name, kind, text = cells.flatten().flatten()
+        key = pc.index_in(pc.binary_join_element_wise(kind, name, ":"), keys)
+        column = column_of_key.take(key).fill_null(-1).to_numpy()
+        order, owners = np.argsort(column), cells.value_parent_indices().to_numpy()
+        bounds = np.searchsorted(column, np.arange(len(arrow_types) + 1), sorter=order)
+        for arrow_type, start, end in zip(arrow_types, bounds, bounds[1:]):
+            sources = np.full(len(cells), -1)
+            sources[owners[order[start:end]]] = order[start:end]
+            yield text.take(pa.array(sources, mask=sources < 0)).cast(arrow_type)
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = 1 + _SLICE_CELLS // len(names)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                *fixed, cells = batch.slice(start, step).columns
+                yield pa.RecordBatch.from_arrays([*fixed, *columns(cells)], names)
 
-def _is_placed(cell: Column, layout: list[T.StructField], counts: KindCounts) -> Column:
-    """Whether a cell goes to a column. Of the misfits, only those that occur are tested for."""
-    fields = {field.metadata["source"]: field for field in layout}
-    placed = F.lit(True) if counts.keys() <= fields.keys() else cell["name"].isin(*fields)
-    if pairs := [f"{kind}:{name}" for name in fields for kind in misfits(fields[name], counts)]:
-        placed &= ~F.concat_ws(":", cell["kind"], cell["name"]).isin(*sorted(pairs))
-    value_fits = F.isnull(cell["text"]) | (F.octet_length(cell["text"]) <= MAX_VALUE_BYTES)
-    return placed & value_fits & (F.octet_length(cell["name"]) <= MAX_NAME_BYTES)
+    wide = rows.mapInArrow(apply, schema.toNullable())
+    return wide.withColumns(
+        {name: as_instant(wide[name]) for name in instants}
+    ) if instants else wide
 
 
-def widen(rows: DataFrame, layout: list[T.StructField], counts: KindCounts) -> DataFrame:
-    """Replace ``cells`` by ``OTHER_VALUES`` and the columns of ``layout``.
+def narrow(rows: DataFrame, layout: Sequence[T.StructField]) -> DataFrame:
+    """Undo ``widen``: the other columns of ``rows``, once for each cell that the row has.
 
-    Cells reach their columns through one JSON object and one cast. That takes time in proportion
-    to the cells of a row, where a lookup per column would multiply this by the table's width.
+    A cell has its ``column_name``, that column's kind as ``column_type``, ``is_misfit``, and one of
+    ``bigint_value``, ``double_value``, ``boolean_value`` and ``text_value``. A cell with the value
+    null has only its name.
     """
-    judged = F.transform(
-        "cells", lambda cell: cell.withField("is_placed", _is_placed(cell, layout, counts))
-    )
-    others = "transform(filter(cells, c -> NOT c.is_placed), c -> (c.name, c.text))"
-    # Names travel in hexadecimal, so that those differing only in case stay apart.
-    placed = "transform(filter(cells, c -> c.is_placed), c -> ('_' || hex(c.name), c.text))"
-    split = rows.withColumn("cells", judged).selectExpr(
-        "* EXCEPT (cells)",
-        f"if(size({others}) > 0, map_from_entries({others}), NULL) AS {OTHER_VALUES.name}",
-        f"to_json(map_from_entries({placed})) AS _placed",
-    )
-    if not layout:
-        return split.drop("_placed")
-    keys = (f"_{field.metadata['source'].encode().hex().upper()}" for field in layout)
-    texts = T.StructType([T.StructField(key, T.StringType()) for key in keys])
-    values = F.from_json("_placed", texts).cast(T.StructType(layout))
-    return split.select("*", F.inline(F.array(values))).drop(split["_placed"])
+    known, by_value = main_columns(layout), defaultdict(list)
+    for field in layout:
+        kind = field.metadata["kind"]
+        by_value[kind if kind in _VALUE_TYPES else "text"].append(field)
+
+    def cell(name: Column, kind: Column, is_misfit: Column, **values: Column) -> Column:
+        return F.struct(
+            name.alias("column_name"),
+            kind.cast("string").alias("column_type"),
+            is_misfit.cast("boolean").alias("is_misfit"),
+            *(F.lit(values.get(k)).cast(t).alias(f"{k}_value") for k, t in _VALUE_TYPES.items()),
+        )
+
+    def filled(value: str, fields: list[T.StructField]) -> Column:
+        described = [
+            f.metadata | {"kind": known[f.metadata["source"]].metadata["kind"]} for f in fields
+        ]
+        shape = "array<struct<source string, kind string, is_side boolean>>"
+        listed = ", ".join(f"{_VALUE_TYPES[value]}(`{field.name}`)" for field in fields)
+        return F.zip_with(
+            F.from_json(F.lit(json.dumps(described)), shape),
+            F.expr(f"array({listed})"),
+            lambda of, v: F.when(v.isNotNull(), cell(of.source, of.kind, of.is_side, **{value: v})),
+        )
+
+    nulls = F.transform(NULL_NAMES, lambda name: cell(name, F.lit(None), F.lit(None)))
+    cells = F.array_compact(F.concat(nulls, *map(filled, by_value, by_value.values())))
+    fixed = [f.name for f in rows.schema if "source" not in f.metadata and f.name != NULL_NAMES]
+    return rows.select(*fixed, F.inline(cells))

@@ -1,47 +1,73 @@
 """One wide table per resource, with columns found from the data and added as they appear."""
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.functions.file_names import folder_name
 from tallylake.functions.json_columns import object_cells
 from tallylake.operators import wide_rows
-from tallylake.operators.keys import ITEM
+from tallylake.operators.keys import ITEM, SCAN
 from tallylake.operators.scans import read_scans
-from tallylake.plans.history_load import HISTORY
-from tallylake.plans.layout import by_state
-from tallylake.plans.pending import pending_pages, scan_list
-from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.plans.history_store import HISTORY
+from tallylake.plans.layout import by_resource
+from tallylake.plans.pending import Backlog, ledger
+from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import scratch_path, scratch_scope
 from tallylake.sources.tables import spread
 
-# A resource's table is named by one of these prefixes followed by the resource.
-TEXT_TABLES, TYPED_TABLES, HISTORY_TABLES = "wide_", "typed_", "versions_"
-
 # From this width on, writing a row is far more work than reading its few cells.
 MANY_COLUMNS = 200
 
-# What each typed load put into each column, and what it had to keep among the other values.
-COLUMN_LOG = Table(
-    "column_log",
-    """resource string, column_name string, table_column string, data_type string,
-    typed_values bigint, misfit_values bigint""",
-)
-
 
 @dataclass(frozen=True)
-class _Widened:
-    """A resource's table, grown as needed, with its new rows and the counts of their values."""
+class Family:
+    """Wide tables of one sort. A resource's is named by the ``prefix`` and the resource's folder.
 
-    table: Table
-    rows: DataFrame
-    counts: wide_rows.KindCounts
+    All have the ``fixed`` columns. ``order`` says which of a column's values is its first.
+    """
+
+    prefix: str
+    fixed: str
+    typing: wide_rows.Typing
+    order: Sequence[str] = ("unix_micros(loaded_at)", "tenant_id", "item_no")
+    folders: Callable[[], Mapping[str, Column]] = dict
+
+    def table(self, name: str, layout: Sequence[StructField] = ()) -> Table:
+        fixed = StructType.fromDDL(f"{self.fixed}, {wide_rows.NULL_NAMES} array<string>")
+        return Table(
+            self.prefix + name, StructType([*fixed, *layout]), self.folders, rebalance=False
+        )
+
+    def tables(self, dataset: Dataset) -> dict[str, Table]:
+        """The dataset's tables of this family, by their resource's folder."""
+        own = (table for table in dataset.tables().values() if table.name.startswith(self.prefix))
+        return {table.name.removeprefix(self.prefix): table for table in own}
+
+    def cells(self, dataset: Dataset) -> DataFrame:
+        """All cells of the dataset's tables, as ``wide_rows.narrow`` gives them."""
+        tables = self.tables(dataset).values() or [self.table("")]
+        narrowed = (wide_rows.narrow(dataset.read(table), layout_of(table)) for table in tables)
+        return reduce(DataFrame.union, narrowed)
+
+
+_ITEM = "tenant_id bigint, loaded_at timestamp, resource string, item_no bigint"
+TEXT_TABLES = Family("wide_", _ITEM, wide_rows.ALL_TEXT)
+TYPED_TABLES = Family("typed_", _ITEM, wide_rows.BY_MOST_VALUES)
+# Each part of these is the copy of one part of history, whose digest is its folder.
+HISTORY_TABLES = Family(
+    "versions_",
+    """tenant_id bigint, resource string, entity_id string, row_hash string, extract_run_id string,
+    valid_from timestamp, valid_to timestamp, load_id string""",
+    wide_rows.BY_FIRST_VALUE,
+    order=("unix_micros(valid_from)", "tenant_id", "row_hash"),
+    folders=lambda: {"_origin": F.col("_origin")},
+)
 
 
 def layout_of(table: Table | None) -> list[StructField]:
@@ -49,129 +75,117 @@ def layout_of(table: Table | None) -> list[StructField]:
     return [field for field in table.struct if "source" in field.metadata] if table else []
 
 
-def wide_tables(dataset: Dataset, prefix: str) -> dict[str, Table]:
-    """The dataset's wide tables of one kind, by resource."""
-    tables = dataset.tables().items()
-    return {name.removeprefix(prefix): table for name, table in tables if name.startswith(prefix)}
-
-
 def _widened(
-    dataset: Dataset,
-    prefix: str,
-    rows: DataFrame,
-    folders: Callable[[], Mapping[str, Column]] = dict,
-    also: Collection[str] = (),
-) -> dict[str, _Widened]:
+    dataset: Dataset, family: Family, rows: DataFrame, also: Collection[str]
+) -> dict[str, Write]:
     """The wide form of ``rows``, for each of their resources and ``also`` for some without rows."""
-    rows = wide_rows.with_cells(rows, typed=prefix == TYPED_TABLES)
-    rows = rows.withColumn("resource", folder_name(F.col("resource")))
+    rows = wide_rows.with_cells(rows, family.typing)
     # Rows are parsed once and stored by resource, so that each table's job reads only its own.
     scratch = Dataset(dataset.spark, scratch_path(dataset.spark))
-    cells = Table("cells", rows.schema, lambda: {"table": F.col("resource")})
+    cells = Table("cells", rows.schema, by_resource)
     scratch.commit(Write(cells, rows))
 
-    all_counts = wide_rows.count_kinds(scratch.read(cells))
-    fixed = rows.drop("resource", "cells").schema.toNullable().add(wide_rows.OTHER_VALUES)
-    existing, widened = wide_tables(dataset, prefix), {}
-    for resource in sorted({*all_counts, *also}):
-        counts = all_counts.get(resource, {})
-        layout = wide_rows.grow_layout(layout_of(existing.get(resource)), counts, fixed.names)
-        table = Table(prefix + resource, StructType([*fixed, *layout]), folders, rebalance=False)
-        own = scratch.read(cells, scratch.parts(cells, table={resource})).drop("resource")
-        own = spread(own) if len(layout) >= MANY_COLUMNS else own
-        widened[resource] = _Widened(table, wide_rows.widen(own, layout, counts), counts)
-    return widened
-
-
-def _column_log(dataset: Dataset, widened: Mapping[str, _Widened]) -> Write:
-    entries = []
-    for resource, wide in widened.items():
-        for field in layout_of(wide.table):
-            seen = wide.counts.get(field.metadata["source"], {})
-            misfits = sum(wide_rows.misfits(field, wide.counts).values())
-            entries.append(
-                {
-                    "resource": resource,
-                    "column_name": field.metadata["source"],
-                    "table_column": field.name,
-                    "data_type": field.dataType.simpleString(),
-                    "typed_values": sum(seen.values()) - seen.get("null", 0) - misfits,
-                    "misfit_values": misfits,
-                }
-            )
-    table = pa.Table.from_pylist(entries, to_arrow_schema(COLUMN_LOG.struct))
-    return Write(COLUMN_LOG, dataset.spark.createDataFrame(table).coalesce(1))
+    all_counts = wide_rows.count_kinds(scratch.read(cells), by_resource()["table"], family.order)
+    existing, reserved, writes = family.tables(dataset), rows.columns[:-1], {}
+    for name in sorted({*all_counts, *also}):
+        counts, layout = all_counts.get(name, {}), layout_of(existing.get(name))
+        layout = wide_rows.grow_layout(layout, counts, family.typing, reserved)
+        own = scratch.read(cells, scratch.parts(cells, table={name}))
+        own = spread(own) if len(layout) >= MANY_COLUMNS and not family.folders() else own
+        writes[name] = Write(family.table(name, layout), wide_rows.widen(own, layout, counts))
+    return writes
 
 
 def load_wide_tables(
-    dataset: Dataset, pages: DataFrame, catalog: DataFrame, typed: bool = False
+    dataset: Dataset,
+    pages: DataFrame,
+    catalog: DataFrame,
+    arrived: DataFrame | None = None,
+    typed: bool = False,
 ) -> None:
-    """Append the items of all ok scans not loaded yet to their resources' tables.
+    """Add the items of all ok scans not loaded yet to their resources' tables.
 
     Columns are text unless ``typed``. A typed column gets the type that most of its first values
-    have, and keeps it; values that don't fit are kept as text in the row's ``_other_values``.
+    have, and keeps it. A scan that has gained responses replaces the rows it had.
     """
-    prefix = TYPED_TABLES if typed else TEXT_TABLES
-    loaded = scan_list(f"scans_in_{prefix}tables")
+    family = TYPED_TABLES if typed else TEXT_TABLES
+    loaded = ledger(f"scans_in_{family.prefix}tables")
     with scratch_scope(dataset.spark):
-        scans = read_scans(pending_pages(pages, catalog, dataset, loaded), catalog, "text_cells")
-        widened = _widened(dataset, prefix, scans.items().select(*ITEM, "text_cells"))
-        writes = [Write(wide.table, wide.rows) for wide in widened.values()]
-        if typed:
-            writes.append(_column_log(dataset, widened))
-        dataset.commit(*writes, Write(loaded, scans.outcomes()))
-
-
-def _outdated_copies(dataset: Dataset, copied: int) -> dict[str, list[Part]]:
-    """By resource, the wide parts whose originals in history were replaced after ``copied``."""
-    remaining = {
-        (part.folders["table"], part.folders["state"])
-        for part in dataset.parts(HISTORY)
-        if part.version <= copied
-    }
-    outdated = {}
-    for resource, table in wide_tables(dataset, HISTORY_TABLES).items():
-        for part in dataset.parts(table):
-            if (resource, part.folders["state"]) not in remaining:
-                outdated.setdefault(resource, []).append(part)
-    return outdated
+        pending = Backlog(dataset, loaded, pages, catalog, arrived).grown_scans()
+        scans = read_scans(pending.pages, catalog, "text_cells")
+        revised = pending.reopened.where("was_ok")
+        names = [name for (name,) in revised.select(*by_resource().values()).distinct().collect()]
+        writes = _widened(dataset, family, scans.items().select(*ITEM, "text_cells"), also=names)
+        for name in names:
+            renewal = dataset.renewal(writes[name].table, writes[name].rows, revised, SCAN)
+            unwritten = wide_rows.empty_columns(layout_of(renewal.table))
+            writes[name] = replace(renewal, rows=renewal.rows.drop(*unwritten))
+        noted = dataset.renewal(loaded, scans.ledger_rows(), pending.reopened, SCAN)
+        dataset.commit(*writes.values(), noted)
 
 
 def publish_wide_history(dataset: Dataset) -> None:
-    """Bring the wide copy of each resource's history up to date; older versions read null.
+    """Bring each resource's typed table of versions up to date, adding columns as needed.
 
-    Only the parts of history written since the last call are read. Where such parts took the
-    place of older ones, as active versions always do, they do so in the copy as well.
+    Only the parts of history written since the last call are read. The copies of parts that history
+    no longer has are given up in the same commit.
     """
-    copied = dataset.mark(HISTORY_TABLES)
-    outdated = _outdated_copies(dataset, copied)
-    versions = spread(dataset.read(HISTORY, dataset.parts_since(HISTORY, copied)))
-    rows = versions.withColumn("text_cells", object_cells("payload")).drop("payload")
+    family, parts = HISTORY_TABLES, dataset.parts_since(
+        HISTORY, dataset.mark(HISTORY_TABLES.prefix)
+    )
+    origins = {hashlib.md5(part.path.encode()).hexdigest() for part in dataset.parts(HISTORY)}
+    outdated = {
+        name: gone
+        for name, table in family.tables(dataset).items()
+        if (
+            gone := [
+                part for part in dataset.parts(table) if part.folders["_origin"] not in origins
+            ]
+        )
+    }
+    if not parts and not outdated:
+        return
+    added = {"_origin": F.md5("_part"), "text_cells": object_cells("payload")}
+    rows = spread(dataset.read_by_part(HISTORY, parts)).withColumns(added).drop("payload", "_part")
     with scratch_scope(dataset.spark):
-        widened = _widened(dataset, HISTORY_TABLES, rows, by_state, also=outdated)
-        writes = [
-            Write(wide.table, wide.rows, replacing=outdated.get(resource, ()))
-            for resource, wide in widened.items()
-        ]
-        dataset.commit(*writes, marks={HISTORY_TABLES: dataset.version})
+        writes = _widened(dataset, family, rows, also=outdated).items()
+        dataset.commit(
+            *(replace(write, replacing=outdated.get(name, ())) for name, write in writes),
+            marks={family.prefix: dataset.version},
+        )
 
 
 def read_columns(dataset: Dataset, resource: str, names: Collection[str]) -> DataFrame:
     """Some flattened names of a resource's text table. One that no item has had is all null."""
-    table = wide_tables(dataset, TEXT_TABLES).get(resource)
-    keys = StructType.fromDDL("tenant_id bigint, loaded_at timestamp, item_no bigint")
-    unwritten = Table(TEXT_TABLES + resource, StructType([*keys, wide_rows.OTHER_VALUES]))
-    columns = {field.metadata["source"]: field.name for field in layout_of(table)}
+    table = TEXT_TABLES.tables(dataset).get(resource) or TEXT_TABLES.table(resource)
+    fields = wide_rows.main_columns(layout_of(table))
 
     def value(name: str) -> Column:
-        elsewhere = F.col(wide_rows.OTHER_VALUES.name)[name]
-        return (F.coalesce(columns[name], elsewhere) if name in columns else elsewhere).alias(name)
+        return (
+            F.col(fields[name].name) if name in fields else F.lit(None).cast("string")
+        ).alias(name)
 
-    return dataset.read(table or unwritten).select(*keys.names, *map(value, names))
+    return dataset.read(table).select("tenant_id", "loaded_at", "item_no", *map(value, names))
 
 
 def describe_typed_tables(dataset: Dataset) -> DataFrame:
     """Each column of the typed tables, with its numbers of stored values and of misfits."""
-    column = ("resource", "column_name", "table_column", "data_type")
-    totals = [F.sum(name).alias(name) for name in ("typed_values", "misfit_values")]
-    return dataset.read(COLUMN_LOG).groupBy(*column).agg(*totals)
+    names = ["table", "column_name", "table_column", "data_type"]
+    columns = [
+        dict(zip(names, (own, name, field.name, field.dataType.simpleString())))
+        for own, table in TYPED_TABLES.tables(dataset).items()
+        for name, field in wide_rows.main_columns(layout_of(table)).items()
+    ]
+    listed = pa.Table.from_pylist(columns, pa.schema(dict.fromkeys(names, pa.string())))
+    counted = (
+        TYPED_TABLES.cells(dataset)
+        .groupBy("resource", "column_name")
+        .agg(
+            F.expr("count_if(NOT is_misfit) AS typed_values"),
+            F.expr("count_if(is_misfit) AS misfit_values"),
+        )
+    )
+    described = counted.withColumns(by_resource()).join(
+        dataset.spark.createDataFrame(listed), names[:2]
+    )
+    return described.select("resource", *names[1:], "typed_values", "misfit_values")

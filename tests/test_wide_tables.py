@@ -1,12 +1,15 @@
 """Wide tables keep every value, and grow with the data."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pytest
+import pyarrow.parquet as pq
 
 from tallylake.operators import wide_rows
-from tallylake.plans.history_load import HISTORY, import_state, load_history
+from tallylake.operators.history_audits import column_evolution
+from tallylake.plans.history_load import load_history
+from tallylake.plans.history_store import HISTORY, import_state
 from tallylake.plans.history_upkeep import archive_old_versions
 from tallylake.plans.wide_tables import (
     HISTORY_TABLES,
@@ -17,22 +20,24 @@ from tallylake.plans.wide_tables import (
     load_wide_tables,
     publish_wide_history,
     read_columns,
-    wide_tables,
 )
 from tallylake.queries.inputs import history_in, pages_and_catalog
+from tallylake.sources.dataset import Write
+from tests.plain.loads import column_type
 from tests.plain.pages import items
 from tests.plain.values import keys_of, text
-from tests.support import assert_same_rows, at, catalog, frame, page, rows_of, tables_in
+from tests.support import assert_same_rows, at, catalog, frame, page, rows_of, tables_in, version
 
 
-def cells(dataset, prefix, *key):
+def cells(dataset, family, *key):
     """All filled cells of the wide tables, under their flattened names."""
-    for table in wide_tables(dataset, prefix).values():
+    for table in family.tables(dataset).values():
         for row in dataset.read(table).toArrow().to_pylist():
-            placed = [(field.metadata["source"], row[field.name]) for field in layout_of(table)]
-            for name, value in placed + (row["_other_values"] or []):
-                if value is not None:
-                    yield *(row[column] for column in key), name, value
+            for field in layout_of(table):
+                if row[field.name] is not None:
+                    yield *(
+                        row[column] for column in key
+                    ), field.metadata["source"], row[field.name]
 
 
 def filled(key, row):
@@ -46,31 +51,41 @@ def load_typed(dataset, day, body):
     return dataset.read("typed_contacts").orderBy("loaded_at", "item_no")
 
 
-@pytest.mark.parametrize("max_columns", [wide_rows.MAX_COLUMNS, 3])
-def test_text_tables_hold_every_cell_once(spark, odd_folder, dataset, monkeypatch, max_columns):
-    monkeypatch.setattr(wide_rows, "MAX_COLUMNS", max_columns)
+def test_text_tables_hold_every_cell_once_however_the_pages_arrive(spark, odd_folder, dataset):
     pages, listed = pages_and_catalog(spark, odd_folder)
-    load_wide_tables(dataset, pages.where(pages.loaded_at < at(23)), listed)
+    load_wide_tables(dataset, pages.where("attempt < 2 AND page_offset < 3"), listed)
     load_wide_tables(dataset, pages, listed)
     expected = [c for i in items(tables_in(odd_folder)) for c in filled((*i.key[:2], i.no), i.flat)]
     assert_same_rows(cells(dataset, TEXT_TABLES, "tenant_id", "loaded_at", "item_no"), expected)
 
 
-def test_oversized_values_and_names_are_kept_whole_and_spoil_no_other(spark, dataset):
+def test_oversized_values_and_names_have_columns_of_their_own(spark, dataset):
     long_name = "n" * 30_000
     item = {"id": "1", "remarks": "x" * 21_000_000, long_name: "v"}
     pages = frame(spark, "api_pages", [page(1, [item])])
     load_wide_tables(dataset, pages, frame(spark, "resource_catalog", catalog(contacts=9)))
     [row] = rows_of(read_columns(dataset, "contacts", item))
     assert [len(value or "") for value in row[3:]] == [len(value) for value in item.values()]
+    assert len(layout_of(dataset.tables()["wide_contacts"])) == len(item)
+
+
+def test_any_number_of_names_get_columns(spark, dataset):
+    item = {f"c{n}": n for n in range(10_001)}
+    pages = frame(spark, "api_pages", [page(1, [item])])
+    load_wide_tables(dataset, pages, frame(spark, "resource_catalog", catalog(contacts=9)))
+    [part] = dataset.parts(dataset.tables()["wide_contacts"])
+    [row] = pq.read_table(f"{dataset.root}/{part.path}").select(list(item)).to_pylist()
+    assert row == {name: str(value) for name, value in item.items()}
 
 
 def test_column_names_stay_apart_whatever_their_case():
-    names = ["code", "Code", "CODE", "a b", "a.b", "a_b", "", "ü", "item_no", "_other_values"]
+    names = [
+        "code", "Code", "CODE", "a b", "a.b", "a_b", "", "ü", "item_no", "_null_names", "a__text"
+    ]
     columns = [wide_rows.table_column(name, ["item_no"]) for name in names]
     columns.append(wide_rows.table_column(columns[1].lower(), ["item_no"]))
     assert columns[0] == "code"
-    distinct = {column.lower() for column in columns} - {"item_no", "_other_values"}
+    distinct = {column.lower() for column in columns} - {"item_no", "_null_names", "a__text"}
     assert len(distinct) == len(columns)
 
 
@@ -86,14 +101,14 @@ def test_types_are_inferred_without_losing_anything(dataset):
 
 
 def test_a_column_keeps_its_type_when_values_change_theirs(dataset):
-    load_typed(dataset, 1, [{"id": 1}, {"id": 2}, {"id": "3"}])
+    load_typed(dataset, 1, [{"id": 1, "new": None}, {"id": 2}, {"id": "3"}])
     table = load_typed(dataset, 2, [{"id": "A-4", "new": 5}, {"id": 10**30}])
-    assert rows_of(table, "id", "new", "_other_values") == [
-        (1, None, None),
-        (2, None, None),
-        (None, None, [("id", "3")]),
-        (None, 5, [("id", "A-4")]),
-        (None, None, [("id", str(10**30))]),
+    assert rows_of(table, "id", "new", "id__text", "id__json") == [
+        (1, None, None, None),
+        (2, None, None, None),
+        (None, None, "3", None),
+        (None, 5, "A-4", None),
+        (None, None, None, str(10**30)),
     ]
     assert_same_rows(
         describe_typed_tables(dataset),
@@ -103,10 +118,13 @@ def test_a_column_keeps_its_type_when_values_change_theirs(dataset):
 
 def test_typed_tables_account_for_every_value(spark, folder, dataset):
     load_wide_tables(dataset, *pages_and_catalog(spark, folder), typed=True)
-    described = rows_of(describe_typed_tables(dataset), "typed_values", "misfit_values")
+    description = describe_typed_tables(dataset).toArrow()
+    described = rows_of(description, "typed_values", "misfit_values")
     values = sum(len(filled((), item.flat)) for item in items(tables_in(folder)))
     assert sum(map(sum, described)) == values == len(list(cells(dataset, TYPED_TABLES)))
     assert all(typed > misfits or not misfits for typed, misfits in described)
+    columns = {(item.key[2], name) for item in items(tables_in(folder)) for name in item.flat}
+    assert_same_rows(description.select(["resource", "column_name"]), columns)
 
 
 def test_wide_history_follows_loads_and_archiving(spark, odd_folder, dataset):
@@ -120,8 +138,33 @@ def test_wide_history_follows_loads_and_archiving(spark, odd_folder, dataset):
         step()
         publish_wide_history(dataset)
         versions = rows_of(dataset.read(HISTORY), *key, "payload")
-        expected = [cell for *own, payload in versions for cell in filled(own, keys_of(payload))]
+        expected = [
+            (*own, name, text(value) if column_type(value) == "json" else value)
+            for *own, payload in versions
+            for name, value in keys_of(payload).items()
+            if value is not None
+        ]
         assert_same_rows(cells(dataset, HISTORY_TABLES, *key), expected)
-        tables = wide_tables(dataset, HISTORY_TABLES).values()
+        tables = HISTORY_TABLES.tables(dataset).values()
+        assert sum(dataset.read(table).count() for table in tables) == len(versions)
         columns.append({(table.name, name) for table in tables for name in table.struct.names})
     assert columns[0] < columns[1] == columns[2]
+
+
+def test_the_evolution_of_columns_is_read_from_the_wide_tables(spark, dataset):
+    stored = version("contacts", {"id": 1, "mail": "m", "fax": None})
+    import_state(dataset, frame(spark, "entity_history", [stored]))
+    publish_wide_history(dataset)
+
+    def fill_counts():
+        return dict(
+            rows_of(
+                column_evolution(HISTORY_TABLES.cells(dataset)), "column_name", "filled_versions"
+            )
+        )
+
+    assert fill_counts() == {"id": 1, "mail": 1, "fax": 0}
+    table = dataset.tables()["versions_contacts"]
+    rest = dataset.read(table).drop("mail")
+    dataset.commit(Write(replace(table, schema=rest.schema), rest, dataset.parts(table)))
+    assert fill_counts() == {"id": 1, "fax": 0}
