@@ -9,17 +9,23 @@ Every window here sorts at most one row per run, because an aggregation collapse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.hot_keys import last_per_key, skew_join
-from tallylake.operators.keys import ENTITY, FEED, SCAN
+from tallylake.functions.conversions import utc_text
+from tallylake.operators.hot_keys import join_by_id, last_per_key, skew_join
+from tallylake.operators.keys import ENTITY, FEED, SCAN, VERSION_ORDER
 from tallylake.operators.snapshots import side_by_side, with_stored_state
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize_and_measure
 
 HISTORY_COLUMNS = (*ENTITY, "row_hash", "payload", "extract_run_id", "valid_from", "valid_to")
 
 
+def load_id(loaded_at: str) -> Column:
+    """What ties a scan's row in the run log to the versions it opened. A rerun gives the same."""
+    return F.concat_ws("/", utc_text(loaded_at), F.col("tenant_id").cast("string"), "resource")
+
+
 def last_changes(history: DataFrame) -> DataFrame:
     """For each feed, ``until``: the last time that one of its versions was opened or closed."""
     return history.groupBy(*FEED).agg(F.expr("max(greatest(valid_from, valid_to)) AS until"))
@@ -31,17 +37,36 @@ def loaded_after(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return compared.where("until IS NULL OR loaded_at > until").drop("until")
 
 
+def rewound(history: DataFrame, feeds: DataFrame) -> DataFrame:
+    """History without what happened to some ``feeds`` after the time ``until`` that each has."""
+    return (
+        skew_join(history, feeds, FEED, "left")
+        .where("until IS NULL OR valid_from <= until")
+        .withColumn("valid_to", F.expr("if(valid_to > until, NULL, valid_to)"))
+        .drop("until")
+    )
+
+
 @dataclass(frozen=True)
 class Merge:
-    """The versions that were active, with their new ``valid_to``, and those to be ``opened``."""
+    """How to ``close`` active versions, and the versions to be ``opened``, ``at_most`` so many.
 
-    stored: DataFrame
-    opened: DataFrame
+    ``changed`` has the feed and ``loaded_at`` of everything that may open or close a version.
+    """
 
-    def versions(self, with_content: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """All of them, once ``with_content`` has added what the opened ones lack."""
-        opened = with_content(self.opened).selectExpr(*HISTORY_COLUMNS)
-        return self.stored.selectExpr(*HISTORY_COLUMNS).union(opened)
+    close: Callable[[DataFrame], DataFrame]
+    opened: DataFrame
+    at_most: int
+    changed: DataFrame
+
+    def versions(
+        self, active: DataFrame, with_content: Callable[[DataFrame, int], DataFrame]
+    ) -> DataFrame:
+        """The ``active`` versions with their ends, and the opened ones ``with_content``."""
+        opened = with_content(self.opened, self.at_most).select(
+            *HISTORY_COLUMNS, load_id("valid_from")
+        )
+        return self.close(active).select(*HISTORY_COLUMNS, "load_id").union(opened)
 
 
 def merge_snapshots(
@@ -57,14 +82,15 @@ def merge_snapshots(
     compared = side_by_side(seen, "row_hash", f"struct({', '.join(place)})", "true", pick=F.min)
     # A hash comes and goes in turns, so the event after its coming is the end of that version.
     turns = Window.partitionBy("row_hash", *FEED).orderBy("loaded_at")
-    events = materialize(
+    events, measured = materialize_and_measure(
         compared.where("current IS NULL OR previous IS NULL").select(
             *SCAN,
             "row_hash",
             "current",
             F.lag("loaded_at").over(turns).alias("event_before"),
             F.lead("loaded_at").over(turns).alias("event_after"),
-        )
+        ),
+        opened=F.count("current"),
     )
     retired = events.where("current IS NULL AND event_before IS NULL").selectExpr(
         *FEED, "row_hash", "loaded_at AS valid_to"
@@ -72,7 +98,11 @@ def merge_snapshots(
     opened = events.where("current IS NOT NULL").selectExpr(
         *FEED, "row_hash", "current.*", "loaded_at AS valid_from", "event_after AS valid_to"
     )
-    return Merge(skew_join(active.drop("valid_to"), retired, (*FEED, "row_hash"), "left"), opened)
+
+    def close(versions: DataFrame) -> DataFrame:
+        return skew_join(versions.drop("valid_to"), retired, (*FEED, "row_hash"), "left")
+
+    return Merge(close, opened, measured["opened"], events.select(*SCAN))
 
 
 def entity_versions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -101,12 +131,18 @@ def merge_partial(active: DataFrame, sightings: DataFrame, place: Sequence[str])
     Only an entity's first new row meets its stored versions: those with its hash live on in its
     place, and the others are closed. Entities that are not sighted stay as they are.
     """
-    incoming = materialize(entity_versions(sightings, place))
+    incoming, measured = materialize_and_measure(
+        entity_versions(sightings, place), rows=F.count("*")
+    )
     first = incoming.where("is_first").selectExpr(
         *ENTITY, "struct(row_hash, valid_from, valid_to) AS first"
     )
-    stored = skew_join(active, first, ENTITY, "left").withColumn(
-        "valid_to", F.expr("if(row_hash = first.row_hash, first.valid_to, first.valid_from)")
-    )
+
+    def close(versions: DataFrame) -> DataFrame:
+        valid_to = F.expr("if(row_hash = first.row_hash, first.valid_to, first.valid_from)")
+        return join_by_id(versions, first, ENTITY, VERSION_ORDER).withColumn("valid_to", valid_to)
+
     known = active.selectExpr(*ENTITY, "row_hash", "true AS is_first")
-    return Merge(stored, incoming.join(known, known.columns, "left_anti"))
+    opened = incoming.join(known, known.columns, "left_anti")
+    changed = incoming.selectExpr(*FEED, "valid_from AS loaded_at")
+    return Merge(close, opened, measured["rows"], changed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.json_columns import object_hash
 from tallylake.operators.history_views import LINEAGE, identified, with_lineage_key
-from tallylake.operators.hot_keys import first_after, in_order, last_before, skew_join, sum_before
+from tallylake.operators.hot_keys import first_after, in_order, join_by_id, last_before, sum_before
 from tallylake.operators.keys import ENTITY, VERSION_ORDER
 
 
@@ -29,7 +29,7 @@ def with_disposition(history: DataFrame, keep_for: timedelta) -> DataFrame:
     )
     is_last = position.eqNullSafe(F.col("last.position"))
     disposition = F.when(is_old & ~is_last, "archived").otherwise("kept")
-    marked = skew_join(history, ended, ENTITY, "left")
+    marked = join_by_id(history, ended, ENTITY, VERSION_ORDER)
     return marked.select(*history.columns, disposition.alias("disposition"))
 
 
@@ -58,11 +58,8 @@ def compact(history: DataFrame, volatile: Sequence[str]) -> DataFrame:
         chained.where(starts_chain)
         .withColumn("last", F.coalesce(own_end, "later_end"))
         .selectExpr(
-            *ENTITY,
+            *history.drop("row_hash", "valid_to", "first_hash", "merged_versions").columns,
             "new_hash AS row_hash",
-            "payload",
-            "extract_run_id",
-            "valid_from",
             "last.valid_to",
             "row_hash AS first_hash",
             "last.position - position + 1 AS merged_versions",

@@ -15,7 +15,7 @@ def _stamped_items(scans: Scans) -> DataFrame:
 
 
 def beyond_cursor(scans: Scans, cursors: DataFrame) -> DataFrame:
-    """The rows that each scan writes: per id, its last item stamped above the feed's cursor.
+    """The ``row_id``s that each scan writes: per id, its last item stamped above the cursor.
 
     Whatever exceeds the cursor is accepted and raises it. So the cursor that a scan meets is simply
     the greatest stamp before it, and scans need not be taken one by one.
@@ -31,8 +31,7 @@ def beyond_cursor(scans: Scans, cursors: DataFrame) -> DataFrame:
     )
     accepted = skew_join(stamped, met, SCAN).where("cursor IS NULL OR updated_at > cursor")
     chosen = accepted.groupBy("entity_id", *SCAN).agg(F.max_by("row_id", "item_no").alias("row_id"))
-    written = scans.logged_items().join(chosen.drop("entity_id"), "row_id")
-    return written.select(*ENTITY, "updated_at", "row_hash", "payload", "loaded_at")
+    return chosen.drop("entity_id")
 
 
 def upsert(stored: DataFrame, written: DataFrame) -> DataFrame:

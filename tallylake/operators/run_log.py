@@ -29,7 +29,10 @@ def run_summaries(run_log: DataFrame) -> DataFrame:
         *(F.coalesce(F.sum(_if_ok(name)), F.lit(0)).alias(name) for name in COUNTS),
     )
     # A run has one row per resource, so this list is no longer than the catalog.
-    resources = F.collect_list(F.struct("resource", "status", *COUNTS, "error"))
+    load_id = F.col("load_id") if "load_id" in run_log.columns else F.lit(None).cast("string")
+    resources = F.collect_list(
+        F.struct("resource", "status", *COUNTS, "error", load_id.alias("load_id"))
+    )
     return run_log.groupBy(*RUN).agg(
         F.max("run_id").alias("run_id"),
         F.min("started_at").alias("started_at"),
@@ -39,6 +42,13 @@ def run_summaries(run_log: DataFrame) -> DataFrame:
     )
 
 
+def latest_statuses(scans: DataFrame) -> DataFrame:
+    """For each resource and status, the number of ``tenants`` whose latest run ended so for it."""
+    latest = scans.groupBy("tenant_id").agg(F.max("loaded_at").alias("loaded_at"))
+    by_status = skew_join(scans, latest, RUN, "left_semi").groupBy("resource", "status")
+    return by_status.agg(F.count("*").alias("tenants"))
+
+
 def last_runs(rows: DataFrame) -> DataFrame:
     """The key of the run that each tenant finished last."""
     return last_per_key(rows.select("tenant_id", *RUN_ORDER), ["tenant_id"], RUN_ORDER).select(*RUN)

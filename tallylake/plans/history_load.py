@@ -5,160 +5,192 @@ and quarantine together, and only that marks the scans as done. Merging a scan i
 changes nothing, so a load that stopped anywhere is finished by running it again.
 """
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators import changes
-from tallylake.operators.history_merge import last_changes, loaded_after, merge_snapshots
+from tallylake.operators.history_merge import load_id, merge_snapshots
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, RUN, SCAN
-from tallylake.operators.scans import read_scans
-from tallylake.operators.snapshots import succession
-from tallylake.plans.layout import by_resource, by_resource_and_state
-from tallylake.plans.pending import pending_pages
-from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
-from tallylake.sources.tables import CATALOG, SCHEMAS
-
-logger = logging.getLogger(__name__)
-
-HISTORY = Table(
-    "entity_history", SCHEMAS["entity_history"], by_resource_and_state, sorted_by=("tenant_id",)
+from tallylake.operators.scans import count_responses, read_scans
+from tallylake.plans.history_store import (
+    FINGERPRINTS,
+    FIRST_FINGERPRINTS,
+    HistoryUpdate,
+    unhashed_columns,
+    with_starting_point,
 )
-RUN_LOG = Table("resource_runs", SCHEMAS["resource_runs"])
-FINGERPRINTS = Table(
-    "fingerprints",
-    "tenant_id bigint, resource string, entity_id string, row_hash string, loaded_at timestamp",
-    by_resource,
+from tallylake.plans.layout import in_places, places_where
+from tallylake.plans.pending import Backlog
+from tallylake.sources.dataset import Dataset, Draft, Table, Write
+from tallylake.sources.scratch import (
+    concurrently,
+    materialize,
+    materialize_and_measure,
+    scratch_scope,
 )
+from tallylake.sources.tables import CATALOG, SCHEMAS
+
+RUN_LOG = Table("resource_runs", f"{SCHEMAS['resource_runs']}, load_id string, responses bigint")
 REJECTED_PAGES = Table(
     "rejected_pages",
     """tenant_id bigint, loaded_at timestamp, resource string, page_offset bigint, reason string,
     attempt int, http_status int, body string, items_discarded bigint""",
 )
-DAMAGED_FINGERPRINTS = Table("damaged_fingerprint_files", "tenant_id bigint, resource string")
 
-FILES_NAMED_IN_WARNING = 50
 
-
-def _warn_of_damaged_fingerprints(dataset: Dataset) -> None:
-    if damaged := dataset.read(DAMAGED_FINGERPRINTS).head(FILES_NAMED_IN_WARNING):
-        logger.warning(
-            "fingerprint files that are not JSON count as empty: %s (the table %s has them all)",
-            ", ".join(f"{tenant}/{resource}" for tenant, resource in damaged),
-            DAMAGED_FINGERPRINTS.name,
-        )
+def _neighbours(condition: str) -> Column:
+    """For a scan that meets ``condition``, its place in the ``succession`` of all that do."""
+    time = F.when(F.expr(condition), F.col("loaded_at"))
+    before, after = (
+        Window.partitionBy(*FEED).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("loaded_at"), F.desc("loaded_at"))
+    )
+    around = F.max(time).over(before).alias("previous_at"), F.min(time).over(after).alias("next_at")
+    return F.when(F.expr(condition), F.struct(*around))
 
 
-def import_state(
-    dataset: Dataset, history: DataFrame | None = None, fingerprint_files: DataFrame | None = None
-) -> None:
-    """Take over history and fingerprints kept elsewhere, unless the dataset has its own.
-
-    Fingerprint files that are not JSON count as empty, and are reported with a warning.
-    """
-    present, writes = dataset.tables(), []
-    if history is not None and HISTORY.name not in present:
-        writes.append(Write(HISTORY, history))
-    if fingerprint_files is not None and FINGERPRINTS.name not in present:
-        parsed = changes.parse_fingerprint_files(fingerprint_files)
-        writes.append(Write(FINGERPRINTS, changes.fingerprint_entries(parsed)))
-        writes.append(Write(DAMAGED_FINGERPRINTS, parsed.where("hashes IS NULL")))
-    if writes:
-        dataset.commit(*writes)
-        _warn_of_damaged_fingerprints(dataset)
+def _in_succession(rows: DataFrame, which: str) -> DataFrame:
+    return rows.where(F.isnotnull(which)).select("*", f"{which}.*")
 
 
 class PendingScans:
-    """The scans of a page log that a dataset has not logged yet, and the writes they call for.
+    """The scans of a page log that a dataset has yet to load, and the writes they call for.
 
-    A scan that turns up after a newer one of its feed was loaded would turn back the clock. It is
-    logged as ``superseded`` and changes nothing else.
+    If a scan is completed or revised after later ones were loaded, its feed is redone from there.
+    The ok scan before it is then read too, only to be compared with. Where the page log has lost
+    some of these, the late scan enters history only if no version changed since, and it does not
+    replace a newer fingerprint.
     """
 
     def __init__(
-        self, dataset: Dataset, pages: DataFrame, catalog: DataFrame, *fields: str
+        self,
+        dataset: Dataset,
+        pages: DataFrame,
+        catalog: DataFrame,
+        *fields: str,
+        arrived: DataFrame | None = None,
     ) -> None:
         self._dataset = dataset
-        self._pages = pending_pages(pages, catalog, dataset, RUN_LOG)
-        self._scans = read_scans(self._pages, catalog, "entity_id", "row_hash", *fields).stored()
-
-        logged = dataset.read(RUN_LOG).where("status = 'ok'")
-        loaded = logged.groupBy(*FEED).agg(F.max("loaded_at").alias("until"))
-        status = F.expr("if(status = 'ok' AND loaded_at < until, 'superseded', status)")
-        endings = skew_join(self._scans.endings(), loaded, FEED, "left")
-        self._endings = endings.withColumn("status", status).drop("until")
-        self._successful, measured = materialize_and_measure(
-            succession(self._endings.where("status = 'ok'")),
-            # Only the resources of the catalog have scans, which bounds this set.
-            resources=F.collect_set(by_resource()["table"]),
+        self._pending = Backlog(dataset, RUN_LOG, pages, catalog, arrived).in_order()
+        fields, ignoring = ("entity_id", "row_hash", *fields), unhashed_columns(dataset)
+        self._scans = read_scans(self._pending.pages, catalog, *fields, ignoring=ignoring).stored()
+        self._plan, self._places = materialize_and_measure(
+            self._planned_scans(),
+            merged=places_where("stands_for_feed"),
+            rewound=places_where("is_rewound"),
+            counted=places_where("status = 'ok' OR redo_from IS NOT NULL"),
         )
-        self._items = self._scans.items("entity_id", "row_hash", of=self._successful)
-        self._resources = set(measured["resources"])
-        self._fingerprint_parts = dataset.parts(FINGERPRINTS, table=self._resources)
-        self._fingerprints = dataset.read(FINGERPRINTS, self._fingerprint_parts)
-
-    def history(self) -> Write:
-        """Replace the active versions of the scanned resources, and append those now closed."""
-        dataset = self._dataset
-        stored = dataset.read(HISTORY, dataset.parts(HISTORY, table=self._resources))
-        filled = self._endings.where("status = 'ok' AND items_before + item_count > 0")
-        snapshots = materialize(succession(loaded_after(filled, last_changes(stored))))
-        active = dataset.parts(HISTORY, table=self._resources, state={"active"})
-        sightings, place = self._scans.items("row_hash", of=snapshots), ("item_no", "row_id")
-        merge = merge_snapshots(dataset.read(HISTORY, active), sightings, snapshots, place)
-        return Write(HISTORY, merge.versions(self._with_content), replacing=active)
-
-    def _with_content(self, opened: DataFrame) -> DataFrame:
-        contents = self._scans.logged_items().selectExpr(
-            "row_id", "entity_id", "payload", "nullif(run_id, '') AS extract_run_id"
+        roles = self._plan.select(*SCAN, "successful", "snapshot", "is_newest")
+        self._items = materialize(self._scans.items("entity_id", "row_hash", of=roles))
+        self._fingerprint_parts = in_places(dataset.parts(FINGERPRINTS), self._places["counted"])
+        self._fingerprints = self._fingerprints_met()
+
+    def _planned_scans(self) -> DataFrame:
+        """One row per scan, with its outcome, its requests and the parts that it plays."""
+        answered_at = "timestampadd(MILLISECOND, coalesce(elapsed_ms, 0), requested_at)"
+        requests = count_responses(
+            self._scans.responses,
+            run_id=F.max("run_id"),
+            started_at=F.min("requested_at"),
+            finished_at=F.max(F.expr(answered_at)),
         )
-        return contents.join(opened, "row_id")
+        scans = self._scans.endings().join(requests, list(SCAN))
+        scans = skew_join(scans, self._pending.late, FEED, "left")
+        is_snapshot = """
+            status = 'ok' AND is_logged AND items_before + item_count > 0
+            AND (until IS NULL OR loaded_at > until)"""
+        merged_at = F.expr(f"if(is_rewound OR {is_snapshot}, loaded_at, NULL)")
+        roles = {
+            "successful": _neighbours("status = 'ok'"),
+            "snapshot": _neighbours(is_snapshot),
+            "is_newest": F.expr("redo_from IS NOT NULL OR (loaded_at < loaded_until) IS NOT TRUE"),
+            "stands_for_feed": merged_at == F.min(merged_at).over(Window.partitionBy(*FEED)),
+        }
+        scans = scans.withColumn("is_logged", F.expr("(loaded_at < redo_from) IS NOT TRUE"))
+        return with_starting_point(self._dataset, "pages", scans).withColumns(roles)
+
+    def _fingerprints_met(self) -> DataFrame:
+        dataset, redone = self._dataset, self._pending.redone_feeds()
+        current = dataset.read(FINGERPRINTS, self._fingerprint_parts)
+        if redone.isEmpty():
+            return current
+        first_parts = in_places(dataset.parts(FIRST_FINGERPRINTS), self._places["counted"])
+        first = skew_join(dataset.read(FIRST_FINGERPRINTS, first_parts), redone, FEED, "left_semi")
+        return skew_join(current, redone, FEED, "left_anti").union(first)
+
+    def history(self) -> tuple[Draft, Write]:
+        """Replace the active versions where any changed, and append those now closed."""
+        feeds, places = self._plan.where("stands_for_feed"), self._places
+        update = HistoryUpdate(self._dataset, feeds, places["merged"], places["rewound"])
+        sightings, snapshots = (_in_succession(r, "snapshot") for r in (self._items, self._plan))
+        merge = merge_snapshots(update.active(), sightings, snapshots, ("item_no", "row_id"))
+        return update.changes(merge, self._with_content, reached=merge.changed)
+
+    def _with_content(self, opened: DataFrame, at_most: int) -> DataFrame:
+        found = self._scans.look_up(opened, at_most, "entity_id", "payload")
+        return found.withColumn("extract_run_id", F.expr("nullif(run_id, '')"))
 
     def fingerprints(self) -> Write:
         """Replace the fingerprint of every feed that has a successful scan."""
-        advanced = changes.advance_fingerprints(self._fingerprints, self._items, self._successful)
+        newest = (
+            _in_succession(r, "successful").where("is_newest") for r in (self._items, self._plan)
+        )
+        advanced = changes.advance_fingerprints(self._fingerprints, *newest)
         return Write(FINGERPRINTS, advanced, replacing=self._fingerprint_parts)
 
     def run_log(self) -> Write:
-        """Append each scan's status and change counts, with the times of its run's requests."""
-        classified = changes.classify_changes(self._items, self._fingerprints)
-        answered_at = "timestampadd(MILLISECOND, coalesce(elapsed_ms, 0), requested_at)"
-        runs = self._pages.groupBy(*RUN).agg(
-            F.max("run_id").alias("run_id"),
-            F.min("requested_at").alias("started_at"),
-            F.max(F.expr(answered_at)).alias("finished_at"),
-        )
+        """Log each scan's status and change counts, with the times of its whole run's requests.
+
+        Earlier rows of the same runs are written again, so that a run always lies in one part.
+        """
+        dataset, items = self._dataset, _in_succession(self._items, "successful")
         error = "concat_ws(' ', ending, string(http_status), 'at offset', string(page_offset))"
-        scans = self._endings.withColumn("error", F.expr(f"if(status = 'failed', {error}, NULL)"))
-        return Write(RUN_LOG, changes.scan_statistics(scans, classified).join(runs, list(RUN)))
+        scans = self._plan.where("is_logged").withColumns(
+            {
+                "error": F.expr(f"if(status = 'failed', {error}, NULL)"),
+                "load_id": F.when(F.col("status") == "ok", load_id("loaded_at")),
+            }
+        )
+        counted = changes.scan_statistics(
+            scans, changes.classify_changes(items, self._fingerprints)
+        )
+        parts = dataset.parts_holding(RUN_LOG, lambda log: log.join(scans, list(RUN), "left_semi"))
+        earlier = dataset.read(RUN_LOG, parts).join(scans, list(SCAN), "left_anti")
+        of_run = {"run_id": F.max, "started_at": F.min, "finished_at": F.max}
+        rows = earlier.union(counted.select(*earlier.columns)).withColumns(
+            {name: pick(name).over(Window.partitionBy(*RUN)) for name, pick in of_run.items()}
+        )
+        return Write(RUN_LOG, rows, replacing=parts)
 
     def quarantine(self) -> Write:
-        """Append the responses that stopped scans."""
-        return self._dataset.addition(REJECTED_PAGES, self._scans.rejects(), SCAN)
+        """Keep the responses that stopped scans, and release those that no longer do."""
+        rejects, reopened = self._scans.rejects(), self._pending.reopened
+        return self._dataset.renewal(REJECTED_PAGES, rejects, reopened, SCAN)
 
 
-def load_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+def load_history(
+    dataset: Dataset, pages: DataFrame, catalog: DataFrame, arrived: DataFrame | None = None
+) -> None:
     """Load all pending scans. A skipped or failed scan keeps its state and stops no other."""
-    with scratch_scope(dataset.spark):
-        pending = PendingScans(dataset, pages, catalog, "payload")
-        history, *state = dataset.draft(
-            pending.history(),
-            pending.fingerprints(),
-            pending.run_log(),
-            pending.quarantine(),
-            dataset.replacement(CATALOG, catalog),
+    spark = dataset.spark
+    with scratch_scope(spark):
+        pending = PendingScans(dataset, pages, catalog, "payload", arrived=arrived)
+        history, *state = concurrently(
+            spark,
+            lambda: dataset.draft(*pending.history()),
+            lambda: dataset.draft(pending.run_log()),
+            lambda: dataset.draft(pending.fingerprints()),
+            lambda: dataset.draft(pending.quarantine(), dataset.replacement(CATALOG, catalog)),
         )
-        dataset.commit(history)
-        dataset.commit(*state)
+        dataset.commit(*history)
+        dataset.commit(*(draft for drafts in state for draft in drafts))
 
 
 def commit_history(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
     """Make only the first commit of a load, which leaves the merged scans pending."""
     with scratch_scope(dataset.spark):
-        dataset.commit(PendingScans(dataset, pages, catalog, "payload").history())
+        dataset.commit(*PendingScans(dataset, pages, catalog, "payload").history())
 
 
 def track_changes(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:

@@ -1,91 +1,132 @@
 """Jobs that change stored history and its fingerprints outside the daily load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_columns import object_hash
 from tallylake.operators.changes import fingerprints_of_history
 from tallylake.operators.envelopes import LineHeaders
-from tallylake.operators.history_merge import (
-    last_changes,
-    loaded_after,
-    merge_partial,
-    merge_snapshots,
-)
+from tallylake.operators.history_merge import last_changes, merge_partial, merge_snapshots
 from tallylake.operators.history_upkeep import compact, rolled_back, with_disposition
 from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN, VERSION
 from tallylake.operators.snapshots import succession
-from tallylake.plans.history_load import FINGERPRINTS, HISTORY
+from tallylake.plans.history_store import (
+    FINGERPRINTS,
+    HISTORY,
+    PROGRESS,
+    UNHASHED_COLUMNS,
+    HistoryUpdate,
+    first_fingerprints,
+    first_history,
+    read_progress,
+    unhashed_columns,
+    with_starting_point,
+)
 from tallylake.plans.landing import read_landing
-from tallylake.plans.layout import by_resource
-from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, scratch_scope
+from tallylake.plans.layout import by_resource, places_where
+from tallylake.sources.dataset import Dataset, Draft, Table, Write
+from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 ARCHIVE = Table("history_archive", HISTORY.schema, by_resource)
 COMPACTED_HISTORY = replace(
     HISTORY, schema=f"{HISTORY.schema}, first_hash string, merged_versions bigint"
 )
-MERGED_FEEDS = Table("merged_feeds", "tenant_id bigint, resource string, until timestamp")
 
 
-def _merged_history(dataset: Dataset, lines: LineHeaders, complete: bool) -> Write:
-    touched = dataset.parts_for(HISTORY, "table", lines.rows)
-    done = last_changes(dataset.read(HISTORY, touched))
-    parts = [part for part in touched if part.folders["state"] == "active"]
-    active = dataset.read(HISTORY, parts)
+def _merged_history(
+    dataset: Dataset,
+    writer: str,
+    lines: LineHeaders,
+    all_after: Callable[[Column], LineHeaders] | None,
+    complete: bool,
+) -> tuple[Draft, Write]:
+    """Merge new ``lines``. Feeds are rewound only if ``all_after`` some time can be had again."""
+    redo_from = F.when(F.lit(all_after is not None), F.min("loaded_at")).alias("redo_from")
+    feeds, measured = materialize_and_measure(
+        with_starting_point(dataset, writer, lines.rows.groupBy(*FEED).agg(redo_from)),
+        places=places_where(),
+        rewound=places_where("is_rewound"),
+        earliest=F.expr("min(if(is_rewound, unix_micros(until), NULL))"),
+    )
+    if measured["rewound"]:
+        lines = all_after(F.timestamp_micros(F.lit(measured["earliest"])))
+
+    def unmerged(rows: DataFrame) -> DataFrame:
+        compared = skew_join(rows, feeds.select(*FEED, "until"), FEED)
+        return compared.where("until IS NULL OR loaded_at > until").drop("until")
+
+    update = HistoryUpdate(dataset, feeds, measured["places"], measured["rewound"])
+    extracts = materialize(succession(unmerged(lines.rows.select(*SCAN).distinct())))
     if complete:
-        snapshots = materialize(succession(loaded_after(lines.rows.select(*SCAN).distinct(), done)))
         place = (*PLACE_IN_EXTRACT, "entity_id", "extract_run_id")
-        merge = merge_snapshots(active, skew_join(lines.rows, snapshots, SCAN), snapshots, place)
+        merge = merge_snapshots(
+            update.active(), skew_join(lines.rows, extracts, SCAN), extracts, place
+        )
     else:
-        merge = merge_partial(active, loaded_after(lines.rows, done), PLACE_IN_EXTRACT)
-    return Write(HISTORY, merge.versions(lines.with_payloads), replacing=parts)
+        merge = merge_partial(update.active(), unmerged(lines.rows), PLACE_IN_EXTRACT)
+    return update.changes(merge, lines.with_payloads, reached=extracts)
 
 
 def merge_lines(dataset: Dataset, lines: LineHeaders, *, complete: bool) -> None:
-    """Merge entity lines into the dataset's history, passing over extracts that it has seen.
+    """Merge entity lines into the dataset's history, passing over extracts no newer than that.
 
     If the extracts are ``complete``, versions that they lack are retired. If not, only the
     entities that they hold are versioned.
     """
     with scratch_scope(dataset.spark):
-        dataset.commit(_merged_history(dataset, lines, complete))
+        dataset.commit(*_merged_history(dataset, "lines", lines, None, complete))
 
 
-def merge_landing(dataset: Dataset, *, complete: bool) -> None:
-    """``merge_lines`` for what has landed in the dataset since the last call.
+def merge_landing(dataset: Dataset, landing: Dataset | None = None, *, complete: bool) -> None:
+    """``merge_lines`` for what has landed since the last call, in the dataset or in another.
 
-    Older parts of the landing table are not read again. An extract that lands after a newer one
-    of its feed was merged is passed over, even if that newer one changed nothing.
+    The result does not depend on when lines land. A feed that gets a late extract, or the rest of
+    one, is derived again from that extract on. Only then are older parts of the landing table read.
     """
-    merged = dataset.read(MERGED_FEEDS)
-    landed = LineHeaders.of_landed(read_landing(dataset, since=dataset.mark(MERGED_FEEDS.name)))
-    in_time = replace(landed, rows=loaded_after(landed.rows, merged))
-    reached = merged.unionByName(landed.rows.selectExpr(*FEED, "loaded_at AS until"))
-    reached = reached.groupBy(*FEED).agg(F.max("until").alias("until"))
+    landing = landing or dataset
+    progress = "landing" if landing.root == dataset.root else f"landing {landing.root}"
+
+    def headers(lines: DataFrame) -> LineHeaders:
+        if unhashed := unhashed_columns(dataset):
+            stable = F.coalesce(object_hash("payload_json", unhashed), "row_hash")
+            hashed = lines.where("row_hash IS NOT NULL").drop("payload")
+            lines = materialize(hashed.withColumn("row_hash", stable))
+        return LineHeaders.of_landed(lines)
+
+    def all_after(instant: Column) -> LineHeaders:
+        return headers(read_landing(landing).where(F.col("loaded_at") > instant))
+
     with scratch_scope(dataset.spark):
-        dataset.commit(
-            _merged_history(dataset, in_time, complete),
-            dataset.replacement(MERGED_FEEDS, reached),
-            marks={MERGED_FEEDS.name: dataset.version},
-        )
+        new = headers(read_landing(landing, since=dataset.mark(progress)))
+        changes = _merged_history(dataset, progress, new, all_after, complete)
+        dataset.commit(*changes, marks={progress: landing.version})
 
 
 def archive_old_versions(dataset: Dataset, keep_for: timedelta) -> None:
-    """Move long-closed versions to the archive. They leave history only once they are safe."""
+    """Move long-closed versions to the archive. They leave history only once they are safe.
+
+    History is final up to the end of its last archived version, however late something comes.
+    """
     closed = dataset.parts(HISTORY, state={"closed"})
     judged = with_disposition(dataset.read(HISTORY), keep_for)
     with scratch_scope(dataset.spark):
         judged = materialize(judged.where("valid_to IS NOT NULL"))
-        archive, reduced_history = dataset.draft(
-            dataset.addition(ARCHIVE, judged.where("disposition = 'archived'"), VERSION),
+        leaving = judged.where("disposition = 'archived'")
+        ends = last_changes(leaving).withColumnRenamed("until", "archived_until")
+        progress = skew_join(read_progress(dataset), ends, FEED, "left").withColumn(
+            "final_until", F.greatest("final_until", "archived_until")
+        )
+        *archive, reduced_history = dataset.draft(
+            dataset.addition(ARCHIVE, leaving, VERSION),
+            dataset.replacement(PROGRESS, progress),
             Write(HISTORY, judged.where("disposition = 'kept'"), replacing=closed),
         )
-    dataset.commit(archive)
+    dataset.commit(*archive)
     dataset.commit(reduced_history)
 
 
@@ -94,22 +135,34 @@ def _require_no_history(target: Dataset) -> None:
         raise ValueError(f"{target.root} already has a history; this job needs a new dataset")
 
 
+def _start_from(target: Dataset, table: Table, history: DataFrame, unhashed: Sequence[str]) -> None:
+    """Give a new dataset all that further loads need."""
+    fingerprints = Write(FINGERPRINTS, fingerprints_of_history(history))
+    written, *drafts = target.draft(fingerprints, *first_history(history, table))
+    marks = {UNHASHED_COLUMNS: sorted(set(unhashed))}
+    target.commit(*drafts, *first_fingerprints(written), marks=marks)
+
+
 def compact_into(target: Dataset, history: DataFrame, volatile: Sequence[str]) -> None:
-    """Write history, hashed and merged without the ``volatile`` columns, to a new dataset."""
+    """Write history, hashed and merged without the ``volatile`` columns, to a new dataset.
+
+    The dataset remembers these columns, and its loads, merges and audits leave them out as well.
+    """
     _require_no_history(target)
     with scratch_scope(target.spark):
-        target.commit(Write(COMPACTED_HISTORY, compact(history, volatile)))
+        _start_from(target, COMPACTED_HISTORY, materialize(compact(history, volatile)), volatile)
 
 
-def roll_back_into(target: Dataset, history: DataFrame, since: datetime) -> None:
+def roll_back_into(
+    target: Dataset, history: DataFrame, since: datetime, unhashed: Sequence[str] = ()
+) -> None:
     """Start a new dataset from history and fingerprints as they were just before ``since``.
 
     This is the way back from a bad load: the good runs since then can be loaded into the new
-    dataset again, while the old one stays as it is.
+    dataset again, while the old one stays as it is. A compacted history has ``unhashed`` columns.
     """
     _require_no_history(target)
-    earlier = rolled_back(history, since)
-    target.commit(Write(HISTORY, earlier), Write(FINGERPRINTS, fingerprints_of_history(earlier)))
+    _start_from(target, HISTORY, rolled_back(history, since), unhashed)
 
 
 def rebuild_fingerprints(dataset: Dataset, history: DataFrame) -> None:

@@ -1,40 +1,55 @@
 """The incremental load: upsert only what an ``updated_at`` cursor lets through."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.incremental import advance_cursors, beyond_cursor, upsert
+from tallylake.operators.keys import FEED, SCAN
 from tallylake.operators.scans import read_scans
-from tallylake.plans.layout import by_resource
-from tallylake.plans.pending import pending_pages, scan_list
+from tallylake.plans.layout import by_place, in_places, places_where
+from tallylake.plans.pending import Backlog, ledger
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import scratch_scope
+from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 
 ENTITIES = Table(
     "entities",
     """tenant_id bigint, resource string, entity_id string, updated_at string, row_hash string,
     payload string, loaded_at timestamp, writes bigint""",
-    by_resource,
+    by_place,
 )
 CURSORS = Table("cursors", "tenant_id bigint, resource string, cursor string")
-UPSERTED_SCANS = scan_list("upserted_scans")
+UPSERTED_SCANS = ledger("upserted_scans")
 
+_FIELDS = ("entity_id", "updated_at", "row_hash", "payload")
 
-def load_incrementally(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
+
+def load_incrementally(
+    dataset: Dataset, pages: DataFrame, catalog: DataFrame, arrived: DataFrame | None = None
+) -> None:
     """Upsert the flat rows beyond each feed's cursor, and only then move the cursors.
 
     If the job stops in between, its rerun meets the same rows again and leaves them as they are.
+    Overwritten rows are not kept, so a feed with a late scan is built anew from the page log.
     """
-    fields = ("entity_id", "updated_at", "row_hash", "payload")
     with scratch_scope(dataset.spark):
-        pending = pending_pages(pages, catalog, dataset, UPSERTED_SCANS)
-        scans = read_scans(pending, catalog, *fields).stored()
-        cursors = dataset.read(CURSORS)
-        parts = dataset.parts_for(ENTITIES, "table", scans.successful())
-        rows = upsert(dataset.read(ENTITIES, parts), beyond_cursor(scans, cursors))
+        backlog = Backlog(dataset, UPSERTED_SCANS, pages, catalog, arrived)
+        pending = backlog.in_order(from_start=True)
+        scans, redone = read_scans(
+            pending.pages, catalog, *_FIELDS
+        ).stored(), pending.redone_feeds()
+        cursors = skew_join(dataset.read(CURSORS), redone, FEED, "left_anti")
+        chosen, measured = materialize_and_measure(
+            beyond_cursor(scans, cursors), rows=F.count("*"), places=places_where()
+        )
+        places = [*measured["places"], *redone.agg(places_where()).first()[0]]
+        parts = in_places(dataset.parts(ENTITIES), places)
+        stored = skew_join(dataset.read(ENTITIES, parts), redone, FEED, "left_anti")
+        written = scans.look_up(chosen, measured["rows"], *_FIELDS).drop("run_id", "row_id")
         entities, *progress = dataset.draft(
-            Write(ENTITIES, rows, replacing=parts),
+            Write(ENTITIES, upsert(stored, written), replacing=parts),
             dataset.replacement(CURSORS, advance_cursors(cursors, scans)),
-            Write(UPSERTED_SCANS, scans.outcomes()),
+            dataset.renewal(UPSERTED_SCANS, scans.ledger_rows(), pending.reopened, SCAN),
         )
     dataset.commit(entities)
     dataset.commit(*progress)

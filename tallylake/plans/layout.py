@@ -1,22 +1,74 @@
-"""How output tables are divided into sub-folders, and how JSON documents are written."""
+"""How output tables are divided into sub-folders, and how JSON documents are written.
 
-from pyspark.sql import Column
+State that loads replace lies by resource and by a bucket of tenants, so that a load rewrites only
+the *places* in which something changed. A folder's name holds the number of buckets that it was
+written with, so that number may change from one job to the next.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.file_names import folder_name
+from tallylake.sources.dataset import Part
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
+# The number of buckets is a power of two that grows with that of shuffle partitions.
+MIN_BUCKETS, MAX_BUCKETS = 4, 1024
+PARTITIONS_PER_BUCKET = 64
+
+# A resource's folder, and a tenant's bucket among the most that there can be.
+Place = tuple[str, int]
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("tenant_id"), F.lit(count))
+
+
+def _bucket_folder() -> Column:
+    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+    wanted = 1 << (partitions // PARTITIONS_PER_BUCKET).bit_length()
+    count = min(max(wanted, MIN_BUCKETS), MAX_BUCKETS)
+    return F.concat(_bucket(count).cast("string"), F.lit(f"-of-{count}"))
+
 
 def by_resource() -> dict[str, Column]:
     """One sub-table per resource."""
     return {"table": folder_name(F.col("resource"))}
 
 
+def by_place() -> dict[str, Column]:
+    return by_resource() | {"bucket": _bucket_folder()}
+
+
 def by_state() -> dict[str, Column]:
-    """Active versions apart from closed ones, which a load never has to read or write again."""
+    """Active versions apart from closed ones, which an ordinary load neither reads nor rewrites."""
     return {"state": F.expr("if(valid_to IS NULL, 'active', 'closed')")}
 
 
-def by_resource_and_state() -> dict[str, Column]:
-    return by_resource() | by_state()
+def by_place_and_state() -> dict[str, Column]:
+    """Closed versions are only appended, and so need no buckets."""
+    bucket = F.when(F.isnull("valid_to"), _bucket_folder()).otherwise("0-of-1")
+    return by_resource() | by_state() | {"bucket": bucket}
+
+
+def places_where(condition: str = "true") -> Column:
+    """The aggregate of the places of some rows. There are at most ``MAX_BUCKETS`` per resource."""
+    place = F.struct(by_resource()["table"], _bucket(MAX_BUCKETS))
+    return F.collect_set(F.when(F.expr(condition), place))
+
+
+def in_places(parts: Iterable[Part], places: Iterable[Place]) -> list[Part]:
+    """Those of the ``parts`` that can hold rows of the ``places``."""
+    wanted = defaultdict(set)
+    for table, bucket in places:
+        wanted[table].add(bucket)
+
+    def is_wanted(part: Part) -> bool:
+        own, count = map(int, part.folders.get("bucket", "0-of-1").split("-of-"))
+        return any(bucket % count == own for bucket in wanted[part.folders["table"]])
+
+    return list(filter(is_wanted, parts))

@@ -1,20 +1,30 @@
 """The daily load's entry point: check the settings, then run history mode or staging mode."""
 
+import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.plans.history_load import RUN_LOG, import_state, load_history
+from tallylake.operators.run_log import latest_statuses
+from tallylake.plans.extraction import PAGE_LOG
+from tallylake.plans.history_load import RUN_LOG, load_history
+from tallylake.plans.history_store import import_state
 from tallylake.plans.landing import land_stage
-from tallylake.plans.run_archive import publish_runs
+from tallylake.plans.pending import Backlog
+from tallylake.plans.run_archive import publish_loaded_runs
 from tallylake.plans.staging import ENVELOPES, EXPORTS, export_scans
 from tallylake.plans.wide_tables import publish_wide_history
-from tallylake.sources.dataset import Dataset
+from tallylake.sources.dataset import Dataset, Table
+from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.tables import find_table, read_for_parsing, read_table
 
+logger = logging.getLogger(__name__)
+
 MODES = ("history", "staging")
 
 
@@ -23,9 +33,9 @@ class LoadSettings:
     """What to load and where to. Invalid settings raise ``ValueError`` before anything is written.
 
     ``source`` is the folder of the input tables. Output goes to ``<warehouse>/<dataset>``, and in
-    staging mode by way of the folder ``stage``. Runs before ``since`` are left out. In history
-    mode, ``run_documents`` also publishes each run's summary, and ``wide_history`` a copy of
-    history with one column per flattened name.
+    staging mode by way of the folder ``stage``. Runs before ``since`` are left out. With ``report``
+    the load ends by logging each resource's status and, in history mode, by publishing each run's
+    document. ``wide_history`` keeps a typed table of versions for each resource.
     """
 
     source: str
@@ -34,8 +44,8 @@ class LoadSettings:
     mode: str = "history"
     stage: str | None = None
     since: datetime | None = None
-    run_documents: bool = False
-    wide_history: bool = False
+    report: bool = True
+    wide_history: bool = True
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -47,49 +57,86 @@ class LoadSettings:
             raise ValueError(f"{self.mode} mode needs a folder for: {', '.join(blank)}")
 
 
-def _logged_pages(spark: SparkSession, source: str, since: datetime | None) -> DataFrame:
+@contextmanager
+def following(
+    target: Dataset, job: str, source: str, since: datetime | None = None
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame | None]]:
+    """The pages in ``source``, its catalog, and what has arrived since ``job`` last ended well.
+
+    The last is known only if the source is a dataset, and of no use if runs are left out.
+    """
+    spark = target.spark
     pages = read_for_parsing(spark, source, "api_pages")
-    return pages.where(F.col("loaded_at") >= since) if since else pages
+    catalog, log = read_table(spark, source, "resource_catalog"), Dataset(spark, str(source))
+    if since or PAGE_LOG.name not in log.tables():
+        yield pages.where(F.col("loaded_at") >= since) if since else pages, catalog, None
+        return
+    progress = f"{job} of {log.root}"
+    yield pages, catalog, log.read(PAGE_LOG, log.parts_since(PAGE_LOG, target.mark(progress)))
+    target.commit(marks={progress: log.version})
 
 
 def run_export(
-    spark: SparkSession, source: str, stage: str, since: datetime | None = None
+    spark: SparkSession, source: str, stage: str, since: datetime | None = None, again: bool = False
 ) -> Dataset:
-    """Export the logged pages in ``source`` to the folder ``stage``, and return the stage.
+    """Export the new and grown scans in ``source``, or all of them ``again``; returns the stage.
 
     Unusable folders and missing tables raise ``ValueError`` before anything is written.
     """
     target = Dataset(spark, stage)
     if foreign := target.tables().keys() - {ENVELOPES.name, EXPORTS.name}:
         raise ValueError(f"{stage} is not a stage: it has the tables {sorted(foreign)}")
-    catalog = read_table(spark, source, "resource_catalog")
-    export_scans(target, _logged_pages(spark, source, since), catalog)
+    with following(
+        target, "export", source, since
+    ) as (pages, catalog, arrived), scratch_scope(spark):
+        if not again:
+            pages = Backlog(target, EXPORTS, pages, catalog, arrived).grown_scans().pages
+        export_scans(target, pages, catalog)
     return target
 
 
+def _report(dataset: Dataset, log: Table) -> None:
+    """Log how the runs just loaded ended, in a line per resource of the catalog and status."""
+    parts = dataset.parts(log)
+    latest = dataset.parts_since(log, max(part.version for part in parts) - 1)
+    for resource, status, tenants in sorted(latest_statuses(dataset.read(log, latest)).collect()):
+        level = logging.WARNING if status == "failed" else logging.INFO
+        logger.log(level, "%s: %s for %d tenants", resource, status, tenants)
+
+
+def _load_by_stage(dataset: Dataset, settings: LoadSettings) -> None:
+    if Dataset(dataset.spark, settings.stage).root == dataset.root:
+        raise ValueError("the stage and the dataset need folders of their own")
+    stage = run_export(dataset.spark, settings.source, settings.stage, settings.since)
+    land_stage(dataset, stage)
+    if settings.report:
+        _report(stage, EXPORTS)
+
+
+def _load_into_history(dataset: Dataset, settings: LoadSettings) -> None:
+    with following(dataset, "load", settings.source, settings.since) as page_log:
+        stored = ("entity_history", "fingerprint_files")
+        import_state(
+            dataset, *(find_table(dataset.spark, settings.source, name) for name in stored)
+        )
+        if settings.wide_history:
+            # Stored versions come first, since a column's first value decides its type.
+            publish_wide_history(dataset)
+        load_history(dataset, *page_log)
+    if settings.wide_history:
+        publish_wide_history(dataset)
+    if settings.report:
+        publish_loaded_runs(dataset)
+        _report(dataset, RUN_LOG)
+
+
 def run_load(spark: SparkSession, settings: LoadSettings) -> Dataset:
     """Load the logged pages in the source folder, and return the dataset they went to.
 
     A new history dataset starts from the source's ``entity_history`` and ``fingerprint_files``,
     where these exist. In either mode, running the same load again changes nothing.
     """
-    source, dataset = settings.source, Dataset(spark, f"{settings.warehouse}/{settings.dataset}")
-    if settings.mode == "staging":
-        if Dataset(spark, settings.stage).root == dataset.root:
-            raise ValueError("the stage and the dataset need folders of their own")
-        land_stage(dataset, run_export(spark, source, settings.stage, settings.since))
-        return dataset
-
-    pages = _logged_pages(spark, source, settings.since)
-    catalog = read_table(spark, source, "resource_catalog")
-    import_state(
-        dataset,
-        history=find_table(spark, source, "entity_history"),
-        fingerprint_files=find_table(spark, source, "fingerprint_files"),
-    )
-    load_history(dataset, pages, catalog)
-    if settings.run_documents:
-        publish_runs(dataset, dataset.read(RUN_LOG))
-    if settings.wide_history:
-        publish_wide_history(dataset)
+    dataset = Dataset(spark, f"{settings.warehouse}/{settings.dataset}")
+    load = _load_by_stage if settings.mode == "staging" else _load_into_history
+    load(dataset, settings)
     return dataset

@@ -1,36 +1,137 @@
-"""Finding the part of a growing page log that a job has yet to load."""
+"""Finding the part of a growing page log that a job has yet to load.
 
-from pyspark.sql import DataFrame
+A job keeps a *ledger* with the status of each scan and the number of responses that it was judged
+by. A scan is pending while the log has more, so one whose page or retry comes late is read again.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.catalog import of_listed_resources
 from tallylake.operators.hot_keys import skew_join
-from tallylake.operators.keys import SCAN
+from tallylake.operators.key_filter import join_few
+from tallylake.operators.keys import FEED, SCAN
+from tallylake.operators.scans import count_responses
 from tallylake.sources.dataset import Dataset, Table
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, materialize_and_measure
 
 
-def scan_list(name: str) -> Table:
-    """A table in which a job without a run log notes the scans that it is done with."""
-    return Table(name, "tenant_id bigint, loaded_at timestamp, resource string, status string")
+def ledger(name: str) -> Table:
+    """The ledger of a job that has no log of its scans to serve as one."""
+    scan = "tenant_id bigint, loaded_at timestamp, resource string"
+    return Table(name, f"{scan}, status string, responses bigint")
 
 
-def pending_pages(
-    pages: DataFrame, catalog: DataFrame, dataset: Dataset, loaded: Table
-) -> DataFrame:
-    """The pages of those scans that the table ``loaded`` has no row for.
+@dataclass(frozen=True)
+class Pending:
+    """The ``pages`` of the scans to load, and those of them that are ``reopened``, with ``was_ok``.
 
-    The earliest such scan is found from the keys alone. Its load time then becomes a filter on the
-    files, so the bodies of older runs are not read. The few newer scans that are already loaded
-    are stored first, which lets Spark see that it need not shuffle bodies to leave them out.
+    A feed is ``late`` if one of these scans is no newer than its last ok one, ``loaded_until``. If
+    it is to be loaded again from some scan on, it has that scan's time as ``redo_from``.
     """
-    if not dataset.parts(loaded):
-        return pages
-    done = dataset.read(loaded).select(*SCAN)
-    scans = of_listed_resources(pages, catalog).select(*SCAN).distinct()
-    waiting = scans.join(done, list(SCAN), "left_anti")
-    (earliest,) = waiting.select(F.min(F.unix_micros("loaded_at"))).first()
-    if earliest is None:
-        return pages.limit(0)
-    is_recent = F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest))
-    return skew_join(pages.where(is_recent), materialize(done.where(is_recent)), SCAN, "left_anti")
+
+    pages: DataFrame
+    reopened: DataFrame
+    late: DataFrame
+
+    def redone_feeds(self) -> DataFrame:
+        return self.late.where("redo_from IS NOT NULL").select(*FEED)
+
+
+@dataclass(frozen=True)
+class _StoredScans:
+    rows: DataFrame
+    count: int
+    earliest: int | None
+
+    @classmethod
+    def of(cls, scans: DataFrame) -> "_StoredScans":
+        earliest = F.min(F.unix_micros("loaded_at"))
+        rows, measured = materialize_and_measure(scans, count=F.count("*"), earliest=earliest)
+        return cls(rows, **measured)
+
+    def pages(self, log: DataFrame) -> DataFrame:
+        """The earliest load time is a filter on the files, so older bodies are not even read."""
+        keys = self.rows.select(*SCAN)
+        return join_few(_loaded_since(log, self.earliest), keys, SCAN, "left_semi", self.count)
+
+
+def _loaded_since(pages: DataFrame, micros: int | None) -> DataFrame:
+    return pages.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(micros).cast("bigint")))
+
+
+class Backlog:
+    """What a page log has that the ledger ``noted`` has not.
+
+    If all pages logged since the job last ran are among ``arrived``, older runs are passed over
+    without reading their keys.
+    """
+
+    def __init__(
+        self,
+        dataset: Dataset,
+        noted: Table,
+        pages: DataFrame,
+        catalog: DataFrame,
+        arrived: DataFrame | None = None,
+    ) -> None:
+        self._is_first_load = not dataset.parts(noted)
+        self._pages = pages if self._is_first_load else _listed(pages, catalog)
+        self._arrived = arrived
+        self._noted = dataset.read(noted).selectExpr(
+            *SCAN, "status = 'ok' AS was_ok", "responses AS noted"
+        )
+        times = "loaded_at AS loaded_until", "loaded_at AS redo_from"
+        self._no_feeds = self._noted.selectExpr(*FEED, *times).limit(0)
+
+    def grown_scans(self) -> Pending:
+        """The new and the grown scans, for a job that takes each scan on its own."""
+        if self._is_first_load:
+            return Pending(self._pages, self._noted, self._no_feeds)
+        return self._pending(self._grown(), self._no_feeds)
+
+    def in_order(self, from_start: bool = False) -> Pending:
+        """The scans to load for a job in which each builds on the one before.
+
+        A late feed is redone, so that the order of arrival leaves no trace. That takes its ok scans
+        from the last before ``redo_from`` on or, with ``from_start``, all of them. Where the log no
+        longer has these whole, the feed's ok scans stay as they were loaded.
+        """
+        if self._is_first_load:
+            return self.grown_scans()
+        grown, feed = self._grown(), Window.partitionBy(*FEED)
+        starts = grown.rows.groupBy(*FEED).agg(F.min("loaded_at").alias("redo_from"))
+        last_before = F.max(F.expr("if(loaded_at < redo_from, loaded_at, NULL)")).over(feed)
+        needed = _StoredScans.of(
+            skew_join(self._noted.where("was_ok"), starts, FEED)
+            .withColumns({"loaded_until": F.max("loaded_at").over(feed), "base": last_before})
+            .where("redo_from <= loaded_until")
+            .where(F.lit(from_start) | F.expr("base IS NULL OR loaded_at >= base"))
+        )
+        if not needed.count:
+            return self._pending(grown, self._no_feeds)
+
+        logged = needed.rows.join(count_responses(needed.pages(self._pages)), list(SCAN), "left")
+        is_whole = F.bool_and(F.expr("(responses >= noted) IS TRUE")).over(feed)
+        checked = materialize(logged.withColumn("redo_from", F.when(is_whole, F.col("redo_from"))))
+        redone = checked.where("redo_from IS NOT NULL").select(*grown.rows.columns)
+        scans = _StoredScans.of(grown.rows.where("was_ok IS NOT TRUE").union(redone))
+        late = checked.where("loaded_at = loaded_until").select(*self._no_feeds.columns)
+        return self._pending(scans, late)
+
+    def _grown(self) -> _StoredScans:
+        pages = self._pages
+        if self._arrived is not None:
+            (earliest,) = self._arrived.select(F.min(F.unix_micros("loaded_at"))).first()
+            pages = _loaded_since(pages, earliest)
+        compared = count_responses(pages).join(self._noted, list(SCAN), "left")
+        return _StoredScans.of(compared.where("responses > nvl(noted, 0)").select(*SCAN, "was_ok"))
+
+    def _pending(self, scans: _StoredScans, late: DataFrame) -> Pending:
+        return Pending(scans.pages(self._pages), scans.rows.where("was_ok IS NOT NULL"), late)
+
+
+def _listed(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    return of_listed_resources(pages, catalog).select(*pages.columns)

@@ -1,4 +1,4 @@
-"""Run documents: an archive that is only added to, and each tenant's latest document."""
+"""Run documents: an archive with one for each run, and each tenant's latest document."""
 
 from dataclasses import replace
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.changes import COUNTS
 from tallylake.operators.hot_keys import last_per_key
-from tallylake.operators.keys import RUN
+from tallylake.operators.keys import FEED, RUN, SCAN
 from tallylake.operators.run_log import RUN_ORDER, run_summaries
+from tallylake.plans.history_load import RUN_LOG
 from tallylake.plans.layout import JSON_OPTIONS
 from tallylake.sources.dataset import Dataset, Table, Write
+from tallylake.sources.scratch import materialize, scratch_scope
 
 SCHEMA_VERSION = 1
 _COUNTS = ", ".join(f"{name} bigint" for name in COUNTS)
@@ -22,7 +24,8 @@ RUN_ARCHIVE = Table(
     finished_at timestamp,
     totals struct<
         resources_ok bigint, resources_skipped bigint, resources_failed bigint, {_COUNTS}>,
-    resources array<struct<resource string, status string, {_COUNTS}, error string>>,
+    resources array<struct<
+        resource string, status string, {_COUNTS}, error string, load_id string>>,
     schema_version int, dataset string""",
     format="json",
     options=JSON_OPTIONS,
@@ -30,15 +33,54 @@ RUN_ARCHIVE = Table(
 LATEST_RUNS = replace(RUN_ARCHIVE, name="latest_runs")
 
 
+def _documents(dataset: Dataset, run_log: DataFrame) -> DataFrame:
+    labels = {"schema_version": F.lit(SCHEMA_VERSION), "dataset": F.lit(dataset.root)}
+    return materialize(run_summaries(run_log).withColumns(labels))
+
+
+def _latest(dataset: Dataset, documents: DataFrame) -> Write:
+    others = dataset.read(LATEST_RUNS).join(documents, list(RUN), "left_anti")
+    latest = last_per_key(others.unionByName(documents), ["tenant_id"], RUN_ORDER)
+    return dataset.replacement(LATEST_RUNS, latest)
+
+
 def publish_runs(dataset: Dataset, run_log: DataFrame) -> None:
     """Archive a document for each run that has none yet, and renew the latest documents."""
-    unpublished = dataset.addition(RUN_ARCHIVE, run_log, RUN).rows
-    documents = run_summaries(unpublished).withColumns(
-        {"schema_version": F.lit(SCHEMA_VERSION), "dataset": F.lit(dataset.root)}
+    with scratch_scope(dataset.spark):
+        documents = _documents(dataset, dataset.addition(RUN_ARCHIVE, run_log, RUN).rows)
+        dataset.commit(Write(RUN_ARCHIVE, documents), _latest(dataset, documents))
+
+
+def publish_loaded_runs(dataset: Dataset) -> None:
+    """Publish the runs that the dataset's own log has gained since the last call.
+
+    A run that late pages have changed gets a new document in place of its old one.
+    """
+    if parts := dataset.parts_since(RUN_LOG, dataset.mark(RUN_ARCHIVE.name)):
+        with scratch_scope(dataset.spark):
+            documents = _documents(dataset, dataset.read(RUN_LOG, parts))
+            dataset.commit(
+                dataset.renewal(RUN_ARCHIVE, documents, documents, RUN),
+                _latest(dataset, documents),
+                marks={RUN_ARCHIVE.name: dataset.version},
+            )
+
+
+def archived_scans(dataset: Dataset, history: DataFrame) -> DataFrame:
+    """Each resource of each archived run, with the number of versions that carry its load id."""
+    scans = dataset.read(RUN_ARCHIVE).selectExpr(*RUN, "totals", "inline(resources)")
+    written = history.where("load_id IS NOT NULL").groupBy(*FEED, "load_id").count()
+    return scans.join(written, [*FEED, "load_id"], "left").selectExpr(
+        *SCAN,
+        "status",
+        "error",
+        "load_id",
+        "if(status = 'ok', nvl(count, 0), NULL) AS versions_written",
+        *(
+            f"totals.resources_{outcome} AS run_{outcome}"
+            for outcome in ("ok", "skipped", "failed")
+        ),
     )
-    candidates = dataset.read(LATEST_RUNS).unionByName(documents)
-    latest = last_per_key(candidates, ["tenant_id"], RUN_ORDER)
-    dataset.commit(Write(RUN_ARCHIVE, documents), dataset.replacement(LATEST_RUNS, latest))
 
 
 def archived_totals(dataset: Dataset) -> DataFrame:

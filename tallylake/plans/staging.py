@@ -28,7 +28,7 @@ ENVELOPES = Table(
 EXPORTS = Table(
     "exports",
     """tenant_id bigint, loaded_at timestamp, resource string, status string, line_count bigint,
-    distinct_hashes bigint""",
+    distinct_hashes bigint, responses bigint""",
 )
 
 
@@ -76,8 +76,7 @@ def _export_log(stage: Dataset, items: DataFrame, outcomes: DataFrame) -> Write:
     )
     status = F.expr("if(status != 'ok', status, if(item_count > 0, 'queued', 'empty_skip'))")
     exports = outcomes.join(published, list(SCAN), "left").withColumn("status", status).fillna(0)
-    others = stage.read(EXPORTS).join(outcomes, list(SCAN), "left_anti")
-    return stage.replacement(EXPORTS, others.unionByName(exports.select(*others.columns)))
+    return stage.renewal(EXPORTS, exports, outcomes, SCAN)
 
 
 def export_scans(stage: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
@@ -90,5 +89,5 @@ def export_scans(stage: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
         outcomes = scans.outcomes()
         stage.commit(
             _envelopes(stage, scans.items("row_json"), outcomes),
-            _export_log(stage, scans.items("row_hash"), outcomes),
+            _export_log(stage, scans.items("row_hash"), scans.ledger_rows()),
         )

@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.history_views import as_of
 from tallylake.plans import history_upkeep
-from tallylake.plans.history_load import (
-    DAMAGED_FINGERPRINTS,
-    FINGERPRINTS,
-    HISTORY,
-    REJECTED_PAGES,
-    RUN_LOG,
-    import_state,
-    load_history,
-)
+from tallylake.plans.history_load import REJECTED_PAGES, RUN_LOG, load_history
+from tallylake.plans.history_store import DAMAGED_FINGERPRINTS, FINGERPRINTS, HISTORY, import_state
 from tallylake.plans.incremental_load import CURSORS, ENTITIES, load_incrementally
 from tallylake.plans.landing import land_lines
 from tallylake.plans.load import LoadSettings, run_load
-from tallylake.plans.pending import pending_pages
+from tallylake.plans.pending import Backlog
+from tallylake.plans.run_archive import RUN_ARCHIVE, publish_loaded_runs
+from tallylake.queries.history import history_integrity_audit
 from tallylake.queries.inputs import history_in, line_headers_in, pages_and_catalog
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import read_table
+from tests.plain import landing as plain
 from tests.support import (
     Stopped,
     StoppingDataset,
@@ -36,6 +32,7 @@ from tests.support import (
     plan_of,
     rows_of,
     staged_line,
+    tables_in,
 )
 
 A, B, C = {"id": 1, "name": "a"}, {"id": 1, "name": "b"}, {"id": 2, "name": "c"}
@@ -92,19 +89,51 @@ def test_an_empty_scan_resets_the_fingerprint_but_not_history(dataset):
     assert (versions(dataset), rows_of(dataset.read(FINGERPRINTS))) == ([("a", 1, None)], [])
 
 
-def test_a_late_scan_does_not_turn_back_the_clock(dataset):
-    load(dataset, page(1, [A]), page(3, [A]))
+def test_a_scan_is_loaded_once_its_last_page_has_come(dataset):
+    first, last = page(1, [A] * 5), page(1, [C], page_offset=5)
+    for pages, status, rejects in [([first], "failed", 1), ([first, last], "ok", 0)]:
+        load(dataset, *pages)
+        publish_loaded_runs(dataset)
+        assert rows_of(dataset.read(RUN_ARCHIVE), "resources.status") == [([status],)]
+        assert dataset.read(REJECTED_PAGES).count() == rejects
+    assert versions(dataset) == [("a", 1, None), ("c", 1, None)]
+
+
+def test_a_late_scan_undoes_nothing_that_the_page_log_has_lost(dataset):
+    load(dataset, page(1, [A]), page(3, [C]))
     load(dataset, page(2, [B]))
-    assert versions(dataset) == [("a", 1, None)]
+    assert versions(dataset) == [("a", 1, 3), ("c", 3, None)]
     assert rows_of(dataset.read(FINGERPRINTS), "loaded_at") == [(at(3),)]
-    assert (at(2), "superseded") in rows_of(dataset.read(RUN_LOG), "loaded_at", "status")
+    assert rows_of(dataset.read(RUN_LOG), "status") == [("ok",)] * 3
+
+
+def test_a_load_opens_no_closed_part_and_rewrites_only_what_changed(dataset, monkeypatch):
+    def everyone(day, items):
+        return [page(day, items, tenant_id=tenant) for tenant in range(2, 22)]
+
+    load(dataset, *everyone(1, [B]), *everyone(2, [A]), page(2, [A]))
+    before, opened, read = Dataset(dataset.spark, dataset.root), [], Dataset.read
+
+    def noting_read(self, table, parts=None):
+        opened.extend(self.parts(table) if parts is None else parts)
+        return read(self, table, parts)
+
+    def replaced(table):
+        return len([part for part in before.parts(table) if part not in dataset.parts(table)])
+
+    monkeypatch.setattr(Dataset, "read", noting_read)
+    load(dataset, page(3, [B]))
+    assert (len(before.parts(FINGERPRINTS)), replaced(FINGERPRINTS), replaced(HISTORY)) == (4, 1, 1)
+    load(dataset, *everyone(4, [A]))
+    assert replaced(HISTORY) == 1
+    assert not [part for part in opened if part.folders.get("state") == "closed"]
 
 
 def test_the_bodies_of_loaded_runs_are_filtered_at_the_files(spark, odd_folder, dataset):
     pages = read_table(spark, odd_folder, "api_pages")
     listed = read_table(spark, odd_folder, "resource_catalog")
     load_history(dataset, pages.where(F.col("loaded_at") < at(25)), listed)
-    pending = pending_pages(pages, listed, dataset, RUN_LOG)
+    pending = Backlog(dataset, RUN_LOG, pages, listed).in_order().pages
     assert {loaded_at.day for (loaded_at,) in rows_of(pending, "loaded_at")} == {25, 26}
     assert "GreaterThanOrEqual(loaded_at" in plan_of(pending)
 
@@ -128,13 +157,32 @@ def test_rolling_back_restores_the_state_before_the_bad_load(spark, dataset, tmp
         assert_same_rows(*(d.read(table).drop("loaded_at") for d in (restored, before)))
 
 
-def test_landed_extracts_are_merged_once_and_never_out_of_order(spark, dataset):
-    for day, row in [(1, A), (3, A), (2, B), (4, C)]:
-        line = staged_line(day, 1, row | {"row_hash": row["name"]})
-        land_lines(dataset, frame(spark, "staged_lines", [line]))
-        history_upkeep.merge_landing(dataset, complete=True)
-    history_upkeep.merge_landing(dataset, complete=True)
-    assert versions(dataset) == [("a", 1, 4), ("c", 4, None)]
+@pytest.mark.parametrize("complete", [True, False])
+def test_an_extract_that_lands_in_pieces_is_merged_whole(spark, dataset, complete):
+    def line(day, row):
+        return staged_line(day, row["id"], row | {"row_hash": row["name"]})
+
+    third = {"id": 3, "name": "d"}
+    for batch in [[line(1, A), line(1, C), line(2, A)], [line(2, C), line(2, third)]]:
+        land_lines(dataset, frame(spark, "staged_lines", batch))
+        history_upkeep.merge_landing(dataset, complete=complete)
+    assert versions(dataset) == [("a", 1, None), ("c", 1, None), ("d", 2, None)]
+
+
+@pytest.mark.parametrize("complete", [True, False])
+def test_merging_after_random_batches_equals_one_merge(spark, odd_folder, dataset, complete):
+    if not complete:
+        import_state(dataset, history_in(spark, odd_folder))
+    staged = read_table(spark, odd_folder, "staged_lines")
+    batch = F.when(staged.file_path.contains("/24/"), 2).otherwise(F.abs(F.hash("*") % 2))
+    for number in range(4):
+        land_lines(dataset, staged.where(batch == number))
+        history_upkeep.merge_landing(dataset, complete=complete)
+    columns = ["row_hash", "valid_from", "valid_to"]
+    columns = [*columns, "entity_id", "extract_run_id"] if complete else ["entity_id", *columns]
+    expected = plain.landing_to_history if complete else plain.history_merge_partial
+    merged = dataset.read(HISTORY).select("tenant_id", "resource", *columns)
+    assert_same_rows(merged, expected(tables_in(odd_folder)))
 
 
 def test_loading_in_steps_and_again_equals_one_load(spark, odd_folder, unbroken, tmp_path):
@@ -148,6 +196,20 @@ def test_loading_in_steps_and_again_equals_one_load(spark, odd_folder, unbroken,
     assert all(part in dataset.parts(HISTORY) for part in closed)
 
 
+def growing_logs(spark, folder):
+    """Prefixes of the page log, which is in random order but for one run that comes last."""
+    pages = sorted(map(vars, tables_in(folder).api_pages), key=lambda p: p["loaded_at"] == at(24))
+    return [frame(spark, "api_pages", pages[: len(pages) * tenths // 10]) for tenths in (5, 9, 10)]
+
+
+def test_loading_pages_as_they_arrive_equals_one_load(spark, odd_folder, unbroken, tmp_path):
+    dataset = seeded(spark, odd_folder, tmp_path)
+    for pages in growing_logs(spark, odd_folder):
+        load_history(dataset, pages, read_table(spark, odd_folder, "resource_catalog"))
+    for table in STATE:
+        assert_same_rows(dataset.read(table), unbroken.read(table))
+
+
 @pytest.mark.parametrize("commits", [0, 1])
 def test_a_stopped_load_is_finished_by_the_next(spark, odd_folder, unbroken, tmp_path, commits):
     before = seeded(spark, odd_folder, tmp_path)
@@ -180,12 +242,13 @@ def test_fingerprint_files_that_are_not_json_are_reported(spark, dataset, caplog
     assert "4/cut" in caplog.text and "4/list" not in caplog.text
 
 
-def test_an_upsert_survives_a_stop_before_its_cursors(spark, odd_folder, dataset, tmp_path):
+def test_an_upsert_survives_late_pages_and_a_stop(spark, odd_folder, dataset, tmp_path):
     pages, listed = pages_and_catalog(spark, odd_folder)
     whole = Dataset(spark, str(tmp_path / "whole"))
     load_incrementally(whole, pages, listed)
 
-    load_incrementally(dataset, pages.where(F.col("loaded_at") < at(23)), listed)
+    for arrived in growing_logs(spark, odd_folder)[:-1]:
+        load_incrementally(dataset, arrived, listed)
     with pytest.raises(Stopped):
         load_incrementally(StoppingDataset(dataset, commits=1), pages, listed)
     restarted = Dataset(spark, dataset.root)
@@ -212,15 +275,26 @@ def test_archiving_loses_and_doubles_nothing(spark, odd_folder, dataset):
     with suppress(Stopped):
         history_upkeep.archive_old_versions(StoppingDataset(dataset, commits=1), keep_for)
     restarted = Dataset(spark, dataset.root)
-    assert_same_rows(restarted.read(HISTORY), history)
+    assert_same_rows(restarted.read(HISTORY).drop("load_id"), history)
     for _ in range(2):
         history_upkeep.archive_old_versions(restarted, keep_for)
     kept, archived = restarted.read(HISTORY), restarted.read(history_upkeep.ARCHIVE)
     assert not archived.isEmpty()
-    assert_same_rows(kept.union(archived), history)
+    assert_same_rows(kept.union(archived).drop("load_id"), history)
     assert_same_rows(as_of(kept, [at(15), at(20)]), as_of(history, [at(15), at(20)]))
 
 
+def test_a_compacted_history_can_be_loaded_into(spark, dataset, tmp_path):
+    pages = [page(day, [A | {"updated_at": day}]) for day in (1, 2, 3)]
+    load(dataset, *pages[:2])
+    compacted = Dataset(spark, str(tmp_path / "compacted"))
+    history_upkeep.compact_into(compacted, dataset.read(HISTORY), ["updated_at"])
+    load(compacted, pages[2])
+    assert versions(compacted) == [("a", 1, None)]
+    assert rows_of(compacted.read(RUN_LOG), "rows_unchanged") == [(1,)]
+    assert history_integrity_audit(spark, compacted.root).isEmpty()
+
+
 def test_compaction_refuses_to_touch_an_existing_history(spark, odd_folder, dataset):
     import_state(dataset, history_in(spark, odd_folder))
     with pytest.raises(ValueError, match="new dataset"):

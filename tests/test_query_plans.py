@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tallylake.operators.scans import decode_responses
-from tallylake.plans.history_load import PendingScans, import_state
+from tallylake.operators.scans import decode_responses, read_scans
+from tallylake.plans.history_load import PendingScans
+from tallylake.plans.history_store import import_state
 from tallylake.queries.index import named_queries
-from tallylake.queries.inputs import history_in, pages_and_catalog
+from tallylake.queries.inputs import history_in, line_headers_in, pages_and_catalog
+from tallylake.sources import scratch
 from tallylake.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import catalog, frame, page, plan_of, rows_shuffled
 
 
 def planned(spark, folder, name):
@@ -64,16 +66,40 @@ def test_bodies_are_parsed_once_and_where_they_are_read(spark, odd_folder):
 
 
 def test_snapshots_are_compared_without_their_payloads(spark, odd_folder, dataset, monkeypatch):
-    plans = []
+    plans, materialize = [], scratch.materialize
 
     def note_plan(rows):
         plans.append(plan_of(rows))
-        return rows
+        return materialize(rows)
 
-    monkeypatch.setattr("tallylake.operators.history_merge.materialize", note_plan)
     import_state(dataset, history_in(spark, odd_folder))
     pending = PendingScans(dataset, *pages_and_catalog(spark, odd_folder), "payload")
+    monkeypatch.setattr(scratch, "materialize", note_plan)
     pending.history()
     plans += [plan_of(pending.fingerprints().rows), plan_of(pending.run_log().rows)]
     assert len(plans) == 3
     assert all(columns_read(plan) & {"row_hash", "payload"} == {"row_hash"} for plan in plans)
+
+
+def test_unchanged_payloads_are_dropped_before_any_shuffle(spark, dataset, no_broadcasts):
+    pages = [page(day, [{"id": n} for n in range(20)]) for day in range(1, 31)]
+    log = frame(spark, "api_pages", pages), frame(spark, "resource_catalog", catalog(contacts=99))
+    _, history = PendingScans(dataset, *log, "payload").history()
+    assert 20 <= rows_shuffled(history.rows, "payload") < 60
+
+
+def test_lines_that_are_not_kept_are_dropped_before_any_shuffle(
+    spark, sample_folder, no_broadcasts
+):
+    lines = line_headers_in(spark, sample_folder)
+    kept = scratch.materialize(lines.rows.distinct().limit(20))
+    assert 20 <= rows_shuffled(
+        lines.with_payloads(kept, 20), "source_text"
+    ) < lines.rows.count() / 20
+
+
+def test_the_cells_of_regular_pages_are_not_shuffled(spark, no_broadcasts):
+    pages = [page(1, [{"id": n}] * (n < 99), page_offset=n) for n in range(100)]
+    pages.append(page(1, [{"id": "past the end"}], page_offset=100))
+    log = frame(spark, "api_pages", pages), frame(spark, "resource_catalog", catalog(contacts=1))
+    assert 1 <= rows_shuffled(read_scans(*log, "json_cells").items(), "json_cells") < 5

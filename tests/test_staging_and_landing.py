@@ -68,6 +68,23 @@ def test_a_rerun_replaces_its_own_lines_only(dataset):
     assert rows_of(dataset.read(EXPORTS), "status", "line_count") == [("queued", 1)] * 3
 
 
+def test_a_nightly_export_writes_only_new_and_grown_scans(spark, tmp_path):
+    def exported(*pages, again=False):
+        source = tmp_path / f"{len(pages)} pages"
+        write_tables(source, api_pages=pages, resource_catalog=catalog(contacts=2))
+        return run_export(spark, str(source), f"{tmp_path}/stage", again=again)
+
+    pages = [page(1, [{"id": 1}]), page(2, [{"id": 1}, {"id": 2}])]
+    [first_run] = exported(*pages).parts(ENVELOPES)
+    pages += [page(2, [], page_offset=2), page(3, [{"id": 3}])]
+    stage = exported(*pages)
+    assert first_run in stage.parts(ENVELOPES)
+    assert_same_rows(
+        stage.read(EXPORTS).select("loaded_at", "line_count"), zip(map(at, [1, 2, 3]), [1, 2, 1])
+    )
+    assert first_run not in exported(*pages, again=True).parts(ENVELOPES)
+
+
 def test_another_dataset_is_not_taken_for_a_stage(spark, odd_folder, dataset):
     landing.land_lines(dataset, frame(spark, "staged_lines", []))
     with pytest.raises(ValueError, match="is not a stage"):
@@ -126,3 +143,15 @@ def test_the_landed_payload_can_be_queried_by_key(spark, dataset):
     landed = landing.read_landing(dataset).where(F.col("meta_scan_time") <= F.current_timestamp())
     values = landed.selectExpr("payload:total::double AS total", "payload:tags[1]::string AS tag")
     assert rows_of(values) == [(12.5, "b")]
+
+
+def test_payloads_that_no_variant_holds_can_still_be_queried_by_key(spark, dataset):
+    values = ["[" * 1100 + "]" * 1100, "9" * 4301, "1e999"]
+    lines = [staged_line(1, n, {"id": n, "v": "VALUE"}) for n in range(len(values))]
+    for line, value in zip(lines, values):
+        line["line_text"] = line["line_text"].replace('"VALUE"', value)
+    landing.land_lines(dataset, frame(spark, "staged_lines", lines))
+    landed = dataset.read(landing.LINES).selectExpr(
+        "payload:id::int", "payload_json", "is_simplified"
+    )
+    assert_same_rows(landed, [(n, f'{{"id": {n}, "v": {v}}}', n < 2) for n, v in enumerate(values)])
