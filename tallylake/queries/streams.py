@@ -27,30 +27,30 @@ def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
 def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count new, updated and unchanged rows per extract while staged lines stream in."""
     dataset = _drained(lines.start_change_counts, spark, folder, "staged_lines")
-    return with_landing_names(dataset.read(lines.EXTRACT_COUNTS))
+    return with_landing_names(lines.EXTRACT_COUNTS.read(dataset))
 
 
 def stream_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Keep type-2 history up to date from staged lines, slotting late files into their place."""
     dataset = _drained(lines.start_history_merge, spark, folder, "staged_lines")
     columns = ["tenant_id", "resource", "entity_id", "valid_from", "valid_to", "row_hash"]
-    return with_landing_names(dataset.read(lines.STREAMED_HISTORY).select(*columns))
+    return with_landing_names(lines.STREAMED_HISTORY.read(dataset).select(*columns))
 
 
 def stream_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each entity's latest line, never letting a late line overwrite a newer one."""
     dataset = _drained(lines.start_current_entities, spark, folder, "staged_lines")
-    return with_landing_names(dataset.read(lines.CURRENT))
+    return with_landing_names(lines.CURRENT.read(dataset))
 
 
 def stream_scan_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Watch logged pages arrive and tell which scans are complete and which still wait."""
     catalog = read_table(spark, folder, "resource_catalog")
     dataset = _drained(pages.start_scan_states, spark, folder, "api_pages", catalog)
-    return dataset.read(pages.SCAN_STATES)
+    return pages.SCAN_STATES.read(dataset)
 
 
 def stream_request_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor requests, errors and throttling per resource and quarter of an hour."""
     dataset = _drained(pages.start_request_health, spark, folder, "api_pages")
-    return dataset.read(pages.REQUEST_HEALTH)
+    return pages.REQUEST_HEALTH.read(dataset)

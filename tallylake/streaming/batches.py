@@ -1,31 +1,18 @@
-"""Applying the micro-batches of a stream to a dataset exactly once.
-
-Rows may come any number of times and any number of days late, so no watermark could bound a state
-store. State therefore lives in tables, divided by day, and a batch reads only the days it touches.
-"""
+"""Applying the micro-batches of a stream to a dataset exactly once."""
 
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.conversions import utc_day
-from tallylake.sources.dataset import Dataset, Draft, Part, Table, Write
+from tallylake.sources.dataset import Dataset, Draft, Write
 from tallylake.sources.file_system import Folder
 from tallylake.sources.scratch import scratch_scope
+from tallylake.streaming.logs import Log, Transform
 
-# The write that brings a table up to date with a journal's committed parts and its arriving ones.
-Refresh = Callable[[Dataset, list[Part]], Write]
-
-
-def by_day(instant: str) -> Callable[[], dict[str, Column]]:
-    """Sub-folders by the UTC day of a column."""
-    return lambda: {"day": utc_day(instant)}
-
-
-def days_of(parts: Sequence[Part]) -> set[str]:
-    return {part.folders["day"] for part in parts}
+# The rows to append to a result, given the entries that have arrived and their days.
+Refresh = Callable[[Dataset, DataFrame, set[str]], DataFrame]
 
 
 def start_writing(
@@ -34,12 +21,14 @@ def start_writing(
     job: str,
     changes: Callable[[Dataset, DataFrame], Sequence[Write | Draft]],
     every: str | None = None,
+    logs: Sequence[Log] = (),
 ) -> StreamingQuery:
     """Commit each batch's ``changes`` to the dataset at ``root``, resuming where ``job`` stopped.
 
     The batch number is committed with the data, so a replayed batch is recognised and passed over.
     Numbers count per checkpoint: if that is lost, all rows come again, as repeats that do no harm.
     The query takes what has arrived and then ends, unless it is to look ``every`` so often.
+    The job's ``logs`` are folded after a batch where that is due.
     """
     checkpoint = f"{Dataset(stream.sparkSession, root).root}/_checkpoints/{job}"
 
@@ -50,6 +39,8 @@ def start_writing(
         if number > dataset.mark(progress, default=-1):
             with scratch_scope(spark):
                 dataset.commit(*changes(dataset, batch), marks={progress: number})
+        if folds := [write for log in logs for write in log.folding(dataset)]:
+            dataset.commit(*folds)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -59,18 +50,23 @@ def start_writing(
 def start_journalling(
     stream: DataFrame,
     root: str,
-    journal: Table,
-    entries: Callable[[DataFrame], DataFrame],
+    journal: Log,
+    entries: Transform,
+    result: Log,
     refresh: Refresh,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each batch's ``entries`` to a ``journal``, and ``refresh`` what depends on them.
+    """Append each batch's ``entries`` to a ``journal``, and what they change to a ``result``.
 
-    The journal is the job's state. It advances in the commit of the refreshed table, never before.
+    The journal is the job's state. It advances in the commit of the result, never before.
     """
 
     def changes(dataset: Dataset, batch: DataFrame) -> list[Write | Draft]:
-        [arriving] = dataset.draft(Write(journal, entries(batch)))
-        return [arriving, refresh(dataset, arriving.parts)] if arriving.parts else []
-
-    return start_writing(stream, root, journal.name, changes, every)
+        [arriving] = dataset.draft(journal.appending(dataset, entries(batch)))
+        if not arriving.parts:
+            return []
+        days = {part.folders["day"] for part in arriving.parts}
+        changed = refresh(dataset, journal.rows(dataset, arriving.parts), days)
+        return [arriving, result.appending(dataset, changed)]
+
+    return start_writing(stream, root, journal.table.name, changes, every, [journal, result])

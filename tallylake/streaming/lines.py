@@ -1,7 +1,5 @@
 """Tables kept up to date from a stream of staged lines, whatever order the lines arrive in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,35 +8,56 @@ from tallylake.functions.conversions import utc_day
 from tallylake.operators.changes import COUNTS, classify_changes, count_changes
 from tallylake.operators.envelopes import entity_lines, number_lines, unwrap_lines
 from tallylake.operators.history_merge import entity_versions
-from tallylake.operators.hot_keys import skew_join
-from tallylake.operators.keys import FEED, PLACE_IN_EXTRACT, SCAN
+from tallylake.operators.hot_keys import last_per_key, skew_join
+from tallylake.operators.keys import ENTITY, FEED, PLACE_IN_EXTRACT, SCAN
 from tallylake.operators.landing_views import latest_lines
 from tallylake.operators.snapshots import succession
 from tallylake.plans.landing import landing_writes
-from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.dataset import Dataset, Write
 from tallylake.sources.scratch import materialize, materialize_and_measure
-from tallylake.sources.tables import SCHEMAS, spread
-from tallylake.streaming.batches import by_day, days_of, start_journalling, start_writing
+from tallylake.sources.tables import spread
+from tallylake.streaming.batches import start_journalling, start_writing
+from tallylake.streaming.logs import Log, latest_revision
 
 _LINE = """
     tenant_id bigint, resource string, entity_id string, loaded_at timestamp, file_path string,
     line_no bigint, row_hash string"""
+_VERSION_START = (*ENTITY, "valid_from")
+
+
+def _latest_starts(starts: DataFrame) -> DataFrame:
+    """A start without a hash withdraws an earlier one, unless its own batch has put it back."""
+    return last_per_key(starts, _VERSION_START, ["revision", "row_hash"])
+
 
-CURRENT = Table("current_entities", f"{_LINE}, payload string")
-HASH_JOURNAL = Table("hash_journal", _LINE, by_day("loaded_at"))
-EXTRACT_COUNTS = Table(
+def _with_ends(starts: DataFrame) -> DataFrame:
+    next_start = F.lead("valid_from").over(Window.partitionBy(*ENTITY).orderBy("valid_from"))
+    return starts.where("row_hash IS NOT NULL").withColumn("valid_to", next_start)
+
+
+CURRENT = Log("current_entities", f"{_LINE}, payload string", ENTITY, latest_lines)
+HASH_JOURNAL = Log("hash_journal", _LINE, SCAN, dated_by="loaded_at")
+EXTRACT_COUNTS = Log(
     "extract_counts",
     "tenant_id bigint, resource string, loaded_at timestamp, "
     + ", ".join(f"{name} bigint" for name in COUNTS),
+    FEED,
+    latest_revision(*FEED, "loaded_at"),
 )
-PAYLOAD_JOURNAL = Table(
-    "payload_journal", f"{_LINE}, payload string, extract_run_id string", by_day("loaded_at")
+PAYLOAD_JOURNAL = Log(
+    "payload_journal",
+    f"{_LINE}, payload string, extract_run_id string",
+    ENTITY,
+    dated_by="loaded_at",
 )
-# Versions lie by the day they end. The word for active versions sorts after every date.
-STREAMED_HISTORY = Table(
+# Only the starts of versions are stored, so closing one rewrites nothing.
+STREAMED_HISTORY = Log(
     "streamed_history",
-    SCHEMAS["entity_history"],
-    lambda: {"day": F.coalesce(utc_day("valid_to").cast("string"), F.lit("active"))},
+    """tenant_id bigint, resource string, entity_id string, valid_from timestamp, row_hash string,
+    payload string, extract_run_id string""",
+    ENTITY,
+    _latest_starts,
+    _with_ends,
 )
 
 
@@ -61,36 +80,24 @@ def start_file_landing(files: DataFrame, root: str, every: str | None = None) ->
 
 
 def start_current_entities(
-    staged: DataFrame, root: str, every: str | None = None, buckets: int = 16
+    staged: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer.
-
-    Feeds are divided among ``buckets``, and a batch rewrites only those it has lines for. Choose
-    many more than a batch has files. A changed number takes effect with the next batch.
-    """
-    bucket = f"pmod(xxhash64(tenant_id, resource), {buckets}) || '-of-{buckets}'"
-    table = replace(CURRENT, folders=lambda: {"bucket": F.expr(bucket)})
+    """Upsert each entity's latest line into ``CURRENT``. A late line never displaces a newer."""
 
     def upsert(dataset: Dataset, batch: DataFrame) -> list[Write]:
-        arrived = latest_lines(_entity_lines(batch, "payload_json").drop("extract_run_id"))
-        if not (parts := dataset.parts(table)):
-            return [Write(table, arrived)]
-        arrived = materialize(arrived)
-        if all(part.folders["bucket"].endswith(f"-of-{buckets}") for part in parts):
-            parts = dataset.parts_for(table, "bucket", arrived)
-        latest = latest_lines(dataset.read(table, parts).unionByName(arrived))
-        return [Write(table, latest, replacing=parts)]
+        arrived = _entity_lines(batch, "payload_json").drop("extract_run_id")
+        return [CURRENT.appending(dataset, latest_lines(arrived))]
 
-    return start_writing(staged, root, CURRENT.name, upsert, every)
+    return start_writing(staged, root, CURRENT.table.name, upsert, every, [CURRENT])
 
 
-def _recount(dataset: Dataset, arriving: list[Part]) -> Write:
+def _recount(dataset: Dataset, arrived: DataFrame, days: set[str]) -> DataFrame:
     """Count again each extract that got new lines, and the next, which is compared with it."""
-    stored = dataset.read(EXTRACT_COUNTS)
-    grown = dataset.read(HASH_JOURNAL, arriving).selectExpr(*SCAN, "true AS has_grown")
+    stored = EXTRACT_COUNTS.look_up(dataset, arrived)
     runs = Window.partitionBy(*FEED).orderBy("loaded_at")
     extracts, measured = materialize_and_measure(
-        grown.union(stored.selectExpr(*SCAN, "false"))
+        arrived.selectExpr(*SCAN, "true AS has_grown")
+        .union(stored.selectExpr(*SCAN, "false"))
         .groupBy(*SCAN)
         .agg(F.bool_or("has_grown").alias("has_grown"))
         .withColumn("is_outdated", F.bool_or("has_grown").over(runs.rowsBetween(-1, 0)))
@@ -98,43 +105,39 @@ def _recount(dataset: Dataset, arriving: list[Part]) -> Write:
         .where("is_needed"),
         days=F.collect_set(utc_day("loaded_at").cast("string")),
     )
-    journal = dataset.parts(HASH_JOURNAL, day=measured["days"]) + arriving
-    lines = skew_join(dataset.read(HASH_JOURNAL, journal), succession(extracts), SCAN)
+    earlier = HASH_JOURNAL.look_up(dataset, extracts, measured["days"].__contains__)
+    lines = skew_join(arrived.union(earlier), succession(extracts), SCAN)
     classified = classify_changes(lines, order=PLACE_IN_EXTRACT)
     counts = count_changes(classified.select(*SCAN, *PLACE_IN_EXTRACT, "change").distinct())
-    outdated = extracts.where("is_outdated")
-    counts = counts.join(outdated, list(SCAN), "left_semi")
-    unaffected = stored.join(outdated, list(SCAN), "left_anti")
-    return dataset.replacement(EXTRACT_COUNTS, unaffected.unionByName(counts))
+    return counts.join(extracts.where("is_outdated"), list(SCAN), "left_semi")
 
 
 def start_change_counts(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each extract's new, updated and unchanged rows counted in ``EXTRACT_COUNTS``."""
-    return start_journalling(staged, root, HASH_JOURNAL, _entity_lines, _recount, every)
+    return start_journalling(
+        staged, root, HASH_JOURNAL, _entity_lines, EXTRACT_COUNTS, _recount, every
+    )
 
 
-def _remerge(dataset: Dataset, arriving: list[Part]) -> Write:
-    """Derive history anew for the feeds that got lines, from the earliest day of these on.
+def _remerge(dataset: Dataset, arrived: DataFrame, days: set[str]) -> DataFrame:
+    """Derive the versions of each entity that got lines anew, from the earliest of these on.
 
-    What ended before that day is final, and what was valid then stands in for all earlier lines.
+    The version that was valid just before stands in for all earlier lines. Those that started
+    later are withdrawn, and put back if they still hold.
     """
-    since = min(days_of(arriving))
-    journal, history = (
-        [part for part in dataset.parts(table) if part.folders["day"] >= since]
-        for table in (PAYLOAD_JOURNAL, STREAMED_HISTORY)
-    )
-    lines, stored = dataset.read(PAYLOAD_JOURNAL, arriving), dataset.read(STREAMED_HISTORY, history)
-    feeds = lines.select(*FEED).distinct()
-    valid_then = (
-        stored.where(utc_day("valid_from").cast("string") < since)
-        .withColumnRenamed("valid_from", "loaded_at")
-        .drop("valid_to")
-    )
-    known = dataset.read(PAYLOAD_JOURNAL, journal).unionByName(valid_then, allowMissingColumns=True)
-    lines = lines.unionByName(skew_join(known, feeds, FEED, "left_semi"))
-    versions = entity_versions(lines, PLACE_IN_EXTRACT).select(*stored.columns)
-    untouched = skew_join(stored, feeds, FEED, "left_anti")
-    return Write(STREAMED_HISTORY, versions.union(untouched), replacing=history)
+    first_day = min(days)
+    entities = materialize(arrived.groupBy(*ENTITY).agg(F.min("loaded_at").alias("since")))
+    stored = STREAMED_HISTORY.look_up(dataset, entities, columns=[*_VERSION_START, "row_hash"])
+    starts = skew_join(stored.where("row_hash IS NOT NULL"), entities, ENTITY)
+    valid_then = last_per_key(starts.where("valid_from < since"), ENTITY, ["valid_from"])
+    stand_ins = valid_then.selectExpr(*ENTITY, "row_hash", "valid_from AS loaded_at")
+
+    journalled = PAYLOAD_JOURNAL.look_up(dataset, entities, lambda day: day >= first_day)
+    later = skew_join(journalled, entities, ENTITY).where("loaded_at >= since").drop("since")
+    lines = arrived.union(later).unionByName(stand_ins, allowMissingColumns=True)
+    derived = entity_versions(lines, PLACE_IN_EXTRACT).where("line_no IS NOT NULL")
+    withdrawn = starts.where("valid_from >= since").select(*_VERSION_START)
+    return derived.unionByName(withdrawn, allowMissingColumns=True)
 
 
 def start_history_merge(staged: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -143,4 +146,6 @@ def start_history_merge(staged: DataFrame, root: str, every: str | None = None)
     def entries(batch: DataFrame) -> DataFrame:
         return _entity_lines(batch, "payload_json").where("entity_id IS NOT NULL")
 
-    return start_journalling(staged, root, PAYLOAD_JOURNAL, entries, _remerge, every)
+    return start_journalling(
+        staged, root, PAYLOAD_JOURNAL, entries, STREAMED_HISTORY, _remerge, every
+    )

@@ -1,55 +1,54 @@
 """Tables kept up to date from a stream of logged page responses."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.operators.keys import REQUEST, SCAN
 from tallylake.operators.scan_audits import request_health
 from tallylake.operators.scans import decode_responses, scan_states
-from tallylake.sources.dataset import Dataset, Part, Table, Write
+from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import spread
-from tallylake.streaming.batches import Refresh, by_day, days_of, start_journalling
+from tallylake.streaming.batches import start_journalling
+from tallylake.streaming.logs import Log, latest_revision
+
+_SCAN = "tenant_id bigint, loaded_at timestamp, resource string"
+_REQUEST = f"{_SCAN}, page_offset bigint, attempt int, http_status int"
+_WINDOW = ("resource", "window_start")
+
 
-_REQUEST = """
-    tenant_id bigint, loaded_at timestamp, resource string, page_offset bigint, attempt int,
-    http_status int"""
+def _add_up(health: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("requests", "retries", "errors", "throttled"))
+    return health.groupBy(*_WINDOW).agg(*sums, F.max("max_elapsed_ms").alias("max_elapsed_ms"))
 
-RESPONSE_JOURNAL = Table(
+
+RESPONSE_JOURNAL = Log(
     "response_journal",
     f"{_REQUEST}, page_limit int, item_count bigint, ending string",
-    by_day("loaded_at"),
+    SCAN,
+    dated_by="loaded_at",
 )
-SCAN_STATES = Table(
+SCAN_STATES = Log(
     "scan_states",
-    """tenant_id bigint, loaded_at timestamp, resource string, state string, stop_offset bigint,
-    items_ready bigint""",
-    by_day("loaded_at"),
+    f"{_SCAN}, state string, stop_offset bigint, items_ready bigint",
+    SCAN,
+    latest_revision(*SCAN),
 )
-REQUEST_JOURNAL = Table(
+REQUEST_JOURNAL = Log(
     "request_journal",
     f"{_REQUEST}, requested_at timestamp, elapsed_ms int",
-    by_day("requested_at"),
+    REQUEST,
+    dated_by="requested_at",
 )
-REQUEST_HEALTH = Table(
+REQUEST_HEALTH = Log(
     "request_health",
     """resource string, window_start timestamp, requests bigint, retries bigint, errors bigint,
     throttled bigint, max_elapsed_ms int""",
-    by_day("window_start"),
+    _WINDOW,
+    _add_up,
 )
 
 
-def _daily(journal: Table, result: Table, compute: Callable[[DataFrame], DataFrame]) -> Refresh:
-    """A refresh that computes ``result`` again for the days on which the journal has grown."""
-
-    def refresh(dataset: Dataset, arriving: list[Part]) -> Write:
-        days = days_of(arriving)
-        rows = compute(dataset.read(journal, dataset.parts(journal, day=days) + arriving))
-        return Write(result, rows, replacing=dataset.parts(result, day=days))
-
-    return refresh
-
-
 def start_scan_states(
     pages: DataFrame, catalog: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
@@ -61,12 +60,31 @@ def start_scan_states(
     def verdicts(batch: DataFrame) -> DataFrame:
         return decode_responses(spread(batch), catalog)
 
-    refresh = _daily(RESPONSE_JOURNAL, SCAN_STATES, scan_states)
-    return start_journalling(pages, root, RESPONSE_JOURNAL, verdicts, refresh, every)
+    def follow_again(dataset: Dataset, arrived: DataFrame, days: set[str]) -> DataFrame:
+        earlier = RESPONSE_JOURNAL.look_up(dataset, arrived, days.__contains__)
+        return scan_states(arrived.union(earlier))
+
+    return start_journalling(
+        pages, root, RESPONSE_JOURNAL, verdicts, SCAN_STATES, follow_again, every
+    )
 
 
 def start_request_health(pages: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep requests, errors and throttling per quarter of an hour in ``REQUEST_HEALTH``."""
-    refresh = _daily(REQUEST_JOURNAL, REQUEST_HEALTH, request_health)
-    requests = pages.select(*REQUEST_JOURNAL.struct.names)
-    return start_journalling(requests, root, REQUEST_JOURNAL, lambda batch: batch, refresh, every)
+    """Keep requests, errors and throttling per quarter of an hour in ``REQUEST_HEALTH``.
+
+    A batch adds the counts of those of its requests that the journal has not seen.
+    """
+
+    def count_new(dataset: Dataset, arrived: DataFrame, days: set[str]) -> DataFrame:
+        seen = REQUEST_JOURNAL.look_up(dataset, arrived, days.__contains__)
+        return request_health(arrived.join(seen, list(REQUEST), "left_anti"))
+
+    return start_journalling(
+        pages.drop("body"),
+        root,
+        REQUEST_JOURNAL,
+        lambda batch: batch,
+        REQUEST_HEALTH,
+        count_new,
+        every,
+    )
