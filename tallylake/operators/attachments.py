@@ -1,13 +1,16 @@
 """Which files the bills and manual entries refer to, and where each of them belongs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.conversions import as_integer
 from tallylake.functions.file_names import attachment_name, or_else
 from tallylake.functions.id_lists import attachment_ids
+from tallylake.functions.json_columns import member_texts, object_fields
 from tallylake.operators.hot_keys import in_order, last_per_key, skew_join, sum_before
+from tallylake.sources.scratch import materialize
 
 FILE = ("tenant_id", "file_uuid")
 FILE_METADATA = ("name", "extension", "mime_type", "size_bytes")
@@ -60,11 +63,23 @@ def entry_references(entries: DataFrame, entry_files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bookings:
-    """The listings of bills, of manual entries and of these entries' files."""
+    """The listings of bills, of manual entries and of these entries' files.
+
+    ``entry_files`` may have each file as it was sent, in ``item_json``.
+    """
 
     bills: DataFrame
     entries: DataFrame
     entry_files: DataFrame
+    stored_references: DataFrame | None = None
+
+    def parsed_once(self) -> "Bookings":
+        """The same bookings with the bills' id lists parsed, for a job that needs them twice."""
+        return replace(self, stored_references=materialize(self._bill_references()))
+
+    def _bill_references(self) -> DataFrame:
+        stored = self.stored_references
+        return bill_references(self.bills) if stored is None else stored
 
     def _attached_entry_files(self) -> DataFrame:
         """Each referenced file row once, with the number of its references and the last of them.
@@ -76,17 +91,42 @@ class Bookings:
             .groupBy(*HOLDER)
             .agg(
                 F.count("*").alias("from_entries"),
+                F.min(F.struct("entry_seq", "line_no")).alias("first_holder"),
                 F.max(F.struct("entry_seq", "line_no")).alias("last_holder"),
             )
         )
         return skew_join(self.entry_files.where("file_uuid != ''"), counted, HOLDER)
 
     def _uses(self) -> DataFrame:
-        on_bills = bill_references(self.bills).selectExpr(*FILE, "1L AS from_bills")
-        return on_bills.unionByName(self._attached_entry_files(), allowMissingColumns=True)
+        on_bills = self._bill_references().selectExpr(
+            *FILE, "1L AS from_bills", "array(0, bill_seq, ref_no) AS place"
+        )
+        on_entries = self._attached_entry_files().withColumn(
+            "place", F.expr("array(1, first_holder.entry_seq, first_holder.line_no, file_seq)")
+        )
+        return on_bills.unionByName(on_entries, allowMissingColumns=True)
+
+    def _sent_metadata(self) -> DataFrame:
+        """All that was sent of each file, by top-level key. The last wins, even with null."""
+        sent = self._attached_entry_files().withColumn("members", member_texts("item_json"))
+        members = "sort_array(collect_list(struct(key, member))).member"
+        return (
+            sent.selectExpr(*FILE, "struct(last_holder, file_seq) AS position", "explode(members)")
+            .groupBy(*FILE, "key")
+            .agg(F.max_by("value", "position").alias("member"))
+            .groupBy(*FILE)
+            .agg(F.expr(f"'{{' || array_join({members}, ', ') || '}}' AS file_meta"))
+            .withColumn("known", object_fields("file_meta", FILE_METADATA))
+            .select(*FILE, "known.*", "file_meta")
+            .withColumn("size_bytes", as_integer(F.col("size_bytes")))
+        )
 
     def plan(self) -> DataFrame:
         """Each referenced file once, with its folder, merged metadata and a safe name."""
+        return self.full_plan().drop("first_source", "file_meta")
+
+    def full_plan(self) -> DataFrame:
+        """The ``plan``, with the place of each ``first_source`` and the JSON ``file_meta``."""
         position = F.struct("last_holder", "file_seq")
         folder = F.expr("""
             CASE WHEN count(from_entries) = 0 THEN 'purchase_bills'
@@ -94,7 +134,13 @@ class Bookings:
                  ELSE 'mixed' END""")
         metadata = [F.max_by(m, F.when(F.isnotnull(m), position)).alias(m) for m in FILE_METADATA]
         sources = F.sum(F.coalesce("from_bills", "from_entries")).alias("source_count")
-        files = self._uses().groupBy(*FILE).agg(folder.alias("folder"), sources, *metadata)
+        uses = folder.alias("folder"), sources, F.min("place").alias("first_source")
+        files = self._uses().groupBy(*FILE).agg(*uses, *metadata)
+        if "item_json" in self.entry_files.columns:
+            files = files.drop(*FILE_METADATA).join(self._sent_metadata(), list(FILE), "left")
+            files = files.fillna({"file_meta": "{}"})
+        else:
+            files = files.withColumn("file_meta", F.to_json(F.struct(*FILE_METADATA)))
         name = attachment_name(F.col("file_uuid"), F.col("name"), F.col("extension"))
         return files.withColumn("fallback_name", name)
 
@@ -103,7 +149,7 @@ class Bookings:
 
         ``at_most`` is a bound on the references to any one file, where that is known.
         """
-        bills = bill_references(self.bills).selectExpr(
+        bills = self._bill_references().selectExpr(
             *FILE,
             "'purchase_bill' AS source_type",
             "array(0, bill_seq, ref_no) AS place",

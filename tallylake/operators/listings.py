@@ -1,52 +1,58 @@
 """The listings that the file jobs start from, as read from what the service answered.
 
-Items need the field ``item_json``. A listing's sequence number is the item's place in its scan,
-which orders the rows of one tenant.
+Items have a ``tenant_id``, their ``item_no`` within the tenant's listing, a ``seq`` that is unique
+in the whole listing, and the whole item as ``item_json``. Named fields are read from it as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.conversions import as_instant
+from tallylake.functions.conversions import as_instant, as_integer
 from tallylake.functions.file_names import percent_encoded
-from tallylake.operators.attachments import HOLDER, holders
-
-_BILL = """
-    id string, document_no string, title string, status string, bill_date string, vendor string,
-    attachment_ids string"""
-_ENTRY = """
-    id string, reference_nr string, date string, booking_type string,
-    entries array<struct<id string, description string, amount string>>"""
-_FILE = """
-    id string, uuid string, name string, extension string, mime_type string, size_bytes string,
-    created_at string"""
-_FILE_COLUMNS = (
-    "uuid AS file_uuid",
-    "name",
-    "extension",
-    "mime_type",
-    "try_cast(size_bytes AS bigint) AS size_bytes",
-)
-
-
-def _with_values(items: DataFrame, shape: str) -> DataFrame:
-    parsed = items.withColumn("item", F.from_json("item_json", shape))
-    return parsed.select("tenant_id", "item_no", "item.*")
+from tallylake.functions.json_columns import list_elements, listed_objects, object_fields
+from tallylake.operators.attachments import BILL_DETAILS, FILE_METADATA, HOLDER, holders
+from tallylake.operators.hot_keys import in_order, last_per_key, skew_join, sum_before
+from tallylake.sources.scratch import materialize
+
+REQUESTED = ("tenant_id", "request_path")
+
+_ITEM = ("tenant_id", "item_no", "item_json")
+
+
+def with_sequence(items: DataFrame) -> DataFrame:
+    """Add ``seq`` to stored items: their number if all tenants' listings were one."""
+    sizes = items.groupBy("tenant_id").agg(F.max("item_no").alias("size"), F.lit(0).alias("all"))
+    before = in_order(sizes, ["all"], ["tenant_id"], {"seq": sum_before(F.col("size"))})
+    numbered = skew_join(items, before.select("tenant_id", "seq"), ["tenant_id"])
+    return numbered.withColumn("seq", F.col("seq") + F.col("item_no"))
+
+
+def _with_fields(items: DataFrame, *names: str) -> DataFrame:
+    return items.withColumn("fields", object_fields("item_json", names)).select("*", "fields.*")
+
+
+def _file_columns() -> list[Column | str]:
+    size = as_integer(F.col("size_bytes")).alias("size_bytes")
+    return [F.col("uuid").alias("file_uuid"), "name", "extension", "mime_type", size]
 
 
 def bill_listing(items: DataFrame) -> DataFrame:
     """Items that are bills, with the columns of ``purchase_bills``."""
-    return _with_values(items, _BILL).selectExpr(
-        "item_no AS bill_seq", "tenant_id", "id AS bill_id", "* EXCEPT (item_no, tenant_id, id)"
-    )
+    details = *BILL_DETAILS[1:], "attachment_ids"
+    bills = _with_fields(items, "id", *details)
+    return bills.selectExpr("seq AS bill_seq", *_ITEM, "id AS bill_id", *details)
 
 
 def entry_listing(items: DataFrame) -> DataFrame:
-    """Items that are manual entries, with the columns of ``manual_entries``."""
-    return _with_values(items, _ENTRY).selectExpr(
-        "item_no AS entry_seq",
-        "tenant_id",
-        "try_cast(id AS bigint) AS manual_entry_id",
+    """Items that are manual entries, with the columns of ``manual_entries``; the id stays text."""
+    lines = listed_objects("item_json", "entries", ("id", "description", "amount"))
+    entries = _with_fields(
+        items.withColumn("entries", lines), "id", "reference_nr", "date", "booking_type"
+    )
+    return entries.selectExpr(
+        "seq AS entry_seq",
+        *_ITEM,
+        "id AS manual_entry_id",
         "reference_nr",
         "date AS entry_date",
         "booking_type",
@@ -56,31 +62,67 @@ def entry_listing(items: DataFrame) -> DataFrame:
 
 def inbox_listing(items: DataFrame) -> DataFrame:
     """Items that are inbox documents, with the columns of ``inbox_files``."""
-    documents = _with_values(items, _FILE).selectExpr(
-        "item_no AS inbox_seq",
-        "tenant_id",
-        "try_cast(id AS bigint) AS file_id",
-        *_FILE_COLUMNS,
-        "created_at",
+    return _with_fields(items, "id", "uuid", *FILE_METADATA, "created_at").select(
+        F.col("seq").alias("inbox_seq"),
+        *_ITEM,
+        as_integer(F.col("id")).alias("file_id"),
+        *_file_columns(),
+        as_instant(F.col("created_at")).alias("created_at"),
     )
-    return documents.withColumn("created_at", as_instant(F.col("created_at")))
-
-
-def file_list_requests(entries: DataFrame, entries_path: str) -> DataFrame:
-    """One request for the files of each manual entry, and one for those of each of its lines."""
-    line = F.concat(F.lit("entries/"), percent_encoded(F.col("entry_id")))
-    entry = F.col("manual_entry_id").cast("string")
-    path = F.concat_ws("/", F.lit(entries_path), entry, line, F.lit("files"))
-    return holders(entries).select(*HOLDER).distinct().withColumn("path", path)
-
-
-def entry_file_listing(answers: DataFrame) -> DataFrame:
-    """The files in the answers to ``file_list_requests``, with the columns of ``entry_files``."""
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    lists = answers.where((F.col("http_status") < 400) & body.rlike(r"\A\s*\["))
-    files = F.posexplode(F.from_json(body, f"array<struct<{_FILE}>>")).alias("position", "file")
-    return (
-        lists.select(*HOLDER, files)
-        .select(*HOLDER, "position", "file.*")
-        .selectExpr("position + 1L AS file_seq", *HOLDER, *_FILE_COLUMNS)
+
+
+def entry_file_listing(items: DataFrame) -> DataFrame:
+    """The result of ``answered_files``, with the columns of ``entry_files``."""
+    return _with_fields(items, "uuid", *FILE_METADATA).select(
+        F.col("seq").alias("file_seq"),
+        *_ITEM,
+        *HOLDER[1:],
+        *_file_columns(),
+        "request_path",
+        "is_repeat",
+    )
+
+
+def file_list_path(entries_path: str, encoded: bool = False) -> Column:
+    """Where the files of a manual entry, or of one of its lines, are asked for."""
+    entry, line = (percent_encoded(F.col(name)) if encoded else F.col(name) for name in HOLDER[1:])
+    return F.concat_ws(
+        "/", F.lit(entries_path), entry, F.concat(F.lit("entries/"), line), F.lit("files")
+    )
+
+
+def file_list_requests(entries: DataFrame) -> DataFrame:
+    """A ``request_path`` for each listed entry and each of its lines, with its ``place``."""
+    place = F.struct("entry_seq", "line_no").alias("place")
+    return holders(entries).select(
+        *HOLDER, place, file_list_path("manual_entries").alias("request_path")
+    )
+
+
+def with_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add the ``files`` of each request's highest attempt, or the ``problem`` with that answer."""
+    content = list_elements(F.when(F.col("http_status") < 400, F.col("body")))
+    parsed = answers.select(*REQUESTED, "attempt", "http_status", content.alias("content"))
+    problem = """
+        CASE WHEN http_status IS NULL THEN 'no_response'
+             WHEN http_status >= 400 THEN 'http_error'
+             WHEN content IS NULL THEN 'not_json'
+             WHEN exists(content, file -> NOT startswith(file, '{')) THEN 'bad_item' END"""
+    answered = skew_join(requests, last_per_key(parsed, REQUESTED, ["attempt"]), REQUESTED, "left")
+    return answered.selectExpr(*requests.columns, "content AS files", f"{problem} AS problem")
+
+
+def answered_files(answered: DataFrame) -> DataFrame:
+    """The items of stored requests ``with_answers``, numbered in reading order.
+
+    An entry that is listed twice asks twice. The items of all but its first request are marked
+    ``is_repeat``, since a join with the entries brings them back.
+    """
+    filled = answered.where("size(files) > 0")
+    firsts = filled.groupBy(*HOLDER).agg(F.min("place").alias("first_place"))
+    counted = in_order(filled, ["tenant_id"], ["place"], {"before": sum_before(F.size("files"))})
+    files = skew_join(counted, firsts, HOLDER).selectExpr(
+        "*", "posexplode(files) AS (at, item_json)"
     )
+    columns = "before + at + 1 AS item_no", "item_json", "place != first_place AS is_repeat"
+    return materialize(files.selectExpr(*HOLDER, "request_path", *columns))

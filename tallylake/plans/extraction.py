@@ -1,37 +1,63 @@
 """Fetching every page of every tenant's resources from the service, into a page log."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.catalog import for_each_resource, of_listed_resources
-from tallylake.operators.keys import REQUEST, SCAN
-from tallylake.operators.scans import decode_responses
+from tallylake.operators.hot_keys import skew_join
+from tallylake.operators.keys import REQUEST, RUN, SCAN
+from tallylake.operators.scans import decode_responses, scan_states
 from tallylake.sources.dataset import Dataset, Table, Write
-from tallylake.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 from tallylake.sources.service import Service, fetch
 from tallylake.sources.tables import CATALOG, SCHEMAS
 
 PAGE_LOG = Table("api_pages", SCHEMAS["api_pages"])
+MISPLACED_PAGES = Table(
+    "misplaced_page_files", "misplaced_at string, loaded_at timestamp, body string"
+)
 
 
 def import_pages(dataset: Dataset, pages: DataFrame, catalog: DataFrame) -> None:
-    """Add pages that were fetched elsewhere to ``PAGE_LOG``, unless it has them already."""
-    new_pages = dataset.addition(PAGE_LOG, pages, REQUEST)
-    dataset.commit(new_pages, dataset.replacement(CATALOG, catalog))
+    """Add page files to ``PAGE_LOG``, unless it has them. Misplaced ones are quarantined."""
+    misplaced = pages.where("misplaced_at IS NOT NULL")
+    dataset.commit(
+        dataset.addition(PAGE_LOG, pages.where("misplaced_at IS NULL"), REQUEST),
+        dataset.addition(MISPLACED_PAGES, misplaced, ["misplaced_at", "loaded_at"]),
+        dataset.replacement(CATALOG, catalog),
+    )
 
 
 def _fetch_pages(scans: DataFrame, numbers: range, service: Service, connections: int) -> DataFrame:
+    """The tries at some pages, counted from each scan's ``stop_offset`` and its ``attempts``."""
     path = F.format_string("%s?limit=%d&offset=%d", "api_path", "page_limit", "page_offset")
     requests = (
         scans.withColumn("page_no", F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}L))"))
-        .withColumn("page_offset", F.expr("page_no * page_limit"))
+        .withColumn("page_offset", F.expr("stop_offset + page_no * page_limit"))
         .withColumn("path", path)
     )
-    answered = fetch(requests, service, [*SCAN, "run_id", "page_offset"], connections)
+    answered = fetch(requests, service, [*SCAN, "run_id", "page_offset", "attempts"], connections)
     body = F.make_valid_utf8(F.col("content").cast("string"))
-    return materialize(answered.withColumn("body", body).select(*PAGE_LOG.struct.names))
+    return answered.withColumns({"body": body, "attempt": F.expr("attempts + attempt")})
+
+
+def _unfinished_scans(dataset: Dataset, runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The scans of ``runs`` that are new, broken off or failed, and where each is to go on."""
+    earliest = F.timestamp_micros(
+        F.lit(runs.select(F.min(F.unix_micros("loaded_at"))).first()[0] or 0)
+    )
+    recent = dataset.read(PAGE_LOG).where(F.col("loaded_at") >= earliest)
+    logged = skew_join(recent, runs, RUN, "left_semi")
+    attempts = logged.groupBy(*SCAN).agg(F.max("attempt").alias("attempts"))
+    begun = scan_states(decode_responses(logged, catalog)).join(attempts, list(SCAN))
+    return (
+        of_listed_resources(for_each_resource(runs, catalog), catalog)
+        .join(begun, list(SCAN), "left")
+        .where("state IS NULL OR state IN ('waiting', 'failed')")
+        .fillna(0, ["stop_offset", "attempts"])
+    )
 
 
 def extract_pages(
@@ -42,22 +68,19 @@ def extract_pages(
     A collection's length is unknown until its short page is met. Rather than give each scan to one
     task, pages are fetched in waves of 1, 2, 4, ... per unfinished scan, spread over all tasks. At
     most half of a scan's requests are wasted past its end, and readers of the log ignore them.
-    Scans that the log already holds are not fetched again.
+
+    Each wave is committed at once. A repeated call takes up the scans that failed or were broken
+    off, at the page where they stopped.
     """
-    wanted = of_listed_resources(for_each_resource(runs, catalog), catalog)
-    begun = dataset.read(PAGE_LOG).where("page_offset = 0")
-    unfinished, waves = wanted.join(begun, list(SCAN), "left_anti"), []
     with scratch_scope(dataset.spark):
-        while True:
+        unfinished = _unfinished_scans(dataset, runs, catalog)
+        for width in (2**wave for wave in count()):
             unfinished, measured = materialize_and_measure(unfinished, scans=F.count("*"))
             if not measured["scans"]:
-                break
-            width = 2 ** len(waves)
-            wave = _fetch_pages(unfinished, range(width - 1, 2 * width - 1), service, connections)
-            waves.append(wave)
-            full = decode_responses(wave, catalog).where("ending IS NULL").groupBy(*SCAN).count()
+                return
+            tries = _fetch_pages(unfinished, range(width - 1, 2 * width - 1), service, connections)
+            dataset.commit(Write(PAGE_LOG, tries), dataset.replacement(CATALOG, catalog))
+            pages = dataset.read(PAGE_LOG, dataset.parts_since(PAGE_LOG, dataset.version - 1))
+            full = decode_responses(pages, catalog).where("ending IS NULL").groupBy(*SCAN).count()
             going_on = full.where(F.col("count") == width)
             unfinished = unfinished.join(going_on, list(SCAN), "left_semi")
-        if waves:
-            pages = reduce(DataFrame.union, waves)
-            dataset.commit(Write(PAGE_LOG, pages), dataset.replacement(CATALOG, catalog))

@@ -10,7 +10,7 @@ from tallylake.plans.file_sync import sync_attachments, sync_inbox
 from tallylake.sources.dataset import Dataset, Table
 from tallylake.sources.file_store import list_store, store_error
 from tallylake.sources.file_system import Folder
-from tallylake.sources.scratch import materialize, scratch_scope
+from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.service import Service, fetch
 from tallylake.sources.tables import SCHEMAS
 
@@ -81,7 +81,7 @@ def mirror_files(
 ) -> None:
     """Both file jobs from end to end: download what the store lacks, then write the manifests."""
     with scratch_scope(output.spark):
-        before = materialize(list_store(output.spark, store_root))
+        before = list_store(output.spark, store_root)
         missing = missing_files(bookings, inbox, before, match)
         download_files(output, missing, service, store_root, files_path, connections)
         responses = output.read(DOWNLOAD_LOG)

@@ -1,54 +1,60 @@
 """The attachment job and the inbox job: each writes a manifest of what became of every file.
 
-Manifest, summary and inventory are published together, and replace those of the run before.
-Each line of a manifest's JSON files is one entry.
+Manifest, summary and inventory are published together, and replace those of the run before. Each
+line of a manifest's JSON files is the entry of one file. An attachment can have any number of
+sources, so these are lines of their own in ``attachments_sources``, numbered by ``source_no``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_columns import object_fields
 from tallylake.operators import downloads
-from tallylake.operators.attachments import FILE, FILE_METADATA, Bookings
-from tallylake.operators.hot_keys import skew_join
+from tallylake.operators.attachments import FILE, Bookings
 from tallylake.plans.layout import JSON_OPTIONS
-from tallylake.sources.dataset import Dataset, Table
+from tallylake.sources.dataset import Dataset, Draft, Table, Write
 from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 
 INVENTORY = Table("inventory", "tenant_id bigint, file_path string, size_bytes bigint")
 
-# A file with more sources continues on further manifest lines, numbered by ``part`` from 0.
-SOURCES_PER_LINE = 1000
+
+def _as_json(output: Dataset, name: str, rows: DataFrame) -> Write:
+    return output.replacement(Table(name, rows.schema, format="json", options=JSON_OPTIONS), rows)
+
+
+def _as_lines(table: Table) -> Table:
+    return replace(table, schema="value string", format="text")
 
 
 def _publish(
     output: Dataset,
     job: str,
-    manifest: DataFrame,
+    entries: DataFrame,
     outcomes: DataFrame,
-    store: DataFrame,
+    *others: Write,
     keep_nulls: bool = False,
 ) -> DataFrame:
+    """``file_meta`` is JSON text already, and goes into each entry's line as it is."""
     options = JSON_OPTIONS | {"ignoreNullFields": str(not keep_nulls)}
+    fields = F.rtrim(F.to_json(F.struct(*entries.drop("file_meta").columns), options), F.lit("}"))
+    line = F.concat(F.concat_ws(',"file_meta":', fields, "file_meta"), F.lit("}")).alias("value")
+    manifest = _as_json(output, f"{job}_manifest", entries)
     summary = downloads.summarize(outcomes).withColumn("output_dir", F.lit(output.root))
-    manifest_table = Table(f"{job}_manifest", manifest.schema, format="json", options=options)
-    summary_table = Table(f"{job}_summary", summary.schema, format="json", options=options)
-    output.commit(
-        output.replacement(manifest_table, manifest),
-        output.replacement(summary_table, summary),
-        output.replacement(INVENTORY, store),
+    lines, *drafts = output.draft(
+        Write(_as_lines(manifest.table), entries.select(line)),
+        _as_json(output, f"{job}_summary", summary),
+        *others,
     )
-    return output.read(manifest_table)
+    output.commit(Draft(manifest, lines.parts), *drafts)
+    return output.read(manifest.table)
 
 
-def _attachment_manifest(outcomes: DataFrame, sources: DataFrame) -> DataFrame:
-    details = ", ".join(sources.drop(*FILE, "source_no").columns)
-    part = F.expr(f"(source_no - 1) div {SOURCES_PER_LINE} AS part")
-    listed = sources.groupBy(*FILE, part).agg(
-        F.expr(f"sort_array(collect_list(struct(source_no, {details}))) AS sources")
-    )
-    metadata = f"if(status = 'downloaded', struct({', '.join(FILE_METADATA)}), NULL) AS file_meta"
-    entries = outcomes.selectExpr(*FILE, "folder", "source_count", *downloads.OUTCOME, metadata)
-    return skew_join(listed, entries, FILE).selectExpr(*entries.columns, "part", "sources")
+def manifest_fields(output: Dataset, job: str, *names: str) -> DataFrame:
+    """Some fields of a job's entries as text; ``file_meta`` as canonical JSON of any depth."""
+    lines = output.read(_as_lines(output.tables()[f"{job}_manifest"]))
+    return lines.select(object_fields("value", names).alias("entry")).select("entry.*")
 
 
 def sync_attachments(
@@ -64,22 +70,34 @@ def sync_attachments(
     test by which a stored file is skipped.
     """
     store = output.read(INVENTORY) if store is None else store
-    outcomes = downloads.attachment_outcomes(match(bookings.plan(), store), responses)
     with scratch_scope(output.spark):
+        bookings = bookings.parsed_once()
+        outcomes = downloads.attachment_outcomes(match(bookings.full_plan(), store), responses)
         outcomes, measured = materialize_and_measure(outcomes, most=F.max("source_count"))
-        manifest = _attachment_manifest(outcomes, bookings.sources(at_most=measured["most"]))
-        stored = downloads.store_after(store, outcomes, order="file_uuid")
-        return _publish(output, "attachments", manifest, outcomes, stored)
+        metadata = "if(status = 'downloaded', file_meta, NULL) AS file_meta"
+        return _publish(
+            output,
+            "attachments",
+            outcomes.selectExpr(*FILE, "folder", "source_count", *downloads.OUTCOME, metadata),
+            outcomes,
+            _as_json(output, "attachments_sources", bookings.sources(at_most=measured["most"])),
+            output.replacement(INVENTORY, downloads.store_after(store, outcomes, "first_source")),
+        )
 
 
 def sync_inbox(
     output: Dataset, inbox: DataFrame, responses: DataFrame, store: DataFrame | None = None
 ) -> DataFrame:
-    """Record the outcome of each listed document, with all its columns; returns the manifest."""
+    """Record the outcome of each listed document, with all its columns; returns the manifest.
+
+    A listing that kept the documents as they were sent gives each entry that as ``file_meta``.
+    """
     store = output.read(INVENTORY) if store is None else store
+    sent = F.col("item_json") if "item_json" in inbox.columns else F.lit(None).cast("string")
+    inbox = inbox.withColumn("file_meta", sent).drop("item_json")
     matched = downloads.match_by_name(downloads.inbox_plan(inbox), store)
     with scratch_scope(output.spark):
         outcomes = downloads.inbox_outcomes(matched, responses)
-        manifest = outcomes.select(*inbox.columns, *downloads.OUTCOME)
-        stored = downloads.store_after(store, outcomes, order="inbox_seq")
-        return _publish(output, "inbox", manifest, outcomes, stored, keep_nulls=True)
+        entries = outcomes.select(*inbox.columns, *downloads.OUTCOME)
+        stored = output.replacement(INVENTORY, downloads.store_after(store, outcomes, "inbox_seq"))
+        return _publish(output, "inbox", entries, outcomes, stored, keep_nulls=True)

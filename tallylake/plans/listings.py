@@ -1,59 +1,158 @@
-"""Building the listings of bills, manual entries, their files and inbox documents."""
+"""Building the listings of bills, manual entries, their files and inbox documents.
+
+A listing with a gap would make files look unreferenced. So a tenant's listing is published whole or
+not at all, and ``FAILED_LISTINGS`` says why not.
+"""
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators import listings
-from tallylake.operators.attachments import HOLDER
+from tallylake.operators.attachments import Bookings
 from tallylake.operators.catalog import api_path
-from tallylake.operators.scan_audits import IS_BAD_REQUEST
+from tallylake.operators.hot_keys import last_per_key, skew_join
+from tallylake.operators.keys import FEED, SCAN
 from tallylake.operators.scans import read_scans
-from tallylake.operators.snapshots import succession
 from tallylake.sources.dataset import Dataset, Table
-from tallylake.sources.scratch import materialize, scratch_scope
-from tallylake.sources.service import MAX_TRIES, Service, fetch
-from tallylake.sources.tables import SCHEMAS
+from tallylake.sources.scratch import concurrently, materialize, scratch_scope
+from tallylake.sources.service import Service, fetch
+from tallylake.sources.tables import CATALOG
 
 logger = logging.getLogger(__name__)
 
-# The catalog's names for the collections of bills, manual entries and inbox documents.
-BILLS, ENTRIES, DOCUMENTS = "bills", "manual_entries", "files"
+# The listings, of which the first three are resources of the catalog, and the table of each.
+BILLS, ENTRIES, DOCUMENTS, ENTRY_FILES = "bills", "manual_entries", "files", "entry_files"
+TABLES = {
+    BILLS: "purchase_bills",
+    ENTRIES: "manual_entries",
+    DOCUMENTS: "inbox_files",
+    ENTRY_FILES: "entry_files",
+}
+# The items per page that the file jobs ask for.
+PAGE_LIMITS = {BILLS: 500, ENTRIES: 2000, DOCUMENTS: 2000}
 
-UNLISTED_HOLDERS = Table(
-    "unlisted_holders",
-    "tenant_id bigint, manual_entry_id bigint, entry_id string, http_status int, error string",
-)
+FAILED_LISTINGS = Table("failed_listings", "tenant_id bigint, listing string, reason string")
 
+# Takes requests for file lists, and gives their tries with attempt, http_status and body.
+Ask = Callable[[DataFrame], DataFrame]
 
-def list_files(
-    dataset: Dataset, pages: DataFrame, catalog: DataFrame, service: Service, connections: int = 8
-) -> None:
+
+def _scanned(
+    pages: DataFrame, catalog: DataFrame, *names: str, raw: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The items of each feed's latest ok scan, and the feeds that have none."""
+    field = "item_json" if raw else "payload"
+    scans = read_scans(
+        pages.where(F.col("resource").isin(*names)), catalog, field, raw=raw
+    ).stored()
+    endings = scans.endings().selectExpr(*SCAN, "ending", "status = 'ok' AS is_ok")
+    best = last_per_key(endings, FEED, ["is_ok", "loaded_at"])
+    items = scans.items(of=best.select(*SCAN)).selectExpr(*FEED, "item_no", f"{field} AS item_json")
+    items = materialize(items)
+    strays = items.where(~F.col("item_json").startswith("{")).selectExpr(*FEED, "'bad_item'")
+    failures = materialize(best.where("NOT is_ok").select(*FEED, "ending").union(strays.distinct()))
+    return skew_join(items, failures, FEED, "left_anti"), failures
+
+
+def build_listings(dataset: Dataset, pages: DataFrame, catalog: DataFrame, ask: Ask) -> None:
     """Replace the four listings that the file jobs read, going by each tenant's latest ok scans.
 
-    The files of manual entries are not part of any page, so the service is asked for them, once
-    per entry and line. Those for which it gives no answer are kept in ``UNLISTED_HOLDERS``.
+    Bills and documents are flattened. The files of manual entries are not part of any page, so they
+    are asked for, once per entry and line.
     """
-    entries_path = api_path(catalog, ENTRIES)
-    listed = pages.where(F.col("resource").isin(BILLS, ENTRIES, DOCUMENTS))
     with scratch_scope(dataset.spark):
-        scans = read_scans(listed, catalog, "item_json", raw=True).stored()
-        items = materialize(scans.items(of=succession(scans.successful()).where("next_at IS NULL")))
-        entries = listings.entry_listing(items.where(F.col("resource") == ENTRIES))
-        requests = listings.file_list_requests(entries, entries_path)
-        answers = materialize(fetch(requests, service, HOLDER, connections))
-        tables = {
-            "resource_catalog": catalog,
-            "purchase_bills": listings.bill_listing(items.where(F.col("resource") == BILLS)),
-            "manual_entries": entries,
-            "entry_files": listings.entry_file_listing(answers),
-            "inbox_files": listings.inbox_listing(items.where(F.col("resource") == DOCUMENTS)),
+        (flat, flat_failures), (nested, nested_failures) = concurrently(
+            dataset.spark,
+            lambda: _scanned(pages, catalog, BILLS, DOCUMENTS, raw=False),
+            lambda: _scanned(pages, catalog, ENTRIES, raw=True),
+        )
+        entries = materialize(listings.entry_listing(listings.with_sequence(nested)))
+        requests = listings.file_list_requests(entries)
+        answered = materialize(listings.with_answers(requests, ask(requests)))
+        reason = F.min_by(F.expr("problem || ' at ' || request_path"), "place")
+        unanswered = answered.where("problem IS NOT NULL").groupBy("tenant_id").agg(
+            F.lit(ENTRY_FILES), reason
+        )
+        files = listings.answered_files(skew_join(answered, unanswered, ["tenant_id"], "left_anti"))
+
+        bills, documents = (flat.where(F.col("resource") == name) for name in (BILLS, DOCUMENTS))
+        listed = {
+            BILLS: listings.bill_listing(listings.with_sequence(bills)),
+            ENTRIES: entries,
+            DOCUMENTS: listings.inbox_listing(listings.with_sequence(documents)),
+            ENTRY_FILES: listings.entry_file_listing(listings.with_sequence(files)),
         }
-        unanswered = answers.where(f"attempt = {MAX_TRIES} AND {IS_BAD_REQUEST}")
+        failures = flat_failures.union(nested_failures).union(unanswered)
         dataset.commit(
-            *(dataset.replacement(Table(name, SCHEMAS[name]), tables[name]) for name in tables),
-            dataset.replacement(UNLISTED_HOLDERS, unanswered),
+            *(
+                dataset.replacement(Table(TABLES[name], rows.schema), rows)
+                for name, rows in listed.items()
+            ),
+            dataset.replacement(FAILED_LISTINGS, failures.toDF(*FAILED_LISTINGS.struct.names)),
+            dataset.replacement(CATALOG, catalog),
         )
-    if failures := dataset.read(UNLISTED_HOLDERS).count():
-        logger.warning("the files of %d manual entries or lines could not be listed", failures)
+    for listing, tenants in dataset.read(FAILED_LISTINGS).groupBy("listing").count().collect():
+        logger.warning(
+            "%s could not be listed for %d tenants; see %s", listing, tenants, FAILED_LISTINGS.name
+        )
+
+
+def list_files(
+    dataset: Dataset, pages: DataFrame, catalog: DataFrame, service: Service, connections: int = 8
+) -> None:
+    """``build_listings`` from a page log, asking the service for the files of manual entries."""
+    path = listings.file_list_path(api_path(catalog, ENTRIES), encoded=True)
+
+    def ask(requests: DataFrame) -> DataFrame:
+        distinct = requests.groupBy(*listings.REQUESTED).agg(F.min(path).alias("path"))
+        tries = fetch(distinct, service, listings.REQUESTED, connections)
+        return materialize(
+            tries.withColumn("body", F.make_valid_utf8(tries.content.cast("string")))
+        )
+
+    build_listings(dataset, pages, catalog, ask)
+
+
+def list_logged_files(dataset: Dataset, listing_pages: DataFrame, file_lists: DataFrame) -> None:
+    """``build_listings`` from the logged answers of one run of the file jobs."""
+    names, limits = list(PAGE_LIMITS), pa.array(PAGE_LIMITS.values(), pa.int32())
+    catalog = pa.table({"resource": names, "api_path": names, "page_limit": limits})
+    pages = listing_pages.selectExpr(
+        "* EXCEPT (listing)",
+        "listing AS resource",
+        "'' AS run_id",
+        "timestamp_micros(0) AS loaded_at",
+        "timestamp(NULL) AS requested_at",
+        "int(NULL) AS elapsed_ms",
+    )
+    build_listings(dataset, pages, dataset.spark.createDataFrame(catalog), lambda _: file_lists)
+
+
+def listed_items(dataset: Dataset) -> DataFrame:
+    """The items of all four listings, whole and in order."""
+
+    def items(listing: str) -> DataFrame:
+        path = "request_path" if listing == ENTRY_FILES else "string(NULL) AS request_path"
+        rows = dataset.read(TABLES[listing])
+        return rows.selectExpr("tenant_id", f"'{listing}' AS listing", "item_no", path, "item_json")
+
+    return reduce(DataFrame.union, map(items, TABLES))
+
+
+def listed_bookings(dataset: Dataset) -> Bookings:
+    """The bookings of the tenants for which all three of their listings are complete."""
+    failed = dataset.read(FAILED_LISTINGS).where(F.col("listing") != DOCUMENTS)
+    bills, entries, files = (
+        skew_join(dataset.read(TABLES[name]), failed, ["tenant_id"], "left_anti")
+        for name in (BILLS, ENTRIES, ENTRY_FILES)
+    )
+    return Bookings(bills, entries, files.where("NOT is_repeat"))
+
+
+def listed_documents(dataset: Dataset) -> DataFrame:
+    return dataset.read(TABLES[DOCUMENTS])

@@ -1,32 +1,51 @@
 """The store of downloaded files, which lie at ``<root>/<tenant_id>/<folder>/<name>``."""
 
+import re
 import uuid
+from collections.abc import Iterator
 from contextlib import suppress
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallylake.functions.arrow import batched, ship_with_tasks
 from tallylake.sources.file_system import Folder
+from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
+_TENANT_FOLDER = re.compile(r"-?[0-9]{1,18}")
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
+
 
 def list_store(spark: SparkSession, root: str) -> DataFrame:
-    """The files in a store, with the columns of ``stored_files``. Their contents are not read."""
-    folder = Folder(spark, root)
-    if not folder.exists():
-        return spark.createDataFrame([], SCHEMAS["stored_files"])
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    place = F.split(F.substr("path", F.lit(len(folder.path) + 2)), "/", 2)
-    return files.select(
-        F.get(place, 0).try_cast("bigint").alias("tenant_id"),
-        F.get(place, 1).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    ).dropna()
+    """The files in a store just now, with the columns of ``stored_files``.
+
+    Tasks list the tenants' folders themselves. Spark's own listing would gather all files in one
+    place, and leave out empty ones and those whose names start with an underscore or a dot.
+    """
+    folder, schema = Folder(spark, root), StructType.fromDDL(SCHEMAS["stored_files"])
+    tenants = pa.array(filter(_TENANT_FOLDER.fullmatch, folder.find("*")), pa.string())
+    uri, arrow_schema = folder.uri(), to_arrow_schema(schema)
+
+    def list_tenants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for tenant in (name for batch in batches for name in batch["tenant"].to_pylist()):
+            top = f"{base}/{tenant}/"
+            listed = system.get_file_info(FileSelector(top, allow_not_found=True, recursive=True))
+            files = (
+                file for file in listed if file.is_file and not _DRAFT.fullmatch(file.base_name)
+            )
+            rows = [(int(tenant), f.path.removeprefix(top), f.size, f.mtime) for f in files]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
+
+    folders = spark.createDataFrame(pa.table({"tenant": tenants}))
+    cores = spark.sparkContext.defaultParallelism
+    return materialize(folders.repartition(cores).mapInArrow(list_tenants, schema))
 
 
 def store_error(root: str, tenant_id: Column, file_path: Column, content: Column) -> Column:

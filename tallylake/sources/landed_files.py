@@ -18,7 +18,10 @@ def _path_step(from_end: int) -> Column:
 def read_page_files(
     spark: SparkSession, root: str, loaded_at: datetime, run_id: str = ""
 ) -> DataFrame:
-    """One run's page bodies at ``<root>/<tenant_id>/<resource>/<offset>.json``, as a page log."""
+    """One run's page bodies at ``<root>/<tenant_id>/<resource>/<offset>.json``, as a page log.
+
+    A file whose path has no numeric tenant or offset has that path as ``misplaced_at``.
+    """
     pages = spark.read.text(root, **_PAGE_FILES).select(
         _path_step(3).try_cast("bigint").alias("tenant_id"),
         F.lit(run_id).alias("run_id"),
@@ -30,19 +33,23 @@ def read_page_files(
         F.lit(200).alias("http_status"),
         F.lit(None).cast("int").alias("elapsed_ms"),
         F.make_valid_utf8("value").alias("body"),
+        F.col("_metadata.file_path").alias("misplaced_at"),
     )
-    return pages.dropna(subset=["tenant_id", "page_offset"])
+    misplaced_at = F.expr("if(tenant_id IS NULL OR page_offset IS NULL, misplaced_at, NULL)")
+    return pages.withColumn("misplaced_at", misplaced_at)
 
 
 def _unnumbered_lines(text: DataFrame) -> DataFrame:
-    lines = text.select(
-        _path_step(3).try_cast("bigint").alias("tenant_id"),
-        F.concat_ws("/", _path_step(2), _path_step(1)).alias("file_path"),
+    """Lines with no numeric tenant in their path keep the whole path, for the quarantine."""
+    tenant = _path_step(3).try_cast("bigint")
+    path = F.concat_ws("/", _path_step(2), _path_step(1))
+    return text.select(
+        tenant.alias("tenant_id"),
+        F.when(tenant.isNull(), F.col("_metadata.file_path")).otherwise(path).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("staged_at"),
         F.make_valid_utf8("value").alias("line_text"),
     )
-    return lines.where("tenant_id IS NOT NULL")
 
 
 def read_line_files(spark: SparkSession, root: str) -> DataFrame:

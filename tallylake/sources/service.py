@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from pathlib import Path
 from typing import NamedTuple, Protocol
@@ -22,8 +23,6 @@ ship_with_tasks(__name__)
 # The pauses after a bad first and second try; the third try is the last.
 BACK_OFF_SECONDS = (1, 2)
 MAX_TRIES = len(BACK_OFF_SECONDS) + 1
-# A service that throttles may ask for a longer pause, and gets it up to this length.
-MAX_PAUSE_SECONDS = 60
 TIMEOUT_SECONDS = 60
 
 _BATCH_BYTES = 16 << 20
@@ -39,7 +38,7 @@ class Answer(NamedTuple):
     content: bytes | None = None
     content_disposition: str | None = None
     error: str | None = None
-    retry_after: int = 0
+    retry_after: float = 0
 
 
 class Service(Protocol):
@@ -92,13 +91,20 @@ class HttpService(Service):
                 disposition = response.headers["Content-Disposition"]
                 return Answer(response.status, response.read(), disposition)
         except urllib.error.HTTPError as refusal:
-            wish = refusal.headers.get("Retry-After", "")
-            seconds = int(wish) if wish.isdecimal() else 0
+            seconds = _pause_asked_for(refusal.headers.get("Retry-After", ""))
             return Answer(refusal.code, error=str(refusal), retry_after=seconds)
         except (OSError, HTTPException) as failure:
             return Answer(None, error=repr(failure))
 
 
+def _pause_asked_for(header: str) -> float:
+    """The seconds that a Retry-After header asks for, as a number or as a date; else none."""
+    if header.strip().isdecimal():
+        return int(header)
+    date = parsedate_tz(header)
+    return max(mktime_tz(date) - time.time(), 0) if date else 0
+
+
 def tries(service: Service, request: dict) -> Iterator[dict]:
     """Send a request until it succeeds or its tries are used up, and describe each try."""
     for attempt in range(1, MAX_TRIES + 1):
@@ -109,8 +115,7 @@ def tries(service: Service, request: dict) -> Iterator[dict]:
         yield timing | answer._asdict()
         if attempt == MAX_TRIES or (answer.http_status is not None and answer.http_status < 400):
             return
-        asked_for = min(answer.retry_after, MAX_PAUSE_SECONDS)
-        service.pause(max(BACK_OFF_SECONDS[attempt - 1], asked_for))
+        service.pause(max(BACK_OFF_SECONDS[attempt - 1], answer.retry_after))
 
 
 def fetch(

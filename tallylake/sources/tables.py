@@ -42,6 +42,11 @@ SCHEMAS = {
         response_seq bigint, tenant_id bigint, file_uuid string, file_id bigint, http_status int,
         content_disposition string, body_bytes bigint, error string""",
     "stored_files": "tenant_id bigint, file_path string, size_bytes bigint, modified_at timestamp",
+    "listing_pages": """
+        tenant_id bigint, listing string, page_offset bigint, attempt int, http_status int,
+        body string""",
+    "entry_file_lists": """
+        tenant_id bigint, request_path string, attempt int, http_status int, body string""",
 }
 
 # Jobs store the catalog that they went by beside their output, for the jobs and reports after them.

@@ -1,13 +1,17 @@
 """The JSON documents that jobs publish: run summaries and file manifests."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
+import pytest
+
 from tallylake.operators.attachments import Bookings
 from tallylake.operators.downloads import match_by_prefix
 from tallylake.plans import file_sync
+from tallylake.plans.load import MODES, LoadSettings, run_load
 from tallylake.plans.run_archive import publish_runs
-from tests.support import at, frame
+from tests.support import at, catalog, frame, page, write_tables
 
 
 def documents(dataset, name):
@@ -37,6 +41,21 @@ def test_archived_runs_are_neither_rewritten_nor_doubled(spark, dataset):
     assert old == document and documents(dataset, "latest_runs") == [new]
 
 
+@pytest.mark.parametrize("mode", MODES)
+def test_a_run_in_which_all_failed_is_reported(spark, tmp_path, caplog, mode):
+    pages = [page(1, "", http_status=500), page(1, "[", resource="task")]
+    source = write_tables(
+        tmp_path / "in", api_pages=pages, resource_catalog=catalog(contacts=2, task=2)
+    )
+    dataset = run_load(
+        spark, LoadSettings(source, str(tmp_path), mode=mode, stage=f"{tmp_path}/stage")
+    )
+    assert "contacts: failed for 1" in caplog.text and "task: failed for 1" in caplog.text
+    if mode == "history":
+        [document] = documents(dataset, "latest_runs")
+        assert document["totals"]["resources_failed"] == 2
+
+
 def bookings(spark, bills):
     listed = [
         {"bill_seq": n, "tenant_id": 1, "bill_id": f"b{n}", "attachment_ids": ids}
@@ -54,18 +73,20 @@ def answer(**columns):
     return {"response_seq": 1, "tenant_id": 1, "http_status": 200, "body_bytes": 4} | columns
 
 
-def test_the_attachment_manifest_lists_sources_in_order(spark, dataset, monkeypatch):
-    monkeypatch.setattr(file_sync, "SOURCES_PER_LINE", 2)
-    listings = bookings(spark, ["u1", "['u1', 'u2']", "u1"])
+def test_a_file_has_one_entry_and_all_its_sources_in_order(spark, dataset):
+    listings = bookings(spark, ["u1", "['u1', 'u2']", *["u1"] * 2497])
     responses = frame(spark, "download_responses", [answer(file_uuid="u1")])
     file_sync.sync_attachments(dataset, listings, responses, frame(spark, "stored_files", []))
-    lines = documents(dataset, "attachments_manifest")
-    lines.sort(key=lambda line: (line["file_uuid"], line["part"]))
-    sources = [[source.get("bill_id", "entry") for source in line["sources"]] for line in lines]
-    assert sources == [["b0", "b1"], ["b2", "entry"], ["b1"]]
+    lines = sorted(documents(dataset, "attachments_manifest"), key=itemgetter("file_uuid"))
+    assert [line["source_count"] for line in lines] == [2500, 1]
+    sources = sorted(
+        documents(dataset, "attachments_sources"), key=itemgetter("file_uuid", "source_no")
+    )
+    expected = [*(f"b{n}" for n in range(2499)), "entry", "b1"]
+    assert [source.get("bill_id", "entry") for source in sources] == expected
     assert lines[0]["local_path"] == "mixed/u1_scan.pdf"
     assert lines[0]["file_meta"] == {"name": "scan"}
-    assert lines[2]["status"] == "failed" and "file_meta" not in lines[2]
+    assert lines[1]["status"] == "failed" and "file_meta" not in lines[1]
     [summary] = documents(dataset, "attachments_summary")
     counts = {"total": 2, "from_bills": 2, "from_manual_entries": 1, "failed": 1}
     assert counts.items() <= summary.items()

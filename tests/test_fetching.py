@@ -6,7 +6,7 @@ import urllib.error
 import urllib.request
 import urllib.response
 from datetime import datetime
-from urllib.parse import parse_qs
+from urllib.parse import parse_qs, unquote
 
 import pytest
 
@@ -16,7 +16,7 @@ from tallylake.operators.scans import read_scans
 from tallylake.plans.extraction import PAGE_LOG, extract_pages
 from tallylake.plans.file_download import DOWNLOAD_LOG, download_files, missing_files
 from tallylake.plans.file_sync import sync_attachments
-from tallylake.plans.listings import list_files
+from tallylake.plans.listings import TABLES, list_files
 from tallylake.queries import files
 from tallylake.sources.file_store import list_store
 from tallylake.sources.service import Answer, HttpService, Service, TokenFiles, tries
@@ -42,6 +42,11 @@ class Books(Service):
         pass
 
 
+class Outage(Books):
+    def send(self, request, attempt):
+        return Answer(503) if request["page_offset"] else super().send(request, attempt)
+
+
 class Files(Books):
     def send(self, request, attempt):
         name = request["path"].split("/")[1]
@@ -55,13 +60,15 @@ class FileLists(Books):
         self.files_by_holder = files_by_holder
 
     def send(self, request, attempt):
-        holder = request["tenant_id"], request["manual_entry_id"], request["entry_id"]
+        _, _, entry, *line, _ = request["path"].split("/")
+        holder = request["tenant_id"], int(entry), unquote(line[1]) if line else None
         return Answer(200, json.dumps(self.files_by_holder.get(holder, [])).encode())
 
 
 def as_items(rows, **keys):
-    """Listed rows as the service sends them, where some columns go by other ``keys``."""
-    return [vars(row) | {key: getattr(row, name) for key, name in keys.items()} for row in rows]
+    """Listed rows as the service sends them, without nulls and with some other ``keys``."""
+    items = (vars(row) | {key: getattr(row, name) for key, name in keys.items()} for row in rows)
+    return [{key: value for key, value in item.items() if value is not None} for item in items]
 
 
 def as_pages(resource, rows, limit, **keys):
@@ -79,21 +86,23 @@ def test_a_request_gets_three_tries_with_growing_pauses():
     assert ([entry["attempt"] for entry in logged], pauses) == ([1, 2, 3], [1, 2])
 
 
-def test_a_throttling_service_gets_the_pause_it_asks_for_within_a_limit():
+def test_a_throttling_service_gets_the_pause_it_asks_for():
     service, pauses = Books(), []
     service.send = lambda request, attempt: Answer(429, retry_after=10**attempt)
     service.pause = pauses.append
-    assert len(list(tries(service, {}))) == 3 and pauses == [10, 60]
+    assert len(list(tries(service, {}))) == 3 and pauses == [10, 100]
 
 
-def test_every_item_is_extracted_once(spark, dataset):
+def test_every_item_is_extracted_once_and_failed_scans_are_taken_up(spark, dataset):
     tenants = [0, 1, 2, 6, 17]
     columns = ["tenant_id", "loaded_at", "run_id"]
     runs = spark.createDataFrame([(n, at(1), "r") for n in tenants], columns)
     listed = frame(spark, "resource_catalog", catalog(contacts=2, task=None))
-    for _ in range(2):
-        extract_pages(dataset, runs, listed, Books())
-    assert dataset.version == 1
+    extract_pages(dataset, runs, listed, Outage())
+    extract_pages(dataset, runs, listed, Books())
+    finished = dataset.version
+    extract_pages(dataset, runs, listed, Books())
+    assert dataset.version == finished
 
     scans = read_scans(dataset.read(PAGE_LOG), listed, "entity_id")
     expected = [(tenant, n + 1, str(n)) for tenant in tenants for n in range(tenant)]
@@ -126,7 +135,12 @@ def test_listings_survive_the_way_through_the_service(spark, sample_folder, data
     for name in ("attachment_plan", "attachment_sources"):
         assert_same_rows(getattr(files, name)(spark, dataset.root), getattr(plain, name)(tables))
     documents = [tuple(vars(row).values())[1:] for row in tables.inbox_files]
-    assert_same_rows(dataset.read("inbox_files").drop("inbox_seq"), documents)
+    assert_same_rows(
+        dataset.read("inbox_files").drop("inbox_seq", "item_no", "item_json"), documents
+    )
+    for name in TABLES.values():
+        numbers = [row[0] for row in rows_of(dataset.read(name))]
+        assert sorted(numbers) == list(range(1, len(numbers) + 1))
 
 
 def test_files_are_stored_and_failures_stop_no_other(spark, dataset, tmp_path):
