@@ -68,8 +68,15 @@ def _add_load_commands(subparsers) -> None:
     load.add_argument("--dataset", default=LoadSettings.dataset, help="name of the dataset")
     load.add_argument("--mode", choices=MODES, default=LoadSettings.mode)
     load.add_argument("--stage", help="folder of the stage, for staging mode")
-    load.add_argument("--wide-history", action="store_true", help="also keep wide history tables")
-    for parser in (load, _command(subparsers, commands.export, "source", "output")):
+    load.add_argument(
+        "--wide-history",
+        action=argparse.BooleanOptionalAction,
+        default=LoadSettings.wide_history,
+        help="keep a typed table of versions for each resource",
+    )
+    export = _command(subparsers, commands.export, "source", "output")
+    export.add_argument("--again", action="store_true", help="also rewrite scans that it has")
+    for parser in (load, export):
         parser.add_argument("--since", type=_instant, help="leave out the runs before this time")
 
     widen = _command(subparsers, commands.widen, "source", "output")

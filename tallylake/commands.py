@@ -12,13 +12,13 @@ from tallylake.operators.history_audits import preview_load
 from tallylake.operators.keys import VERSION
 from tallylake.plans import extraction, file_sync, history_upkeep, listings
 from tallylake.plans.file_download import mirror_files
-from tallylake.plans.history_load import HISTORY
+from tallylake.plans.history_store import HISTORY, unhashed_columns
 from tallylake.plans.incremental_load import load_incrementally
 from tallylake.plans.landing import land_lines
-from tallylake.plans.load import LoadSettings, run_export, run_load
+from tallylake.plans.load import LoadSettings, following, run_export, run_load
 from tallylake.plans.wide_tables import load_wide_tables
 from tallylake.queries.index import named_queries
-from tallylake.queries.inputs import bookings_in, pages_and_catalog, scans_in
+from tallylake.queries.inputs import bookings_in, inbox_in, pages_and_catalog, scans_in
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.file_store import list_store
 from tallylake.sources.landed_files import read_page_files, stream_line_files
@@ -36,6 +36,17 @@ STREAMS = {
     "scans": (pages.start_scan_states, "api_pages", "resource_catalog"),
     "health": (pages.start_request_health, "api_pages"),
 }
+# What the streams keep. Each is stored as a log, which is folded when it is read.
+STREAMED_TABLES = {
+    log.name: log
+    for log in (
+        lines.CURRENT,
+        lines.EXTRACT_COUNTS,
+        lines.STREAMED_HISTORY,
+        pages.SCAN_STATES,
+        pages.REQUEST_HEALTH,
+    )
+}
 MATCHES = {"name": downloads.match_by_name, "prefix": downloads.match_by_prefix}
 
 
@@ -87,7 +98,6 @@ def load(spark: SparkSession, args: Namespace) -> None:
         mode=args.mode,
         stage=args.stage,
         since=args.since,
-        run_documents=True,
         wide_history=args.wide_history,
     )
     run_load(spark, settings)
@@ -95,24 +105,28 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def preview(spark: SparkSession, args: Namespace) -> None:
     """Show the versions that loading logged pages would open and close, without loading them."""
-    history = Dataset(spark, args.dataset).read(HISTORY)
-    _deliver(preview_load(history, scans_in(spark, args.source, "row_hash").stored()), args)
+    dataset = Dataset(spark, args.dataset)
+    scans = scans_in(spark, args.source, "row_hash", ignoring=unhashed_columns(dataset))
+    _deliver(preview_load(dataset.read(HISTORY), scans.stored()), args)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Export logged pages as JSON envelopes to a stage, without landing them."""
-    run_export(spark, args.source, args.output, args.since)
+    """Export the scans that a stage lacks to it as JSON envelopes, without landing them."""
+    run_export(spark, args.source, args.output, args.since, args.again)
 
 
 def widen(spark: SparkSession, args: Namespace) -> None:
     """Append logged items to one wide table per resource."""
     output = Dataset(spark, args.output)
-    load_wide_tables(output, *pages_and_catalog(spark, args.source), args.typed)
+    with following(output, "typed" if args.typed else "widen", args.source) as page_log:
+        load_wide_tables(output, *page_log, typed=args.typed)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Upsert the items beyond each resource's updated_at cursor."""
-    load_incrementally(Dataset(spark, args.output), *pages_and_catalog(spark, args.source))
+    output = Dataset(spark, args.output)
+    with following(output, "upsert", args.source) as page_log:
+        load_incrementally(output, *page_log)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +159,7 @@ def download(spark: SparkSession, args: Namespace) -> None:
     mirror_files(
         Dataset(spark, args.output),
         bookings_in(spark, args.source),
-        read_table(spark, args.source, "inbox_files"),
+        inbox_in(spark, args.source),
         _service(args),
         args.store,
         api_path(read_table(spark, args.source, "resource_catalog"), listings.DOCUMENTS),
@@ -164,7 +178,7 @@ def attachments(spark: SparkSession, args: Namespace) -> None:
 
 def inbox(spark: SparkSession, args: Namespace) -> None:
     """Write the manifest of the inbox documents, from logged downloads."""
-    output, listing = Dataset(spark, args.output), read_table(spark, args.source, "inbox_files")
+    output, listing = Dataset(spark, args.output), inbox_in(spark, args.source)
     responses = read_table(spark, args.source, "download_responses")
     file_sync.sync_inbox(output, listing, responses, _store(spark, output, args))
 
@@ -182,8 +196,9 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy history to a new dataset, merging versions that differ only in volatile columns."""
-    history = Dataset(spark, args.dataset).read(HISTORY.name)
-    history_upkeep.compact_into(Dataset(spark, args.output), history, args.volatile)
+    dataset = Dataset(spark, args.dataset)
+    volatile = [*unhashed_columns(dataset), *args.volatile]
+    history_upkeep.compact_into(Dataset(spark, args.output), dataset.read(HISTORY), volatile)
 
 
 def roll_back(spark: SparkSession, args: Namespace) -> None:
@@ -191,8 +206,8 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     dataset = Dataset(spark, args.dataset)
     versions = dataset.read(HISTORY.name).select(*HISTORY.struct.names)
     archived = dataset.read(history_upkeep.ARCHIVE).join(versions, list(VERSION), "left_anti")
-    output = Dataset(spark, args.output)
-    history_upkeep.roll_back_into(output, versions.unionByName(archived), args.since)
+    output, history = Dataset(spark, args.output), versions.unionByName(archived)
+    history_upkeep.roll_back_into(output, history, args.since, unhashed_columns(dataset))
 
 
 def rebuild_fingerprints(spark: SparkSession, args: Namespace) -> None:
@@ -214,10 +229,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Read a table of a dataset."""
-    _deliver(Dataset(spark, args.dataset).read(args.table), args)
+    dataset, log = Dataset(spark, args.dataset), STREAMED_TABLES.get(args.table)
+    _deliver(log.read(dataset) if log else dataset.read(args.table), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement in Spark SQL over the tables of a dataset."""
-    Dataset(spark, args.dataset).create_views()
+    dataset = Dataset(spark, args.dataset)
+    dataset.create_views()
+    for name, log in STREAMED_TABLES.items():
+        if dataset.parts(log.table):
+            log.read(dataset).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)

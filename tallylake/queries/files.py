@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tallylake.functions.file_names import header_name
 from tallylake.operators import attachments, downloads, store_audits
 from tallylake.operators.attachments import FILE
-from tallylake.plans.file_sync import INVENTORY, sync_attachments, sync_inbox
-from tallylake.queries.inputs import bookings_in, scratch_dataset
-from tallylake.sources.tables import read_table
+from tallylake.plans import listings
+from tallylake.plans.file_sync import INVENTORY, manifest_fields, sync_attachments, sync_inbox
+from tallylake.queries.inputs import bookings_in, inbox_in, scratch_dataset
+from tallylake.sources.dataset import Dataset
+from tallylake.sources.tables import read_for_parsing, read_table
 
 
 def _responses_and_store(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -16,8 +18,38 @@ def _responses_and_store(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return responses, read_table(spark, folder, "stored_files")
 
 
-def _inbox(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "inbox_files")
+def _listed(spark: SparkSession, folder: str) -> Dataset:
+    dataset = scratch_dataset(spark)
+    answers = (
+        read_for_parsing(spark, folder, name) for name in ("listing_pages", "entry_file_lists")
+    )
+    listings.list_logged_files(dataset, *answers)
+    return dataset
+
+
+def file_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the four listings of the file jobs from logged answers, keeping every field."""
+    return listings.listed_items(_listed(spark, folder))
+
+
+def manifest_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Both file jobs from logged answers to manifests, with all the metadata of each file."""
+    output, inputs = _listed(spark, folder), _responses_and_store(spark, folder)
+    sync_attachments(output, listings.listed_bookings(output), *inputs)
+    sync_inbox(output, listings.listed_documents(output), inputs[0])
+
+    def entries(job: str, key: str) -> DataFrame:
+        fields = manifest_fields(output, job, "tenant_id", key, "status", "local_path", "file_meta")
+        return fields.selectExpr(
+            "bigint(tenant_id) AS tenant_id",
+            f"'{job}' AS job",
+            f"{key} AS entry_key",
+            "status",
+            "local_path",
+            "file_meta AS meta_json",
+        )
+
+    return entries("attachments", "file_uuid").union(entries("inbox", "item_no"))
 
 
 def bill_attachment_refs(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +84,7 @@ def attachment_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbox_plan(spark: SparkSession, folder: str) -> DataFrame:
     """A safe file name for each inbox document, and whether it still has to be fetched."""
-    plan = downloads.inbox_plan(_inbox(spark, folder))
+    plan = downloads.inbox_plan(inbox_in(spark, folder))
     matched = downloads.match_by_name(plan, read_table(spark, folder, "stored_files"))
     to_fetch = F.isnull("stored_path").alias("to_fetch")
     return matched.select("inbox_seq", *downloads.DOCUMENT, "fallback_name", to_fetch)
@@ -68,12 +100,12 @@ def booking_attachments_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The attachment job: skip the files already stored, and write the manifest of outcomes."""
     bookings, output = bookings_in(spark, folder), scratch_dataset(spark)
     manifest = sync_attachments(output, bookings, *_responses_and_store(spark, folder))
-    return manifest.where("part = 0").select(*FILE, "folder", "source_count", *downloads.OUTCOME)
+    return manifest.select(*FILE, "folder", "source_count", *downloads.OUTCOME)
 
 
 def inbox_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The inbox job: skip the documents already stored, and write the manifest of outcomes."""
-    inbox, output = _inbox(spark, folder), scratch_dataset(spark)
+    inbox, output = inbox_in(spark, folder), scratch_dataset(spark)
     manifest = sync_inbox(output, inbox, *_responses_and_store(spark, folder))
     return manifest.select("inbox_seq", *downloads.DOCUMENT, *downloads.OUTCOME)
 
@@ -82,9 +114,9 @@ def file_sync_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Run the attachment job twice, to show the needless downloads that a prefix test saves."""
     bookings, output = bookings_in(spark, folder), scratch_dataset(spark)
     responses, store = _responses_and_store(spark, folder)
-    first = sync_attachments(output, bookings, responses, store).where("part = 0")
+    first = sync_attachments(output, bookings, responses, store)
     left_behind = output.read(INVENTORY)
-    second = sync_attachments(output, bookings, responses).where("part = 0")
+    second = sync_attachments(output, bookings, responses)
     rerun = downloads.match_by_prefix(second, left_behind).selectExpr(
         *FILE,
         "status AS second_status",
@@ -97,7 +129,7 @@ def manifest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and file job: the files found, where from, and how many were fetched or failed."""
     responses, store = _responses_and_store(spark, folder)
     attached = downloads.match_by_name(bookings_in(spark, folder).plan(), store)
-    listed = downloads.match_by_name(downloads.inbox_plan(_inbox(spark, folder)), store)
+    listed = downloads.match_by_name(downloads.inbox_plan(inbox_in(spark, folder)), store)
     outcomes = downloads.attachment_outcomes(attached, responses).unionByName(
         downloads.inbox_outcomes(listed, responses), allowMissingColumns=True
     )
@@ -107,14 +139,14 @@ def manifest_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stored_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the file store against both plans: empty, renamed, misplaced and orphaned files."""
     store = read_table(spark, folder, "stored_files")
-    documents = downloads.inbox_plan(_inbox(spark, folder))
+    documents = downloads.inbox_plan(inbox_in(spark, folder))
     return store_audits.file_states(store, bookings_in(spark, folder).plan(), documents)
 
 
 def stored_size_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Stored files whose size is not the listed one, and so are probably cut short or outdated."""
     store = read_table(spark, folder, "stored_files")
-    documents = downloads.inbox_plan(_inbox(spark, folder))
+    documents = downloads.inbox_plan(inbox_in(spark, folder))
     return store_audits.size_mismatches(store, bookings_in(spark, folder).plan(), documents)
 
 
@@ -125,5 +157,5 @@ def bookings_without_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlinked_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     """The inbox documents that no booking refers to, and that so still wait to be booked."""
-    unlinked = bookings_in(spark, folder).unlinked(_inbox(spark, folder))
+    unlinked = bookings_in(spark, folder).unlinked(inbox_in(spark, folder))
     return unlinked.select(*downloads.DOCUMENT, "file_uuid", "name", "size_bytes", "created_at")

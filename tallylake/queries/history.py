@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators import history_audits, history_views, sketches
 from tallylake.operators.keys import ENTITY, FEED, VERSION
 from tallylake.plans import history_upkeep
-from tallylake.plans.history_load import HISTORY, import_state
-from tallylake.queries.inputs import history_in, line_headers_in, payloads_in, scratch_dataset
+from tallylake.plans.history_store import HISTORY, import_state
+from tallylake.queries.inputs import (
+    history_in,
+    line_headers_in,
+    payloads_in,
+    scratch_dataset,
+    unhashed_in,
+)
 from tallylake.sources.tables import read_table
 
 REPORTING_INSTANTS = tuple(datetime(2026, 3, day, tzinfo=UTC) for day in (8, 15, 22))
@@ -59,7 +65,7 @@ def history_daily_counts(
 
 def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Broken or overlapping intervals, rival active versions, and hashes that don't match."""
-    return history_audits.integrity_problems(payloads_in(spark, folder))
+    return history_audits.integrity_problems(payloads_in(spark, folder), unhashed_in(spark, folder))
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Inputs that several queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.attachments import Bookings
 from tallylake.operators.envelopes import LineHeaders, entity_lines, mentioning, unwrap_lines
 from tallylake.operators.scans import Scans, read_scans
-from tallylake.plans.landing import LINES, read_landing
+from tallylake.plans.history_store import unhashed_columns
+from tallylake.plans.landing import LINES, land_lines, read_landing
+from tallylake.plans.listings import FAILED_LISTINGS, listed_bookings, listed_documents
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.scratch import scratch_path
 from tallylake.sources.tables import read_for_parsing, read_table
@@ -20,8 +24,8 @@ def pages_and_catalog(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return pages, read_table(spark, folder, "resource_catalog")
 
 
-def scans_in(spark: SparkSession, folder: str, *fields: str, raw: bool = False) -> Scans:
-    return read_scans(*pages_and_catalog(spark, folder), *fields, raw=raw)
+def scans_in(spark: SparkSession, folder: str, *fields: str, **options) -> Scans:
+    return read_scans(*pages_and_catalog(spark, folder), *fields, **options)
 
 
 def lines_in(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
@@ -34,6 +38,15 @@ def _landing_in(spark: SparkSession, folder: str) -> DataFrame | None:
     return read_landing(dataset) if LINES.name in dataset.tables() else None
 
 
+def landing_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The folder if it is a dataset with a landing table; else one with its staged lines landed."""
+    dataset = Dataset(spark, str(folder))
+    if LINES.name not in dataset.tables():
+        dataset = scratch_dataset(spark)
+        land_lines(dataset, read_table(spark, folder, "staged_lines"))
+    return dataset
+
+
 def entity_lines_in(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
     landed = _landing_in(spark, folder)
     return entity_lines(lines_in(spark, folder, *fields) if landed is None else landed)
@@ -62,7 +75,25 @@ def payloads_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_parsing(spark, folder, "entity_history")
 
 
+def unhashed_in(spark: SparkSession, folder: str) -> Sequence[str]:
+    return unhashed_columns(Dataset(spark, str(folder)))
+
+
+def _listings_in(spark: SparkSession, folder: str) -> Dataset | None:
+    """The folder, if it is a dataset of listings; these have all that the service sent."""
+    dataset = Dataset(spark, str(folder))
+    return dataset if FAILED_LISTINGS.name in dataset.tables() else None
+
+
+def inbox_in(spark: SparkSession, folder: str) -> DataFrame:
+    if listings := _listings_in(spark, folder):
+        return listed_documents(listings)
+    return read_table(spark, folder, "inbox_files")
+
+
 def bookings_in(spark: SparkSession, folder: str) -> Bookings:
+    if listings := _listings_in(spark, folder):
+        return listed_bookings(listings)
     tables = ("purchase_bills", "manual_entries", "entry_files")
     return Bookings(*(read_table(spark, folder, table) for table in tables))
 

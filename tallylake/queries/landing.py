@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators import landing_audits, landing_views, sketches
 from tallylake.operators.keys import ENTITY, VERSION
 from tallylake.plans import landing
-from tallylake.plans.history_load import HISTORY
-from tallylake.plans.history_upkeep import merge_lines
+from tallylake.plans.history_store import HISTORY
+from tallylake.plans.history_upkeep import merge_landing
 from tallylake.queries.inputs import (
     entity_lines_in,
     invoice_lines_in,
+    landing_dataset,
     line_headers_in,
     lines_in,
     scratch_dataset,
@@ -51,7 +52,7 @@ def envelope_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_current(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's latest landed line, and whether the entity has since vanished."""
-    current = landing_views.current_entities(entity_lines_in(spark, folder, "payload_json"))
+    current = landing_views.current_entities(line_headers_in(spark, folder))
     columns = ["loaded_at", "extract_run_id", "row_hash", "first_loaded_at", "in_latest_extract"]
     return with_landing_names(current.select(*ENTITY, *columns, "payload"))
 
@@ -59,7 +60,7 @@ def landing_current(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build type-2 history from all landed extracts, each taken as a full snapshot."""
     dataset = scratch_dataset(spark)
-    merge_lines(dataset, line_headers_in(spark, folder), complete=True)
+    merge_landing(dataset, landing_dataset(spark, folder), complete=True)
     versions = dataset.read(HISTORY).select(*VERSION, "valid_to", "entity_id", "extract_run_id")
     return with_landing_names(versions)
 

@@ -5,25 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_values import LINEAGE_COLUMNS
 from tallylake.operators import changes
 from tallylake.operators.history_audits import column_evolution, preview_load
 from tallylake.operators.keys import FEED, ITEM, VERSION
 from tallylake.operators.snapshots import succession
-from tallylake.plans.history_load import (
-    FINGERPRINTS,
-    HISTORY,
-    RUN_LOG,
-    commit_history,
-    import_state,
-    load_history,
-    track_changes,
-)
+from tallylake.plans.history_load import RUN_LOG, commit_history, load_history, track_changes
+from tallylake.plans.history_store import FINGERPRINTS, HISTORY, import_state
 from tallylake.plans.history_upkeep import rebuild_fingerprints
 from tallylake.plans.incremental_load import ENTITIES, load_incrementally
 from tallylake.plans.landing import read_landing
 from tallylake.plans.load import LoadSettings, run_export, run_load
+from tallylake.plans.run_archive import archived_scans
 from tallylake.plans.staging import EXPORTS
-from tallylake.plans.wide_tables import publish_wide_history
+from tallylake.plans.wide_tables import HISTORY_TABLES, publish_wide_history
 from tallylake.queries.inputs import history_in, pages_and_catalog, scans_in, scratch_dataset
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.scratch import scratch_path
@@ -35,8 +30,14 @@ def _fingerprint_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = changes.parse_fingerprint_files(_fingerprint_files(spark, folder))
-    return changes.fingerprint_entries(parsed)
+    entries = changes.read_fingerprint_files(_fingerprint_files(spark, folder))
+    return entries.where("NOT is_damaged").drop("is_damaged")
+
+
+def _loaded(spark: SparkSession, folder: str, report: bool = False, wide: bool = False) -> Dataset:
+    return run_load(
+        spark, LoadSettings(folder, scratch_path(spark), report=report, wide_history=wide)
+    )
 
 
 def _tracked(spark: SparkSession, folder: str) -> Dataset:
@@ -48,8 +49,21 @@ def _tracked(spark: SparkSession, folder: str) -> Dataset:
 
 def history_load(spark: SparkSession, folder: str) -> DataFrame:
     """The daily load from end to end; returns the versions of the resulting history."""
-    dataset = run_load(spark, LoadSettings(source=folder, warehouse=scratch_path(spark)))
-    return dataset.read(HISTORY).select(*VERSION, "entity_id", "valid_to")
+    return _loaded(spark, folder).read(HISTORY).select(*VERSION, "entity_id", "valid_to")
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load's run documents: each scan's outcome, and the versions of its load id."""
+    dataset = _loaded(spark, folder, report=True)
+    return archived_scans(dataset, dataset.read(HISTORY))
+
+
+def typed_history_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load's typed table of versions for each resource; returns their filled cells."""
+    cells = HISTORY_TABLES.cells(_loaded(spark, folder, wide=True))
+    filled = cells.where(F.isnotnull("column_type") & ~cells.column_name.isin(*LINEAGE_COLUMNS))
+    values = (f"{kind}_value" for kind in ("bigint", "double", "boolean", "text"))
+    return filled.select(*VERSION, "column_name", "valid_to", "column_type", "is_misfit", *values)
 
 
 def history_load_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +100,11 @@ def history_load_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Load into wide history tables that gain columns as needed, and list the columns."""
-    dataset, stored = scratch_dataset(spark), history_in(spark, folder)
-    import_state(dataset, stored)
+    dataset = scratch_dataset(spark)
+    import_state(dataset, history_in(spark, folder))
     commit_history(dataset, *pages_and_catalog(spark, folder))
     publish_wide_history(dataset)
-    return column_evolution(dataset.read(HISTORY), earlier=stored)
+    return column_evolution(HISTORY_TABLES.cells(dataset))
 
 
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +116,7 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each complete scan as JSON envelopes to a stage, and report what was queued."""
-    return run_export(spark, folder, stage=scratch_path(spark)).read(EXPORTS)
+    return run_export(spark, folder, stage=scratch_path(spark)).read(EXPORTS).drop("responses")
 
 
 def export_and_land(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ so that ids repeat, times tie, names collide and references meet or just miss ea
 import json
 import random
 from datetime import timedelta, timezone
+from itertools import product
 
 from tests.plain.values import digest, paths, text
 from tests.support import at, catalog
@@ -44,6 +45,7 @@ class OddTables(random.Random):
             "fingerprint_files": self.fingerprint_files(),
             "resource_runs": self.resource_runs(),
             **self.file_tables(),
+            **self.listing_answers(),
         }
 
     def rarely(self, odd, usual, share=0.15):
@@ -213,6 +215,68 @@ class OddTables(random.Random):
 
         return self.distinct(350, ["tenant_id", "loaded_at", "resource"], scan)
 
+    def sent_file(self):
+        ids = [None, 0, 1, "2", 12, -4, 1.5, "x", 2**63]
+        fields = self.row(
+            id=ids, uuid=[None, "", 12, *FILE_IDS], name=[*NAMES, 5], extension=EXTENSIONS
+        )
+        fields |= self.row(status=TEXTS, Name=NUMBERS, tags=SHAPES, **{'q" ü': NUMBERS})
+        return dict(self.sample(list(fields.items()), 6))
+
+    def listing_answers(self):
+        """The listings of the usual tenants are whole. Each of the others has one flaw."""
+        lines = [
+            None, 5, [], [{"id": 1}, None, {"id": "a b"}, {"id": 1}, {"id": None}], [{"id": ""}]
+        ]
+        ids = [None, [], "['u1']", *(self.choices(FILE_IDS, k=2) for _ in range(3))]
+        makers = {
+            "bills": lambda: self.row(id=IDS, attachment_ids=ids, terms=SHAPES),
+            "manual_entries": lambda: self.row(id=[None, 1, "1", 2, "x"], entries=lines),
+            "files": self.sent_file,
+            "other": dict,
+        }
+        flaws = [{"http_status": 500}, {"body": "[{"}, {"body": "[{}, 1]"}, {"tenant_id": 99}]
+        flawed = list(
+            product(["bills", "manual_entries", "files", "manual_entries/1/files"], flaws)
+        )
+        pages, answers = [], []
+        for tenant, (where, flaw) in [
+            *product(sorted(set(TENANTS)), [("", {})]), *enumerate(flawed, 10)
+        ]:
+
+            def tries(name, document, **place):
+                last = {
+                    "tenant_id": tenant,
+                    "attempt": 3,
+                    "http_status": 200,
+                    "body": self.dump(document),
+                }
+                retried = [last | {"attempt": 1, "http_status": 429}] * self.choice([0, 1])
+                return [
+                    place | answer for answer in [*retried, last | (flaw if name == where else {})]
+                ]
+
+            for name, make in makers.items():
+                items = [
+                    {"id": 1},
+                    *(make() for _ in range(503 if (tenant, name) == (1, "bills") else 9)),
+                ]
+                for offset in range(0, len(items), 500):
+                    page = self.choice(
+                        [items[offset : offset + 500], {"data": items[offset:][:500]}]
+                    )
+                    pages += tries(name, page, listing=name, page_offset=offset)
+            for entry, line in product("12x", ["", "/entries/1", "/entries/a b", "/entries/"]):
+                path, sent = f"manual_entries/{entry}{line}/files", [
+                    self.sent_file(), self.sent_file()
+                ]
+                answers += tries(
+                    path, self.choice([[], sent, sent[:1], {"data": sent}, 7]), request_path=path
+                )
+        return {
+            "listing_pages": self.with_copies(pages), "entry_file_lists": self.with_copies(answers)
+        }
+
     def file_tables(self):
         listings = [None, " ", "[]", "[ ]", "''", "0", "None", "12", "'u1'", '"u1', "[u1]", "[,]"]
         listings += ["['u1' ", "[1, -2, 0, '0', '', None, null,]", "[1.5]", "[True]", "[['u1']]"]

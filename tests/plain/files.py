@@ -150,7 +150,7 @@ def inbox_sync(tables):
 
 def file_sync_rerun(tables):
     store, first = stored_sizes(tables), {}
-    for tenant, owner, _, _, status, path, size, _ in sorted(booking_attachments_sync(tables)):
+    for tenant, owner, _, _, status, path, size, _ in booking_attachments_sync(tables):
         first[tenant, owner] = status
         if status == "downloaded":
             store[tenant, path] = size or 0

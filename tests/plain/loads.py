@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace as Row
 
 from tests.plain.pages import enriched, items, ok_scans_by_feed, scans
-from tests.plain.values import dumps, grouped, keys_of, once, ordered, stamp
+from tests.plain.values import dumps, grouped, keys_of, once, ordered, stamp, text
 
 
 def stored_versions(tables):
@@ -49,6 +49,43 @@ def history_load(tables):
         yield v.tenant_id, v.resource, v.row_hash, v.valid_from, v.entity_id, v.valid_to
 
 
+def load_summary(tables):
+    loaded = (v for v in loaded_history(tables) if not v.is_stored)
+    opened = Counter((v.tenant_id, v.valid_from, v.resource) for v in loaded)
+    for run in grouped(scans(tables), "tenant_id", "loaded_at").values():
+        totals = [
+            sum(s.status.startswith(word) for s in run) for word in ("ok", "skipped", "failed")
+        ]
+        for s in run:
+            words = filter(None, [s.fault, s.last and s.last.http_status, f"at offset {s.offset}"])
+            error = " ".join(map(str, words)) if s.status == "failed" else None
+            load = f"{s.loaded_at.isoformat()}/{s.tenant_id}/{s.resource}", opened[s.key]
+            yield *s.key, s.status, error, *(load if s.status == "ok" else [None] * 2), *totals
+
+
+def column_type(value):
+    if type(value) is int and -(2**63) <= value < 2**63:
+        return "bigint"
+    return {float: "double", bool: "boolean", str: "text"}.get(type(value), "json")
+
+
+def typed_history_tables(tables):
+    types = {}
+    versions = ordered(loaded_history(tables), "valid_from", "tenant_id", "row_hash")
+    for v in sorted(versions, key=lambda version: not version.is_stored):
+        for name, value in v.columns.items():
+            if value is None or name in ("row_hash", "_loaded_at", "_extract_run_id"):
+                continue
+            own = column_type(value)
+            kind = types.setdefault((v.resource, name), own)
+            if (kind, own) == ("double", "bigint") and abs(value) <= 2**53:
+                own = kind
+            values = [value if own == slot else None for slot in ("bigint", "double", "boolean")]
+            values.append(text(value) if own in ("text", "json") else None)
+            key = v.tenant_id, v.resource, v.row_hash, v.valid_from, name
+            yield *key, v.valid_to, kind, own != kind, *values
+
+
 def history_load_resume(tables):
     history = grouped(loaded_history(tables), "tenant_id", "resource")
     ids = Counter(row[:2] for row in fingerprint_replace(tables))

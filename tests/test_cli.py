@@ -3,6 +3,7 @@
 import pytest
 
 from tallylake.cli import main
+from tallylake.commands import STREAMED_TABLES
 from tallylake.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
 from tallylake.sources.dataset import Dataset
 
@@ -10,8 +11,11 @@ from tallylake.sources.dataset import Dataset
 @pytest.mark.parametrize(
     ("commands", "table"),
     [
-        (["load {source} {folder} --dataset out --wide-history"], "versions_contacts"),
-        (["load {source} {folder}", "compact {folder}/books {out}"], "entity_history"),
+        (["load {source} {folder} --dataset out"], "versions_contacts"),
+        (
+            ["load {source} {folder} --no-wide-history", "compact {folder}/books {out}"],
+            "entity_history",
+        ),
         (["load {source} {folder} --dataset out --mode staging --stage {folder}/s"], "landing"),
         (["land {source} {out}", "merge {out}", "archive {out} --keep-days 0"], "history_archive"),
         (["land {source} {out}", "merge {out}", "rebuild-fingerprints {out}"], "fingerprints"),
@@ -34,7 +38,8 @@ def test_jobs(spark, odd_folder, tmp_path, commands, table):
     places = {"source": odd_folder, "folder": tmp_path, "out": tmp_path / "out"}
     for command in [*commands, f"show {{out}} {table} --save {{folder}}/saved"]:
         main([word.format(**places) for word in command.split()], spark)
-    rows = Dataset(spark, str(places["out"])).read(table).count()
+    dataset, log = Dataset(spark, str(places["out"])), STREAMED_TABLES.get(table)
+    rows = (log.read(dataset) if log else dataset.read(table)).count()
     assert spark.read.parquet(str(tmp_path / "saved")).count() == rows > 0
 
 

@@ -28,8 +28,8 @@ COLLECTIONS = {
     "4.0/purchase/bills": [
         {"id": "b1", "attachment_ids": ["shared", "billed"]},
         {"id": "b2", "attachment_ids": []},
-        "not a bill",
     ],
+    "2.0/task": ["not a task"],
     "3.0/accounting/manual_entries": [
         {"id": 5, "date": "2026-01-06", "entries": [{"id": "a b"}, {"id": 2}, {}]},
         {"id": None},
@@ -39,6 +39,7 @@ COLLECTIONS = {
 FILE_LISTS = {
     "3.0/accounting/manual_entries/5/files": [{"uuid": "shared", "name": "scan", "size_bytes": 6}],
     "3.0/accounting/manual_entries/5/entries/a%20b/files": [{"uuid": "line", "extension": "png"}],
+    "3.0/accounting/manual_entries/5/entries/2/files": [],
 }
 
 
@@ -79,14 +80,14 @@ def run(spark, lake):
 
 def test_an_extract_is_loaded_and_reported_on(spark, lake, run):
     run("preview {lake}/raw {lake}/books --save {lake}/preview")
-    run("load {lake}/raw {lake} --wide-history")
+    run("load {lake}/raw {lake}")
     foreseen = spark.read.parquet(f"{lake}/preview").select("resource", "to_open")
     history = Dataset(spark, f"{lake}/books").read("entity_history")
     assert_same_rows(history.groupBy("resource").count(), foreseen)
 
     [(totals,)] = rows_of(Dataset(spark, f"{lake}/books").read("latest_runs"), "totals")
-    outcomes = {"resources_ok": 4, "resources_failed": 1, "resources_skipped": 29}
-    assert (outcomes | {"rows_new": 2004, "rows_without_id": 1}).items() <= totals.items()
+    outcomes = {"resources_ok": 5, "resources_failed": 1, "resources_skipped": 28}
+    assert (outcomes | {"rows_new": 2006, "rows_without_id": 1}).items() <= totals.items()
 
     run("query {lake}/books trial_balance --save {lake}/balance")
     assert rows_of(spark.read.parquet(f"{lake}/balance"), "account_id", "balance") == [("7", 12.5)]
@@ -101,8 +102,7 @@ def test_an_extract_is_loaded_and_reported_on(spark, lake, run):
 
 def test_listed_files_are_downloaded_once(spark, lake, run):
     run("list-files {lake}/raw {lake}/files " + SERVICE)
-    unlisted = Dataset(spark, f"{lake}/files").read("unlisted_holders")
-    assert rows_of(unlisted, "manual_entry_id", "entry_id", "http_status") == [(5, "2", 404)]
+    assert Dataset(spark, f"{lake}/files").read("failed_listings").isEmpty()
 
     for status in ("downloaded", "skipped_existing"):
         run("download {lake}/files {lake}/files {lake}/store " + SERVICE)

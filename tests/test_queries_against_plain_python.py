@@ -3,13 +3,13 @@
 import pytest
 
 from tallylake.queries.index import named_queries
-from tests.plain import books, files, history, landing, loads, pages, runs
+from tests.plain import books, files, history, landing, listings, loads, pages, runs
 from tests.support import assert_same_rows, tables_in
 
 QUERIES = named_queries()
 PLAIN = {
     name: getattr(module, name)
-    for module in (pages, loads, history, landing, runs, files, books)
+    for module in (pages, loads, history, landing, runs, files, listings, books)
     for name in QUERIES
     if hasattr(module, name)
 }
@@ -39,5 +39,10 @@ def test_same_rows_when_groups_are_cut_into_ranges(spark, odd_folder, tiny_group
     assert_same_rows(QUERIES[name](spark, odd_folder), PLAIN[name](tables_in(odd_folder)))
 
 
+@pytest.mark.parametrize("name", ["flatten_long", "history_load", "landing_current"])
+def test_same_rows_when_nothing_may_be_broadcast(spark, odd_folder, no_broadcasts, name):
+    assert_same_rows(QUERIES[name](spark, odd_folder), PLAIN[name](tables_in(odd_folder)))
+
+
 def test_the_odd_tables_give_every_query_something_to_find(odd_folder):
     assert not [name for name, plain in PLAIN.items() if not list(plain(tables_in(odd_folder)))]
