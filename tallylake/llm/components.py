@@ -1,13 +1,20 @@
 """Connected components of numbered nodes, for graphs that are mostly stars."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.arrow import ship_with_tasks
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize, materialize_and_measure
 
+# Once contraction has left no more links than this, a task ends in a second what would take
+# several more passes.
+LAST_LINKS = 200_000
+
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its ``label``, where it has one."""
@@ -16,15 +23,15 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """Each ``node`` of the stored ``links`` from ``a`` to ``b``, with a ``label`` of its component.
 
     In each pass every node merges into one of its neighbours or itself. The first pass takes the
     least, which finishes any star around its least node. Later ones take the least by a new hash,
     so that their number is logarithmic for any graph. A label is itself a node of the component.
     """
-    merges, remaining = [], True
-    while remaining:
+    merges, remaining = [], None
+    while remaining is None or remaining > last_links:
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         rank = F.xxhash64(F.lit(len(merges)), "near") if merges else F.col("near")
         labels = materialize(ends.groupBy("node").agg(F.min_by("near", rank).alias("label")))
@@ -33,5 +40,27 @@ def component_labels(links: DataFrame) -> DataFrame:
         distinct = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links, measured = materialize_and_measure(distinct, links=F.count("*"))
         remaining = measured["links"]
+    if remaining:
+        merges.append(links.coalesce(1).mapInArrow(_union_find, "node bigint, label bigint"))
     composed = reduce(lambda later, earlier: relabel(earlier, "label", later), reversed(merges))
     return composed if len(merges) == 1 else materialize(composed)
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[parent]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+    columns = list(parents), list(map(root, parents))
+    yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], ["node", "label"])
+
+
+ship_with_tasks(__name__)

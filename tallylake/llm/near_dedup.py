@@ -217,11 +217,12 @@ def _hopeful_nodes(crowd: DataFrame, node_texts: DataFrame, similarity: Similari
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """A spanning forest of the links between the labels of a tile's two blocks."""
     shingles = Shingles.of(tile["text"].combine_chunks(), similarity.shingle_words)
-    labels, is_high = tile["label"].to_numpy().copy(), tile["is_high"].to_numpy()
-    rows, least = np.flatnonzero(tile["is_low"].to_numpy()), similarity.threshold - TOLERANCE
+    labels, least = tile["label"].to_numpy().copy(), similarity.threshold - TOLERANCE
+    is_possible = np.outer(tile["is_low"].to_numpy(), tile["is_high"].to_numpy())
+    is_possible &= (shingles.upper_bounds() >= least) & (labels[:, None] != labels)
     links = []
-    for row, bounds in zip(rows, shingles.upper_bounds(rows)):
-        for other in np.flatnonzero(is_high & (bounds >= least) & (labels != labels[row])):
+    for row in np.flatnonzero(is_possible.any(axis=1)):
+        for other in np.flatnonzero(is_possible[row] & (labels != labels[row])):
             if labels[other] != labels[row] and shingles.similarity(row, other) >= least:
                 links.append((labels[row], labels[other]))
                 labels[labels == labels[other]] = labels[row]

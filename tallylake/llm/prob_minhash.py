@@ -4,7 +4,6 @@ The similarity is that of Moulton and Jiang (2018). For equal weights it is the
 shingle sets. The signatures follow Ertl, "ProbMinHash" (2020).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +26,8 @@ TOLERANCE = 1e-9
 
 # A shingle's name and its row share one number, so that one sort counts a whole slice.
 _NAME_BITS = 48
+# So many shingles enter a matrix product at a time.
+_PANEL_COLUMNS = 2048
 
 
 @dataclass(frozen=True)
@@ -91,20 +92,23 @@ class Shingles:
         x, y = x[order], y[order]
         return float(np.sum(1 / ((1 - x.sum() + x.cumsum()) / x + (1 - y.cumsum()) / y)))
 
-    def upper_bounds(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each of ``rows``, a bound on its similarity to every text; exact for equal weights.
+    def upper_bounds(self) -> np.ndarray:
+        """A bound on the similarity of every two different texts; exact for equal weights.
 
-        It takes the first term of the maximum wherever the row has the shingle.
+        With the shares p and q of their weights on the shingles that both have, it is
+        1 / (1 / p + 1 / q - 1). All these shares are one matrix product.
         """
-        numbers, distinct = pd.factorize(self.names.values)
-        owners, count = self.names.owners(), len(self.names)
-        for span in map(self.names.span, rows):
-            own = np.zeros(len(distinct))
-            own[numbers[span]] = self.shares[span]
-            shared = np.flatnonzero((own > 0).take(numbers))
-            x, y, others = own[numbers[shared]], self.shares[shared], owners[shared]
-            unshared = 1 - np.bincount(others, y, count)[others]
-            yield np.bincount(others, 1 / (1 / x + unshared / y), count)
+        numbers, _ = pd.factorize(self.names.values)
+        recurring = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+        panels, columns = np.divmod(pd.factorize(numbers[recurring])[0], _PANEL_COLUMNS)
+        rows, shares = self.names.owners()[recurring], self.shares[recurring]
+        common = np.zeros((len(self.names), len(self.names)))
+        for inside in (panels == panel for panel in range(panels.max(initial=-1) + 1)):
+            weights = np.zeros((len(common), columns[inside].max() + 1))
+            weights[rows[inside], columns[inside]] = shares[inside]
+            common += weights @ np.sign(weights).T
+        both = common * common.T
+        return both / np.maximum(common + common.T - both, TOLERANCE)
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:

@@ -120,7 +120,7 @@ def test_similarity_follows_its_definition_and_its_bound(texts):
     found = Shingles.of(pa.array(texts), 3)
     exact = probability_jaccard(*(shingles(text, 3) for text in texts))
     assert found.similarity(0, 1) == pytest.approx(exact)
-    assert next(found.upper_bounds([0]))[1] >= exact - 1e-9
+    assert found.upper_bounds()[0, 1] >= exact - 1e-9
 
 
 def test_signatures_estimate_the_weighted_similarity():
@@ -131,9 +131,10 @@ def test_signatures_estimate_the_weighted_similarity():
     assert (Shingles.of(pa.array(texts[1:]), 1).signatures(8192) == second).all()
 
 
-def test_components_of_long_paths(spark):
+@pytest.mark.parametrize("last_links", [0, 30])
+def test_components_of_long_paths(spark, last_links):
     links = table(spark, "a bigint, b bigint", [(node, node + 2) for node in range(60)])
-    labels = dict(component_labels(links).collect())
+    labels = dict(component_labels(links, last_links).collect())
     assert len(labels) == 62
     assert len(
         {(node % 2, label) for node, label in labels.items()}
