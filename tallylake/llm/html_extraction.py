@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ from tallylake.llm.arrays import (
     mix,
     sliding_hash,
     sliding_minimum,
-    utf8,
     window_starts,
     word_hashes,
 )
@@ -37,8 +37,11 @@ from tallylake.llm.sites import host_of
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize
 
-_BLOCKS = """blocks array<struct<
-    text string, slot bigint, is_candidate boolean, is_headline boolean, is_marked boolean>>"""
+# A page's blocks travel as one compressed text with a line for each, which halves the shuffle.
+_BLOCKS = """
+    lines binary,
+    blocks array<struct<slot bigint, is_candidate boolean, is_headline boolean, is_marked boolean>>
+"""
 
 
 @dataclass(frozen=True)
@@ -71,14 +74,11 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     shards = F.ceil(F.count("*") / boilerplate.shard_pages).alias("shards")
     hosts = materialize(hosted.groupBy("host").agg(F.count("*").alias("host_pages"), shards))
 
-    def parse(part: pa.RecordBatch):
-        return [list(map(read_blocks, part["text"].fill_null("").to_pylist()))]
-
-    parsed = map_slices(hosted, parse, _BLOCKS, ["page_id", "url", "host"])
+    parsed = map_slices(hosted, _parse, _BLOCKS, ["page_id", "url", "host"])
     # All three passes below read the same shuffle of these.
     by_shard = (
         skew_join(parsed, hosts.where("shards > 1").drop("host_pages"), ["host"], "left")
-        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, blocks), nvl(shards, 1))"))
+        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, lines), nvl(shards, 1))"))
         .groupBy("host", "shard")
     )
 
@@ -104,6 +104,13 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     return with_shards(repeated).applyInArrow(partial(_extract, boilerplate), returns)
 
 
+def _parse(part: pa.RecordBatch) -> tuple[list, list]:
+    pages = list(map(read_blocks, part["text"].fill_null("").to_pylist()))
+    compress = zstandard.ZstdCompressor().compress
+    lines = [compress("".join(f"{block.text}\n" for block in page).encode()) for page in pages]
+    return lines, [[block[1:] for block in page] for page in pages]
+
+
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes sorted by their first ``depth`` tokens, by prefix doubling, and each one's rank.
 
@@ -140,7 +147,10 @@ class _Shard:
     def __init__(self, table: pa.Table, length: int) -> None:
         lists, self._length = table["blocks"].combine_chunks(), length
         self.fields = pa.RecordBatch.from_struct_array(lists.flatten())
-        slots, words = self.fields["slot"].to_numpy(), word_hashes(utf8(self.fields["text"]))
+        decompress = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join(map(decompress, table["lines"].to_pylist())), np.uint8)
+        self.lines = Ragged(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1))
+        slots, words = self.fields["slot"].to_numpy(), word_hashes(self.lines)
         edges = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
         tokens = np.insert(words.values, edges, mix(slots.view(np.uint64) + 1).repeat(2))
         self.pages = Ragged.of_lengths(slots, lists.value_lengths().to_numpy())
@@ -188,6 +198,7 @@ def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> p
 
     sizes, covered = shard.blocks.lengths(), shard.blocks.reduce(np.add, worth < 1, np.int64)
     blocks = shard.fields.to_pandas().assign(
+        line=shard.lines.as_binaries().to_pylist(),
         tokens=sizes,
         worth=shard.blocks.reduce(np.add, worth, float),
         is_repeated=covered >= boilerplate.least_cover * sizes,
@@ -197,7 +208,7 @@ def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> p
     for row in range(len(table)):
         page = blocks[shard.pages.span(row)]
         kept = _article(page[page["is_candidate"]])
-        texts.append("\n".join(kept["text"]))
+        texts.append(b"".join(kept["line"])[:-1].decode())
         n_repeated[row] = page["is_repeated"].sum() - kept["is_repeated"].sum()
     extracted = {"text": pa.array(texts, pa.string()), "n_blocks": shard.pages.lengths()}
     identity = {name: table[name] for name in ("page_id", "url")}
