@@ -32,16 +32,23 @@ def logit(probability: Column) -> Column:
     return F.ln(probability / (1 - probability))
 
 
-def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
-    """The ``rows`` of at most ``max_rows`` documents, chosen by hash, with their boolean ``label``.
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One boolean ``label`` per ``doc_id``.
 
     Null labels and ids are ignored. A document with several labels gets that of the majority, and
-    is left out on a tie. The chosen labels are broadcast, which their bound allows.
+    is left out on a tie.
     """
-    votes = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
+    votes = labels.where("doc_id IS NOT NULL").groupBy(
+        F.col("doc_id").cast("bigint").alias("doc_id")
+    )
     share = votes.agg(F.avg((F.col(column) != 0).cast("int")).alias("share")).where("share != 0.5")
-    chosen = share.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return rows.join(F.broadcast(chosen.selectExpr("doc_id", "share > 0.5 AS label")), "doc_id")
+    return share.selectExpr("doc_id", "share > 0.5 AS label")
+
+
+def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The ``rows`` of at most ``max_rows`` documents, chosen by hash, with their ``binary_labels``."""
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return rows.join(F.broadcast(chosen), "doc_id")
 
 
 def fit_logistic(examples: DataFrame, width: int, max_rows: int, penalty: float = 0.3) -> Logistic:

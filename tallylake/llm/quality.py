@@ -24,7 +24,14 @@ from tallylake.llm.arrays import (
     word_hashes,
 )
 from tallylake.llm.batches import map_slices
-from tallylake.llm.logistic import MAX_TRAINING_ROWS, fit_logistic, labelled_sample, logit, sigmoid
+from tallylake.llm.logistic import (
+    MAX_TRAINING_ROWS,
+    binary_labels,
+    fit_logistic,
+    labelled_sample,
+    logit,
+    sigmoid,
+)
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize
 
@@ -55,7 +62,9 @@ def score_quality(
     sited = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
     returns = "has_words boolean, features array<float>"
     described = materialize(map_slices(sited, _describe, returns, ["doc_id", "host", "path"]))
-    sample = labelled_sample(described.where("has_words"), labels, "quality", max_training_rows)
+    sample = labelled_sample(
+        described.where("has_words"), binary_labels(labels, "quality"), max_training_rows
+    )
     model = fit_logistic(sample, _FEATURES, max_training_rows)
 
     log_odds = F.when(F.col("has_words"), model.log_odds(F.col("features"))).otherwise(-np.inf)

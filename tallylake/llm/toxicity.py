@@ -20,11 +20,13 @@ from tallylake.llm.kneser_ney import class_probabilities
 from tallylake.llm.logistic import (
     MAX_TRAINING_ROWS,
     Logistic,
+    binary_labels,
     fit_logistic,
     labelled_sample,
     sigmoid,
 )
-from tallylake.sources.scratch import materialize
+from tallylake.operators.key_filter import join_few
+from tallylake.sources.scratch import materialize, materialize_and_measure
 
 ORDER = 7
 THRESHOLD = 0.7
@@ -54,19 +56,24 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_calibration_rows: int = MAX_TRAINING_ROWS,
     max_grams: int = MAX_MODEL_GRAMS,
 ) -> ToxicityModel:
-    """Learn from the whole texts of up to ``max_training_rows`` documents with a label ``toxic``.
+    """Count the whole texts of all documents with a label ``toxic``, and calibrate on a sample.
 
-    Only texts are inputs. The models are sent to every task, so they are pruned to the
-    ``max_grams`` n-grams, over all folds, on which the classes differ most. Without labels, all
-    scores are 0.5.
+    Only texts are inputs. The sample has at most ``max_calibration_rows``. The models are sent to
+    every task, so they keep the ``max_grams`` n-grams, over all folds, on which the classes differ
+    most. Without labels, every text that has letters scores 0.5.
     """
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_training_rows)
-    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+    labels, measured = materialize_and_measure(binary_labels(labels, "toxic"), rows=F.count("*"))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    labelled = join_few(
+        texts, labels, ["doc_id"], at_most=measured["rows"]
+    ).withColumn("fold", fold)
+    sample = labelled_sample(texts, labels, max_calibration_rows).withColumn("fold", fold)
     ratios = (
-        class_probabilities(_gram_counts(sample), ORDER)
+        class_probabilities(_gram_counts(labelled), ORDER)
         .orderBy(F.desc("contrast"), "gram", "model")
         .limit(max_grams)
         .selectExpr("model", "gram", "ln(p_positive / p_negative) AS log_ratio")
@@ -82,7 +89,7 @@ def fit_toxicity(
 
     returns, keep = "features array<double>", ["doc_id", "label"]
     examples = map_slices(sample, unseen_features, returns, keep, _SLICE_BYTES)
-    return ToxicityModel(models[_FOLDS], fit_logistic(examples, _FEATURES, max_training_rows))
+    return ToxicityModel(models[_FOLDS], fit_logistic(examples, _FEATURES, max_calibration_rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,7 +140,7 @@ def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return Ragged(coded.indices.to_numpy(), starts.offsets), Ragged(grams, ended.offsets)
 
 
-def _gram_counts(sample: DataFrame) -> DataFrame:
+def _gram_counts(labelled: DataFrame) -> DataFrame:
     """The n-gram counts of each model. A word counts once per document, however often repeated."""
     cells = [(fold, label) for fold in range(_FOLDS) for label in ("negative", "positive")]
     names = [f"{label}_{fold}" for fold, label in cells]
@@ -156,7 +163,7 @@ def _gram_counts(sample: DataFrame) -> DataFrame:
         return sum(map(F.col, others)).alias(wanted)
 
     returns = ", ".join(f"{name} bigint" for name in ("gram", *names))
-    partial = map_slices(sample, kernel, returns, slice_bytes=_SLICE_BYTES)
+    partial = map_slices(labelled, kernel, returns, slice_bytes=_SLICE_BYTES)
     totals = materialize(partial.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names)))
     models = (
         F.struct(
