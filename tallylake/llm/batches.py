@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -47,7 +48,7 @@ def map_slices(
 
     The kernel gets rows with about ``slice_bytes`` in their column ``text``, or one longer text. It
     returns one array for each column of the schema ``returns``. If nothing is kept, these may have
-    any length.
+    any length. Bytes of a text that are not UTF-8 become U+FFFD.
     """
     added = StructType.fromDDL(returns)
     kinds = [to_arrow_type(field.dataType) for field in added]
@@ -67,7 +68,7 @@ def map_slices(
 
     # mapInArrow would read a dot in a column's name as a step into a struct.
     plain = (name if name.isidentifier() else f"{at}" for at, name in enumerate(rows.columns))
-    return rows.toDF(*plain).mapInArrow(apply, schema)
+    return rows.toDF(*plain).withColumn("text", F.make_valid_utf8("text")).mapInArrow(apply, schema)
 
 
 ship_with_tasks(__name__)

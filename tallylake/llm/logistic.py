@@ -46,7 +46,7 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``rows`` of at most ``max_rows`` documents, chosen by hash, with their ``binary_labels``."""
+    """The ``rows`` of at most ``max_rows`` documents, chosen by hash, with their ``label``."""
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return rows.join(F.broadcast(chosen), "doc_id")
 

@@ -81,6 +81,12 @@ def test_odd_rows_survive_encoding_and_decoding(spark, vocabulary, library):
     assert_same_rows(decode(encoded, vocabulary), [(i, text or "") for i, text in odd_rows()])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    assert round_trip(docs, vocabulary).first().decoded == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     rows = [(1, None), (2, [None, 0, -5, 10**6])]
     encoded = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
