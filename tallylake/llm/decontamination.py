@@ -35,8 +35,8 @@ UNITS = """
     $ € £ ¥ cent cents dollar dollars euro euros franc francs
     % ° percent degree degrees""".split()
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
-_NAME = "<name>"
+# Plain letters are named first, which spares most characters the lookup of their Unicode class.
+_TOKEN = r"[a-z\p{L}][a-z\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 _DOCUMENT = ("doc_id", "variant")
 
 
@@ -92,34 +92,44 @@ def _identity() -> tuple[Column, Column]:
     return F.col("doc_id"), F.xxhash64("text").alias("variant")
 
 
+def _lowered(tokens: str) -> Column:
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
 def _placeholder(token: Column, lowered: Column) -> Column:
     """A token's type if it is a slot, else the token in lower case."""
+    starts_with_digit = token.between("0", chr(ord("9") + 1))
+    listed = F.when(lowered.isin(UNITS), "<unit>").otherwise("<number>")
     return (
-        F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(NUMBER_WORDS), "<number>")
-        .when(lowered.isin(UNITS), "<unit>")
-        .when((token != lowered) & (token != F.upper(token)), _NAME)
+        F.when(lowered.isin(*NUMBER_WORDS, *UNITS), listed)
+        .when(starts_with_digit, "<number>")
+        .when((token != lowered) & (token != F.upper(token)), "<name>")
         .otherwise(lowered)
     )
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-cased ``tokens`` and their ``template``."""
-    found = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    return (
-        texts.withColumn("text", found)
-        .withColumn("tokens", F.transform("text", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("text", "tokens", _placeholder))
-        .drop("text")
+def _windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Replace ``text`` by a row for each window of these sizes, with the ``hash`` of its template.
+
+    Each token is hashed once, so that a window costs only the combination of a few numbers.
+    """
+    template = F.zip_with("tokens", "lowered", lambda t, low: F.xxhash64(_placeholder(t, low)))
+    templates = (
+        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .withColumn("lowered", _lowered("tokens"))
+        .withColumn("template", template)
     )
 
+    def of_size(size: int) -> DataFrame:
+        starts = f"posexplode(slice(template, 1, greatest(size(template) - {size - 1}, 0)))"
+        return templates.selectExpr("*", f"{starts} AS (start, first)").selectExpr(
+            *texts.drop("text").columns,
+            "start",
+            f"xxhash64({', '.join(f'template[start + {at}]' for at in range(size))}) AS hash",
+            f"slice(tokens, start + 1, {size}) AS tokens",
+        )
 
-def _windows(templates: DataFrame, size: Column) -> DataFrame:
-    """Add a row for the ``start`` and ``hash`` of each window; none if the text is too short."""
-    count = F.greatest(F.size("template") - size + 1, F.lit(0))
-    hashes = F.transform(
-        F.array_repeat(F.lit(0), count), lambda _, at: F.xxhash64(F.slice("template", at + 1, size))
-    )
-    return templates.select("*", F.posexplode(hashes).alias("start", "hash"))
+    return reduce(DataFrame.union, map(of_size, sizes))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -129,35 +139,30 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"),
         F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text"),
     )
-    sized = _templates(spellings).selectExpr(
-        "*", "size(tokens) AS item_tokens", f"least(size(template), {matching.window}) AS size"
-    )
-    windows = _windows(sized, F.col("size")).selectExpr(
-        *("hash", "size", "item", "item_tokens", "start AS item_start"),
-        "slice(template, start + 1, size) AS kinds",
-        "slice(tokens, start + 1, size) AS item_values",
+    counted = spellings.withColumn("item_tokens", F.regexp_count("text", F.lit(_TOKEN)))
+    length = F.least(F.coalesce("item_tokens", F.lit(0)), F.lit(matching.window))
+    counted, measured = materialize_and_measure(counted, sizes=F.collect_set(length))
+    sizes = {*measured["sizes"], matching.window} - {0}
+    fitting = _windows(counted, sorted(sizes)).where(F.size("tokens") == length)
+    windows = fitting.select(
+        "hash",
+        "item",
+        "item_tokens",
+        length.alias("size"),
+        F.col("start").alias("item_start"),
+        F.transform("tokens", lambda token: _placeholder(token, F.lower(token))).alias("kinds"),
+        _lowered("tokens").alias("item_values"),
     )
     fixed = F.size(F.filter("kinds", lambda kind: ~kind.startswith("<")))
     return windows.where(fixed >= max(matching.least_fixed, 1)).distinct()
 
 
-def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    templates = _templates(docs.select(*_identity(), "text"))
-    by_size = (
-        _windows(templates, F.lit(size)).selectExpr(
-            *_DOCUMENT, "hash", "start", f"slice(tokens, start + 1, {size}) AS values"
-        )
-        for size in sizes
-    )
-    return reduce(DataFrame.union, by_size)
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items, measured = materialize_and_measure(
         _item_windows(benchmark, matching), windows=F.count("*"), sizes=F.collect_set("size")
     )
     hashes = items.select("hash")
-    windows = _document_windows(docs, measured["sizes"] or [matching.window])
+    windows = _windows(docs.select(*_identity(), "text"), measured["sizes"] or [matching.window])
     if measured["windows"] <= matching.max_broadcast_windows:
         windows = windows.join(F.broadcast(hashes), "hash", "left_semi")
     else:
@@ -166,6 +171,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     slots = F.expr("filter(arrays_zip(kinds, item_values, values), slot -> slot.kinds LIKE '<%')")
     alignments = (
         skew_join(windows, items, ["hash"])
+        .withColumn("values", _lowered("tokens"))
         .groupBy(*_DOCUMENT, "item", "item_tokens", F.expr("start - item_start AS shift"))
         .agg(
             _union(slots).alias("slots"),
