@@ -56,7 +56,9 @@ class Log:
     def table(self) -> Table:
         def folders() -> dict[str, Column]:
             day = utc_day(self.dated_by) if self.dated_by else F.lit("all")
-            return {"day": day, "level": F.col("level")}
+            # Where Spark sees that the folders are constant, it may drop the sort within files.
+            named = {"day": day, "level": F.col("level")}
+            return {name: F.when(F.col("slot") >= 0, value) for name, value in named.items()}
 
         return Table(
             f"{self.name}_log",
