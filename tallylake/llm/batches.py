@@ -21,9 +21,10 @@ _ROW_BYTES = 256
 Kernel = Callable[[pa.RecordBatch], Iterable]
 
 
-def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1)).tolist()
+def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``sizes`` add up to about ``limit``."""
+    totals = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
+    firsts = np.flatnonzero(np.diff(totals // limit, prepend=-1)).tolist()
     return (batch.slice(start, end - start) for start, end in pairwise([*firsts, len(batch)]))
 
 
@@ -62,7 +63,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, slice_bytes):
+            for part in slices(batch, pc.binary_length(batch["text"]), slice_bytes):
                 results = map(_as_arrow, kernel(part), kinds)
                 yield pa.RecordBatch.from_arrays([*map(part.column, kept), *results], names)
 

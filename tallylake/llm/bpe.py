@@ -9,6 +9,7 @@ encoded once, on its own, and the results are concatenated. Nothing is shuffled.
 import json
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.arrow import ship_with_tasks
 from tallylake.llm.arrays import Ragged, utf8
-from tallylake.llm.batches import map_slices
+from tallylake.llm.batches import map_slices, slices
 from tallylake.llm.pretokenize import CharacterKinds, piece_cuts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -191,13 +192,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``text`` of ``token_ids``. Nulls and unknown ids spell nothing."""
 
-    def apply(batches):
+    def spell(part: pa.RecordBatch) -> pa.RecordBatch:
+        ids = part["token_ids"].flatten().fill_null(-1).to_numpy()
+        rows = Ragged.of_lengths(ids, part["token_ids"].value_lengths().fill_null(0).to_numpy())
+        texts = pa.array(vocabulary.decode(rows), pa.string())
+        return pa.record_batch({"doc_id": part["doc_id"], "text": texts})
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["token_ids"]
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            rows = Ragged.of_lengths(ids, lists.value_lengths().fill_null(0).to_numpy())
-            texts = pa.array(vocabulary.decode(rows), pa.string())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
+            yield from map(spell, slices(batch, batch["token_ids"].value_lengths(), SLICE_BYTES))
 
     lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "token_ids")
     return lists.mapInArrow(apply, "doc_id bigint, text string")
