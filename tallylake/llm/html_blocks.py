@@ -6,6 +6,7 @@ The reader is forgiving: it takes unclosed and stray tags, and it runs in time l
 import re
 from collections import Counter
 from html import unescape
+from itertools import count, takewhile
 from typing import NamedTuple
 from zlib import crc32
 
@@ -25,7 +26,7 @@ _FURNITURE = frozenset(
     """aside audio button canvas dialog footer form header menu nav object select svg template
     video""".split()
 )
-_MEANINGFUL = _CONTAINERS | _FURNITURE | {"h1"}
+_MEANINGFUL = _CONTAINERS | _FURNITURE | {"h1", "td"}
 # ARIA roles, and words of class names and ids, that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
@@ -34,7 +35,7 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies reply search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# First words of class names that tell of a state or topic, as in "has-sidebar" and "tag-ads".
+# What follows these in a class name is a state or topic, as in "page-with-sidebar" and "tag-ads".
 _MODIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
@@ -52,9 +53,13 @@ UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
 
 class Place(NamedTuple):
-    """``slot`` is a hash of the containers around some text, equal on all pages of one layout."""
+    """``slot`` is a hash of the containers around some text, equal on all pages of one layout.
+
+    ``container`` numbers the innermost of them, which tells siblings of one slot apart.
+    """
 
     slot: int = 0
+    container: int = 0
     mark: int = UNMARKED
     is_furniture: bool = False
     is_headline: bool = False
@@ -64,19 +69,24 @@ class Place(NamedTuple):
 class Block(NamedTuple):
     text: str
     slot: int
+    container: int
     is_candidate: bool
     is_headline: bool
     is_marked: bool
 
 
-def _enter(outer: Place, tag: str, attribute_text: str) -> Place:
-    """The place inside an element."""
+def _is_no_modifier(word: str) -> bool:
+    return word not in _MODIFIERS
+
+
+def _enter(outer: Place, tag: str, attribute_text: str, number: int) -> Place:
+    """The place inside an element, which has a ``number`` of its own within the page."""
     attributes = {
         name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)
     }
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    words = [word for name in split_names for word in name if name[0] not in _MODIFIERS]
+    words = [word for name in split_names for word in takewhile(_is_no_modifier, name)]
 
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = tag == "article" or attributes.get("role") == "article"
@@ -88,8 +98,10 @@ def _enter(outer: Place, tag: str, attribute_text: str) -> Place:
     is_hidden = "hidden" in attributes or bool(_UNSEEN.search(attributes.get("style", "")))
 
     is_slot = tag in _CONTAINERS and tag != "header" or tag in _PROSE and "class" in attributes
+    is_slot |= tag == "td" and not outer.mark
     return Place(
         crc32(" ".join([tag, *words]).encode(), outer.slot) if is_slot else outer.slot,
+        number if is_slot else outer.container,
         max(outer.mark, IN_MAIN * is_main, IN_ARTICLE * is_article),
         is_hidden or not is_main and (outer.is_furniture or bool(hints)),
         tag == "h1" or outer.is_headline and tag not in _PROSE,
@@ -102,6 +114,7 @@ class _Reader:
         self.blocks: list[tuple[str, Place]] = []
         self.best_mark = UNMARKED
         self._open, self._open_counts = [("", Place())], Counter()
+        self._numbers = count(1)
         self._pieces: list[tuple[str, Place]] = []
 
     def start(self, tag: str, attributes: str) -> None:
@@ -114,7 +127,7 @@ class _Reader:
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             place = self._open[-1][1]
             if attributes or tag in _MEANINGFUL or place.is_headline:
-                place = _enter(place, tag, attributes)
+                place = _enter(place, tag, attributes, next(self._numbers))
             if not place.is_furniture:
                 self.best_mark = max(self.best_mark, place.mark)
             self._open.append((tag, place))
@@ -174,8 +187,8 @@ def read_blocks(html: str) -> list[Block]:
         return is_content and not is_menu and not place.is_furniture
 
     return [
-        Block(text, place.slot, is_candidate(place), place.is_headline, place.mark == IN_ARTICLE)
-        for text, place in reader.blocks
+        Block(text, at.slot, at.container, is_candidate(at), at.is_headline, at.mark == IN_ARTICLE)
+        for text, at in reader.blocks
     ]
 
 

@@ -4,7 +4,7 @@ The token streams of a host's pages are concatenated and their suffixes sorted,
 together the substrings that distinct pages repeat. Blocks that these cover are boilerplate, and the
 unique runs remain. Repetition alone would also remove a stock sentence inside an article, or an
 article that is published twice. So the *slot* of the layout with most distinct text is taken for
-the article's body and kept whole. What no repetition can reveal, such as readers' comments or the
+the article's body and kept. What no repetition can reveal, such as readers' comments or the
 menu of a host's only page, is left to the markup (``html_blocks``).
 
 A large host is dealt into shards with a suffix array each, and the result does not depend on how.
@@ -37,10 +37,13 @@ from tallylake.llm.sites import host_of
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize
 
+_NEARLY_ALL = 0.9
+
 # A page's blocks travel as one compressed text with a line for each, which halves the shuffle.
 _BLOCKS = """
     lines binary,
-    blocks array<struct<slot bigint, is_candidate boolean, is_headline boolean, is_marked boolean>>
+    blocks array<struct<
+        slot bigint, container int, is_candidate boolean, is_headline boolean, is_marked boolean>>
 """
 
 
@@ -86,7 +89,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         copies = substrings.selectExpr(
             "* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard"
         )
-        return by_shard.cogroup(copies.drop("host_pages").groupBy("host", "shard"))
+        return by_shard.cogroup(copies.groupBy("host", "shard"))
 
     proposed = by_shard.applyInArrow(
         lambda shard: _propose(shard, boilerplate), "host bigint, name bigint"
@@ -196,12 +199,16 @@ def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> p
     by_end[starts + length - 1] = 1 / repeated["pages"].to_numpy()[which]
     worth = sliding_minimum(by_end, length)
 
-    sizes, covered = shard.blocks.lengths(), shard.blocks.reduce(np.add, worth < 1, np.int64)
+    def is_covered(by_more_pages_than: float) -> np.ndarray:
+        covered = shard.blocks.reduce(np.add, worth < 1 / by_more_pages_than, np.int64)
+        return covered >= boilerplate.least_cover * shard.blocks.lengths()
+
     blocks = shard.fields.to_pandas().assign(
         line=shard.lines.as_binaries().to_pylist(),
-        tokens=sizes,
+        tokens=shard.blocks.lengths(),
         worth=shard.blocks.reduce(np.add, worth, float),
-        is_repeated=covered >= boilerplate.least_cover * sizes,
+        is_repeated=is_covered(1),
+        is_everywhere=is_covered(_NEARLY_ALL * repeated["host_pages"].to_numpy().max(initial=2)),
     )
     blocks = np.asarray(blocks.to_records(index=False))
     texts, n_repeated = [], np.zeros(len(table), np.int64)
@@ -218,15 +225,20 @@ def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> p
 def _article(candidates: np.ndarray) -> np.ndarray:
     """Of one page's candidate blocks: the body, its headline, and the unique blocks with them.
 
-    On a page that marks no article, the article reaches from the headline to the end of the body.
-    Where the body is itself a copy, a block that is no more repeated than it counts as unique.
+    Where the body is itself a copy, a block that is no more repeated than it counts as unique. On a
+    page that marks no article, the body's slot may hold boilerplate too: containers with nothing
+    unique, and blocks that nearly all pages have. The article then reaches from the headline to the
+    end of the body.
     """
     if not len(candidates):
         return candidates
     _, slots = np.unique(candidates["slot"], return_inverse=True)
-    is_kept = slots == np.bincount(slots, candidates["worth"]).argmax()
-    density = candidates["worth"] / candidates["tokens"]
-    is_unique = ~candidates["is_repeated"] | (density.round(9) >= density[is_kept].max().round(9))
+    is_body = slots == np.bincount(slots, candidates["worth"]).argmax()
+    density = np.round(candidates["worth"] / candidates["tokens"], 9)
+    is_unique = ~candidates["is_repeated"] | (density >= density[is_body].max())
+    is_beside_unique = np.bincount(candidates["container"], is_unique)[candidates["container"]] > 0
+    is_stock_phrase = is_beside_unique & ~candidates["is_everywhere"]
+    is_kept = is_body & (candidates["is_marked"] | is_unique | is_stock_phrase)
 
     first, last = np.flatnonzero(is_kept)[[0, -1]]
     first = max(np.flatnonzero(candidates["is_headline"][: first + 1]), default=first)
