@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c) != c)
 _PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
-# The words in which a typing error is forgiven. In initials, numbers and codes every sign counts.
-_SPELLED_WORD = r"\A\p{L}{4,}\z"
-
 
 def words(text: Column) -> Column:
     """The runs of letters and digits in a text."""
@@ -29,11 +26,12 @@ def folded_words(text: Column) -> Column:
     return words(F.translate(bare, _ACCENTED, _PLAIN))
 
 
-def spelling_variants(name_words: Column) -> Column:
+def spelling_variants(name_words: Column, least_letters: int = 4) -> Column:
     """Hashes of a name as it is and with any one letter left out, whatever its word order.
 
     Two names share a variant if one letter was added, dropped or replaced, or two neighbours were
     swapped. A name's hash is the sum of its words' hashes, so a variant costs only one word's work.
+    Only words of ``least_letters`` vary: in initials, numbers and codes every sign counts.
     """
 
     def word_hash(word: Column) -> Column:
@@ -46,7 +44,7 @@ def spelling_variants(name_words: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(word)), without_letter)
 
     zero = F.lit(0).cast("bigint")
-    spelled = F.filter(name_words, lambda word: word.rlike(_SPELLED_WORD))
+    spelled = F.filter(name_words, lambda word: word.rlike(rf"\A\p{{L}}{{{least_letters},}}\z"))
     offsets = F.array_distinct(F.array_append(F.flatten(F.transform(spelled, changes)), zero))
     return F.aggregate(
         name_words,

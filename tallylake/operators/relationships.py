@@ -1,5 +1,8 @@
 """Structure among current rows: the account hierarchy, contact networks and duplicate contacts."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from tallylake.operators.history_views import current_rows, identified
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize
 
+# Legal forms and connecting words, which are added to a party's name or left out at will.
+NAME_ADDITIONS = "AG AND CO CORP GMBH INC LLC LTD PARTNERS PLC SA SARL".split()
+
 
 def _nodes(history: DataFrame, resource: str, *fields: str) -> DataFrame:
     rows = current_rows(identified(history), resource, *fields)
@@ -51,28 +57,40 @@ def contact_networks(history: DataFrame) -> DataFrame:
 def _match_keys(contacts: DataFrame) -> DataFrame:
     """Keys such that contacts which share one are a match; see ``matching_contacts``."""
 
-    def joined(column: str) -> Column:
-        return F.nullif(F.array_join(F.sort_array(folded_words(F.col(column))), " "), F.lit(""))
+    def joined(text: Column, ignoring: Sequence[str] = ()) -> Column:
+        words = folded_words(text)
+        telling = F.filter(words, lambda word: ~word.isin(*ignoring))
+        texts = (F.array_join(F.sort_array(chosen), " ") for chosen in (telling, words))
+        return F.coalesce(*(F.nullif(text, F.lit("")) for text in texts))
 
     mail = F.lower(F.trim("mail"))
     normal = contacts.select(
         *NODE,
-        joined("name_1").alias("name"),
+        joined(F.concat_ws(" ", "name_1", "name_2"), NAME_ADDITIONS).alias("name"),
+        joined(F.col("name_1"), NAME_ADDITIONS).alias("first_line"),
         F.when(mail.rlike(r"\A[^@\s]+@[^@\s]+\z"), mail).alias("mail"),
-        F.concat(
-            joined("address_street"),
-            F.lit(", "),
-            F.coalesce(joined("address_postcode"), joined("address_city")),
-        ).alias("address"),
-    )
-    normal = materialize(normal)
-    details = "stack(2, 'name and mail', mail, 'name and address', address) AS (rule, detail)"
-    similar = (
-        normal.selectExpr(*NODE, "name", details)
-        .where("detail IS NOT NULL")
-        .withColumn("variant", F.explode(spelling_variants(F.split("name", " "))))
-        .select(*NODE, "rule", F.xxhash64("variant", "detail").alias("key"))
+        joined(F.col("address_street")).alias("street"),
+        F.coalesce(joined(F.col("address_postcode")), joined(F.col("address_city"))).alias("town"),
     )
+    normal = materialize(normal).withColumn("address", F.expr("street || ', ' || town"))
+
+    def similar(rule: str, text: str, detail: str, least_letters: int = 4) -> DataFrame:
+        """Keys for a ``text`` in which a typing error is forgiven, and an equal ``detail``."""
+        variants = spelling_variants(F.split("text", " "), least_letters)
+        return (
+            normal.selectExpr(*NODE, f"{text} AS text", f"{detail} AS detail")
+            .where("text IS NOT NULL AND detail IS NOT NULL")
+            .withColumn("variant", F.explode(variants))
+            .select(*NODE, F.lit(rule).alias("rule"), F.xxhash64("variant", "detail").alias("key"))
+        )
+
+    either_name = "explode(array_distinct(array(name, first_line)))"
+    alike = [
+        similar("name and mail", either_name, "mail"),
+        similar("name and address", either_name, "address"),
+        # Short words of streets, such as East and West, are too close to tell from an error.
+        similar("name and address", "street", "name || ', ' || town", least_letters=6),
+    ]
     same_details = normal.where("mail IS NOT NULL AND address IS NOT NULL").selectExpr(
         *NODE, "'mail and address' AS rule", "xxhash64(mail, address) AS key"
     )
@@ -85,23 +103,25 @@ def _match_keys(contacts: DataFrame) -> DataFrame:
     same_name = skew_join(normal, uncontested, ("tenant_id", "name"), "left_semi").selectExpr(
         *NODE, "'name alone' AS rule", "xxhash64(name) AS key"
     )
-    return similar.unionByName(same_details).unionByName(same_name)
+    return reduce(DataFrame.unionByName, [*alike, same_details, same_name])
 
 
 def matching_contacts(history: DataFrame) -> DataFrame:
     """Each current contact, grouped with those of its tenant that are probably the same party.
 
     Two contacts match if their names are at most a typing error apart and they share a mail or an
-    address; if they share both mail and address; or if they have the same name and no contact of
-    that name has a differing mail or address. Case, accents, punctuation and word order are
-    ignored. Matches are transitive, and ``match_id`` is the least id of each group. A contact
-    without a match is a group of one, so the result maps any contact id to its party.
+    address; if they have the same name and their streets are a typing error apart; if they share
+    both mail and address; or if they have the same name and no contact of that name has a differing
+    mail or address. Case, accents, punctuation, word order, legal forms and the division of a name
+    into two lines are ignored. Matches are transitive, and ``match_id`` is the least id of each
+    group. A contact without a match is a group of one, so the result maps any contact id to its
+    party.
 
     Every rule is the equality of a derived key. Each contact is linked to just one other holder
     of its key, so the work stays linear even if very many contacts share a value.
     """
     fields = ("name_1", "mail", "address_street", "address_postcode", "address_city")
-    contacts = _nodes(history, "contacts", *fields)
+    contacts = _nodes(history, "contacts", "name_2", *fields)
     keys, key = materialize(_match_keys(contacts)), ("tenant_id", "rule", "key")
     shared = keys.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
     hits = materialize(skew_join(keys, shared.where("first != last"), key))

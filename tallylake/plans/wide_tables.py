@@ -66,7 +66,7 @@ HISTORY_TABLES = Family(
     valid_from timestamp, valid_to timestamp, load_id string""",
     wide_rows.BY_FIRST_VALUE,
     order=("unix_micros(valid_from)", "tenant_id", "row_hash"),
-    folders=lambda: {"_origin": F.col("_origin")},
+    folders=lambda: {"history_part": F.col("history_part")},
 )
 
 
@@ -139,13 +139,13 @@ def publish_wide_history(dataset: Dataset) -> None:
         for name, table in family.tables(dataset).items()
         if (
             gone := [
-                part for part in dataset.parts(table) if part.folders["_origin"] not in origins
+                part for part in dataset.parts(table) if part.folders["history_part"] not in origins
             ]
         )
     }
     if not parts and not outdated:
         return
-    added = {"_origin": F.md5("_part"), "text_cells": object_cells("payload")}
+    added = {"history_part": F.md5("_part"), "text_cells": object_cells("payload")}
     rows = spread(dataset.read_by_part(HISTORY, parts)).withColumns(added).drop("payload", "_part")
     with scratch_scope(dataset.spark):
         writes = _widened(dataset, family, rows, also=outdated).items()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators import bookkeeping, models, relationships
 from tallylake.queries.inputs import history_in
+from tallylake.sources.tables import find_table
 
 
 def invoice_contact_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,8 @@ def contact_networks(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each contact's party; a ``match_size`` above 1 marks one that has several ids."""
-    return relationships.matching_contacts(history_in(spark, folder))
+    history, by_hand = history_in(spark, folder), find_table(spark, folder, "contact_history")
+    return relationships.matching_contacts(history if by_hand is None else history.union(by_hand))
 
 
 def journal_account_suggestion(

@@ -48,6 +48,8 @@ SCHEMAS = {
     "entry_file_lists": """
         tenant_id bigint, request_path string, attempt int, http_status int, body string""",
 }
+# Contacts that were typed in by hand may be kept apart from those that were loaded.
+SCHEMAS["contact_history"] = SCHEMAS["entity_history"]
 
 # Jobs store the catalog that they went by beside their output, for the jobs and reports after them.
 CATALOG = Table("resource_catalog", SCHEMAS["resource_catalog"])

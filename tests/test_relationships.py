@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from copy import copy
 
 import pytest
 
@@ -42,9 +43,9 @@ def test_graphs_of_any_depth(spark, tmp_path, shape):
 
 
 # All names, mail addresses and streets below are made up for the tests.
-def contact(entity_id, name, mail=None, street=None, **columns):
+def contact(entity_id, name, mail=None, street=None, name_2=None, **columns):
     fields = {"name_1": name, "mail": mail, "address_street": street, "address_postcode": "0100"}
-    return version("contacts", {"id": entity_id} | fields, **columns)
+    return version("contacts", {"id": entity_id, "name_2": name_2} | fields, **columns)
 
 
 def test_contacts_match_on_two_kinds_of_evidence(spark):
@@ -56,6 +57,8 @@ def test_contacts_match_on_two_kinds_of_evidence(spark):
         contact("b2", "Quite Another", "b@b.example", "Hill 2"),
         contact("c1", "Fenor Works", "c@c.example"),
         contact("c2", "Fenor Works", None, "Dale 3"),
+        contact("d1", "Quinor Trading Ltd", "one@q.example", "Harbour Road 8"),
+        contact("d2", "Trading", "two@q.example", "Harbuor Road 8", name_2="Quinor & Co"),
         contact("namesake", "Torin Print", "one@t.example", "East 1"),
         contact("other namesake", "Torin Print", "two@t.example", "West 1"),
         contact("neighbour", "Someone Else", None, "Mill Lane 1"),
@@ -75,6 +78,8 @@ def test_contacts_match_on_two_kinds_of_evidence(spark):
             ("b2", "b1", 2, "mail and address"),
             ("c1", "c1", 2, "name alone"),
             ("c2", "c1", 2, "name alone"),
+            ("d1", "d1", 2, "name and address"),
+            ("d2", "d1", 2, "name and address"),
         ],
     )
 
@@ -90,7 +95,7 @@ def test_mistyped_copies_of_sample_contacts_are_found(spark, sample_folder):
     history = frame(spark, "entity_history", [*map(vars, originals.values()), *copies])
     matched = matching_contacts(history).where("match_size > 1")
     found = set(rows_of(matched, "tenant_id", "contact_id", "match_id"))
-    planted = {(copy["tenant_id"], copy["entity_id"], copy["entity_id"][1:]) for copy in copies}
+    planted = {(row["tenant_id"], row["entity_id"], row["entity_id"][1:]) for row in copies}
     assert len(planted) > 50 and planted <= found
     assert len(found) <= 2.05 * len(planted)
 
@@ -104,7 +109,9 @@ def test_a_crowd_of_equal_contacts_is_one_group(spark):
 def test_every_current_contact_is_in_exactly_one_group(spark, folder):
     found = books.contact_matching(spark, folder)
     rows = rows_of(found, "tenant_id", "contact_id", "match_id", "match_size", "matched_on")
-    assert_same_rows([row[:2] for row in rows], plain.by_id(tables_in(folder), "contacts"))
+    both = copy(tables_in(folder))
+    both.entity_history = both.entity_history + both.contact_history
+    assert_same_rows([row[:2] for row in rows], plain.by_id(both, "contacts"))
     sizes = Counter((tenant, match_id) for tenant, _, match_id, *_ in rows)
     for tenant, _, match_id, size, rules in rows:
         assert size == sizes[tenant, match_id] and (size > 1) == (rules is not None)
