@@ -191,9 +191,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
     is_leak = (found.n_tokens >= matching.least_tokens) | (found.coverage >= matching.least_share)
     leak = F.struct("item.item_id", "n_tokens", "coverage", "reparameterised")
-    return found.where(is_leak).groupBy(*_DOCUMENT).agg(
-        F.sort_array(F.collect_list(leak)).alias("leaks")
-    )
+    by_document = found.where(is_leak).groupBy(*_DOCUMENT)
+    return by_document.agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 
 
 def _union(lists: Column) -> Column:

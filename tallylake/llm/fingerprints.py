@@ -106,7 +106,9 @@ def fingerprint(
         prints = pa.array(_fingerprints(utf8(texts.dictionary))).take(texts.indices)
         return [prints.slice(at, len(part)) for at in range(0, len(prints), len(part))]
 
-    further = (column.alias(name) for column, name in zip(others.values(), sources[1:]))
+    further = (
+        F.make_valid_utf8(text).alias(name) for text, name in zip(others.values(), sources[1:])
+    )
     texts = docs.select(*dict.fromkeys([*keep, "text"]), *further)
     returns = ", ".join(f"{name} string" for name in ("fingerprint", *others))
     return map_slices(texts, kernel, returns, keep, _SLICE_BYTES)

@@ -91,9 +91,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         )
         return by_shard.cogroup(copies.groupBy("host", "shard"))
 
-    proposed = by_shard.applyInArrow(
-        lambda shard: _propose(shard, boilerplate), "host bigint, name bigint"
-    )
+    proposed = by_shard.applyInArrow(partial(_propose, boilerplate), "host bigint, name bigint")
     counted = with_shards(skew_join(proposed.distinct(), hosts, ["host"])).applyInArrow(
         partial(_count, boilerplate), "host bigint, name bigint, pages bigint"
     )
@@ -175,7 +173,7 @@ def _of_host(table: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table({"host": table["host"].to_numpy()[:1].repeat(len(columns["name"]))} | columns)
 
 
-def _propose(table: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+def _propose(boilerplate: Boilerplate, table: pa.Table) -> pa.Table:
     shard = _Shard(table, boilerplate.least_tokens)
     starts, pages = substring_pages(shard.streams, boilerplate.least_tokens)
     least_pages = 1 if table["shards"][0].is_valid else boilerplate.least_pages

@@ -15,9 +15,10 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.sources.scratch import materialize
@@ -131,19 +132,19 @@ def _prefix_index(
     spark: SparkSession, templates: Sequence[Template], ranks: Mapping[str, int]
 ) -> DataFrame:
     """A row for each ``token`` in the prefix of each template."""
-    rows = (
-        F.struct(
+
+    def row(number: int, template: Template) -> Column:
+        phrase = template.words if template.verbatim else None
+        return F.struct(
             F.lit(number).alias("template"),
             F.lit(template.label).alias("label"),
             F.lit(template.needed).alias("needed"),
             F.lit(sorted({ranks[word] for word in template.words})).alias("wanted"),
-            F.lit(
-                template.words if template.verbatim else None
-            ).cast("array<string>").alias("phrase"),
+            F.lit(phrase).cast("array<string>").alias("phrase"),
         )
-        for number, template in enumerate(templates)
-    )
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+
+    rows = F.array(*starmap(row, enumerate(templates)))
+    listed = spark.range(1, numPartitions=1).select(F.inline(rows))
     return listed.selectExpr("*", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS token")
 
 

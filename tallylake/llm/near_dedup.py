@@ -130,14 +130,14 @@ def _merges(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> list[
 
 def _pivot_links(members: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     def kernel(part: pa.RecordBatch):
-        coded = pa.concat_arrays(
-            [part["text"], part["pivot_text"]]
-        ).fill_null("").dictionary_encode()
+        both = pa.concat_arrays([part["text"], part["pivot_text"]])
+        coded = both.fill_null("").dictionary_encode()
         shingles = Shingles.of(coded.dictionary, similarity.shingle_words)
         return [list(map(shingles.similarity, *coded.indices.to_numpy().reshape(2, -1)))]
 
+    pivots = node_texts.selectExpr("node AS pivot", "make_valid_utf8(text) AS pivot_text")
     pairs = members.select("node", "pivot").distinct().join(node_texts, "node")
-    pairs = skew_join(pairs, node_texts.toDF("pivot", "pivot_text"), ["pivot"])
+    pairs = skew_join(pairs, pivots, ["pivot"])
     compared = map_slices(pairs, kernel, "similarity double", ["node", "pivot"])
     linked = compared.where(F.col("similarity") >= similarity.threshold - TOLERANCE)
     return materialize(linked.selectExpr("pivot AS a", "node AS b"))

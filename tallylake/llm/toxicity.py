@@ -67,11 +67,8 @@ def fit_toxicity(
     """
     labels, measured = materialize_and_measure(binary_labels(labels, "toxic"), rows=F.count("*"))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
-    labelled = join_few(
-        texts, labels, ["doc_id"], at_most=measured["rows"]
-    ).withColumn("fold", fold)
-    sample = labelled_sample(texts, labels, max_calibration_rows).withColumn("fold", fold)
+    labelled = _in_folds(join_few(texts, labels, ["doc_id"], at_most=measured["rows"]))
+    sample = _in_folds(labelled_sample(texts, labels, max_calibration_rows))
     ratios = (
         class_probabilities(_gram_counts(labelled), ORDER)
         .orderBy(F.desc("contrast"), "gram", "model")
@@ -106,6 +103,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return _with_score(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
+def _in_folds(docs: DataFrame) -> DataFrame:
+    """Copies of a text share its ``fold``, so that none is judged by a model that knows it."""
+    return docs.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+
+
 def _with_score(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     models = [model.log_ratios]
 
@@ -180,6 +182,7 @@ def _features(texts: pa.Array, models: list[LogRatios]) -> list[np.ndarray]:
     length = words.lengths() + _LENGTH_PRIOR
 
     def summary(log_ratios: LogRatios) -> np.ndarray:
+        """Length, mean log ratio, its mean excess over the ordinary, and the worst word."""
         by_gram = np.append(log_ratios, 0.0)[log_ratios.index.get_indexer(grams.values)]
         ratios = grams.reduce(np.add, by_gram, float).take(words.values)
         excess = np.maximum(ratios - _ORDINARY_LOG_RATIO, 0)

@@ -148,6 +148,5 @@ def test_lines_of_odd_rows(spark, vocabulary, library):
 def test_sections_are_fitted_to_the_text(spark, vocabulary, sizes, expected):
     sections = F.expr(f"transform({sizes}, size -> struct('s' AS name, size AS n_chars))")
     docs = documents(spark, [(1, "one two three")] * 3).coalesce(1)
-    assert [
-        r.sections for r in count_tokens(docs, vocabulary, sections).collect()
-    ] == [expected] * 3
+    counted = count_tokens(docs, vocabulary, sections).collect()
+    assert [row.sections for row in counted] == [expected] * 3

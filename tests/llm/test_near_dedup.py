@@ -135,7 +135,5 @@ def test_signatures_estimate_the_weighted_similarity():
 def test_components_of_long_paths(spark, last_links):
     links = table(spark, "a bigint, b bigint", [(node, node + 2) for node in range(60)])
     labels = dict(component_labels(links, last_links).collect())
-    assert len(labels) == 62
-    assert len(
-        {(node % 2, label) for node, label in labels.items()}
-    ) == len(set(labels.values())) == 2
+    assert labels[0] != labels[1]
+    assert labels == {node: labels[node % 2] for node in range(62)}

@@ -65,9 +65,8 @@ def test_odd_and_empty_tables(spark, rows):
     labels = [(901, 1), (904, 1), (904, 1), (905, None), (None, 0), (907, 1), (907, 0), (908, 0)]
     docs = with_clashing_columns(documents(spark, rows))
     sites = F.expr("string(doc_id % 2)"), F.lit(None).cast("string")
-    result = score_quality(
-        docs, table(spark, "doc_id bigint, quality int", labels), *sites
-    ).collect()
+    labelled = table(spark, "doc_id bigint, quality int", labels)
+    result = score_quality(docs, labelled, *sites).collect()
     assert_one_row_each(result, rows)
     assert all(0 <= row.score <= 1 for row in result)
     assert not any(row.score for row in result if row.doc_id in (901, 902, 903))
