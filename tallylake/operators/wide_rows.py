@@ -243,9 +243,8 @@ def widen(rows: DataFrame, layout: Sequence[T.StructField], counts: KindCounts)
                 yield pa.RecordBatch.from_arrays([*fixed, *columns(cells)], names)
 
     wide = rows.mapInArrow(apply, schema.toNullable())
-    return wide.withColumns(
-        {name: as_instant(wide[name]) for name in instants}
-    ) if instants else wide
+    converted = {name: as_instant(wide[name]) for name in instants}
+    return wide.withColumns(converted) if converted else wide
 
 
 def narrow(rows: DataFrame, layout: Sequence[T.StructField]) -> DataFrame:

@@ -82,7 +82,8 @@ def import_state(
             name: F.when(~F.col("is_damaged"), at).otherwise(".") for name, at in by_place().items()
         }
 
-    entries = changes.read_fingerprint_files(fingerprint_files)
+    counted, entries = Observation(), changes.read_fingerprint_files(fingerprint_files)
+    entries = entries.observe(counted, F.count_if("is_damaged").alias("damaged"))
     parsed, *drafts = dataset.draft(Write(replace(FINGERPRINTS, folders=folders), entries), *writes)
     damaged = [part for part in parsed.parts if part.folders["bucket"] == "."]
     readable = replace(parsed, parts=[part for part in parsed.parts if part not in damaged])
@@ -90,13 +91,13 @@ def import_state(
         *drafts, *first_fingerprints(readable), Draft(Write(DAMAGED_FINGERPRINTS, entries), damaged)
     )
     if damaged:
-        _warn_of_damaged_fingerprints(dataset.read(DAMAGED_FINGERPRINTS))
+        _warn_of_damaged_fingerprints(dataset.read(DAMAGED_FINGERPRINTS), counted.get["damaged"])
 
 
-def _warn_of_damaged_fingerprints(damaged: DataFrame) -> None:
+def _warn_of_damaged_fingerprints(damaged: DataFrame, count: int) -> None:
     logger.warning(
         "%d fingerprint files are not JSON and count as empty, such as %s; the table %s lists them",
-        damaged.count(),
+        count,
         ", ".join(f"{tenant}/{name}" for tenant, name in damaged.head(FILES_NAMED_IN_WARNING)),
         DAMAGED_FINGERPRINTS.name,
     )
@@ -141,9 +142,8 @@ class HistoryUpdate:
         rewound_places: Collection[Place],
     ) -> None:
         self._dataset, self._feeds, self._rewound_places = dataset, feeds, rewound_places
-        self._rewinds = feeds.where(
-            F.col("is_rewound") & bool(rewound_places)
-        ).select(*FEED, "until")
+        rewinds = feeds.where("is_rewound").select(*FEED, "until")
+        self._rewinds = rewinds if rewound_places else rewinds.limit(0)
         self._active_parts = in_places(dataset.parts(HISTORY, state={"active"}), places)
         self._reopened_parts = dataset.parts_holding(
             HISTORY,

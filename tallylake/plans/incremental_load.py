@@ -35,9 +35,8 @@ def load_incrementally(
     with scratch_scope(dataset.spark):
         backlog = Backlog(dataset, UPSERTED_SCANS, pages, catalog, arrived)
         pending = backlog.in_order(from_start=True)
-        scans, redone = read_scans(
-            pending.pages, catalog, *_FIELDS
-        ).stored(), pending.redone_feeds()
+        scans = read_scans(pending.pages, catalog, *_FIELDS).stored()
+        redone = pending.redone_feeds()
         cursors = skew_join(dataset.read(CURSORS), redone, FEED, "left_anti")
         chosen, measured = materialize_and_measure(
             beyond_cursor(scans, cursors), rows=F.count("*"), places=places_where()

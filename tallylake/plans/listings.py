@@ -47,9 +47,8 @@ def _scanned(
 ) -> tuple[DataFrame, DataFrame]:
     """The items of each feed's latest ok scan, and the feeds that have none."""
     field = "item_json" if raw else "payload"
-    scans = read_scans(
-        pages.where(F.col("resource").isin(*names)), catalog, field, raw=raw
-    ).stored()
+    own_pages = pages.where(F.col("resource").isin(*names))
+    scans = read_scans(own_pages, catalog, field, raw=raw).stored()
     endings = scans.endings().selectExpr(*SCAN, "ending", "status = 'ok' AS is_ok")
     best = last_per_key(endings, FEED, ["is_ok", "loaded_at"])
     items = scans.items(of=best.select(*SCAN)).selectExpr(*FEED, "item_no", f"{field} AS item_json")

@@ -86,9 +86,8 @@ def run_export(
     target = Dataset(spark, stage)
     if foreign := target.tables().keys() - {ENVELOPES.name, EXPORTS.name}:
         raise ValueError(f"{stage} is not a stage: it has the tables {sorted(foreign)}")
-    with following(
-        target, "export", source, since
-    ) as (pages, catalog, arrived), scratch_scope(spark):
+    page_log = following(target, "export", source, since)
+    with page_log as (pages, catalog, arrived), scratch_scope(spark):
         if not again:
             pages = Backlog(target, EXPORTS, pages, catalog, arrived).grown_scans().pages
         export_scans(target, pages, catalog)

@@ -18,7 +18,9 @@ CONCURRENT_QUERIES = 5
 @pytest.fixture(scope="session")
 def spark():
     # No result may depend on the session's time zone, so the tests use an awkward one.
-    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/St_Johns"})
+    settings = {"spark.sql.session.timeZone": "America/St_Johns"}
+    settings |= dict.fromkeys(["spark.default.parallelism", "spark.sql.shuffle.partitions"], "3")
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -36,17 +36,16 @@ def listings(tables):
     """The request path and value of each item, by tenant and listing; None for a failed listing."""
     log, found = PageLog(tables), {}
     for scan in scans(log):
-        found[scan.key[::2]] = [
-            (None, item.flat) for item in scan.items
-        ] if scan.status == "ok" else None
+        items = [(None, item.flat) for item in scan.items]
+        found[scan.tenant_id, scan.resource] = items if scan.status == "ok" else None
     answers = {
         (a.tenant_id, a.request_path): a for a in ordered(tables.entry_file_lists, "attempt")
     }
     for scan in (scan for scan in scans(log, raw=True) if scan.resource == "manual_entries"):
-        entries, found[scan.key[::2]] = [item.value for item in scan.items], None
+        entries, found[scan.tenant_id, scan.resource] = [item.value for item in scan.items], None
         if scan.status != "ok" or not all(isinstance(entry, dict) for entry in entries):
             continue
-        found[scan.key[::2]], sent = [(None, entry) for entry in entries], []
+        found[scan.tenant_id, scan.resource], sent = [(None, entry) for entry in entries], []
         for path in requested_paths(entries):
             answer = answers.get((scan.tenant_id, path))
             body = loads(answer.body) if answer and answer.http_status < 400 else BROKEN
@@ -83,13 +82,11 @@ def attachment_entries(tables, tenant, store, responses):
         meta = sent.get(owner, {})
         short = files.stem(text(meta.get("name")) or owner) or owner[:8]
         name = f"{owner}_{short}.{(text(meta.get('extension')) or 'pdf').lstrip('.')}"
-        is_present, response = store.get(
-            (tenant, f"{folder}/{name}"), 0
-        ) > 0, responses.get((tenant, owner))
+        is_present = store.get((tenant, f"{folder}/{name}"), 0) > 0
+        response = responses.get((tenant, owner))
         status, path, *_ = files.outcome(is_present, response, folder, name, owner, owner)
-        yield tenant, "attachments", owner, status, path, dumps(
-            meta
-        ) if status == "downloaded" else None
+        meta_json = dumps(meta) if status == "downloaded" else None
+        yield tenant, "attachments", owner, status, path, meta_json
 
 
 def manifest_metadata(tables):

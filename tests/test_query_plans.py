@@ -93,9 +93,8 @@ def test_lines_that_are_not_kept_are_dropped_before_any_shuffle(
 ):
     lines = line_headers_in(spark, sample_folder)
     kept = scratch.materialize(lines.rows.distinct().limit(20))
-    assert 20 <= rows_shuffled(
-        lines.with_payloads(kept, 20), "source_text"
-    ) < lines.rows.count() / 20
+    shuffled = rows_shuffled(lines.with_payloads(kept, 20), "source_text")
+    assert 20 <= shuffled < lines.rows.count() / 20
 
 
 def test_the_cells_of_regular_pages_are_not_shuffled(spark, no_broadcasts):
