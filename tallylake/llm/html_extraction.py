@@ -91,7 +91,10 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         )
         return by_shard.cogroup(copies.groupBy("host", "shard"))
 
-    proposed = by_shard.applyInArrow(partial(_propose, boilerplate), "host bigint, name bigint")
+    def propose(table: pa.Table) -> pa.Table:
+        return _propose(boilerplate, table)
+
+    proposed = by_shard.applyInArrow(propose, "host bigint, name bigint")
     counted = with_shards(skew_join(proposed.distinct(), hosts, ["host"])).applyInArrow(
         partial(_count, boilerplate), "host bigint, name bigint, pages bigint"
     )
