@@ -18,7 +18,7 @@ TEXTS = ["", "a", "A", 'q"\\', "line\nbreak\r\u2028", "\x00\x1f\x7f", "Größe 
 NUMBERS = [0, -1, 1, 1.0, -0.0, 10.5, 1e2, 1e-5, 1e16, 2e23, 5e-324, 2**63, 10**40]
 SHAPES = [None, True, [], {}, [None], [[1]], [{}], [{"x": 1}, None], [{"z": 1, "a": {"id": {}}}]]
 KEYS = ["a", "A", "a_b", "b", "x y.z", "ü", "`", "tenant_id", "row_hash", "_loaded_at"]
-KEYS += ["_extract_run_id", "_other_values", "name_1", "Name_1", "group_ids"]
+KEYS += ["_extract_run_id", "_null_names", "name_1", "Name_1", "group_ids"]
 STAMPS = [f"2026-03-0{n} 10:00:00" for n in range(1, 8)] + ["2026-03-09 10:00:00\n", "now", None, 5]
 DATES = ["2026-01-31", "2026-02-01", "2025-12-05", "2026-04-30", "2026-02-30", "2026-1-5", "", None]
 DATES += ["0000-01-01", "2026-01-31 ", 20260131]
