@@ -3,6 +3,9 @@
 The models spell words byte by byte, so a rare word is judged by the parts that it shares with known
 ones, in any language. Each word gets the ratio of its likelihoods under the two. A document's score
 is a calibration of these log ratios, normalised by its length.
+
+The models are a table that grows with the corpus. While it is small, every task gets a copy and
+nothing is shuffled. A larger one is joined to the distinct words instead, with the same result.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.arrow import ship_with_tasks
@@ -25,12 +28,12 @@ from tallylake.llm.logistic import (
     labelled_sample,
     sigmoid,
 )
-from tallylake.operators.key_filter import join_few
+from tallylake.operators.hot_keys import skew_join
+from tallylake.operators.key_filter import join_few, max_broadcast_rows
 from tallylake.sources.scratch import materialize, materialize_and_measure
 
 ORDER = 7
 THRESHOLD = 0.7
-MAX_MODEL_GRAMS = 1_000_000
 
 # Calibration needs ratios from a model that has not seen the document. Model f leaves out fold f,
 # so the model numbered _FOLDS has all documents.
@@ -42,7 +45,13 @@ _LENGTH_PRIOR = 16
 _FEATURES = 4
 _SLICE_BYTES = 2 << 20
 
-LogRatios = pd.Series
+
+@dataclass(frozen=True)
+class LogRatios:
+    """A stored ``table`` of the ``log_ratio`` of each ``model`` and ``gram``, and its size."""
+
+    table: DataFrame
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -54,43 +63,34 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_calibration_rows: int = MAX_TRAINING_ROWS,
-    max_grams: int = MAX_MODEL_GRAMS,
+    docs: DataFrame, labels: DataFrame, max_calibration_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Count the whole texts of all documents with a label ``toxic``, and calibrate on a sample.
 
-    Only texts are inputs. The sample has at most ``max_calibration_rows``. The models are sent to
-    every task, so they keep the ``max_grams`` n-grams, over all folds, on which the classes differ
-    most. Without labels, every text that has letters scores 0.5.
+    Only texts are inputs. The sample has at most ``max_calibration_rows``. The models keep every
+    n-gram on which the classes differ, however many there are, and last as long as the current
+    scratch scope. Without labels, every text that has letters scores 0.5.
     """
     labels, measured = materialize_and_measure(binary_labels(labels, "toxic"), rows=F.count("*"))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    labelled = _in_folds(join_few(texts, labels, ["doc_id"], at_most=measured["rows"]))
-    sample = _in_folds(labelled_sample(texts, labels, max_calibration_rows))
-    ratios = (
-        class_probabilities(_gram_counts(labelled), ORDER)
-        .orderBy(F.desc("contrast"), "gram", "model")
-        .limit(max_grams)
-        .selectExpr("model", "gram", "ln(p_positive / p_negative) AS log_ratio")
-        .toArrow()
-        .to_pandas()
-        .set_index("gram")
+    labelled = join_few(texts, labels, ["doc_id"], at_most=measured["rows"])
+    probabilities = class_probabilities(_gram_counts(labelled.withColumn("fold", _fold())), ORDER)
+    table, measured = materialize_and_measure(
+        probabilities.selectExpr("model", "gram", "ln(p_positive / p_negative) AS log_ratio"),
+        rows=F.count("*"),
+        complete=F.count_if(F.col("model") == _FOLDS),
     )
-    models = [ratios.log_ratio[ratios.model == model] for model in range(_FOLDS + 1)]
+    complete = LogRatios(table.where(table.model == _FOLDS), measured["complete"])
+    by_fold = LogRatios(table.where(table.model < _FOLDS), measured["rows"] - complete.rows)
 
-    def unseen_features(part: pa.RecordBatch):
-        by_model = np.stack(_features(part["text"], models[:_FOLDS]))
-        return [matrix_rows(by_model[part["fold"].to_numpy(), np.arange(len(part))])]
-
-    returns, keep = "features array<double>", ["doc_id", "label"]
-    examples = map_slices(sample, unseen_features, returns, keep, _SLICE_BYTES)
-    return ToxicityModel(models[_FOLDS], fit_logistic(examples, _FEATURES, max_calibration_rows))
+    sample = labelled_sample(texts, labels, max_calibration_rows)
+    summed = _with_sums(sample, by_fold, _fold(), "sums", ["doc_id", "label"])
+    examples = summed.withColumn("features", _features(summed.sums))
+    return ToxicityModel(complete, fit_logistic(examples, _FEATURES, max_calibration_rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs``, with ``score`` from 0 to 1. Nothing is shuffled.
+    """All columns of ``docs``, with ``score`` from 0 to 1.
 
     A text without letters, such as an empty or null one, is not toxic and scores 0.
     """
@@ -103,27 +103,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return _with_score(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _in_folds(docs: DataFrame) -> DataFrame:
-    """Copies of a text share its ``fold``, so that none is judged by a model that knows it."""
-    return docs.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+def _fold() -> Column:
+    """Copies of a text share its fold, so that none is judged by a model that knows it."""
+    return F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")
 
 
 def _with_score(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
-    models = [model.log_ratios]
+    summed = _with_sums(docs, model.log_ratios, F.lit(_FOLDS), name, docs.columns)
+    has_words, log_odds = F.col(name)[0] > 0, model.calibration.log_odds(_features(F.col(name)))
+    return summed.withColumn(name, F.when(has_words, sigmoid(log_odds)).otherwise(0.0))
 
-    def kernel(part: pa.RecordBatch):
-        return map(matrix_rows, _features(part["text"], models))
 
-    described = map_slices(docs, kernel, f"{name} array<double>", docs.columns, _SLICE_BYTES)
-    has_words, log_odds = F.col(name)[0] > 0, model.calibration.log_odds(F.col(name))
-    return described.withColumn(name, F.when(has_words, sigmoid(log_odds)).otherwise(0.0))
+def _features(sums: Column) -> Column:
+    """Length, mean log ratio, its mean excess and the worst word, each on about unit scale."""
+    n_words, total, excess, worst = (sums[at] for at in range(_FEATURES))
+    length = n_words + _LENGTH_PRIOR
+    return F.array(
+        F.log1p(n_words), F.asinh(20 * total / length), F.asinh(50 * excess / length), worst / 4
+    )
 
 
-def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text's words as numbers, and the n-grams of each numbered word.
+def _words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text's words as numbers, and the spelling of each numbered word.
 
-    Words are runs of lower-cased letters, as which all non-ASCII characters count. A word of n
-    bytes has n + 1 n-grams, the last for its end. Zero bytes stand for what lies outside it.
+    Words are runs of lower-cased letters, as which all non-ASCII characters count.
     """
     data = lower_case(texts)
     starts, ends = run_bounds(data, (data.values - ord("a") < 26) | (data.values >= 0x80))
@@ -131,15 +134,19 @@ def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
         data.values, np.append(np.column_stack([starts.values, ends]), len(data.values))
     )
     coded = words_and_gaps.as_binaries().take(np.arange(len(ends)) * 2).dictionary_encode()
+    return Ragged(coded.indices.to_numpy(), starts.offsets), coded.dictionary
+
 
-    spellings = utf8(coded.dictionary)
+def _grams(words: pa.Array) -> Ragged:
+    """A word of n bytes has n + 1 n-grams, the last for its end. Zero bytes lie outside it."""
+    spellings = utf8(words)
     ended = Ragged.of_lengths(
         np.insert(spellings.values, spellings.offsets[1:], 0), spellings.lengths() + 1
     )
     known = np.arange(1, len(ended.values) + 1) - ended.offsets[:-1].repeat(ended.lengths())
     backwards = eight_bytes_from(ended.values[::-1])[::-1].view(np.int64)
     grams = backwards & (1 << 8 * np.minimum(known, ORDER)) - 1
-    return Ragged(coded.indices.to_numpy(), starts.offsets), Ragged(grams, ended.offsets)
+    return Ragged(grams, ended.offsets)
 
 
 def _gram_counts(labelled: DataFrame) -> DataFrame:
@@ -148,7 +155,8 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
     names = [f"{label}_{fold}" for fold, label in cells]
 
     def kernel(part: pa.RecordBatch):
-        words, grams = _words(part["text"])
+        words, spellings = _words(part["text"])
+        grams = _grams(spellings)
         rows, distinct = np.divmod(pd.unique(words.owners() << 32 | words.values), 1 << 32)
         cell = (2 * part["fold"].to_numpy() + np.asarray(part["label"]))[rows]
         numbers, seen = pd.factorize(grams.values)
@@ -176,26 +184,79 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
     return totals.select("gram", F.inline(F.array(*models))).where("positive + negative > 0")
 
 
-def _features(texts: pa.Array, models: list[LogRatios]) -> list[np.ndarray]:
-    """For each model, a row per text that sums up its words' log ratios on about unit scale."""
-    words, grams = _words(texts)
-    length = words.lengths() + _LENGTH_PRIOR
-
-    def summary(log_ratios: LogRatios) -> np.ndarray:
-        """Length, mean log ratio, its mean excess over the ordinary, and the worst word."""
-        by_gram = np.append(log_ratios, 0.0)[log_ratios.index.get_indexer(grams.values)]
-        ratios = grams.reduce(np.add, by_gram, float).take(words.values)
-        excess = np.maximum(ratios - _ORDINARY_LOG_RATIO, 0)
-        return np.column_stack(
-            [
-                np.log1p(words.lengths()),
-                np.arcsinh(20 * words.reduce(np.add, ratios, float) / length),
-                np.arcsinh(50 * words.reduce(np.add, excess, float) / length),
-                words.reduce(np.maximum, ratios, float) / 4,
-            ]
-        )
+def _with_sums(
+    docs: DataFrame, ratios: LogRatios, model: Column, name: str, keep: list[str]
+) -> DataFrame:
+    """The columns ``keep``, and as ``name`` what each row's ``model`` makes of its words.
+
+    These are their number, the sum of their log ratios, the sum of the excess of these over the
+    ordinary, and the greatest.
+    """
+    is_small = ratios.rows <= max_broadcast_rows(docs)
+    return (_sums_by_lookup if is_small else _sums_by_join)(docs, ratios.table, model, name, keep)
+
 
-    return list(map(summary, models))
+def _sums_by_lookup(
+    docs: DataFrame, ratios: DataFrame, model: Column, name: str, keep: list[str]
+) -> DataFrame:
+    by_model = ratios.toArrow().to_pandas().set_index("gram").groupby("model").log_ratio
+    models = {number: log_ratios for number, log_ratios in by_model}
+    chosen = free_name(docs, "model")
+
+    def kernel(part: pa.RecordBatch):
+        words, spellings = _words(part["text"])
+        grams, sums = _grams(spellings), np.zeros((len(part), _FEATURES))
+        sums[:, 0] = words.lengths()
+        for number, log_ratios in models.items():
+            by_gram = np.append(log_ratios, 0.0)[log_ratios.index.get_indexer(grams.values)]
+            by_word = grams.reduce(np.add, by_gram, float).take(words.values)
+            excess = np.maximum(by_word - _ORDINARY_LOG_RATIO, 0)
+            rows = part[chosen].to_numpy() == number
+            sums[rows, 1] = words.reduce(np.add, by_word, float)[rows]
+            sums[rows, 2] = words.reduce(np.add, excess, float)[rows]
+            sums[rows, 3] = words.reduce(np.maximum, by_word, float)[rows]
+        return [matrix_rows(sums)]
+
+    returns = f"{name} array<double>"
+    return map_slices(docs.withColumn(chosen, model), kernel, returns, keep, _SLICE_BYTES)
+
+
+def _sums_by_join(
+    docs: DataFrame, ratios: DataFrame, model: Column, name: str, keep: list[str]
+) -> DataFrame:
+    """Each distinct word meets the model once, and copies of a text are summed only once."""
+
+    def count_words(part: pa.RecordBatch):
+        words, spellings = _words(part["text"])
+        pairs, counts = np.unique(words.owners() << 32 | words.values, return_counts=True)
+        rows, numbers = np.divmod(pairs, 1 << 32)
+        return part["digest"].take(rows), part["model"].take(rows), spellings.take(numbers), counts
+
+    def spell(part: pa.RecordBatch):
+        return [_grams(part["text"]).as_lists()]
+
+    digest = F.unhex(F.md5("text"))
+    texts = docs.select(digest.alias("digest"), model.alias("model"), "text")
+    counted = map_slices(texts, count_words, "digest binary, model int, text string, n bigint")
+    uses = materialize(counted.distinct()).withColumn("word", digest)
+
+    vocabulary = uses.select("model", "word", "text").distinct()
+    spelled = map_slices(vocabulary, spell, "grams array<bigint>", ["model", "word"])
+    grams = spelled.selectExpr("model", "word", "explode(grams) AS gram")
+    known = join_few(grams, ratios, ["model", "gram"])
+    by_word = known.groupBy("model", "word").agg(F.sum("log_ratio").alias("ratio"))
+    rated = skew_join(uses, by_word, ["model", "word"], "left")
+
+    n, ratio = F.col("n"), F.coalesce("ratio", F.lit(0.0))
+    excess = F.greatest(ratio - _ORDINARY_LOG_RATIO, F.lit(0.0))
+    sums = F.array(F.sum(n), F.sum(n * ratio), F.sum(n * excess), F.max(ratio))
+    by_text = rated.groupBy("digest").agg(sums.alias("sums"))
+    valid = F.struct("*").withField("text", F.make_valid_utf8("text"))
+    rows = docs.drop(name).select(digest.alias("digest"), valid.alias("row"))
+    summed = skew_join(rows, by_text, ["digest"], "left").select(
+        "row.*", F.coalesce("sums", F.lit([0.0] * _FEATURES)).alias(name)
+    )
+    return summed.drop(*{*summed.columns} - {*keep, name})
 
 
 ship_with_tasks(__name__)

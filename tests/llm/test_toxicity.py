@@ -10,6 +10,7 @@ import pytest
 from tallylake.llm import queries
 from tallylake.llm.kneser_ney import DISCOUNT, class_probabilities
 from tallylake.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from tallylake.operators.key_filter import MAX_BROADCAST_ROWS
 from tests.llm.support import (
     assert_one_row_each,
     documents,
@@ -36,7 +37,20 @@ def test_held_out_accuracy(spark, sample_folder):
     assert seen[1, 1] / (seen[1, 1] + seen[0, 1]) > 0.95
 
 
-def test_odd_rows_and_unseen_forms_of_a_word(spark):
+def test_a_model_too_large_to_send_gives_the_same_scores(spark, sample_folder, configure):
+    def scores():
+        result = queries.toxicity_scores(spark, sample_folder)
+        return dict(result.select("doc_id", "score").collect())
+
+    looked_up = scores()
+    configure({MAX_BROADCAST_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert max(looked_up.values()) >= THRESHOLD
+    assert scores() == pytest.approx(looked_up, abs=1e-6)
+
+
+@pytest.mark.parametrize("settings", [{}, {MAX_BROADCAST_ROWS: "1"}], ids=["lookup", "join"])
+def test_odd_rows_and_unseen_forms_of_a_word(spark, configure, settings):
+    configure(settings)
     # "zorblat" and its forms are insults made up for the test.
     pick, polite = random.Random(0), "the quiet river runs past a zone of old mills".split()
     texts = [
