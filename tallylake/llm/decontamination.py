@@ -4,7 +4,8 @@ Both sides are reduced to templates, in which every number, name and unit is a t
 its *slot*. Windows of the templates are hash-joined. The windows that a document shares with an
 item at one offset are an *alignment*, which counts if its slots are consistent: where the item
 repeats a value the document does too, and the other way round. So "Tom has 3 kg; Tom eats 1 kg" is
-found in "Ana has 8 lb; Ana eats 2 lb".
+found in "Ana has 8 lb; Ana eats 2 lb". A window of little but slots, such as a row of numbers, has
+a template that says nothing, so it is joined by its values instead.
 
 Everything is a built-in Spark function. Only windows that may match leave the scan of the
 documents.
@@ -38,15 +39,18 @@ UNITS = """
 # Plain letters are named first, which spares most characters the lookup of their Unicode class.
 _TOKEN = r"[a-z\p{L}][a-z\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 _DOCUMENT = ("doc_id", "variant")
+# In a template, slots are these even numbers and all other tokens are odd.
+_NUMBER, _UNIT, _NAME = 0, 2, 4
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document is taken to hold an item.
 
-    A window has ``window`` tokens, and counts only if ``least_fixed`` of them are no slots. A
-    shorter item is one window. In an alignment, the distinct slot values on either side must be the
-    share ``consistency`` of their distinct pairings. The alignments must together cover
+    A window has ``window`` tokens. Its slots may have other values only if ``least_fixed`` of these
+    are no slots. A shorter item is one window, and one of fewer than ``least_fixed`` tokens is too
+    short to be told from chance. In an alignment, the distinct slot values on either side must be
+    the share ``consistency`` of their distinct pairings. The alignments must together cover
     ``least_tokens`` of the item's tokens, or their share ``least_share``. With more than
     ``max_broadcast_windows``, the benchmark is joined by a shuffle, with the same result.
     """
@@ -67,7 +71,7 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A leak has the ``item_id``, the ``n_tokens`` of the
     item that were found, their share as ``coverage``, and whether it was ``reparameterised``. A
     name is any capitalised word. Punctuation and white space are ignored, and an item is also found
-    in all lower or all upper case. Null and empty texts match nothing on either side. Repeated
+    in lower, upper or title case. Null and empty texts match nothing on either side. Repeated
     items count once, and different texts under one id separately.
     """
     rows = skew_join(
@@ -92,86 +96,86 @@ def _identity() -> tuple[Column, Column]:
     return F.col("doc_id"), F.xxhash64("text").alias("variant")
 
 
-def _lowered(tokens: str) -> Column:
-    return F.transform(tokens, lambda token: F.lower(token))
-
-
 def _placeholder(token: Column, lowered: Column) -> Column:
-    """A token's type if it is a slot, else the token in lower case."""
+    """A token's type if it is a slot, else an odd hash of the token in lower case."""
     starts_with_digit = token.between("0", chr(ord("9") + 1))
-    listed = F.when(lowered.isin(UNITS), "<unit>").otherwise("<number>")
+    listed = F.when(lowered.isin(UNITS), _UNIT).otherwise(_NUMBER)
     return (
         F.when(lowered.isin(*NUMBER_WORDS, *UNITS), listed)
-        .when(starts_with_digit, "<number>")
-        .when((token != lowered) & (token != F.upper(token)), "<name>")
-        .otherwise(lowered)
+        .when(starts_with_digit, _NUMBER)
+        .when((token != lowered) & (token != F.upper(token)), _NAME)
+        .otherwise(F.xxhash64(lowered).bitwiseOR(1))
     )
 
 
-def _windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace ``text`` by a row for each window of these sizes, with the ``hash`` of its template.
+def _windows(texts: DataFrame, sizes: Sequence[int], least_fixed: int) -> DataFrame:
+    """Replace ``text`` by a row for each window of these sizes, with the ``hash`` to join it by.
 
     Each token is hashed once, so that a window costs only the combination of a few numbers.
     """
-    template = F.zip_with("tokens", "lowered", lambda t, low: F.xxhash64(_placeholder(t, low)))
+    template = F.zip_with("tokens", "lowered", _placeholder)
     templates = (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("lowered", _lowered("tokens"))
+        .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", template)
     )
 
     def of_size(size: int) -> DataFrame:
         starts = f"posexplode(slice(template, 1, greatest(size(template) - {size - 1}, 0)))"
+        fixed = " + ".join(f"(template[start + {at}] & 1)" for at in range(size))
+        kinds = ", ".join(f"template[start + {at}]" for at in range(size))
+        values = f"slice(lowered, start + 1, {size})"
         return templates.selectExpr("*", f"{starts} AS (start, first)").selectExpr(
             *texts.drop("text").columns,
             "start",
-            f"xxhash64({', '.join(f'template[start + {at}]' for at in range(size))}) AS hash",
-            f"slice(tokens, start + 1, {size}) AS tokens",
+            f"if({fixed} >= {least_fixed}, xxhash64({kinds}), xxhash64({values})) AS hash",
+            f"slice(template, start + 1, {size}) AS kinds",
+            f"{values} AS values",
         )
 
     return reduce(DataFrame.union, map(of_size, sizes))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each item, as it is written and with its names unmarked."""
+    """The windows of each item, as it is written and in each case that hides its names."""
     items = benchmark.select("item_id", "text").distinct()
+    cases = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
     spellings = items.select(
         F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"),
-        F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text"),
+        F.explode(F.array_distinct(cases)).alias("text"),
     )
     counted = spellings.withColumn("item_tokens", F.regexp_count("text", F.lit(_TOKEN)))
     length = F.least(F.coalesce("item_tokens", F.lit(0)), F.lit(matching.window))
     counted, measured = materialize_and_measure(counted, sizes=F.collect_set(length))
-    sizes = {*measured["sizes"], matching.window} - {0}
-    fitting = _windows(counted, sorted(sizes)).where(F.size("tokens") == length)
+    least_fixed = max(matching.least_fixed, 1)
+    sizes = sorted({matching.window, *(size for size in measured["sizes"] if size >= least_fixed)})
+    fitting = _windows(counted, sizes, matching.least_fixed).where(F.size("kinds") == length)
     windows = fitting.select(
         "hash",
         "item",
         "item_tokens",
         length.alias("size"),
         F.col("start").alias("item_start"),
-        F.transform("tokens", lambda token: _placeholder(token, F.lower(token))).alias("kinds"),
-        _lowered("tokens").alias("item_values"),
+        "kinds",
+        F.col("values").alias("item_values"),
     )
-    fixed = F.size(F.filter("kinds", lambda kind: ~kind.startswith("<")))
-    return windows.where(fixed >= max(matching.least_fixed, 1)).distinct()
+    return windows.distinct()
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items, measured = materialize_and_measure(
         _item_windows(benchmark, matching), windows=F.count("*"), sizes=F.collect_set("size")
     )
-    hashes = items.select("hash")
-    windows = _windows(docs.select(*_identity(), "text"), measured["sizes"] or [matching.window])
+    hashes, sizes = items.select("hash"), measured["sizes"] or [matching.window]
+    windows = _windows(docs.select(*_identity(), "text"), sizes, matching.least_fixed).drop("kinds")
     if measured["windows"] <= matching.max_broadcast_windows:
         windows = windows.join(F.broadcast(hashes), "hash", "left_semi")
     else:
         windows = might_match(windows, hashes, ["hash"])
 
-    slots = F.expr("filter(arrays_zip(kinds, item_values, values), slot -> slot.kinds LIKE '<%')")
+    slots = F.expr("filter(arrays_zip(kinds, item_values, values), slot -> slot.kinds & 1 = 0)")
     alignments = (
         skew_join(windows, items, ["hash"])
-        .withColumn("values", _lowered("tokens"))
         .groupBy(*_DOCUMENT, "item", "item_tokens", F.expr("start - item_start AS shift"))
         .agg(
             _union(slots).alias("slots"),

@@ -22,8 +22,10 @@ QUESTION = (
 ITEM = QUESTION.format("Tom", 12, "kg", 5, "kg", "Mia", "Tom", "Mia")
 SHORT_ITEM = "What is the capital of Peru?"
 ALL_SLOTS = "1 2 3 4 5 6 7 8 9 10 11 12 13 14 Ann Bob"
+SUM = "What is 4711 + 35 - 208?"
 ITEMS = [
-    (1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, ALL_SLOTS), (4, None), (5, ""), (None, prose(6, 40))
+    *((1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, ALL_SLOTS), (4, None), (5, "")),
+    *((6, SUM), (7, "Peru"), (None, prose(6, 40))),
 ]
 
 LEAKS = {
@@ -34,11 +36,16 @@ LEAKS = {
     14: (f"{prose(3, 20)} {SHORT_ITEM}", 2, False),
     15: (f"{prose(4, 20)} {prose(6, 13)} {prose(5, 20)}", None, False),
     16: (f"{ITEM} " * 300, 1, False),
+    17: (f"{prose(8, 20)} {ALL_SLOTS}", 3, False),
+    18: (f"{prose(9, 20)} {SUM} {prose(10, 20)}", 6, False),
+    19: (ITEM.title(), 1, False),
 }
 CLEAN = [
     (20, QUESTION.format("Ann", 12, "kg", 5, "miles", "Bob", "Cy", "Di")),
     (21, QUESTION.format("Ann", 7, "kg", 7, "kg", "Ann", "Ann", "Ann")),
-    (22, ALL_SLOTS),
+    (22, " ".join(map(str, range(100, 30_000))) + " Cy Di"),
+    (24, "What is 12 + 7 - 3?"),
+    (25, "Peru"),
     (23, f"{prose(7, 20)} {prose(6, 12)}"),
     *odd_rows(),
 ]
