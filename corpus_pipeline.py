@@ -17,8 +17,10 @@ from tallylake.llm.queries import toxicity_model, with_digests
 from tallylake.llm.substring_dedup import remove_repeats
 from tallylake.llm.tables import DOCUMENT_COLUMNS, read_table, read_texts
 from tallylake.llm.toxicity import drop_toxic
-from tallylake.session import build_session
+from tallylake.session import build_session, size_shuffles
+from tallylake.sources.file_system import Folder
 from tallylake.sources.scratch import scratch_path, scratch_scope
+from tallylake.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def main() -> None:
     parser.add_argument("source", help="the folder of input tables")
     parser.add_argument("target", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source).write.parquet(arguments.target)
+    spark = build_session()
+    size_shuffles(spark, Folder(spark, table_path(arguments.source, "documents")).size())
+    run(spark, arguments.source).write.parquet(arguments.target)
 
 
 if __name__ == "__main__":
