@@ -119,7 +119,7 @@ class PendingScans:
         first = skew_join(dataset.read(FIRST_FINGERPRINTS, first_parts), redone, FEED, "left_semi")
         return skew_join(current, redone, FEED, "left_anti").union(first)
 
-    def history(self) -> tuple[Draft, Write]:
+    def history(self) -> tuple[Draft | Write, Write]:
         """Replace the active versions where any changed, and append those now closed."""
         feeds, places = self._plan.where("stands_for_feed"), self._places
         update = HistoryUpdate(self._dataset, feeds, places["merged"], places["rewound"])

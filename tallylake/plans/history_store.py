@@ -161,10 +161,11 @@ class HistoryUpdate:
 
     def changes(
         self, merge: Merge, with_content: Callable[[DataFrame, int], DataFrame], reached: DataFrame
-    ) -> tuple[Draft, Write]:
+    ) -> tuple[Draft | Write, Write]:
         """The new progress, by the latest ``loaded_at`` in ``reached``, and the new history.
 
-        Only those places are rewritten in which a version opens or closes.
+        Only those places are rewritten in which a version opens or closes. Writing the progress
+        tells which; if there is nothing to rewrite, history need not wait for that.
         """
         observation = Observation()
         steps = [
@@ -180,9 +181,11 @@ class HistoryUpdate:
             .withColumn("until", F.greatest("until", "last"))
             .observe(observation, places_where("changed").alias("places"))
         )
-        [progressed] = self._dataset.draft(self._dataset.replacement(PROGRESS, progress))
+        progressed, parts = self._dataset.replacement(PROGRESS, progress), self._active_parts
+        if parts:
+            [progressed] = self._dataset.draft(progressed)
+            parts = in_places(parts, [*observation.get["places"], *self._rewound_places])
 
-        parts = in_places(self._active_parts, [*observation.get["places"], *self._rewound_places])
         versions = merge.versions(self._versions(parts).where("valid_to IS NULL"), with_content)
         still_closed = self._versions([]).where("valid_to IS NOT NULL")
         replaced = parts + self._reopened_parts

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_columns import object_hash
@@ -38,37 +38,42 @@ COMPACTED_HISTORY = replace(
 )
 
 
+def _extracts(lines: LineHeaders) -> DataFrame:
+    return succession(lines.rows.select(*SCAN).distinct())
+
+
 def _merged_history(
     dataset: Dataset,
     writer: str,
     lines: LineHeaders,
     all_after: Callable[[Column], LineHeaders] | None,
     complete: bool,
-) -> tuple[Draft, Write]:
+) -> tuple[Draft | Write, Write]:
     """Merge new ``lines``. Feeds are rewound only if ``all_after`` some time can be had again."""
-    redo_from = F.when(F.lit(all_after is not None), F.min("loaded_at")).alias("redo_from")
-    feeds, measured = materialize_and_measure(
-        with_starting_point(dataset, writer, lines.rows.groupBy(*FEED).agg(redo_from)),
+    first_at = F.min("loaded_at").over(Window.partitionBy(*FEED))
+    arrived = _extracts(lines).withColumn("redo_from", F.when(F.lit(bool(all_after)), first_at))
+    planned, measured = materialize_and_measure(
+        with_starting_point(dataset, writer, arrived),
         places=places_where(),
         rewound=places_where("is_rewound"),
         earliest=F.expr("min(if(is_rewound, unix_micros(until), NULL))"),
     )
+    feeds = planned.where("previous_at IS NULL")
     if measured["rewound"]:
         lines = all_after(F.timestamp_micros(F.lit(measured["earliest"])))
-
-    def unmerged(rows: DataFrame) -> DataFrame:
-        compared = skew_join(rows, feeds.select(*FEED, "until"), FEED)
-        return compared.where("until IS NULL OR loaded_at > until").drop("until")
+        planned = materialize(skew_join(_extracts(lines), feeds.select(*FEED, "until"), FEED))
 
     update = HistoryUpdate(dataset, feeds, measured["places"], measured["rewound"])
-    extracts = materialize(succession(unmerged(lines.rows.select(*SCAN).distinct())))
+    extracts = planned.where("until IS NULL OR loaded_at > until").selectExpr(
+        *SCAN, "if(previous_at <= until, NULL, previous_at) AS previous_at", "next_at"
+    )
+    sightings = skew_join(lines.rows, extracts, SCAN)
     if complete:
         place = (*PLACE_IN_EXTRACT, "entity_id", "extract_run_id")
-        merge = merge_snapshots(
-            update.active(), skew_join(lines.rows, extracts, SCAN), extracts, place
-        )
+        merge = merge_snapshots(update.active(), sightings, extracts, place)
     else:
-        merge = merge_partial(update.active(), unmerged(lines.rows), PLACE_IN_EXTRACT)
+        unmerged = sightings.select(*lines.rows.columns)
+        merge = merge_partial(update.active(), unmerged, PLACE_IN_EXTRACT)
     return update.changes(merge, lines.with_payloads, reached=extracts)
 
 
