@@ -44,6 +44,8 @@ _ORDINARY_LOG_RATIO = 2.0
 _LENGTH_PRIOR = 16
 _FEATURES = 4
 _SLICE_BYTES = 2 << 20
+# A word that is shorter than its digest is its own join key.
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -224,21 +226,23 @@ def _sums_by_lookup(
 def _sums_by_join(
     docs: DataFrame, ratios: DataFrame, model: Column, name: str, keep: list[str]
 ) -> DataFrame:
-    """Each distinct word meets the model once, and copies of a text are summed only once."""
+    """Each distinct word meets the model once. Copies of a text are summed together."""
 
     def count_words(part: pa.RecordBatch):
         words, spellings = _words(part["text"])
         pairs, counts = np.unique(words.owners() << 32 | words.values, return_counts=True)
         rows, numbers = np.divmod(pairs, 1 << 32)
-        return part["digest"].take(rows), part["model"].take(rows), spellings.take(numbers), counts
+        owners = (part[column].take(rows) for column in ("digest", "model"))
+        return *owners, spellings.take(numbers), counts, np.diff(rows, prepend=-1) > 0
 
     def spell(part: pa.RecordBatch):
         return [_grams(part["text"]).as_lists()]
 
     digest = F.unhex(F.md5("text"))
     texts = docs.select(digest.alias("digest"), model.alias("model"), "text")
-    counted = map_slices(texts, count_words, "digest binary, model int, text string, n bigint")
-    uses = materialize(counted.distinct()).withColumn("word", digest)
+    returns = "digest binary, model int, text string, n bigint, is_first boolean"
+    word = F.when(F.octet_length("text") < _DIGEST_BYTES, F.col("text").cast("binary"))
+    uses = map_slices(texts, count_words, returns).withColumn("word", word.otherwise(digest))
 
     vocabulary = uses.select("model", "word", "text").distinct()
     spelled = map_slices(vocabulary, spell, "grams array<bigint>", ["model", "word"])
@@ -249,8 +253,8 @@ def _sums_by_join(
 
     n, ratio = F.col("n"), F.coalesce("ratio", F.lit(0.0))
     excess = F.greatest(ratio - _ORDINARY_LOG_RATIO, F.lit(0.0))
-    sums = F.array(F.sum(n), F.sum(n * ratio), F.sum(n * excess), F.max(ratio))
-    by_text = rated.groupBy("digest").agg(sums.alias("sums"))
+    per_copy = (F.sum(term) / F.count_if("is_first") for term in (n, n * ratio, n * excess))
+    by_text = rated.groupBy("digest").agg(F.array(*per_copy, F.max(ratio)).alias("sums"))
     valid = F.struct("*").withField("text", F.make_valid_utf8("text"))
     rows = docs.drop(name).select(digest.alias("digest"), valid.alias("row"))
     summed = skew_join(rows, by_text, ["digest"], "left").select(
