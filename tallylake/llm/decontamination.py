@@ -4,14 +4,16 @@ Both sides are reduced to templates, in which every number, name and unit is a t
 its *slot*. Windows of the templates are hash-joined. The windows that a document shares with an
 item at one offset are an *alignment*, which counts if its slots are consistent: where the item
 repeats a value the document does too, and the other way round. So "Tom has 3 kg; Tom eats 1 kg" is
-found in "Ana has 8 lb; Ana eats 2 lb". A window of little but slots, such as a row of numbers, has
-a template that says nothing, so it is joined by its values instead.
+found in "Ana has 8 lb; Ana eats 2 lb".
+
+A window of little but slots has a template that says too little. It is joined by the template of a
+longer *span* around it, which holds enough other tokens or is the whole item. It is also joined by
+its values, which finds the copy of a bare row of numbers.
 
 Everything is a built-in Spark function. Only windows that may match leave the scan of the
 documents.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,14 +43,18 @@ _TOKEN = r"[a-z\p{L}][a-z\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 _DOCUMENT = ("doc_id", "variant")
 # In a template, slots are these even numbers and all other tokens are odd.
 _NUMBER, _UNIT, _NAME = 0, 2, 4
+# Where a span begins, ends and has its first fixed token, counted from the start of its window.
+# All are null for a window that is joined by its values.
+_SPAN = ("span_start", "span_end", "span_fixed")
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document is taken to hold an item.
 
-    A window has ``window`` tokens. Its slots may have other values only if ``least_fixed`` of these
-    are no slots. A shorter item is one window, and one of fewer than ``least_fixed`` tokens is too
+    A window has ``window`` tokens, and its span is lengthened until ``least_fixed`` are no slots.
+    An item with fewer is one span, if it has any and its slots, each as half a token, make up for
+    the rest. A shorter item is one window, and one of fewer than ``least_fixed`` tokens is too
     short to be told from chance. In an alignment, the distinct slot values on either side must be
     the share ``consistency`` of their distinct pairings. The alignments must together cover
     ``least_tokens`` of the item's tokens, or their share ``least_share``. With more than
@@ -108,70 +114,148 @@ def _placeholder(token: Column, lowered: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, sizes: Sequence[int], least_fixed: int) -> DataFrame:
-    """Replace ``text`` by a row for each window of these sizes, with the ``hash`` to join it by.
-
-    Each token is hashed once, so that a window costs only the combination of a few numbers.
-    """
-    template = F.zip_with("tokens", "lowered", _placeholder)
-    templates = (
+def _templates(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``lowered`` tokens and their ``template``."""
+    return (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", template)
+        .withColumn("template", F.zip_with("tokens", "lowered", _placeholder))
+        .drop("text", "tokens")
     )
 
-    def of_size(size: int) -> DataFrame:
-        starts = f"posexplode(slice(template, 1, greatest(size(template) - {size - 1}, 0)))"
-        fixed = " + ".join(f"(template[start + {at}] & 1)" for at in range(size))
-        kinds = ", ".join(f"template[start + {at}]" for at in range(size))
-        values = f"slice(lowered, start + 1, {size})"
-        return templates.selectExpr("*", f"{starts} AS (start, first)").selectExpr(
-            *texts.drop("text").columns,
-            "start",
-            f"if({fixed} >= {least_fixed}, xxhash64({kinds}), xxhash64({values})) AS hash",
-            f"slice(template, start + 1, {size}) AS kinds",
-            f"{values} AS values",
-        )
 
-    return reduce(DataFrame.union, map(of_size, sizes))
+def _windows(templates: DataFrame, size: int) -> DataFrame:
+    """A row for each window of this size, with the hash of its template as ``pattern``.
+
+    The bits of ``layout`` tell which of its tokens are fixed. Each token is hashed once, so that a
+    window costs only the combination of a few numbers. The rows refer to the whole text's
+    ``template`` and ``lowered``, which a union or shuffle would copy for each window.
+    """
+    starts = f"posexplode(slice(template, 1, greatest(size(template) - {size - 1}, 0)))"
+    kinds = [f"template[start + {at}]" for at in range(size)]
+    layout = " | ".join(f"shiftleft({kind} & 1, {at})" for at, kind in enumerate(kinds))
+    return templates.selectExpr("*", f"{starts} AS (start, first)").selectExpr(
+        *templates.columns,
+        "start",
+        f"{size} AS size",
+        f"xxhash64({', '.join(kinds)}) AS pattern",
+        f"{layout} AS layout",
+    )
+
+
+def _in_window(tokens: str) -> Column:
+    return F.slice(tokens, F.col("start") + 1, F.col("size"))
+
+
+def _join_hash() -> Column:
+    """The hash of the template of a window's span, or of its values if it has no span."""
+    span = F.expr("slice(template, greatest(start + span_start, 0) + 1, span_end - span_start)")
+    by_values = F.when(F.isnull("span_start"), F.xxhash64(_in_window("lowered")))
+    return by_values.otherwise(F.xxhash64("size", "span_start", span)).alias("hash")
+
+
+def _unlengthened(windows: DataFrame, least_fixed: int) -> DataFrame:
+    """Each window as its own span, or without one if it has too few fixed tokens."""
+    is_telling = F.bit_count("layout") >= least_fixed
+    span = F.when(is_telling, 0), F.when(is_telling, F.col("size")), F.lit(None).cast("int")
+    return windows.withColumns(dict(zip(_SPAN, span)))
+
+
+def _lengthened(windows: DataFrame, least_fixed: int) -> DataFrame:
+    """Each window with too few fixed tokens, once for each shortest span that has enough.
+
+    A partial copy may end on either side of the window, so every way to lengthen it is tried.
+    """
+    places = "filter(sequence(0, size(template) - 1), place -> template[place] & 1 = 1)"
+    around = f"""transform(
+        sequence(
+            greatest(size(filter(fixed, place -> place < size)) - {least_fixed}, 0),
+            least(size(filter(fixed, place -> place < 0)), size(fixed) - {least_fixed})),
+        nth -> struct(
+            least(fixed[nth], 0) AS span_start,
+            greatest(fixed[nth + {least_fixed - 1}] + 1, size) AS span_end,
+            fixed[nth] AS span_fixed))"""
+    whole = """array(struct(
+        -start AS span_start, size(template) - start AS span_end, fixed[0] AS span_fixed))"""
+    spans = f"""CASE
+        WHEN size(fixed) >= {least_fixed} THEN {around}
+        WHEN size(fixed) > 0 AND size(fixed) + size(template) >= {2 * least_fixed} THEN {whole}
+        END"""
+    return (
+        windows.where(F.bit_count("layout") < least_fixed)
+        .withColumn("fixed", F.expr(f"transform({places}, place -> place - start)"))
+        .selectExpr("*", f"inline({spans})")
+    )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each item, as it is written and in each case that hides its names."""
-    items = benchmark.select("item_id", "text").distinct()
-    cases = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
-    spellings = items.select(
-        F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"),
-        F.explode(F.array_distinct(cases)).alias("text"),
+    items = benchmark.select("item_id", F.col("text").alias("written")).distinct()
+    # Title case turns all words into names, so its longer templates would fit any headline.
+    with_words = F.col("written"), F.lower("written"), F.upper("written")
+    cases = F.array_distinct(F.array(*with_words, F.initcap("written")))
+    spellings = items.withColumn("text", F.explode(cases)).select(
+        F.struct("item_id", F.xxhash64("written").alias("variant")).alias("item"),
+        "text",
+        F.col("text").isin(*with_words).alias("has_words"),
     )
     counted = spellings.withColumn("item_tokens", F.regexp_count("text", F.lit(_TOKEN)))
     length = F.least(F.coalesce("item_tokens", F.lit(0)), F.lit(matching.window))
     counted, measured = materialize_and_measure(counted, sizes=F.collect_set(length))
     least_fixed = max(matching.least_fixed, 1)
     sizes = sorted({matching.window, *(size for size in measured["sizes"] if size >= least_fixed)})
-    fitting = _windows(counted, sizes, matching.least_fixed).where(F.size("kinds") == length)
-    windows = fitting.select(
-        "hash",
-        "item",
-        "item_tokens",
-        length.alias("size"),
-        F.col("start").alias("item_start"),
-        "kinds",
-        F.col("values").alias("item_values"),
+    templates = _templates(counted)
+    ways = (_unlengthened, templates), (_lengthened, templates.where("has_words"))
+    windows = (
+        with_spans(_windows(texts.where(length == size), size), matching.least_fixed).select(
+            _join_hash(),
+            "pattern",
+            "layout",
+            *_SPAN,
+            "item",
+            "item_tokens",
+            "size",
+            F.col("start").alias("item_start"),
+            _in_window("template").alias("kinds"),
+            _in_window("lowered").alias("item_values"),
+        )
+        for size in sizes
+        for with_spans, texts in ways
+    )
+    return reduce(DataFrame.union, windows).distinct()
+
+
+def _candidates(templates: DataFrame, items: DataFrame, size: int, is_small: bool) -> DataFrame:
+    """The documents' windows of one size that may match, with the ``hash`` to join them by.
+
+    A window with the pattern of an item's is tried with each span that items have for its layout.
+    """
+    items = items.where(items.size == size)
+
+    def known(rows: DataFrame, key: str) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(items.select(key)), key, "left_semi")
+        return might_match(rows, items.select(key), [key])
+
+    windows = known(_windows(templates, size), "pattern")
+    spans = F.broadcast(items.select("layout", *_SPAN).distinct())
+    fitting = windows.join(spans, "layout").where(
+        "span_fixed IS NULL OR start + span_start >= 0 AND start + span_end <= size(template)"
+        " AND get(template, start + span_fixed) & 1 = 1"
     )
-    return windows.distinct()
+    values = _in_window("lowered").alias("values")
+    return known(fitting.select(*_DOCUMENT, "start", _join_hash(), values), "hash")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items, measured = materialize_and_measure(
         _item_windows(benchmark, matching), windows=F.count("*"), sizes=F.collect_set("size")
     )
-    hashes, sizes = items.select("hash"), measured["sizes"] or [matching.window]
-    windows = _windows(docs.select(*_identity(), "text"), sizes, matching.least_fixed).drop("kinds")
-    if measured["windows"] <= matching.max_broadcast_windows:
-        windows = windows.join(F.broadcast(hashes), "hash", "left_semi")
-    else:
-        windows = might_match(windows, hashes, ["hash"])
+    is_small = measured["windows"] <= matching.max_broadcast_windows
+    sizes = measured["sizes"] or [matching.window]
+    templates = _templates(docs.select(*_identity(), "text"))
+    by_size = (_candidates(templates, items, size, is_small) for size in sizes)
+    windows = reduce(DataFrame.union, by_size)
 
     slots = F.expr("filter(arrays_zip(kinds, item_values, values), slot -> slot.kinds & 1 = 0)")
     alignments = (

@@ -80,6 +80,41 @@ def test_consistent_rewrites_are_found_and_others_are_not(spark, matching):
     assert_same_rows(found, [(20, 1, False), *((i, *leak) for i, (_, *leak) in LEAKS.items())])
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_broadcast_windows=0)])
+def test_rewrites_of_items_that_are_mostly_slots(spark, matching):
+    # These questions and their copies are made up for the test.
+    race = "Tom ran {} km in {} minutes. Mia ran {} km in {} minutes. Who ran faster?"
+    row, other_row = (" ".join(map(str, range(first, first + 40))) for first in (1, 101))
+    items = [
+        (1, "Tom has 3 kg; Tom eats 1 kg"),
+        (2, race.format(5, 30, 8, 50)),
+        (3, f"please find the mean of {row} and round it up"),
+        (4, "Tom buys 3 kg of rice"),
+        (5, f"Sort {row} by size"),
+        (6, "how does a river find its way down to the sea"),
+    ]
+    leaks = [
+        (1, "Ana has 8 lb; Ana eats 2 lb"),
+        (2, f"{prose(1, 20)} {race.format(7, 41, 9, 62)} {prose(2, 20)}"),
+        (2, race.format(7, 41, 9, 62).upper()),
+        (3, f"find the mean of {other_row}"),
+        (3, f"{other_row} and round it up"),
+        (4, "Ana buys 8 lb of rice"),
+        (5, f"{prose(3, 5)} Sort {other_row} by size"),
+    ]
+    clean = [
+        "Ana has 8 lb; Bob eats 2 miles",
+        "Ana has 8 lb; Ana sells 2 lb",
+        race.format(7, 7, 7, 7),
+        f"{prose(4, 5)} {other_row} {prose(5, 5)}",
+        "Why Not A Single Train Left The Old Station This Morning",
+    ]
+    docs = documents(spark, enumerate([*(text for _, text in leaks), *clean]))
+    result = find_contamination(docs, benchmark(spark, items), matching).collect()
+    found = [(r.doc_id, leak.item_id, leak.reparameterised) for r in result for leak in r.leaks]
+    assert_same_rows(found, [(i, item, True) for i, (item, _) in enumerate(leaks)])
+
+
 def test_clean_rows_stay_unchanged(spark):
     kept = drop_contaminated(with_clashing_columns(documents(spark, ROWS)), benchmark(spark))
     assert_same_rows(kept, with_clashing_columns(documents(spark, CLEAN)))
