@@ -10,6 +10,11 @@ menu of a host's only page, is left to the markup (``html_blocks``).
 A large host is dealt into shards with a suffix array each, and the result does not depend on how.
 A substring on some share of the host's pages has at least that share in one shard (Savasere,
 Omiecinski and Navathe, 1995). So the shards propose substrings, and all of them count these.
+
+A *passage*, which is a long substring or most of a block, needs no share of the host, so a small
+section loses its boilerplate too. The shards add up their counts of passages. Equal long substrings
+have the same *anchor*, the least hash of their parts, so only those with a repeated anchor can be
+repeated and have to be counted.
 """
 
 from dataclasses import dataclass
@@ -19,13 +24,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.arrow import ship_with_tasks
 from tallylake.llm.arrays import (
     Ragged,
     mix,
+    ranges,
+    running_total,
     sliding_hash,
     sliding_minimum,
     window_starts,
@@ -45,6 +52,7 @@ _BLOCKS = """
     blocks array<struct<
         slot bigint, container int, is_candidate boolean, is_headline boolean, is_marked boolean>>
 """
+_SHARD_COUNTS = "host bigint, name bigint, pages bigint, shard bigint"
 
 
 @dataclass(frozen=True)
@@ -56,6 +64,9 @@ class Boilerplate:
     neighbours. A block is boilerplate if such substrings cover the share ``least_cover`` of its
     tokens. A task holds the text of about ``shard_pages`` pages, which should be several times
     ``1 / least_page_share``.
+
+    ``least_pages`` alone are enough for a substring of ``long_tokens``, for a whole block, and for
+    the share ``least_cover`` of a block at its start or end.
     """
 
     least_tokens: int = 5
@@ -63,6 +74,7 @@ class Boilerplate:
     least_page_share: float = 0.02
     least_cover: float = 0.6
     shard_pages: int = 256
+    long_tokens: int = 20
 
 
 def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
@@ -78,24 +90,34 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     hosts = materialize(hosted.groupBy("host").agg(F.count("*").alias("host_pages"), shards))
 
     parsed = map_slices(hosted, _parse, _BLOCKS, ["page_id", "url", "host"])
-    # All three passes below read the same shuffle of these.
+    # All passes below read the same shuffle of these.
     by_shard = (
         skew_join(parsed, hosts.where("shards > 1").drop("host_pages"), ["host"], "left")
         .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, lines), nvl(shards, 1))"))
         .groupBy("host", "shard")
     )
 
-    def with_shards(substrings: DataFrame):
-        copies = substrings.selectExpr(
-            "* EXCEPT (shards)", "explode(sequence(0, shards - 1)) AS shard"
+    def in_all_shards(substrings: DataFrame) -> DataFrame:
+        return substrings.selectExpr(
+            "* EXCEPT (shards, host_pages)", "explode(sequence(0, shards - 1)) AS shard"
         )
-        return by_shard.cogroup(copies.groupBy("host", "shard"))
+
+    def with_shards(substrings: DataFrame):
+        return by_shard.cogroup(substrings.groupBy("host", "shard"))
+
+    def repeated_in_host(counts: DataFrame) -> DataFrame:
+        """A total goes back only to the shards that have the name, which has one row in each."""
+        total = F.sum("pages").over(Window.partitionBy("host", "name"))
+        return counts.withColumn("pages", total).where(F.col("pages") >= boilerplate.least_pages)
 
     def propose(table: pa.Table) -> pa.Table:
         return _propose(boilerplate, table)
 
-    proposed = by_shard.applyInArrow(propose, "host bigint, name bigint")
-    counted = with_shards(skew_join(proposed.distinct(), hosts, ["host"])).applyInArrow(
+    def count_anchors(table: pa.Table) -> pa.Table:
+        return _count_anchors(boilerplate, table)
+
+    proposed = by_shard.applyInArrow(propose, "host bigint, name bigint").distinct()
+    counted = with_shards(in_all_shards(skew_join(proposed, hosts, ["host"]))).applyInArrow(
         partial(_count, boilerplate), "host bigint, name bigint, pages bigint"
     )
     totals = counted.groupBy("host", "name").agg(F.sum("pages").alias("pages"))
@@ -103,6 +125,11 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         (F.col("pages") >= boilerplate.least_pages)
         & (F.col("pages") / F.col("host_pages") >= boilerplate.least_page_share)
     )
+    anchors = repeated_in_host(by_shard.applyInArrow(count_anchors, _SHARD_COUNTS))
+    passages = with_shards(anchors).applyInArrow(
+        partial(_count_passages, boilerplate), _SHARD_COUNTS
+    )
+    repeated = in_all_shards(repeated).unionByName(repeated_in_host(passages))
     identity = parsed.select("page_id", "url").schema.toDDL()
     returns = f"{identity}, text string, n_blocks bigint, n_repeated bigint"
     return with_shards(repeated).applyInArrow(partial(_extract, boilerplate), returns)
@@ -171,6 +198,40 @@ class _Shard:
         which = pd.Index(substrings["name"].to_numpy()).get_indexer(self.names(starts))
         return starts[which >= 0], which[which >= 0]
 
+    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each substring of ``length`` starts, and its anchor.
+
+        Half of the hash is enough, as a collision only has a few more substrings counted.
+        """
+        starts, part = window_starts(self.streams, length).values, (length + 1) // 2
+        least = sliding_minimum(sliding_hash(self.streams.values, part), length - part + 1)
+        return starts, least[starts].astype(np.uint32).astype(np.int64)
+
+    def long_names(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return mix(sliding_hash(self.streams.values, length)[starts]).view(np.int64)
+
+    def block_passages(self, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and name of each block, and of its first and its last ``share``.
+
+        A block that is shorter than a substring is taken with the edges of its neighbours.
+        """
+        page, is_short = self.pages.owners(), self.blocks.lengths() < self._length
+        firsts = np.maximum(self.blocks.offsets[:-1] - is_short, self.streams.offsets[page])
+        ends = np.minimum(self.blocks.offsets[1:] + is_short, self.streams.offsets[page + 1])
+        fits = ends - firsts >= self._length
+        firsts, ends = firsts[fits], ends[fits]
+        whole = ends - firsts
+        most = np.clip(np.ceil(share * whole).astype(np.int64), self._length, whole)
+        starts, lengths = np.r_[firsts, firsts, ends - most], np.r_[whole, most, most]
+        totals = running_total(sliding_hash(self.streams.values, self._length), np.uint64)
+        sums = totals[starts + lengths - self._length + 1] - totals[starts]
+        return starts, lengths, mix(sums).view(np.int64)
+
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each block starts, and the name of its slot."""
+        starts = self.blocks.offsets[:-1]
+        return starts, mix(self.streams.values[starts]).view(np.int64)
+
 
 def _of_host(table: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table({"host": table["host"].to_numpy()[:1].repeat(len(columns["name"]))} | columns)
@@ -192,24 +253,72 @@ def _count(boilerplate: Boilerplate, table: pa.Table, proposed: pa.Table) -> pa.
     return _of_host(table, name=proposed["name"].to_numpy()[seen], pages=pages[seen])
 
 
+def _shard_counts(
+    boilerplate: Boilerplate, table: pa.Table, rows: np.ndarray, names: np.ndarray
+) -> pa.Table:
+    """On how many of the shard's ``rows`` each name is. A host's only shard keeps just repeats."""
+    which, distinct = pd.factorize(names)
+    pages = _distinct_pages(which, rows)
+    kept = np.flatnonzero(pages >= (boilerplate.least_pages if table["shards"].null_count else 1))
+    shard = table["shard"].to_numpy()[:1].repeat(len(kept))
+    return _of_host(table, name=distinct[kept], pages=pages[kept], shard=shard)
+
+
+def _count_anchors(boilerplate: Boilerplate, table: pa.Table) -> pa.Table:
+    shard = _Shard(table, boilerplate.least_tokens)
+    starts, anchors = shard.anchors(boilerplate.long_tokens)
+    rows = shard.streams.owners()[starts]
+    is_new = np.diff(rows << 32 | anchors, prepend=-1) != 0
+    return _shard_counts(boilerplate, table, rows[is_new], anchors[is_new])
+
+
+def _count_passages(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> pa.Table:
+    """Count the long substrings with a ``repeated`` anchor, the passages of blocks, and slots."""
+    shard, length = _Shard(table, boilerplate.least_tokens), boilerplate.long_tokens
+    starts, anchors = shard.anchors(length)
+    starts = starts[pd.Index(repeated["name"].to_numpy()).get_indexer(anchors) >= 0]
+    in_blocks, _, block_names = shard.block_passages(boilerplate.least_cover)
+    found = (starts, shard.long_names(starts, length)), (in_blocks, block_names), shard.slots()
+    starts, names = map(np.concatenate, zip(*found))
+    return _shard_counts(boilerplate, table, shard.streams.owners()[starts], names)
+
+
 def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> pa.Table:
-    shard, length = _Shard(table, boilerplate.least_tokens), boilerplate.least_tokens
-    starts, which = shard.find(repeated)
+    shard = _Shard(table, boilerplate.least_tokens)
+    known, counts = pd.Index(repeated["name"].to_numpy()), repeated["pages"].to_numpy()
+
+    def pages_with(names: np.ndarray) -> np.ndarray:
+        return np.append(counts, 1)[known.get_indexer(names)]
+
+    def worth_by_substrings(length: int, names) -> np.ndarray:
+        starts = window_starts(shard.streams, length).values
+        by_end = np.ones(len(shard.streams.values) + length - 1)
+        by_end[starts + length - 1] = 1 / pages_with(names(starts))
+        return sliding_minimum(by_end, length)
+
     # A token is worth 1 / n if a repeated substring of n pages covers it.
-    by_end = np.ones(len(shard.streams.values) + length - 1)
-    by_end[starts + length - 1] = 1 / repeated["pages"].to_numpy()[which]
-    worth = sliding_minimum(by_end, length)
+    long = boilerplate.long_tokens
+    worth = np.minimum(
+        worth_by_substrings(boilerplate.least_tokens, shard.names),
+        worth_by_substrings(long, partial(shard.long_names, length=long)),
+    )
+    starts, lengths, names = shard.block_passages(boilerplate.least_cover)
+    pages = pages_with(names)
+    places = ranges(starts, lengths * (pages > 1))
+    np.minimum.at(worth, places.values, (1 / pages).repeat(places.lengths()))
+    _, slots = shard.slots()
 
-    def is_covered(by_more_pages_than: float) -> np.ndarray:
+    def is_covered(by_more_pages_than: float | np.ndarray) -> np.ndarray:
         covered = shard.blocks.reduce(np.add, worth < 1 / by_more_pages_than, np.int64)
         return covered >= boilerplate.least_cover * shard.blocks.lengths()
 
+    slot_pages = np.maximum(pages_with(slots), 2).repeat(shard.blocks.lengths())
     blocks = shard.fields.to_pandas().assign(
         line=shard.lines.as_binaries().to_pylist(),
         tokens=shard.blocks.lengths(),
         worth=shard.blocks.reduce(np.add, worth, float),
         is_repeated=is_covered(1),
-        is_everywhere=is_covered(_NEARLY_ALL * repeated["host_pages"].to_numpy().max(initial=2)),
+        is_everywhere=is_covered(_NEARLY_ALL * slot_pages),
     )
     blocks = np.asarray(blocks.to_records(index=False))
     texts, n_repeated = [], np.zeros(len(table), np.int64)
@@ -228,8 +337,8 @@ def _article(candidates: np.ndarray) -> np.ndarray:
 
     Where the body is itself a copy, a block that is no more repeated than it counts as unique. On a
     page that marks no article, the body's slot may hold boilerplate too: containers with nothing
-    unique, and blocks that nearly all pages have. The article then reaches from the headline to the
-    end of the body.
+    unique, and blocks that nearly all pages with that slot have. The article then reaches from the
+    headline to the end of the body.
     """
     if not len(candidates):
         return candidates
