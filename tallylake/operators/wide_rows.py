@@ -48,6 +48,10 @@ _PLAIN_NAME = re.compile(
 )
 # Rows are widened in slices of about this many cells, filled or not.
 _SLICE_CELLS = 1 << 22
+# A name is rare if the commonest one of its table is in over so many times as many rows.
+_RARITY = 50
+# Columns are read back in runs of this many, and a run that is all null in a row is passed over.
+_RUN_COLUMNS = 32
 _VALUE_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "text": "string"}
 
 
@@ -152,9 +156,33 @@ def count_kinds(rows: DataFrame, table: Column, order: Sequence[str]) -> dict[st
 
     What is collected is no larger than the tables' schemas, which Spark keeps in one place anyway.
     """
-    place = F.struct(*map(F.expr, order)).alias("place")
-    cells = rows.select(table.alias("table"), place, F.inline_outer("cells"))
-    kinds = cells.groupBy("table", "name", "kind").agg(F.count("*"), F.min("place")).collect()
+    place = F.struct(*(F.expr(key).alias(f"key_{at}") for at, key in enumerate(order)))
+    placed = rows.select(table.alias("table"), place.alias("place"), "cells.name", "cells.kind")
+
+    # To find the least of a struct Spark sorts its input, so each batch is summed up first.
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.RecordBatch.from_struct_array(batch["place"])
+            keys = [(key, "ascending") for key in places.schema.names]
+            batch = batch.take(pc.sort_indices(places, keys, null_placement="at_start"))
+            owners = pc.list_parent_indices(batch["name"])
+            found = {key: batch[key].flatten() for key in ("name", "kind")}
+            cells = pa.table({"table": batch["table"].take(owners), "row": owners} | found)
+            # Each row counts under the name null too, so that a table without cells is listed.
+            bare = pa.table({"table": batch["table"], "row": np.arange(len(batch))})
+            seen = (
+                pa.concat_tables([cells, bare], promote_options="default")
+                .group_by(["table", *found], use_threads=False)
+                .aggregate([("row", "count"), ("row", "min")])
+            )
+            first = batch["place"].take(seen["row_min"].combine_chunks())
+            seen = seen.select(["table", *found, "row_count"]).append_column("place", first)
+            yield from seen.to_batches()
+
+    schema = T.StructType.fromDDL("table string, name string, kind string, row_count bigint")
+    summed = placed.mapInArrow(summarize, schema.add(placed.schema["place"]).toNullable())
+    by_kind = summed.groupBy("table", "name", "kind")
+    kinds = by_kind.agg(F.sum("row_count"), F.min("place")).collect()
     counts = defaultdict(dict)
     for own, name, kind, *seen in sorted(kinds, key=lambda row: (-row[3], row.name or "")):
         names = counts[own]
@@ -201,6 +229,18 @@ def grow_layout(
     return list(fields.values())
 
 
+def common_names(counts: KindCounts) -> KindCounts:
+    """``counts`` without the rare names."""
+    totals = {name: sum(seen.count for seen in kinds.values()) for name, kinds in counts.items()}
+    most = max(totals.values(), default=0)
+    return {name: counts[name] for name, total in totals.items() if total * _RARITY >= most}
+
+
+def has_only(names: Collection[str]) -> Column:
+    """Whether a row has no ``cells`` but those with the given names."""
+    return F.forall("cells.name", lambda name: name.isin(*names)).eqNullSafe(True)
+
+
 def widen(rows: DataFrame, layout: Sequence[T.StructField], counts: KindCounts) -> DataFrame:
     """Replace ``cells`` by those columns of ``layout`` that get values.
 
@@ -273,13 +313,19 @@ def narrow(rows: DataFrame, layout: Sequence[T.StructField]) -> DataFrame:
         ]
         shape = "array<struct<source string, kind string, is_side boolean>>"
         listed = ", ".join(f"{_VALUE_TYPES[value]}(`{field.name}`)" for field in fields)
-        return F.zip_with(
+        cells = F.zip_with(
             F.from_json(F.lit(json.dumps(described)), shape),
             F.expr(f"array({listed})"),
             lambda of, v: F.when(v.isNotNull(), cell(of.source, of.kind, of.is_side, **{value: v})),
         )
+        return F.when(F.expr(f"coalesce({listed}) IS NOT NULL"), cells).otherwise(F.array())
 
+    runs = (
+        filled(value, fields[start : start + _RUN_COLUMNS])
+        for value, fields in by_value.items()
+        for start in range(0, len(fields), _RUN_COLUMNS)
+    )
     nulls = F.transform(NULL_NAMES, lambda name: cell(name, F.lit(None), F.lit(None)))
-    cells = F.array_compact(F.concat(nulls, *map(filled, by_value, by_value.values())))
+    cells = F.array_compact(F.concat(nulls, *runs))
     fixed = [f.name for f in rows.schema if "source" not in f.metadata and f.name != NULL_NAMES]
     return rows.select(*fixed, F.inline(cells))

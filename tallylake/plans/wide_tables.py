@@ -1,9 +1,10 @@
 """One wide table per resource, with columns found from the data and added as they appear."""
 
 import hashlib
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,14 @@ from tallylake.operators.scans import read_scans
 from tallylake.plans.history_store import HISTORY
 from tallylake.plans.layout import by_resource
 from tallylake.plans.pending import Backlog, ledger
-from tallylake.sources.dataset import Dataset, Table, Write
+from tallylake.sources.dataset import Dataset, Draft, Table, Write
 from tallylake.sources.scratch import scratch_path, scratch_scope
 from tallylake.sources.tables import spread
 
 # From this width on, writing a row is far more work than reading its few cells.
 MANY_COLUMNS = 200
+# One task writes about this many cells of such rows, filled or not.
+CELLS_PER_TASK = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -75,9 +78,40 @@ def layout_of(table: Table | None) -> list[StructField]:
     return [field for field in table.struct if "source" in field.metadata] if table else []
 
 
+def _by_width(
+    rows: DataFrame, counts: wide_rows.KindCounts
+) -> list[tuple[DataFrame, wide_rows.KindCounts]]:
+    """``rows`` in sets to be written apart, each with the names that its files need.
+
+    A table is often wide because of a few rows. The others do without the columns of rare names,
+    which read null where a file lacks them.
+    """
+    common = wide_rows.common_names(counts)
+    if len(counts) < max(MANY_COLUMNS, 2 * len(common)):
+        return [(rows, counts)]
+    is_plain = wide_rows.has_only(common)
+    return [(rows.where(~is_plain), counts), (rows.where(is_plain), common)]
+
+
+def _in_tasks(rows: DataFrame, family: Family, width: int) -> DataFrame:
+    """Divide rows by the work of writing them at this ``width``, which their bytes do not tell."""
+    if width < MANY_COLUMNS:
+        return rows
+    tasks = 1 + rows.count() * width // CELLS_PER_TASK
+    return rows.repartitionByRange(tasks, *family.folders().values(), *map(F.expr, family.order))
+
+
+def _drafted(dataset: Dataset, writes: Iterable[Write]) -> list[Draft]:
+    """Run ``writes`` into one draft per table. A table's first write says what is replaced."""
+    drafts = {}
+    for draft in dataset.draft(*writes):
+        drafts.setdefault(draft.write.table.name, Draft(draft.write, [])).parts.extend(draft.parts)
+    return list(drafts.values())
+
+
 def _widened(
     dataset: Dataset, family: Family, rows: DataFrame, also: Collection[str]
-) -> dict[str, Write]:
+) -> dict[str, list[Write]]:
     """The wide form of ``rows``, for each of their resources and ``also`` for some without rows."""
     rows = wide_rows.with_cells(rows, family.typing)
     # Rows are parsed once and stored by resource, so that each table's job reads only its own.
@@ -91,8 +125,11 @@ def _widened(
         counts, layout = all_counts.get(name, {}), layout_of(existing.get(name))
         layout = wide_rows.grow_layout(layout, counts, family.typing, reserved)
         own = scratch.read(cells, scratch.parts(cells, table={name}))
-        own = spread(own) if len(layout) >= MANY_COLUMNS and not family.folders() else own
-        writes[name] = Write(family.table(name, layout), wide_rows.widen(own, layout, counts))
+        table = family.table(name, layout)
+        writes[name] = [
+            Write(table, wide_rows.widen(_in_tasks(some, family, len(names)), layout, names))
+            for some, names in _by_width(own, counts)
+        ]
     return writes
 
 
@@ -117,11 +154,12 @@ def load_wide_tables(
         names = [name for (name,) in revised.select(*by_resource().values()).distinct().collect()]
         writes = _widened(dataset, family, scans.items().select(*ITEM, "text_cells"), also=names)
         for name in names:
-            renewal = dataset.renewal(writes[name].table, writes[name].rows, revised, SCAN)
+            first = writes[name][0]
+            renewal = dataset.renewal(first.table, first.rows, revised, SCAN)
             unwritten = wide_rows.empty_columns(layout_of(renewal.table))
-            writes[name] = replace(renewal, rows=renewal.rows.drop(*unwritten))
+            writes[name][0] = replace(renewal, rows=renewal.rows.drop(*unwritten))
         noted = dataset.renewal(loaded, scans.ledger_rows(), pending.reopened, SCAN)
-        dataset.commit(*writes.values(), noted)
+        dataset.commit(*_drafted(dataset, chain(*writes.values(), [noted])))
 
 
 def publish_wide_history(dataset: Dataset) -> None:
@@ -148,11 +186,12 @@ def publish_wide_history(dataset: Dataset) -> None:
     added = {"history_part": F.md5("_part"), "text_cells": object_cells("payload")}
     rows = spread(dataset.read_by_part(HISTORY, parts)).withColumns(added).drop("payload", "_part")
     with scratch_scope(dataset.spark):
-        writes = _widened(dataset, family, rows, also=outdated).items()
-        dataset.commit(
-            *(replace(write, replacing=outdated.get(name, ())) for name, write in writes),
-            marks={family.prefix: dataset.version},
-        )
+        writes = [
+            replace(write, replacing=outdated.get(name, ()))
+            for name, own in _widened(dataset, family, rows, also=outdated).items()
+            for write in own
+        ]
+        dataset.commit(*_drafted(dataset, writes), marks={family.prefix: dataset.version})
 
 
 def read_columns(dataset: Dataset, resource: str, names: Collection[str]) -> DataFrame:

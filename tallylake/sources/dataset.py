@@ -24,7 +24,7 @@ from tallylake.sources.scratch import concurrently
 logger = logging.getLogger(__name__)
 
 # The end of a file's path: its part, which is a table, a write and sub-folders, and its name.
-_PART_OF_FILE = r"([^/]+/[0-9a-f]{32}(?:/[^/=]+=[^/]*)*)/[^/]+\z"
+_PART_OF_FILE = r"/([^/]++/[0-9a-f]{32}(?:/[^/=]++=[^/]*+)*)/[^/]++\z"
 
 
 @dataclass(frozen=True)

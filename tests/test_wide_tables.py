@@ -168,3 +168,45 @@ def test_the_evolution_of_columns_is_read_from_the_wide_tables(spark, dataset):
     rest = dataset.read(table).drop("mail")
     dataset.commit(Write(replace(table, schema=rest.schema), rest, dataset.parts(table)))
     assert fill_counts() == {"id": 1, "fax": 0}
+
+
+def files_of(dataset, table):
+    """The Parquet footers of a table's files."""
+    paths = dataset.read(table).inputFiles()
+    return [pq.read_metadata(path.removeprefix("file://")) for path in paths]
+
+
+def test_a_few_wide_versions_do_not_widen_the_files_of_the_others(spark, dataset):
+    payloads = [{"id": n, "total": 1.5} for n in range(200)] + [{}]
+    payloads.append({"id": "A-1"} | {f"position_{n}": n for n in range(300)})
+    stored = [version("invoices", payload) for payload in payloads]
+    import_state(dataset, frame(spark, "entity_history", stored))
+    publish_wide_history(dataset)
+    files = files_of(dataset, "versions_invoices")
+    assert sum(file.num_rows for file in files) == len(payloads)
+    assert sum(file.num_rows for file in files if file.num_columns > 300) == 1
+    expected = [(name, repr(value)) for payload in payloads for name, value in payload.items()]
+    assert_same_rows([(name, repr(v)) for name, v in cells(dataset, HISTORY_TABLES)], expected)
+
+
+def test_wide_versions_of_one_tenant_are_written_by_several_tasks(spark, dataset, monkeypatch):
+    monkeypatch.setattr("tallylake.plans.wide_tables.CELLS_PER_TASK", 4000, raising=False)
+    payloads = [{"id": row} | {f"c{n}": n for n in range(200)} for row in range(60)]
+    stored = [version("invoices", payload) for payload in payloads]
+    import_state(dataset, frame(spark, "entity_history", stored))
+    publish_wide_history(dataset)
+    sizes = [file.num_rows for file in files_of(dataset, "versions_invoices")]
+    assert sum(sizes) == 60 and max(sizes) <= 20
+
+
+def test_a_grown_scan_replaces_both_its_wide_and_its_plain_rows(spark, dataset):
+    first = [{"id": n} for n in range(99)] + [{f"c{n}": n for n in range(250)}]
+    listed = frame(spark, "resource_catalog", catalog(contacts=200))
+    pages = frame(spark, "api_pages", [page(1, first), page(2, first)])
+    load_wide_tables(dataset, pages, listed)
+    again = frame(spark, "api_pages", [page(2, first)])
+    load_wide_tables(dataset, pages.union(again.withColumn("attempt", again.attempt + 1)), listed)
+    expected = [cell for day in (1, 2) for item in first for cell in filled((at(day),), item)]
+    assert_same_rows(
+        TEXT_TABLES.cells(dataset).select("loaded_at", "column_name", "text_value"), expected
+    )
