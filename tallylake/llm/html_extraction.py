@@ -14,7 +14,7 @@ Omiecinski and Navathe, 1995). So the shards propose substrings, and all of them
 A *passage*, which is a long substring or most of a block, needs no share of the host, so a small
 section loses its boilerplate too. The shards add up their counts of passages. Equal long substrings
 have the same *anchor*, the least hash of their parts, so only those with a repeated anchor can be
-repeated and have to be counted.
+repeated and have to be counted. These counts travel packed (``shard_counts``).
 """
 
 from dataclasses import dataclass
@@ -40,6 +40,7 @@ from tallylake.llm.arrays import (
 )
 from tallylake.llm.batches import map_slices
 from tallylake.llm.html_blocks import read_blocks
+from tallylake.llm.shard_counts import PACKED, ShardCounts, add_up, distinct_pages
 from tallylake.llm.sites import host_of
 from tallylake.operators.hot_keys import skew_join
 from tallylake.sources.scratch import materialize
@@ -52,7 +53,6 @@ _BLOCKS = """
     blocks array<struct<
         slot bigint, container int, is_candidate boolean, is_headline boolean, is_marked boolean>>
 """
-_SHARD_COUNTS = "host bigint, name bigint, pages bigint, shard bigint"
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,6 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     def with_shards(substrings: DataFrame):
         return by_shard.cogroup(substrings.groupBy("host", "shard"))
 
-    def repeated_in_host(counts: DataFrame) -> DataFrame:
-        """A total goes back only to the shards that have the name, which has one row in each."""
-        total = F.sum("pages").over(Window.partitionBy("host", "name"))
-        return counts.withColumn("pages", total).where(F.col("pages") >= boilerplate.least_pages)
-
     def propose(table: pa.Table) -> pa.Table:
         return _propose(boilerplate, table)
 
@@ -125,11 +120,13 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         (F.col("pages") >= boilerplate.least_pages)
         & (F.col("pages") / F.col("host_pages") >= boilerplate.least_page_share)
     )
-    anchors = repeated_in_host(by_shard.applyInArrow(count_anchors, _SHARD_COUNTS))
-    passages = with_shards(anchors).applyInArrow(
-        partial(_count_passages, boilerplate), _SHARD_COUNTS
+    anchors = add_up(by_shard.applyInArrow(count_anchors, PACKED), "anchors")
+    passages = with_shards(anchors).applyInArrow(partial(_count_passages, boilerplate), PACKED)
+    repeated = (
+        in_all_shards(repeated)
+        .unionByName(anchors, allowMissingColumns=True)
+        .unionByName(add_up(passages, "passages"), allowMissingColumns=True)
     )
-    repeated = in_all_shards(repeated).unionByName(repeated_in_host(passages))
     identity = parsed.select("page_id", "url").schema.toDDL()
     returns = f"{identity}, text string, n_blocks bigint, n_repeated bigint"
     return with_shards(repeated).applyInArrow(partial(_extract, boilerplate), returns)
@@ -165,11 +162,7 @@ def substring_pages(streams: Ragged, length: int) -> tuple[np.ndarray, np.ndarra
     fits[window_starts(streams, length).values] = True
     suffixes = order[fits[order]]
     starts = suffixes[np.diff(ranks[suffixes], prepend=0) > 0]
-    return starts, _distinct_pages(ranks[suffixes], streams.owners()[suffixes])[ranks[starts]]
-
-
-def _distinct_pages(substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    return np.bincount(pd.unique(substrings << 32 | pages) >> 32)
+    return starts, distinct_pages(ranks[suffixes], streams.owners()[suffixes])[ranks[starts]]
 
 
 class _Shard:
@@ -177,6 +170,8 @@ class _Shard:
 
     def __init__(self, table: pa.Table, length: int) -> None:
         lists, self._length = table["blocks"].combine_chunks(), length
+        self.key = table["host"][0].as_py(), table["shard"][0].as_py()
+        self.host_shards = table["shards"][0].as_py() or 1
         self.fields = pa.RecordBatch.from_struct_array(lists.flatten())
         decompress = zstandard.ZstdDecompressor().decompress
         data = np.frombuffer(b"".join(map(decompress, table["lines"].to_pylist())), np.uint8)
@@ -248,44 +243,55 @@ def _propose(boilerplate: Boilerplate, table: pa.Table) -> pa.Table:
 def _count(boilerplate: Boilerplate, table: pa.Table, proposed: pa.Table) -> pa.Table:
     shard = _Shard(table, boilerplate.least_tokens)
     starts, which = shard.find(proposed)
-    pages = _distinct_pages(which, shard.streams.owners()[starts])
+    pages = distinct_pages(which, shard.streams.owners()[starts])
     seen = np.flatnonzero(pages)
     return _of_host(table, name=proposed["name"].to_numpy()[seen], pages=pages[seen])
 
 
-def _shard_counts(
-    boilerplate: Boilerplate, table: pa.Table, rows: np.ndarray, names: np.ndarray
-) -> pa.Table:
-    """On how many of the shard's ``rows`` each name is. A host's only shard keeps just repeats."""
-    which, distinct = pd.factorize(names)
-    pages = _distinct_pages(which, rows)
-    kept = np.flatnonzero(pages >= (boilerplate.least_pages if table["shards"].null_count else 1))
-    shard = table["shard"].to_numpy()[:1].repeat(len(kept))
-    return _of_host(table, name=distinct[kept], pages=pages[kept], shard=shard)
-
-
-def _count_anchors(boilerplate: Boilerplate, table: pa.Table) -> pa.Table:
-    shard = _Shard(table, boilerplate.least_tokens)
-    starts, anchors = shard.anchors(boilerplate.long_tokens)
+def _anchor_counts(shard: _Shard, starts: np.ndarray, anchors: np.ndarray) -> ShardCounts:
     rows = shard.streams.owners()[starts]
     is_new = np.diff(rows << 32 | anchors, prepend=-1) != 0
-    return _shard_counts(boilerplate, table, rows[is_new], anchors[is_new])
+    return ShardCounts.of(anchors[is_new], rows[is_new], shard.host_shards)
 
 
-def _count_passages(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> pa.Table:
-    """Count the long substrings with a ``repeated`` anchor, the passages of blocks, and slots."""
-    shard, length = _Shard(table, boilerplate.least_tokens), boilerplate.long_tokens
+def _passage_counts(boilerplate: Boilerplate, shard: _Shard, totals: pa.Table) -> ShardCounts:
+    """Count the long substrings with a repeated anchor, the passages of blocks, and slots."""
+    length = boilerplate.long_tokens
     starts, anchors = shard.anchors(length)
-    starts = starts[pd.Index(repeated["name"].to_numpy()).get_indexer(anchors) >= 0]
+    own = _anchor_counts(shard, starts, anchors)
+    repeated = own.names[own.in_host(totals["anchors"]) >= boilerplate.least_pages]
+    starts = starts[pd.Index(repeated).get_indexer(anchors) >= 0]
     in_blocks, _, block_names = shard.block_passages(boilerplate.least_cover)
     found = (starts, shard.long_names(starts, length)), (in_blocks, block_names), shard.slots()
     starts, names = map(np.concatenate, zip(*found))
-    return _shard_counts(boilerplate, table, shard.streams.owners()[starts], names)
+    return ShardCounts.of(names, shard.streams.owners()[starts], shard.host_shards)
+
+
+def _count_anchors(boilerplate: Boilerplate, table: pa.Table) -> pa.Table:
+    shard = _Shard(table, boilerplate.least_tokens)
+    return _anchor_counts(shard, *shard.anchors(boilerplate.long_tokens)).packed(*shard.key)
+
+
+def _count_passages(boilerplate: Boilerplate, table: pa.Table, totals: pa.Table) -> pa.Table:
+    shard = _Shard(table, boilerplate.least_tokens)
+    return _passage_counts(boilerplate, shard, totals.sort_by("bucket")).packed(*shard.key)
+
+
+def _repeated(
+    boilerplate: Boilerplate, shard: _Shard, totals: pa.Table
+) -> tuple[pd.Index, np.ndarray]:
+    """The names of the repeated substrings and passages, and their pages in the whole host."""
+    short = totals.select(["name", "pages"]).drop_null()
+    passages = _passage_counts(boilerplate, shard, totals)
+    pages = passages.in_host(totals["passages"])
+    kept = pages >= boilerplate.least_pages
+    names = np.r_[short["name"].to_numpy(), passages.names[kept]]
+    return pd.Index(names), np.r_[short["pages"].to_numpy(), pages[kept]]
 
 
-def _extract(boilerplate: Boilerplate, table: pa.Table, repeated: pa.Table) -> pa.Table:
+def _extract(boilerplate: Boilerplate, table: pa.Table, totals: pa.Table) -> pa.Table:
     shard = _Shard(table, boilerplate.least_tokens)
-    known, counts = pd.Index(repeated["name"].to_numpy()), repeated["pages"].to_numpy()
+    known, counts = _repeated(boilerplate, shard, totals.sort_by("bucket"))
 
     def pages_with(names: np.ndarray) -> np.ndarray:
         return np.append(counts, 1)[known.get_indexer(names)]
