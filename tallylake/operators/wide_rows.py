@@ -299,33 +299,42 @@ def narrow(rows: DataFrame, layout: Sequence[T.StructField]) -> DataFrame:
         kind = field.metadata["kind"]
         by_value[kind if kind in _VALUE_TYPES else "text"].append(field)
 
-    def cell(name: Column, kind: Column, is_misfit: Column, **values: Column) -> Column:
-        return F.struct(
-            name.alias("column_name"),
-            kind.cast("string").alias("column_type"),
-            is_misfit.cast("boolean").alias("is_misfit"),
-            *(F.lit(values.get(k)).cast(t).alias(f"{k}_value") for k, t in _VALUE_TYPES.items()),
+    def run(start: str = "NULL", **listed: str) -> str:
+        """A struct of one list of values or of null names, and empty lists for the rest."""
+        lists = (
+            f"{listed.get(value, f'cast(array() AS array<{data_type}>)')} AS {value}_value"
+            for value, data_type in (_VALUE_TYPES | {"null": "string"}).items()
         )
-
-    def filled(value: str, fields: list[T.StructField]) -> Column:
-        described = [
-            f.metadata | {"kind": known[f.metadata["source"]].metadata["kind"]} for f in fields
-        ]
-        shape = "array<struct<source string, kind string, is_side boolean>>"
-        listed = ", ".join(f"{_VALUE_TYPES[value]}(`{field.name}`)" for field in fields)
-        cells = F.zip_with(
-            F.from_json(F.lit(json.dumps(described)), shape),
-            F.expr(f"array({listed})"),
-            lambda of, v: F.when(v.isNotNull(), cell(of.source, of.kind, of.is_side, **{value: v})),
-        )
-        return F.when(F.expr(f"coalesce({listed}) IS NOT NULL"), cells).otherwise(F.array())
-
-    runs = (
-        filled(value, fields[start : start + _RUN_COLUMNS])
-        for value, fields in by_value.items()
-        for start in range(0, len(fields), _RUN_COLUMNS)
-    )
-    nulls = F.transform(NULL_NAMES, lambda name: cell(name, F.lit(None), F.lit(None)))
-    cells = F.array_compact(F.concat(nulls, *runs))
+        return f"struct(int({start}) AS start, {', '.join(lists)})"
+
+    runs, ordered = [run(null=NULL_NAMES)], []
+    for value, fields in by_value.items():
+        for start in range(0, len(fields), _RUN_COLUMNS):
+            own = fields[start : start + _RUN_COLUMNS]
+            listed = ", ".join(f"{_VALUE_TYPES[value]}(`{field.name}`)" for field in own)
+            filled = run(str(len(ordered)), **{value: f"array({listed})"})
+            runs.append(f"if(coalesce({listed}) IS NULL, NULL, {filled})")
+            ordered += own
+
+    # Spark interprets functions that take a lambda, so cells are made by generators alone.
     fixed = [f.name for f in rows.schema if "source" not in f.metadata and f.name != NULL_NAMES]
-    return rows.select(*fixed, F.inline(cells))
+    values = [f"{value}_value" for value in _VALUE_TYPES]
+    zipped = F.posexplode(F.arrays_zip("null_value", *values)).alias("offset", "cell")
+    cells = (
+        rows.select(*fixed, F.inline(F.expr(f"array({', '.join(runs)})")))
+        .select(*fixed, "start", zipped)
+        .select(*fixed, F.expr("start + offset AS number"), "cell.*")
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in ["null_value", *values]))
+    )
+    described = [
+        f.metadata | {"kind": known[f.metadata["source"]].metadata["kind"]} for f in ordered
+    ]
+    shape = "array<struct<source string, kind string, is_side boolean>>"
+    column = F.get(F.from_json(F.lit(json.dumps(described)), shape), "number")
+    return cells.select(
+        *fixed,
+        F.coalesce("null_value", column.source).alias("column_name"),
+        column.kind.alias("column_type"),
+        column.is_side.alias("is_misfit"),
+        *values,
+    )

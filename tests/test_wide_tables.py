@@ -210,3 +210,23 @@ def test_a_grown_scan_replaces_both_its_wide_and_its_plain_rows(spark, dataset):
     assert_same_rows(
         TEXT_TABLES.cells(dataset).select("loaded_at", "column_name", "text_value"), expected
     )
+
+
+def test_cells_are_read_back_without_interpreted_functions(spark, dataset):
+    first = {f"c{n}": n for n in range(70)} | {"id": 1, "rate": 0.5, "done": True, "fax": None}
+    stored = [version("contacts", first), version("contacts", {"id": 2, "c69": "x", "tags": [1]})]
+    stored = frame(spark, "entity_history", stored)
+    import_state(dataset, stored.withColumn("tenant_id", stored.entity_id.cast("bigint")))
+    publish_wide_history(dataset)
+    found = HISTORY_TABLES.cells(dataset)
+    expected = [(f"c{n}", "bigint", False, n, None, None, None) for n in range(70)] + [
+        ("id", "bigint", False, 1, None, None, None),
+        ("id", "bigint", False, 2, None, None, None),
+        ("rate", "double", False, None, 0.5, None, None),
+        ("done", "boolean", False, None, None, True, None),
+        ("fax", None, None, None, None, None, None),
+        ("c69", "bigint", True, None, None, None, "x"),
+        ("tags", "json", False, None, None, None, "[1]"),
+    ]
+    assert_same_rows(found.select(found.columns[-7:]), expected)
+    assert "lambdafunction" not in found._jdf.queryExecution().optimizedPlan().toString()
