@@ -170,8 +170,10 @@ class _Shard:
 
     def __init__(self, table: pa.Table, length: int) -> None:
         lists, self._length = table["blocks"].combine_chunks(), length
-        self.key = table["host"][0].as_py(), table["shard"][0].as_py()
-        self.host_shards = table["shards"][0].as_py() or 1
+        # A shard may have been dealt no page.
+        first = next(iter(table.select(["host", "shard", "shards"])[:1].to_pylist()), {})
+        self.key = first.get("host"), first.get("shard")
+        self.host_shards = first.get("shards") or 1
         self.fields = pa.RecordBatch.from_struct_array(lists.flatten())
         decompress = zstandard.ZstdDecompressor().decompress
         data = np.frombuffer(b"".join(map(decompress, table["lines"].to_pylist())), np.uint8)
