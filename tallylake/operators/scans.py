@@ -167,12 +167,14 @@ class Scans:
         """The outcomes of the ok scans, empty ones included."""
         return self.outcomes().where("status = 'ok'")
 
-    def items(self, *fields: str, of: DataFrame | None = None) -> DataFrame:
+    def items(self, *fields: str, of: DataFrame | None = None, stored: bool = False) -> DataFrame:
         """One row per item of each ok scan, numbered from 1, with the named ``fields`` or all.
 
         ``of`` picks some scans and adds its further columns to their items. That join is made on
-        pages, which are far fewer than items.
+        pages, which are far fewer than items. For a job that runs several actions, the joined pages
+        can be ``stored``. Each action then unpacks only the pages that pass its filters on scans.
         """
+        fields = fields or self.fields
         counted = self.pages_read.where(F.col("scan_ending") == SHORT_PAGE)
         added = []
         if of is not None:
@@ -185,7 +187,10 @@ class Scans:
         else:
             # An inner join could broadcast the responses, whose files understate their size by far.
             pages = self.responses.join(counted, "response_id", "left")
-        return _unpacked(pages, fields or self.fields, "items_before IS NOT NULL").selectExpr(
+        if stored:
+            needed = (*SCAN, "page_offset", "run_id", *counted.columns, *fields)
+            pages = materialize(pages.where("item_count > 0").select(*needed))
+        return _unpacked(pages, fields, "items_before IS NOT NULL").selectExpr(
             *SCAN,
             "items_before + position + 1 AS item_no",
             "page_offset",

@@ -23,12 +23,7 @@ from tallylake.plans.history_store import (
 from tallylake.plans.layout import in_places, places_where
 from tallylake.plans.pending import Backlog
 from tallylake.sources.dataset import Dataset, Draft, Table, Write
-from tallylake.sources.scratch import (
-    concurrently,
-    materialize,
-    materialize_and_measure,
-    scratch_scope,
-)
+from tallylake.sources.scratch import concurrently, materialize_and_measure, scratch_scope
 from tallylake.sources.tables import CATALOG, SCHEMAS
 
 RUN_LOG = Table("resource_runs", f"{SCHEMAS['resource_runs']}, load_id string, responses bigint")
@@ -82,7 +77,7 @@ class PendingScans:
             counted=places_where("status = 'ok' OR redo_from IS NOT NULL"),
         )
         roles = self._plan.select(*SCAN, "successful", "snapshot", "is_newest")
-        self._items = materialize(self._scans.items("entity_id", "row_hash", of=roles))
+        self._items = self._scans.items("entity_id", "row_hash", of=roles, stored=True)
         self._fingerprint_parts = in_places(dataset.parts(FINGERPRINTS), self._places["counted"])
         self._fingerprints = self._fingerprints_met()
 
@@ -125,7 +120,7 @@ class PendingScans:
         update = HistoryUpdate(self._dataset, feeds, places["merged"], places["rewound"])
         sightings, snapshots = (_in_succession(r, "snapshot") for r in (self._items, self._plan))
         merge = merge_snapshots(update.active(), sightings, snapshots, ("item_no", "row_id"))
-        return update.changes(merge, self._with_content, reached=merge.changed)
+        return update.changes(merge, self._with_content)
 
     def _with_content(self, opened: DataFrame, at_most: int) -> DataFrame:
         found = self._scans.look_up(opened, at_most, "entity_id", "payload")

@@ -160,9 +160,12 @@ class HistoryUpdate:
         return self._versions(self._active_parts).where("valid_to IS NULL")
 
     def changes(
-        self, merge: Merge, with_content: Callable[[DataFrame, int], DataFrame], reached: DataFrame
+        self,
+        merge: Merge,
+        with_content: Callable[[DataFrame, int], DataFrame],
+        reached: DataFrame | None = None,
     ) -> tuple[Draft | Write, Write]:
-        """The new progress, by the latest ``loaded_at`` in ``reached``, and the new history.
+        """The new progress, by the latest change or scan ``reached``, and the new history.
 
         Only those places are rewritten in which a version opens or closes. Writing the progress
         tells which; if there is nothing to rewrite, history need not wait for that.
@@ -170,9 +173,10 @@ class HistoryUpdate:
         observation = Observation()
         steps = [
             self._feeds.selectExpr(*PROGRESS.struct.names, "2 AS rank"),
-            reached.selectExpr(*FEED, "loaded_at AS reached"),
-            merge.changed.selectExpr(*FEED, "true AS is_changed"),
+            merge.changed.selectExpr(*FEED, "loaded_at AS reached", "true AS is_changed"),
         ]
+        if reached is not None:
+            steps.append(reached.selectExpr(*FEED, "loaded_at AS reached"))
         rows = read_progress(self._dataset).withColumn("rank", F.lit(1))
         for step in steps:
             rows = rows.unionByName(step, allowMissingColumns=True)

@@ -7,7 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.operators.changes import COUNTS
 from tallylake.operators.history_views import as_of
+from tallylake.operators.key_filter import MAX_BROADCAST_ROWS
 from tallylake.plans import history_upkeep
 from tallylake.plans.history_load import REJECTED_PAGES, RUN_LOG, load_history
 from tallylake.plans.history_store import DAMAGED_FINGERPRINTS, FINGERPRINTS, HISTORY, import_state
@@ -21,6 +23,7 @@ from tallylake.queries.inputs import history_in, line_headers_in, pages_and_cata
 from tallylake.sources.dataset import Dataset
 from tallylake.sources.tables import read_table
 from tests.plain import landing as plain
+from tests.plain.values import digest
 from tests.support import (
     Stopped,
     StoppingDataset,
@@ -89,6 +92,23 @@ def test_an_empty_scan_resets_the_fingerprint_but_not_history(dataset):
     assert (versions(dataset), rows_of(dataset.read(FINGERPRINTS))) == ([("a", 1, None)], [])
 
 
+@pytest.mark.parametrize("broadcast_rows", ["1", "1000"])
+def test_odd_items_count_and_odd_pages_do_not(dataset, configure, broadcast_rows):
+    configure({MAX_BROADCAST_ROWS: broadcast_rows})
+    nameless = {"id": None, "name": "n"}
+    full = page(1, [B, A, A, nameless, nameless])
+    first = [full, full, page(1, [], page_offset=5), page(1, [C], page_offset=10)]
+    retried = [page(2, [C]), page(2, [A, B], attempt=2)]
+    failed = [page(3, [C] * 5), page(3, None, page_offset=5)]
+    load(dataset, *first, *retried, *failed)
+    assert versions(dataset) == [("a", 1, None), ("b", 1, None), ("n", 1, 2)]
+    assert rows_of(dataset.read(FINGERPRINTS), "entity_id", "row_hash") == [("1", digest(B))]
+    assert_same_rows(
+        dataset.read(RUN_LOG).select("run_id", *COUNTS),
+        [("run-1", 5, 3, 0, 0, 2), ("run-2", 2, 0, 1, 1, 0), ("run-3", *[None] * 5)],
+    )
+
+
 def test_a_scan_is_loaded_once_its_last_page_has_come(dataset):
     first, last = page(1, [A] * 5), page(1, [C], page_offset=5)
     for pages, status, rejects in [([first], "failed", 1), ([first, last], "ok", 0)]:

@@ -11,7 +11,7 @@ from tallylake.queries.index import named_queries
 from tallylake.queries.inputs import history_in, line_headers_in, pages_and_catalog
 from tallylake.sources import scratch
 from tallylake.sources.tables import read_table
-from tests.support import catalog, frame, page, plan_of, rows_shuffled
+from tests.support import catalog, frame, page, plan_of, rows_scanned, rows_shuffled
 
 
 def planned(spark, folder, name):
@@ -88,6 +88,16 @@ def test_unchanged_payloads_are_dropped_before_any_shuffle(spark, dataset, no_br
     assert 20 <= rows_shuffled(history.rows, "payload") < 60
 
 
+def test_a_load_reads_its_scans_by_the_page_and_its_changes_once(spark, dataset):
+    pages = [page(day, [{"id": n} for n in range(50)]) for day in (1, 2, 3)]
+    log = frame(spark, "api_pages", pages), frame(spark, "resource_catalog", catalog(contacts=99))
+    pending = PendingScans(dataset, *log, "payload")
+    progress, _ = pending.history()
+    assert 0 < rows_scanned(pending.fingerprints().rows) <= 2 * len(pages)
+    assert 0 < rows_scanned(pending.run_log().rows) <= 4 * len(pages)
+    assert rows_scanned(progress.rows) == len(pages) + 50
+
+
 def test_lines_that_are_not_kept_are_dropped_before_any_shuffle(
     spark, sample_folder, no_broadcasts
 ):
