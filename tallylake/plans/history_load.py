@@ -150,8 +150,9 @@ class PendingScans:
         counted = changes.scan_statistics(
             scans, changes.classify_changes(items, self._fingerprints)
         )
-        parts = dataset.parts_holding(RUN_LOG, lambda log: log.join(scans, list(RUN), "left_semi"))
-        earlier = dataset.read(RUN_LOG, parts).join(scans, list(SCAN), "left_anti")
+        sought = scans.limit(0) if self._pending.only_new_runs else scans
+        parts = dataset.parts_holding(RUN_LOG, lambda log: log.join(sought, list(RUN), "left_semi"))
+        earlier = dataset.read(RUN_LOG, parts).join(sought, list(SCAN), "left_anti")
         of_run = {"run_id": F.max, "started_at": F.min, "finished_at": F.max}
         rows = earlier.union(counted.select(*earlier.columns)).withColumns(
             {name: pick(name).over(Window.partitionBy(*RUN)) for name, pick in of_run.items()}

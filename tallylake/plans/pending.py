@@ -30,11 +30,15 @@ class Pending:
 
     A feed is ``late`` if one of these scans is no newer than its last ok one, ``loaded_until``. If
     it is to be loaded again from some scan on, it has that scan's time as ``redo_from``.
+
+    With ``only_new_runs``, all these scans are known to be newer than any in the ledger, so there
+    is nothing to look up there.
     """
 
     pages: DataFrame
     reopened: DataFrame
     late: DataFrame
+    only_new_runs: bool = False
 
     def redone_feeds(self) -> DataFrame:
         return self.late.where("redo_from IS NOT NULL").select(*FEED)
@@ -89,7 +93,7 @@ class Backlog:
     def grown_scans(self) -> Pending:
         """The new and the grown scans, for a job that takes each scan on its own."""
         if self._is_first_load:
-            return Pending(self._pages, self._noted, self._no_feeds)
+            return Pending(self._pages, self._noted, self._no_feeds, only_new_runs=True)
         return self._pending(self._grown(), self._no_feeds)
 
     def in_order(self, from_start: bool = False) -> Pending:
@@ -102,6 +106,9 @@ class Backlog:
         if self._is_first_load:
             return self.grown_scans()
         grown, feed = self._grown(), Window.partitionBy(*FEED)
+        if _loaded_since(self._noted, grown.earliest).isEmpty():
+            return self._pending(grown, self._no_feeds, only_new_runs=True)
+
         starts = grown.rows.groupBy(*FEED).agg(F.min("loaded_at").alias("redo_from"))
         last_before = F.max(F.expr("if(loaded_at < redo_from, loaded_at, NULL)")).over(feed)
         needed = _StoredScans.of(
@@ -129,8 +136,11 @@ class Backlog:
         compared = count_responses(pages).join(self._noted, list(SCAN), "left")
         return _StoredScans.of(compared.where("responses > nvl(noted, 0)").select(*SCAN, "was_ok"))
 
-    def _pending(self, scans: _StoredScans, late: DataFrame) -> Pending:
-        return Pending(scans.pages(self._pages), scans.rows.where("was_ok IS NOT NULL"), late)
+    def _pending(
+        self, scans: _StoredScans, late: DataFrame, only_new_runs: bool = False
+    ) -> Pending:
+        reopened = scans.rows.limit(0) if only_new_runs else scans.rows.where("was_ok IS NOT NULL")
+        return Pending(scans.pages(self._pages), reopened, late, only_new_runs)
 
 
 def _listed(pages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import io
 import json
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -115,6 +115,24 @@ def rows_scanned(result):
     return sum(step.metrics().apply("numOutputRows").value() for step in scans)
 
 
+@contextmanager
+def file_scans(spark):
+    """A list that, after the block, describes each scan of files in the queries that it ran."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_query():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = store.executionsList()
+        return queries.last().executionId() if queries.nonEmpty() else -1
+
+    before = latest_query()
+    yield found
+    for query in range(before + 1, latest_query() + 1):
+        nodes = store.planGraph(query).allNodes()
+        steps = (nodes.apply(number).desc() for number in range(nodes.size()))
+        found += [step for step in steps if step.startswith("FileScan")]
+
+
 def _comparable(value):
     return round(value, 6) if isinstance(value, float) else value
 

@@ -30,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     at,
     catalog,
+    file_scans,
     frame,
     page,
     plan_of,
@@ -149,6 +150,32 @@ def test_a_load_opens_no_closed_part_and_rewrites_only_what_changed(dataset, mon
     assert not [part for part in opened if part.folders.get("state") == "closed"]
 
 
+def test_a_load_of_new_runs_reads_the_keys_of_the_run_log_once(spark, dataset, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    pages = [page(1, [A]), page(1, None, resource="task")]
+    load(dataset, *pages)
+    with file_scans(spark) as scans:
+        load(dataset, *pages, page(2, [B]))
+    assert sum(f"/{RUN_LOG.name}/" in scan and "tenant_id" in scan for scan in scans) == 1
+    assert versions(dataset) == [("a", 1, 2), ("b", 2, None)]
+    assert (dataset.read(RUN_LOG).count(), dataset.read(REJECTED_PAGES).count()) == (3, 1)
+
+
+def test_runs_are_new_only_after_every_logged_scan(spark, dataset):
+    def are_new(*pages):
+        listed = frame(spark, "resource_catalog", catalog(contacts=5, task=5))
+        backlog = Backlog(dataset, RUN_LOG, frame(spark, "api_pages", pages), listed)
+        return backlog.in_order().only_new_runs
+
+    load(dataset)
+    assert are_new(page(1, [A]))
+    load(dataset, page(2, None))
+    assert are_new() and are_new(page(2, None), page(3, [A]), page(3, [A]))
+    assert not are_new(page(1, [A]), page(3, [A]))
+    assert not are_new(page(2, [A], resource="task"))
+    assert not are_new(page(2, [A], tenant_id=None))
+
+
 def test_the_bodies_of_loaded_runs_are_filtered_at_the_files(spark, odd_folder, dataset):
     pages = read_table(spark, odd_folder, "api_pages")
     listed = read_table(spark, odd_folder, "resource_catalog")

@@ -94,7 +94,7 @@ def test_a_load_reads_its_scans_by_the_page_and_its_changes_once(spark, dataset)
     pending = PendingScans(dataset, *log, "payload")
     progress, _ = pending.history()
     assert 0 < rows_scanned(pending.fingerprints().rows) <= 2 * len(pages)
-    assert 0 < rows_scanned(pending.run_log().rows) <= 4 * len(pages)
+    assert 0 < rows_scanned(pending.run_log().rows) <= 3 * len(pages)
     assert rows_scanned(progress.rows) == len(pages) + 50
 
 
