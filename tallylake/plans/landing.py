export_and_land: take the landed files from the export log

Symptom: At 10 times sf0.1 the query read 2,249,397 rows, among them all 457,214 staged lines twice.
Evidence: The write of loaded_files scanned every staged line and ran four regular expressions on it, only to list 66,370 pairs of tenant and path.
Fix: Get these pairs from the new parts of the export log and the stage's folder names. Lines are read for them only where a load time and resource have several run ids, or the time is null. The notes gain the figures of this and the two changes before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1024 -> 1116 s, shuffle 2.38 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.55 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 4373 -> 4450 s, shuffle 14.22 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 48.47 -> 33.60 GB, longest task 95 -> 94 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 788 -> 1002 s, shuffle 1.89 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.58 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -10,7 +10,7 @@ from tallylake.operators.hot_keys import skew_join
 from tallylake.operators.keys import LINE, STAGED_FILE
 from tallylake.operators.landing_audits import rejected_lines
 from tallylake.operators.landing_views import without_repeated_content
-from tallylake.plans.staging import ENVELOPES, staged_lines
+from tallylake.plans.staging import ENVELOPES, staged_files, staged_lines
 from tallylake.sources.dataset import Dataset, Table, Write
 from tallylake.sources.scratch import materialize_and_measure, scratch_scope
 
@@ -70,11 +70,14 @@ def _earlier_lines(dataset: Dataset, files: DataFrame) -> DataFrame:
     return dataset.read(LINES, [part for part in dataset.parts(LINES) if part.version in versions])
 
 
-def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
+def landing_writes(
+    dataset: Dataset, staged: DataFrame, new_files: DataFrame | None = None
+) -> list[Write]:
     """The writes that append those ``staged`` lines which the dataset has not seen.
 
     Repeats are looked for only where the same files went before, so loading new files never reads
-    the landing table, however large it has grown.
+    the landing table, however large it has grown. A list of ``new_files``, which must have every
+    file with unseen lines, saves a pass over the lines.
     """
     files = staged.select(*STAGED_FILE).distinct()
     fresh = staged.select(*LINE, "line_text")
@@ -87,7 +90,7 @@ def landing_writes(dataset: Dataset, staged: DataFrame) -> list[Write]:
             "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
         }
     )
-    return [Write(LINES, lines), _record_files(dataset, files)]
+    return [Write(LINES, lines), _record_files(dataset, files if new_files is None else new_files)]
 
 
 def land_lines(dataset: Dataset, staged: DataFrame) -> None:
@@ -98,8 +101,9 @@ def land_lines(dataset: Dataset, staged: DataFrame) -> None:
 def land_stage(dataset: Dataset, stage: Dataset) -> None:
     """Land the files that a stage has published since the last call."""
     progress = f"stage {stage.root}"
-    if parts := stage.parts_since(ENVELOPES, dataset.mark(progress)):
-        writes = landing_writes(dataset, staged_lines(stage, parts))
+    since = dataset.mark(progress)
+    if parts := stage.parts_since(ENVELOPES, since):
+        writes = landing_writes(dataset, staged_lines(stage, parts), staged_files(stage, since))
         dataset.commit(*writes, marks={progress: stage.version})
 
 

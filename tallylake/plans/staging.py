@@ -4,8 +4,10 @@ Files lie in ``run=<run id>/loaded=<load time>/table=<resource>``. The load time
 an id apart, and tenants share files so that their number does not decide the number of files.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallylake.functions.conversions import utc_text
 from tallylake.functions.file_names import folder_name, or_else
 from tallylake.operators.envelopes import with_origin, wrap_items
 from tallylake.operators.hot_keys import skew_join
-from tallylake.operators.keys import SCAN
+from tallylake.operators.keys import SCAN, STAGED_FILE
 from tallylake.operators.scans import read_scans
 from tallylake.plans.layout import by_resource
 from tallylake.sources.dataset import Dataset, Part, Table, Write
@@ -21,6 +23,8 @@ from tallylake.sources.scratch import scratch_scope
 
 UNNAMED_RUN = "run"
 _FOLDERS = ("run", "loaded", "table")
+_FILE_PATH = "concat(run, '/', loaded, '/', `table`, '.ndjson') AS file_path"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 ENVELOPES = Table(
     "envelopes", "value string", lambda: {name: F.col(name) for name in _FOLDERS}, format="text"
@@ -50,13 +54,37 @@ def _published_lines(stage: Dataset, parts: Iterable[Part]) -> DataFrame:
 def staged_lines(stage: Dataset, parts: Iterable[Part]) -> DataFrame:
     """The lines of some parts, ready to land. If exported again, a line keeps path and number."""
     return _published_lines(stage, parts).selectExpr(
-        "tenant_id",
-        "concat(run, '/', loaded, '/', `table`, '.ndjson') AS file_path",
-        "line_no",
-        "value AS line_text",
+        "tenant_id", _FILE_PATH, "line_no", "value AS line_text"
     )
 
 
+def staged_files(stage: Dataset, since: int) -> DataFrame:
+    """Tenant and path of the ``staged_lines`` of the scans exported after the commit ``since``.
+
+    The export log names the tenants, and the folders name the runs. Lines are read only where the
+    two cannot be matched: if a load time and resource have several runs, or the time is null.
+    """
+    by_scan, matched, unmatched = defaultdict(list), [], []
+    for part in stage.parts_since(ENVELOPES, since):
+        by_scan[part.folders["loaded"], part.folders["table"]].append(part)
+    for (loaded, _), parts in by_scan.items():
+        if len(parts) == 1 and loaded != _NULL_FOLDER:
+            matched.append(parts[0].folders)
+        else:
+            unmatched += parts
+
+    folders = pa.Table.from_pylist(matched, pa.schema(dict.fromkeys(_FOLDERS, pa.string())))
+    queued = stage.read(EXPORTS, stage.parts_since(EXPORTS, since)).where("line_count > 0")
+    files = (
+        _with_scan_folders(queued)
+        .join(stage.spark.createDataFrame(folders), ["loaded", "table"])
+        .selectExpr("tenant_id", _FILE_PATH)
+    )
+    if unmatched:
+        files = files.union(staged_lines(stage, unmatched).select(*STAGED_FILE).distinct())
+    return files
+
+
 def _envelopes(stage: Dataset, items: DataFrame, outcomes: DataFrame) -> Write:
     """The lines of ``items``, in place of those that the stage has of the same scans."""
     run = folder_name(or_else(F.col("run_id"), F.lit(UNNAMED_RUN)))

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     catalog,
+    file_scans,
     frame,
     page,
     rows_of,
@@ -109,6 +110,34 @@ def test_a_trigger_without_new_files_commits_nothing(spark, dataset, tmp_path):
     assert_same_rows(landing.read_landing(dataset).select("loaded_at"), [(at(1),), (at(2),)])
 
 
+def test_a_new_stage_is_landed_in_one_pass_over_its_lines(spark, dataset, tmp_path):
+    stage = type(dataset)(spark, str(tmp_path / "stage"))
+    export(stage, page(1, [{"id": 1}]), page(1, [], tenant_id=2), page(1, None, tenant_id=3))
+    with file_scans(spark) as scans:
+        landing.land_stage(dataset, stage)
+    assert sum(scan.startswith("FileScan text") for scan in scans) == 1
+    recorded = rows_of(dataset.read(landing.LOADED_FILES))
+    assert recorded == [(1, "run-1/20260301T000000/contacts.ndjson", 1)]
+
+
+def test_files_of_mixed_and_unnamed_runs_are_recorded_and_land_once(spark, dataset, tmp_path):
+    stage = type(dataset)(spark, str(tmp_path / "stage"))
+    pages = [
+        page(1, [{"id": 1}], tenant_id=2, run_id=None),
+        page(1, [{"id": 1}, {"id": 1}]),
+        page(1, [{"id": None}], page_offset=2, run_id="taken up/again"),
+        page(2, [{"id": 1}], run_id=""),
+        page(3, [{"id": 1}], loaded_at=None),
+    ]
+    for exported in (pages, pages[1:]):
+        export(stage, *exported)
+        landing.land_stage(dataset, stage)
+        lines = dataset.read(landing.LINES).select("tenant_id", "file_path")
+        assert lines.count() == 6
+    recorded = dataset.read(landing.LOADED_FILES).where("version = 1").drop("version")
+    assert_same_rows(recorded, lines.distinct())
+
+
 @pytest.mark.parametrize("max_parts", [landing.MAX_LOADED_FILES_PARTS, 1])
 def test_each_line_ends_in_one_place_however_the_loads_overlap(
     spark, odd_folder, dataset, monkeypatch, max_parts
